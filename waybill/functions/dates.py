@@ -17,12 +17,10 @@ def month_key(key: Column) -> Column:
 
 def key_to_date(key: Column) -> Column:
     """The date that an eight-digit key spells, or null. No day rolls over into the next month."""
-    key = F.when(key.between(10_000_000, 99_999_999), key)
-    month, day = month_key(key) % 100, key % 100
-    first = F.make_date(
-        F.floor(key / 10_000).cast("int"), F.when(month.between(1, 12), month), F.lit(1)
-    )
-    return F.when(day.between(1, F.dayofmonth(F.last_day(first))), F.date_add(first, day - 1))
+    year, month, day = F.floor(key / 10_000).cast("int"), month_key(key) % 100, key % 100
+    # Unlike `make_date`, this gives null for an impossible day in ANSI mode too.
+    midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(key.between(10_000_000, 99_999_999), midnight.cast("date"))
 
 
 def date_to_key(day: Column) -> Column:

@@ -1,23 +1,28 @@
 """Recovering deliveries from damaged CSV.
 
-A repair is made only where the file's header confirms it, and every repair is recorded:
+Every repair is recorded with its record:
 
 * `separator`: the line is separated by semicolons, tabs or bars, or unlike its own header.
 * `rejoined`: two neighbouring short lines together make exactly one record.
 * `decimal_comma`: a price or quantity has a decimal comma, whether quoted or not.
 * `iso_date`: the date is written YYYY-MM-DD.
 * `header_name`: a column's name lacks its word break, as in `FechaProceso`.
+
+Joining lines or fields is a guess, so it is kept only if every value then fits its column.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.csv_text import field_at, split_fields
 from waybill.functions.dates import date_to_key, parse_iso_date
 from waybill.functions.headers import standard_names
-from waybill.functions.values import is_blank
+from waybill.functions.values import clean_code, is_blank
 from waybill.landing.layouts import position_of
 from waybill.landing.records import LINEAGE
 from waybill.operators.columns import coerce_numeric
@@ -29,9 +34,19 @@ from waybill.workspace import materialize
 
 SEPARATORS = (",", ";", "\t", "|")
 DECIMAL_COMMA = r"^ *[+-]?[0-9]+,[0-9]+ *\z"
-NUMBER = r"^ *[+-]?[0-9]+([.,][0-9]+)?([eE][+-]?[0-9]+)? *\z"
 NUMBER_COLUMNS = ("precio", "cantidad")
 
+# What the text of each typed column looks like in a record that is put together rightly.
+NUMBER = r"^ *[+-]?[0-9]+([.,][0-9]+)?([eE][+-]?[0-9]+)? *\z"
+WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *\z"
+SHAPES = {
+    DATE_KEY: r"^ *[0-9]{4}-?[0-9]{2}-?[0-9]{2} *\z",
+    "transporte": WHOLE_NUMBER,
+    "ruta": WHOLE_NUMBER,
+    "precio": NUMBER,
+    "cantidad": NUMBER,
+}
+
 
 def repair_lines(files: DataFrame, lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every record of the files with a header, cleaned, with its `repairs` and `reject_reason`.
@@ -40,26 +55,25 @@ def repair_lines(files: DataFrame, lines: DataFrame, settings: Settings = DEFAUL
     a rejoined record has the number of its first line.
     """
     written = lines.where(~is_blank(F.col("texto"))).join(_layouts(files), "archivo_id")
-    records = _rejoin(_split(written)).where(~_repeats_header())
-    records = _mend_split_numbers(records)
+    records = _rejoin(_split(written), settings).where(~_repeats_header())
+    raw = _mend_split_numbers(records, settings).withColumns(_values("fields"))
 
-    found = {name: field_at(F.col("fields"), F.col(f"at_{name}")) for name in LINE_COLUMNS}
-    values = records.withColumns(found)
     has_comma = {name: F.col(name).rlike(DECIMAL_COMMA) for name in NUMBER_COLUMNS}
     iso_key = date_to_key(parse_iso_date(F.col(DATE_KEY))).cast("string")
+    separator = F.col("separator")
     repairs = {
-        "separator": (F.col("separator") != ",") | (F.col("separator") != F.col("header_separator")),
+        "separator": (separator != ",") | (separator != F.col("header_separator")),
         "rejoined": F.col("rejoined"),
         "decimal_comma": has_comma["precio"] | has_comma["cantidad"],
         "iso_date": iso_key.isNotNull(),
         "header_name": F.col("renamed"),
     }
-    mended = {
+    numbers = {
         name: F.when(comma, F.translate(name, ",", ".")).otherwise(F.col(name))
         for name, comma in has_comma.items()
     }
     made = F.array_compact(F.array(*[F.when(applies, name) for name, applies in repairs.items()]))
-    raw = values.withColumns({**mended, DATE_KEY: F.coalesce(iso_key, DATE_KEY), "repairs": made})
+    raw = raw.withColumns({**numbers, DATE_KEY: F.coalesce(iso_key, DATE_KEY), "repairs": made})
     cleaned = clean_lines(raw.select(*LINEAGE, *LINE_COLUMNS, "repairs"))
     return coerce_numeric(cleaned, OPTIONAL_TYPES).withColumn(
         "reject_reason", first_reason(quality_rules(settings))
@@ -83,40 +97,47 @@ def _layouts(files: DataFrame) -> DataFrame:
     loose = {name: position_of(squeezed, name.replace("_", "")) for name in LINE_COLUMNS}
     exact = {name: position_of(F.col("names"), name) for name in LINE_COLUMNS}
     at = {name: F.when(exact[name] >= 0, exact[name]).otherwise(loose[name]) for name in exact}
-    return materialize(
-        named.select(
-            "archivo_id",
-            "header_separator",
-            F.size("header").alias("width"),
-            F.greatest(*[at[name] != exact[name] for name in at]).alias("renamed"),
-            *[position.alias(f"at_{name}") for name, position in at.items()],
-        ),
-        "layouts",
+    layouts = named.select(
+        "archivo_id",
+        "header_separator",
+        F.size("header").alias("width"),
+        F.greatest(*[at[name] != exact[name] for name in at]).alias("renamed"),
+        *[position.alias(f"at_{name}") for name, position in at.items()],
     )
+    return materialize(layouts, "layouts")
+
+
+def _values(fields: str) -> dict[str, Column]:
+    return {name: field_at(F.col(fields), F.col(f"at_{name}")) for name in LINE_COLUMNS}
+
+
+def _fits(fields: str, settings: Settings) -> Column:
+    """Whether each date, number and code among the fields is of its column's kind, or absent."""
+    values = _values(fields)
+    tests = [values[name].rlike(shape) for name, shape in SHAPES.items()]
+    tests.append(clean_code(values["unidad"]).isin(list(settings.valid_units)))
+    tests.append(clean_code(values["tipo_entrega"]).isin(list(settings.valid_types)))
+    return reduce(and_, [F.coalesce(test, F.lit(True)) for test in tests])
 
 
 def _split_by(line: Column, separator: Column) -> Column:
-    return F.coalesce(*[F.when(separator == m, split_fields(line, m)) for m in SEPARATORS])
+    return F.coalesce(*[F.when(separator == mark, split_fields(line, mark)) for mark in SEPARATORS])
 
 
 def _split(written: DataFrame) -> DataFrame:
-    """Add `separator` and `fields`. A line too short under its header's separator may fit another."""
+    """Add `separator` and `fields`. A line too short by its header's separator may fit another."""
     text, own, width = F.col("texto"), F.col("header_separator"), F.col("width")
     fitting = [F.when(F.size(split_fields(text, mark)) == width, mark) for mark in SEPARATORS]
     other = F.when(F.size("fields") < width, F.coalesce(*fitting))
+    again = F.when(F.col("separator") != own, _split_by(text, F.col("separator")))
     return (
         written.withColumn("fields", _split_by(text, own))
         .withColumn("separator", F.coalesce(other, own))
-        .withColumn(
-            "fields",
-            F.when(F.col("separator") == own, F.col("fields")).otherwise(
-                _split_by(text, F.col("separator"))
-            ),
-        )
+        .withColumn("fields", F.coalesce(again, "fields"))
     )
 
 
-def _rejoin(split: DataFrame) -> DataFrame:
+def _rejoin(split: DataFrame, settings: Settings) -> DataFrame:
     """Merge the records that a line break cut in two. Only incomplete lines are shuffled."""
     open_quote = F.regexp_count("texto", F.lit('"')) % 2 == 1
     incomplete = (F.size("fields") < F.col("width")) | open_quote
@@ -127,13 +148,10 @@ def _rejoin(split: DataFrame) -> DataFrame:
 
     # A break inside quotes was part of the value; anywhere else it was not.
     whole = F.concat("texto", F.when(open_quote, "\n").otherwise(""), "rest")
-    pairs = (
-        pieces.join(shifted(pieces, -1, F.col("texto").alias("rest")), list(LINEAGE))
-        .withColumn("fields", _split_by(whole, F.col("separator")))
-        .where(F.size("fields") == F.col("width"))
-        .drop("rest")
-    )
-    pairs = materialize(pairs, "pairs")
+    neighbours = pieces.join(shifted(pieces, -1, F.col("texto").alias("rest")), list(LINEAGE))
+    neighbours = neighbours.withColumn("fields", _split_by(whole, F.col("separator"))).drop("rest")
+    pairs = materialize(neighbours.where(F.size("fields") == F.col("width")), "pairs")
+    pairs = pairs.where(_fits("fields", settings))
     # A line that ends one record cannot also begin the next.
     joined = pairs.join(shifted(pairs, 1), list(LINEAGE), "left_anti")
     used = shifted(joined, 0).unionByName(shifted(joined, 1))
@@ -145,16 +163,16 @@ def _rejoin(split: DataFrame) -> DataFrame:
 
 def _repeats_header() -> Column:
     """Whether a line has the words for price and unit where its price and unit belong."""
-    price, unit = (F.lower(F.get("fields", f"at_{name}")) for name in ("precio", "unidad"))
-    return F.coalesce(price.contains("precio") & unit.contains("unidad"), F.lit(False))
+    values = _values("fields")
+    named = [F.lower(values[name]).contains(name) for name in ("precio", "unidad")]
+    return F.coalesce(reduce(and_, named), F.lit(False))
 
 
-def _mend_split_numbers(records: DataFrame) -> DataFrame:
+def _mend_split_numbers(records: DataFrame, settings: Settings) -> DataFrame:
     """In overlong lines, put back together the numbers that an unquoted decimal comma cut in two.
 
     Where either number could be the one that was cut, it is the price: amounts nearly always have
-    decimals, and quantities seldom do. The line stays as written unless both numbers come out
-    readable.
+    decimals, and quantities seldom do.
     """
     price, quantity = F.col("at_precio"), F.col("at_cantidad")
     first, second = F.least(price, quantity), F.greatest(price, quantity)
@@ -162,7 +180,7 @@ def _mend_split_numbers(records: DataFrame) -> DataFrame:
     def is_cut(fields: str, at: Column) -> Column:
         both = F.concat(F.get(fields, at), F.lit(","), F.get(fields, at + 1))
         overlong = (F.col("separator") == ",") & (F.size(fields) > F.col("width")) & (at >= 0)
-        return F.when(overlong, F.coalesce(both.rlike(DECIMAL_COMMA), F.lit(False))).otherwise(False)
+        return F.coalesce(F.when(overlong, both.rlike(DECIMAL_COMMA)), F.lit(False))
 
     def mend(fields: str, at: Column, cut: Column) -> Column:
         number = F.array(F.array_join(F.slice(fields, at + 1, 2), ","))
@@ -171,10 +189,9 @@ def _mend_split_numbers(records: DataFrame) -> DataFrame:
 
     both_cut = (F.size("fields") > F.col("width") + 1) & is_cut("fields", second + 1)
     first_cut = is_cut("fields", first) & ((first == price) | both_cut | ~is_cut("fields", second))
-    readable = F.get("mended", price).rlike(NUMBER) & F.get("mended", quantity).rlike(NUMBER)
-    changed = F.size("mended") < F.size("fields")
+    better = (F.size("mended") < F.size("fields")) & _fits("mended", settings)
     return (
         records.withColumn("mended", mend("fields", first, first_cut))
         .withColumn("mended", mend("mended", second, is_cut("mended", second)))
-        .withColumn("fields", F.when(changed & readable, F.col("mended")).otherwise(F.col("fields")))
+        .withColumn("fields", F.when(better, F.col("mended")).otherwise(F.col("fields")))
     )

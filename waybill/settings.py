@@ -7,7 +7,7 @@ import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, replace
 from datetime import date
-from pathlib import Path
+from pathlib import Path, PurePosixPath
 from typing import Any
 
 from waybill.schema import CASE_UNIT, STANDARD_UNIT
@@ -15,6 +15,11 @@ from waybill.schema import CASE_UNIT, STANDARD_UNIT
 SAVE_MODES = ("overwrite", "append", "ignore", "error")
 LAYOUTS = ("date", "date_country", "date_folders")
 CODE_LISTS = ("routine_types", "bonus_types", "valid_units", "valid_types")
+OWN_FOLDERS = (
+    ("curated_path", "processed_path"),
+    ("curated_path", "input_path"),
+    ("processed_path", "curated_path"),
+)
 
 
 class SettingsError(ValueError):
@@ -74,8 +79,12 @@ class Settings:
             raise SettingsError(f"save_mode must be one of {SAVE_MODES}, not {self.save_mode!r}")
         if self.layout not in LAYOUTS:
             raise SettingsError(f"layout must be one of {LAYOUTS}, not {self.layout!r}")
-        if self.curated_path.rstrip("/") == self.processed_path.rstrip("/"):
-            raise SettingsError("curated_path and processed_path must differ")
+        if not isinstance(self.units_per_case, int | float):
+            raise SettingsError(f"units_per_case must be a number, not {self.units_per_case!r}")
+        # Overwriting a table would take whatever lies inside it along.
+        for table, other in OWN_FOLDERS:
+            if PurePosixPath(getattr(self, other)).is_relative_to(getattr(self, table)):
+                raise SettingsError(f"{other} must lie outside {table}")
         for name in CODE_LISTS:
             codes = getattr(self, name)
             if isinstance(codes, str):

@@ -14,10 +14,12 @@ from waybill.operators.columns import same_values
 from waybill.schema import DATE_KEY
 from waybill.sinks.folders import Folder
 from waybill.sinks.table import FileTable, OutputExistsError
+from waybill.workspace import estimated_bytes
 
 # Spark's folder name for an empty partition value.
 EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 REWRITE_PREFIX = "_rewrite-"
+SMALL_WRITE_BYTES = 32 << 20
 # The fixed schema of Spark's binary file source, through which files are listed.
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -68,7 +70,10 @@ class PartitionedTable(FileTable):
             paths = [(self.folder / stored[name]).path for name in stored.keys() & partitions]
         if not paths:
             return self._empty()
-        rows = self._reader().option("basePath", self.path).load(sorted(paths))
+        # CSV is bound by position, and the files do not hold the partition columns.
+        in_files_first = sorted(self.schema, key=lambda field: field.name in self.partition_by)
+        reader = self._reader().schema(StructType(in_files_first))
+        rows = reader.option("basePath", self.path).load(sorted(paths))
         return self._with_empty_values(rows).select(*self.schema.names)
 
     def files(self) -> DataFrame:
@@ -151,8 +156,15 @@ class PartitionedTable(FileTable):
         return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in texts})
 
     def _gather(self, rows: DataFrame) -> DataFrame:
-        """One task, and so one file, per small partition; adaptive execution splits large ones."""
-        return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
+        """One task, and so one file, per small partition; adaptive execution splits large ones.
+
+        It would also leave a small write to a single task, whose time goes into opening one file
+        after another. So those are spread over all cores instead.
+        """
+        rows = rows.select(*self.schema.names)
+        if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by)
 
     def _save(self, rows: DataFrame, mode: str) -> None:
         writer = self._writer(rows.select(*self.schema.names)).partitionBy(*self.partition_by)

@@ -30,6 +30,8 @@ READ_OPTIONS = {
 # Hadoop commits all finished task output that it finds under this attempt number, including what
 # a killed job left there. A number of its own keeps a write from adopting such leftovers.
 ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
+# Where a streaming file sink lists its files. Spark then reads only those.
+STREAM_LOG = "_spark_metadata"
 
 
 class OutputExistsError(RuntimeError):
@@ -63,5 +65,7 @@ class FileTable:
         return self.spark.read.format(self.format).schema(self.schema).options(**options)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if (self.folder / STREAM_LOG).exists():
+            raise RuntimeError(f"{self.path} is fed by a stream; readers would miss other files")
         options = {**WRITE_OPTIONS.get(self.format, {}), ATTEMPT_OPTION: secrets.randbits(30) + 1}
         return rows.write.format(self.format).options(**options)

@@ -45,6 +45,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of `rows`, which errs on the large side."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def side_by_side(spark: SparkSession, task: Callable, items: Iterable, at_once: int = 8) -> list:
     """`task(item)` for each item, in order, with several tasks' Spark jobs running at once."""
     with ThreadPoolExecutor(at_once) as pool:
