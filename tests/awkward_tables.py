@@ -52,7 +52,7 @@ SCHEMAS = {
 
 # Each column's usual values, and its odd ones.
 VALUES = {
-    "pais": (["EC", "EC", "GT"], [None, " ec ", "  ", "GT\n", "EC\xa0", "A/B=%", "007"]),
+    "pais": (["EC", "EC", "GT"], [None, "", " ec ", "  ", "GT\n", "EC\xa0", "A/B=%", "007"]),
     "fecha_proceso": (
         [20250101, 20250201, 20250208, 20250215, 20250228, 20250301, 20250401, 20250630],
         [None, 20250230, 20241231, 20250701, 0, -1, 14022025, 99991231, 20250316],
@@ -60,7 +60,10 @@ VALUES = {
     "transporte": ([1] * 20 + list(range(2, 40)), [None, -5, 2**62]),
     "ruta": ([10, 10, 11, 12], [None, 13, -1]),
     "tipo_entrega": (["ZPRE", "ZPRE", "ZVE1", "Z04", "Z05"], [None, " zpre", "ZDEV", "ZPRE\t"]),
-    "material": (list("AAABCDE"), [None, " ", " a ", "007", "7", 'x,"y"\\', "😀", "～", "L1"]),
+    "material": (
+        list("AAABCDE"),
+        [None, "", " ", " a ", "AR", "b\xa0", "007", "7", 'x,"y"\\', "😀", "～", "L1", "l2"],
+    ),
     "precio": (
         ["10", "10.0", "20.5", "0"],
         [None, "-0.0", "-1", "NaN", "Infinity", "-Infinity", "12,50", " 1e3 ", "$3", "0.125"],
@@ -171,6 +174,7 @@ def _tables() -> dict[str, list]:
             ("L1", None, 24, "L2"),
             ("L2", None, 24, "L1"),
             ("7", "SAUCE", 6, "B"),
+            ("07", "SAUCE", 6, None),
             *chain,
         ],
         "rutas": [

@@ -21,6 +21,14 @@ def test_load_of_mixed_layouts(spark, settings, config, tmp_path):
     assert spark.read.parquet(settings.processed_path).count() == 8
 
 
+def test_load_with_repairs(spark, settings, config):
+    with open(settings.input_path, "a", encoding="utf-8") as extract:
+        extract.write("EC,20250301,22,12,ZPRE,A22,12,50,1,ST\n")
+    assert main([*config, "--repair"]) == 0
+    mended = spark.read.parquet(settings.processed_path).where("repairs = 'decimal_comma'")
+    assert [row.precio for row in mended.collect()] == [12.5]
+
+
 def test_refusals_are_reported_without_a_traceback(config, caplog):
     assert main([*config, "--start-date", "2025-13-01"]) == 2
     assert main([*config, "--save-mode", "error"]) == 0

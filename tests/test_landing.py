@@ -207,3 +207,27 @@ def test_repairs_do_not_invent_deliveries(spark):
             (8, "D", None, ["header_name"], "bad_precio"),
         ],
     )
+
+
+def test_layout_history(spark, tables_dir):
+    seen = defaultdict(list)
+    for text, at in rows_of(ask_duckdb(tables_dir, "SELECT cabecera, recibido_en FROM archivos")):
+        seen[text and tuple(map(standard_name, fields_of(text)))].append((text, at))
+    expected = []
+    for files in seen.values():
+        texts, times = zip(*files)
+        header = None if texts[0] is None else fields_of(texts[0])
+        names, spellings = header and [*map(standard_name, header)], len(set(texts) - {None})
+        expected.append((names, header_problem(header), len(files), spellings, min(times), max(times)))
+    assert_same_rows(rows_of(queries.csv_layout_history(spark, tables_dir)), expected)
+
+
+def test_the_repairing_load_adds_to_the_strict_one_and_drops_only_redeliveries(spark, tables_dir):
+    strict = queries.mixed_layout_load(spark, tables_dir)
+    repairing = queries.repaired_landing_load(spark, tables_dir)
+    again = queries.redelivered_files(spark, tables_dir)
+    assert repairing.join(again, "archivo_id").isEmpty()
+    originals = strict.join(again, "archivo_id", "left_anti")
+    assert originals.exceptAll(repairing.select(*strict.columns)).isEmpty()
+    gained = repairing.join(strict, ["archivo_id", "num_linea"], "left_anti")
+    assert not gained.isEmpty()

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from waybill.landing.records import load_landing
+from waybill.landing.repair import load_repaired
 from waybill.operators.columns import ColumnError
 from waybill.plans.job import run
 from waybill.settings import SAVE_MODES, SettingsError, read_settings
@@ -66,6 +67,8 @@ def _load(arguments: argparse.Namespace) -> None:
     if arguments.mixed_layouts:
         files, lines = read_landing_area(spark, settings.input_path)
         load_landing(files, lines, settings, skipped_path=arguments.mixed_layouts)
+    elif arguments.repair:
+        load_repaired(*read_landing_area(spark, settings.input_path), settings)
     else:
         run(spark, settings)
 
@@ -98,7 +101,13 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--end-date", help="last day to load, YYYY-MM-DD")
     load.add_argument("--country", help="load only this country, such as EC")
     load.add_argument("--save-mode", choices=SAVE_MODES)
-    load.add_argument(
+    reading = load.add_mutually_exclusive_group()
+    reading.add_argument(
+        "--repair",
+        action="store_true",
+        help="read each file by its own header, repair damaged lines and skip redelivered files",
+    )
+    reading.add_argument(
         "--mixed-layouts",
         metavar="SKIPPED_PATH",
         help="read each file by its own header, and list the unusable files at this path",

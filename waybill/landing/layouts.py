@@ -34,12 +34,13 @@ def header_names(files: DataFrame) -> DataFrame:
     )
 
 
-def file_layouts(files: DataFrame) -> DataFrame:
-    """Each file's standard `names`, its `missing_columns`, and the `problem` that makes it unusable.
+def file_layouts(files: DataFrame, *carried: str) -> DataFrame:
+    """Each file's standard `names`, `missing_columns` and `problem`, and any `carried` columns.
 
-    The problem is `no_header`, `duplicate_names`, `missing_columns` or null.
+    A problem makes the file unusable: `no_header`, `duplicate_names` or `missing_columns`.
     """
-    named = files.select("archivo_id", standard_names(split_fields(F.col("cabecera"))).alias("names"))
+    names = standard_names(split_fields(F.col("cabecera"))).alias("names")
+    named = files.select("archivo_id", *carried, names)
     required = F.lit(sorted(REQUIRED_COLUMNS))
     missing = F.coalesce(F.array_except(required, "names"), required)
     return named.withColumn("missing_columns", missing).withColumn(
@@ -50,6 +51,20 @@ def file_layouts(files: DataFrame) -> DataFrame:
     )
 
 
+def layout_history(files: DataFrame) -> DataFrame:
+    """Each distinct list of standard names with its files, its spellings and when it was seen."""
+    return (
+        file_layouts(files, "cabecera", "recibido_en")
+        .groupBy("names", "problem")
+        .agg(
+            F.count("*").alias("files"),
+            F.count_distinct("cabecera").alias("spellings"),
+            F.min("recibido_en").alias("first_received"),
+            F.max("recibido_en").alias("last_received"),
+        )
+    )
+
+
 def position_of(names: Column, name: str) -> Column:
     """The zero-based position of a column in a header, or -1."""
     return (F.array_position(names, name) - 1).cast("int")

@@ -24,6 +24,11 @@ def standardize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.header_names(read_table(spark, data_dir, "archivos"))
 
 
+def csv_layout_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column layouts that depots have sent and when, which shows a feed changing shape."""
+    return layouts.layout_history(read_table(spark, data_dir, "archivos"))
+
+
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file's header is usable, and how many of its lines are blank, short or long."""
     return audit.audit_files(*_landing_area(spark, data_dir))
@@ -48,5 +53,11 @@ def mixed_layout_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return done.processed.read().select(*records.LINEAGE, *shown, "cantidad_estandar")
 
 
+def repaired_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed table of a load that repairs damaged lines and skips redelivered files."""
+    settings = DEFAULTS.under(new_folder(spark, "repaired"))
+    return repair.load_repaired(*_landing_area(spark, data_dir), settings).processed.read()
+
+
 def _landing_area(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "archivos"), read_table(spark, data_dir, "lineas_csv")

@@ -25,10 +25,12 @@ from waybill.functions.headers import standard_names
 from waybill.functions.values import clean_code, is_blank
 from waybill.landing.layouts import position_of
 from waybill.landing.records import LINEAGE
-from waybill.operators.columns import coerce_numeric
+from waybill.landing.redeliveries import find_redeliveries
+from waybill.operators.columns import coerce_numeric, computed_once
 from waybill.operators.rules import first_reason
+from waybill.plans.job import Load, load
 from waybill.plans.layers import DEFAULTS, clean_lines, quality_rules
-from waybill.schema import DATE_KEY, LINE_COLUMNS, OPTIONAL_TYPES
+from waybill.schema import DATE_KEY, LINE_COLUMNS, OPTIONAL_TYPES, PROCESSED_COLUMNS
 from waybill.settings import Settings
 from waybill.workspace import materialize
 
@@ -74,12 +76,24 @@ def repair_lines(files: DataFrame, lines: DataFrame, settings: Settings = DEFAUL
     }
     made = F.array_compact(F.array(*[F.when(applies, name) for name, applies in repairs.items()]))
     raw = raw.withColumns({**numbers, DATE_KEY: F.coalesce(iso_key, DATE_KEY), "repairs": made})
-    cleaned = clean_lines(raw.select(*LINEAGE, *LINE_COLUMNS, "repairs"))
-    return coerce_numeric(cleaned, OPTIONAL_TYPES).withColumn(
+    # Copying these nested expressions into a later filter would blow up the plan.
+    raw = computed_once(raw.select(*LINEAGE, *LINE_COLUMNS, "repairs"), [*LINE_COLUMNS, "repairs"])
+    return coerce_numeric(clean_lines(raw), OPTIONAL_TYPES).withColumn(
         "reject_reason", first_reason(quality_rules(settings))
     )
 
 
+def load_repaired(files: DataFrame, lines: DataFrame, settings: Settings) -> Load:
+    """Load all that can be recovered, leaving out the files that were delivered again.
+
+    Each row keeps its file, its line number and its `repairs`, separated by commas.
+    """
+    originals = files.join(find_redeliveries(files, lines), "archivo_id", "left_anti")
+    records = repair_lines(originals, lines, settings).drop("reject_reason")
+    records = records.withColumn("repairs", F.array_join("repairs", ","))
+    return load(records, settings, final_columns=(*LINEAGE, *PROCESSED_COLUMNS, "repairs"))
+
+
 def _layouts(files: DataFrame) -> DataFrame:
     """Each header's separator, which is the one that cuts it most, and its column positions."""
     line = F.col("cabecera")
@@ -130,16 +144,18 @@ def _split(written: DataFrame) -> DataFrame:
     fitting = [F.when(F.size(split_fields(text, mark)) == width, mark) for mark in SEPARATORS]
     other = F.when(F.size("fields") < width, F.coalesce(*fitting))
     again = F.when(F.col("separator") != own, _split_by(text, F.col("separator")))
-    return (
+    split = (
         written.withColumn("fields", _split_by(text, own))
         .withColumn("separator", F.coalesce(other, own))
         .withColumn("fields", F.coalesce(again, "fields"))
     )
+    return computed_once(split, ["fields", "separator"])
 
 
 def _rejoin(split: DataFrame, settings: Settings) -> DataFrame:
     """Merge the records that a line break cut in two. Only incomplete lines are shuffled."""
-    open_quote = F.regexp_count("texto", F.lit('"')) % 2 == 1
+    quotes = F.octet_length("texto") - F.octet_length(F.replace(F.col("texto"), F.lit('"')))
+    open_quote = quotes % 2 == 1
     incomplete = (F.size("fields") < F.col("width")) | open_quote
     pieces = materialize(split.where(incomplete), "pieces")
 

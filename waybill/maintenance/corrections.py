@@ -40,8 +40,9 @@ def merge_transports(table: PartitionedTable, resent: DataFrame) -> set[str]:
     resent = resent.where(F.col("transporte").isNotNull())
     newest = newest_revisions(resent, ["transporte"])
     incoming = resent.join(newest, newest.columns, "left_semi")
-    outgoing = table.read().join(newest, "transporte", "left_semi")
-    touched = table.partitions_of(outgoing.unionByName(incoming))
+    stored_in = table.read().select("transporte", *table.partition_by).distinct()
+    outgoing = stored_in.join(newest, "transporte", "left_semi")
+    touched = table.partitions_of(outgoing.unionByName(incoming.select(*outgoing.columns)))
     staying = table.read(touched).join(newest, "transporte", "left_anti")
     table.rewrite(staying.unionByName(incoming), touched)
     return touched

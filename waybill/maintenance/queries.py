@@ -55,6 +55,16 @@ def late_rows_rerun_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return reruns.late_ranges(inputs.accepted_deliveries(spark, data_dir))
 
 
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each country's day is after a given wait, to size a daily load's look-back."""
+    return reruns.arrival_delays(inputs.accepted_deliveries(spark, data_dir))
+
+
+def resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each corrected extract: whether it is usable, is the one in force, and came out of order."""
+    return reruns.audit_resends(inputs.raw_resends(spark, data_dir))
+
+
 def merge_corrected_transports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored deliveries after each resent transport has replaced its earlier lines."""
     first = corrections.revised_lines(inputs.accepted_deliveries(spark, data_dir))

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from waybill.functions.dates import utc_date
 from waybill.maintenance.corrections import COUNTRY_DAY, newest_revisions
+from waybill.operators.rules import keep, not_null, passes
+from waybill.plans.layers import DEFAULTS, clean_lines, quality_rules, scope_rules
 from waybill.plans.views import on_calendar
 from waybill.schema import DATE_KEY, LINE_COLUMNS
+from waybill.settings import Settings
 
 
 def rerun_impact(stored: DataFrame, offered: DataFrame, country: str) -> DataFrame:
@@ -43,10 +46,9 @@ def resend_diff(first: DataFrame, resent: DataFrame) -> DataFrame:
 
 def late_ranges(lines: DataFrame, grace_days: int = 3) -> DataFrame:
     """Each country's stretches of consecutive days with a line that came over `grace_days` late."""
-    arrivals = lines.groupBy("pais", DATE_KEY, utc_date(F.col("recibido_en")).alias("arrived")).count()
-    delay = F.datediff("arrived", "fecha")
+    delay = F.col("delay")
     late_days = (
-        on_calendar(arrivals)
+        _arrivals(lines)
         .groupBy("pais", "fecha")
         .agg(
             F.sum(F.when(delay > grace_days, F.col("count"))).alias("late"),
@@ -71,6 +73,57 @@ def late_ranges(lines: DataFrame, grace_days: int = 3) -> DataFrame:
     )
 
 
+def arrival_delays(lines: DataFrame) -> DataFrame:
+    """Each country's lines by days from process date to arrival, and the share in by then.
+
+    This tells how far back a daily load must reach to be, say, 99% complete.
+    """
+    delays = (
+        _arrivals(lines)
+        .where(F.col("delay").isNotNull())
+        .groupBy("pais", F.col("delay").alias("delay_days"))
+        .agg(F.sum("count").alias("row_count"))
+    )
+    country, rows = Window.partitionBy("pais"), F.sum("row_count")
+    arrived = rows.over(country.orderBy("delay_days")) / rows.over(country)
+    return delays.withColumn("arrived_share", arrived)
+
+
+def audit_resends(resent: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each revision of each country-day among raw resent lines, with its `status`.
+
+    It is `unusable` without a valid line, `current` if it is the highest of the others, and else
+    `superseded`. `out_of_order` says that a higher revision had arrived before it.
+    """
+    revisions = (
+        keep(clean_lines(resent), [not_null("pais"), *scope_rules(settings)])
+        .groupBy(*COUNTRY_DAY, "revision")
+        .agg(
+            F.min("recibido_en").alias("recibido_en"),
+            F.count("*").alias("row_count"),
+            F.count_if(passes(quality_rules(settings))).alias("valid_rows"),
+        )
+    )
+    newest_first = Window.partitionBy(*COUNTRY_DAY).orderBy(F.desc("revision"))
+    higher = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    overtaken = F.min("recibido_en").over(higher) < F.col("recibido_en")
+    status = (
+        F.when(F.col("valid_rows") == 0, "unusable")
+        .when(F.max("valid_rows").over(higher) > 0, "superseded")
+        .otherwise("current")
+    )
+    return revisions.withColumns(
+        {"status": status, "out_of_order": F.coalesce(overtaken, F.lit(False))}
+    )
+
+
+def _arrivals(lines: DataFrame) -> DataFrame:
+    """The `count` of lines per country, real process date and `delay` in UTC days."""
+    arrived = utc_date(F.col("recibido_en")).alias("arrived")
+    counts = on_calendar(lines.groupBy("pais", DATE_KEY, arrived).count())
+    return counts.withColumn("delay", F.datediff("arrived", "fecha"))
+
+
 def _old_and_new(
     old: DataFrame, new: DataFrame, names: list[str], old_count: str, new_count: str
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 from operator import and_
@@ -81,6 +81,16 @@ def audit_columns(
     return rows.withColumns({"etl_entorno": F.lit(environment), LOAD_TIME: load_time})
 
 
+def computed_once(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The same rows, with the named columns computed once per row.
+
+    Spark copies the expression behind a column into every filter that reads it. It cannot do so
+    through a generator, here one that yields a single row. Filters on other columns still pass.
+    """
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names)))).select(*rows.columns)
+
+
 def same_values(left: str, right: str, names: Iterable[str]) -> Column:
     """The join condition that two aliased tables agree in the columns, null equal to null."""
     return reduce(and_, [F.col(f"{left}.{n}").eqNullSafe(F.col(f"{right}.{n}")) for n in names])

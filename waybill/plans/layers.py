@@ -79,12 +79,18 @@ def clean_lines(raw: DataFrame) -> DataFrame:
 
 def quality_gate(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The valid lines, cleaned, whatever their date or country. Repeats stay."""
-    return keep(clean_lines(raw), quality_rules(settings))
+    return _valid(clean_lines(raw), settings)
 
 
 def accepted_lines(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The valid lines within the run's dates and country, cleaned."""
-    return keep(clean_lines(raw), scope_rules(settings) + quality_rules(settings))
+    return _valid(keep(clean_lines(raw), scope_rules(settings)), settings)
+
+
+def _valid(cleaned: DataFrame, settings: Settings) -> DataFrame:
+    # The date key is left out, so that filters on it still reach the scan.
+    costly = [name for name in schema.REQUIRED_COLUMNS if name != schema.DATE_KEY]
+    return keep(columns.computed_once(cleaned, costly), quality_rules(settings))
 
 
 def with_standard_quantity(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

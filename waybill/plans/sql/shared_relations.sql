@@ -12,7 +12,7 @@ cleaned_feeds AS (
         trim(material, ' ') AS material,
         TRY_CAST(precio AS DOUBLE) AS precio,
         TRY_CAST(cantidad AS DOUBLE) AS cantidad
-    )
+    ), feeds.pais = '' OR feeds.material = '' AS has_empty_text
     FROM feeds
 ),
 judged_feeds AS (
@@ -38,7 +38,8 @@ loaded AS (SELECT * FROM cleaned WHERE is_valid AND in_period),
 measured AS (SELECT * FROM loaded WHERE isfinite(cantidad) AND isfinite(precio)),
 resent AS (SELECT * FROM judged_feeds WHERE is_resend AND is_valid AND in_period),
 processed_feeds AS (
-    SELECT is_resend, pais, fecha_proceso, transporte, ruta, material, tipo_entrega, precio,
+    SELECT is_resend, has_empty_text,
+        pais, fecha_proceso, transporte, ruta, material, tipo_entrega, precio,
         cantidad AS cantidad_origen, unidad AS unidad_origen,
         units AS cantidad_estandar, 'ST' AS unidad_estandar,
         routine AS cantidad_rutina, bonus AS cantidad_bonificacion,
@@ -48,5 +49,15 @@ processed_feeds AS (
     FROM judged_feeds
     WHERE is_valid AND in_period
 ),
-processed AS (SELECT * EXCLUDE (is_resend) FROM processed_feeds WHERE NOT is_resend),
-processed_resends AS (SELECT * EXCLUDE (is_resend) FROM processed_feeds WHERE is_resend)
+processed AS (
+    SELECT * EXCLUDE (is_resend, has_empty_text) FROM processed_feeds WHERE NOT is_resend
+),
+processed_resends AS (
+    SELECT * EXCLUDE (is_resend, has_empty_text) FROM processed_feeds WHERE is_resend
+),
+-- Read from CSV, an empty field is null, which the gate rejects.
+processed_from_csv AS (
+    SELECT * EXCLUDE (is_resend, has_empty_text)
+    FROM processed_feeds
+    WHERE NOT is_resend AND NOT has_empty_text
+)

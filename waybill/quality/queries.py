@@ -6,7 +6,7 @@ from waybill.operators.sampling import stratified_sample
 from waybill.plans import inputs
 from waybill.plans.job import load
 from waybill.plans.views import month
-from waybill.quality import completeness, profiles, reconciliation, rejects
+from waybill.quality import completeness, profiles, reconciliation, rejects, salvage
 from waybill.schema import LINE_COLUMNS
 from waybill.sources.tables import read_table
 from waybill.workspace import new_folder
@@ -28,6 +28,17 @@ def suspect_accepted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.suspect_lines(inputs.accepted_deliveries(spark, data_dir))
 
 
+def recoverable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dropped lines that a mechanical fix would bring back, ready to be resent."""
+    return salvage.recoverable_lines(inputs.raw_deliveries(spark, data_dir))
+
+
+def material_code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded materials that the catalog lacks, each with the code that was likely meant."""
+    catalog = read_table(spark, data_dir, "materiales")
+    return salvage.suggest_materials(inputs.accepted_deliveries(spark, data_dir), catalog)
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and extremes of each source column."""
     return profiles.profile_columns(inputs.raw_deliveries(spark, data_dir), LINE_COLUMNS)

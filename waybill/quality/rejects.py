@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import key_to_date, month_key
 from waybill.functions.values import is_finite
-from waybill.operators.rules import breaks_any, first_reason
+from waybill.operators.rules import Rule, breaks_any, first_reason
 from waybill.plans import layers
 from waybill.schema import DATE_KEY, LINE_COLUMNS
 from waybill.settings import Settings
 from waybill.sinks.snapshot import SnapshotTable
 
 
+def dropped_lines(raw: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The lines that break a rule once cleaned, as received, with the first such rule's `reason`."""
+    received = layers.bind_columns(raw).withColumn("as_received", F.struct("*"))
+    dropped = layers.clean_lines(received).where(breaks_any(rules))
+    return dropped.select("as_received.*", first_reason(rules).alias("reason"))
+
+
 def rejected_lines(raw: DataFrame, settings: Settings = layers.DEFAULTS) -> DataFrame:
-    """The lines that the gate drops, as received, with the `reason` of the first rule broken."""
-    rules = layers.quality_rules(settings)
-    cleaned = layers.clean_lines(layers.bind_columns(raw).withColumn("as_received", F.struct("*")))
-    return cleaned.where(breaks_any(rules)).select(
-        "as_received.*", first_reason(rules).alias("reason")
-    )
+    """The lines that the quality gate drops, as received, with their `reason`."""
+    return dropped_lines(raw, layers.quality_rules(settings))
 
 
 def quarantine(raw: DataFrame, path: str, settings: Settings = layers.DEFAULTS) -> SnapshotTable:

@@ -21,11 +21,10 @@ def bonus_shares(processed: DataFrame) -> DataFrame:
     totals = materialize(totals, "route-totals")
     routine, bonus = F.col("routine_units"), F.col("bonus_units")
     countries = totals.groupBy("pais").agg(
-        (F.sum(bonus) / (F.sum(routine) + F.sum(bonus))).alias("country_share")
-    )
-    routes = totals.where(F.col("ruta").isNotNull()).withColumn(
-        "bonus_share", bonus / (routine + bonus)
+        F.try_divide(F.sum(bonus), F.sum(routine + bonus)).alias("country_share")
     )
+    share = F.try_divide(bonus, routine + bonus)
+    routes = totals.where(F.col("ruta").isNotNull()).withColumn("bonus_share", share)
     ranks = descending_ranks(routes, ["pais"], "bonus_share")
     return (
         routes.join(ranks, ["pais", "bonus_share"])

@@ -29,8 +29,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/waybill/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing else uses.
+
+    Results are read lazily from such paths, so they are not removed. Those of one application lie
+    together, and can be expired once it has ended.
+    """
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/waybill/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
