@@ -138,7 +138,8 @@ def _tables() -> dict[str, list]:
         "entregas": deliveries,
         "reenvios": resends,
         "archivos": [
-            (no, "same.csv", june if no == 1 else march, header) for no, (header, _) in FILES.items()
+            (no, "same.csv", june if no == 1 else march, header)
+            for no, (header, _) in FILES.items()
         ],
         "lineas_csv": [(99, 2, GOOD)]
         + [
@@ -159,7 +160,7 @@ def _tables() -> dict[str, list]:
             (10, june, "blank date", None, "2025-02-30", None),
         ],
         "entornos": [
-            ("wide", "2024-12-01", "2025-07-31", "", 24, None, ["Z04", "ZPRE", "Z04"], ["CS", "KG"]),
+            ("wide", "2024-12-01", None, "", 24, None, ["Z04", "ZPRE", "Z04"], ["CS", "KG"]),
             ("one/country", None, None, "GT", 0, [], None, None, ["ZDEV", "Z05", None]),
             ("closed", None, None, None, None, None, None, None, []),
             ("reversed", None, "2024-12-31"),

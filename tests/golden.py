@@ -7,7 +7,7 @@ import math
 
 CSV = """\
 País,Fecha Proceso,Transporte,Ruta,Tipo-Entrega,Material,Precio ($),Cantidad,UNIDAD
-EC,20250101,1,10,ZPRE,A1,100.0,2,CS
+EC,20250101,1,10,ZPRE,A1,90.0,2,CS
 " gt ",20250630,2,10," zve1"," a2 ",50.5,3,"st "
 EC,20250214,3,11,Z04,A3,0,1.5,CS
 GT,20250214,4,11,Z05,A4,7.25,4,ST
@@ -32,7 +32,7 @@ EC,20250701,21,12,ZPRE,A21,1.0,1,ST
 
 NAN = math.nan
 PROCESSED = [
-    ("EC", 20250101, 1, 10, "A1", "ZPRE", 100.0, 2.0, "CS", 40.0, "ST", 40.0, 0.0, 40.0, 100.0, 0.0),
+    ("EC", 20250101, 1, 10, "A1", "ZPRE", 90.0, 2.0, "CS", 40.0, "ST", 40.0, 0.0, 40.0, 90.0, 0.0),
     ("GT", 20250630, 2, 10, "a2", "ZVE1", 50.5, 3.0, "ST", 3.0, "ST", 3.0, 0.0, 3.0, 50.5, 0.0),
     ("EC", 20250214, 3, 11, "A3", "Z04", 0.0, 1.5, "CS", 30.0, "ST", 0.0, 30.0, 30.0, 0.0, 0.0),
     ("GT", 20250214, 4, 11, "A4", "Z05", 7.25, 4.0, "ST", 4.0, "ST", 0.0, 4.0, 4.0, 0.0, 7.25),

@@ -12,7 +12,8 @@ def config(spark, settings, tmp_path):
 
 
 def test_load_with_an_environment_and_overrides(spark, settings, config):
-    assert main([*config, "--environment", "pilot", "--end-date", "2025-02-28", "--country", ""]) == 0
+    overrides = ["--end-date", "2025-02-28", "--country", ""]
+    assert main([*config, "--environment", "pilot", *overrides]) == 0
     assert spark.read.parquet(settings.processed_path).count() == 2
 
 
@@ -33,7 +34,8 @@ def test_refusals_are_reported_without_a_traceback(config, caplog):
     assert main([*config, "--start-date", "2025-13-01"]) == 2
     assert main([*config, "--save-mode", "error"]) == 0
     assert main([*config, "--save-mode", "error"]) == 2
-    assert "YYYY-MM-DD" in caplog.text and "already holds data" in caplog.text
+    assert main(["query", "quality_gate", "/nowhere"]) == 2
+    assert all(text in caplog.text for text in ("YYYY-MM-DD", "already holds data", "/nowhere"))
 
 
 def test_query_and_list(spark, awkward_dir, tmp_path, capsys):

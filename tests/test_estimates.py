@@ -51,24 +51,28 @@ def test_rerunning_one_date_replaces_only_its_summary(spark, tmp_path):
     sketches.store_daily_coverage(processed(spark, first), str(tmp_path))
     rerun = [line(fecha_proceso=20250102, transporte=None, ruta=None)]
     table = sketches.store_daily_coverage(processed(spark, rerun), str(tmp_path))
-    assert rows_of(sketches.monthly_coverage(table.read())) == [("EC", 0, 6, 5, 1), ("EC", 202501, 6, 5, 1)]
+    coverage = sketches.monthly_coverage(table.read())
+    assert rows_of(coverage) == [("EC", 0, 6, 5, 1), ("EC", 202501, 6, 5, 1)]
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, folder):
-    truth = exact(folder, "SELECT pais, material, list(units ORDER BY units) FROM measured GROUP BY ALL")
+    sorted_units = "SELECT pais, material, list(units ORDER BY units) FROM measured GROUP BY ALL"
+    truth = exact(folder, sorted_units)
     estimates = rows_of(reports.approx_quantity_quantiles(spark, folder))
     for (*group, n, p50, p90, p99), (*true_group, values) in zip(estimates, truth, strict=True):
         assert (group, n) == (true_group, len(values)) and p50 <= p90 <= p99
         for share, estimate in ((0.5, p50), (0.9, p90), (0.99, p99)):
             below, up_to = bisect_left(values, estimate), bisect_right(values, estimate)
-            assert below < up_to and below <= (share + 0.005) * n + 1 and up_to >= (share - 0.005) * n - 1
+            assert below < up_to
+            assert below <= (share + 0.005) * n + 1 and up_to >= (share - 0.005) * n - 1
 
 
 def assert_heavy(found, counts):
     totals = Counter()
     for (country, _), count in counts.items():
         totals[country] += count
-    assert {key for key, n in counts.items() if n >= totals[key[0]] / 100} <= {row[:2] for row in found}
+    heavy = {key for key, count in counts.items() if count >= totals[key[0]] / 100}
+    assert heavy <= {row[:2] for row in found}
     for country, material, estimate, lines in found:
         assert lines == totals[country] and counts[country, material] >= 0.008 * lines
         assert abs(estimate - counts[country, material]) <= 0.002 * lines
@@ -83,7 +87,8 @@ def test_heavy_materials(spark, folder):
 def test_heavy_materials_among_more_codes_than_counters(spark):
     number = F.col("id")
     code = F.when(number % 100 < 2, number % 100).when(number % 130 == 2, 2).otherwise(number + 100)
-    rows = spark.range(0, 200_000, 1, 4).select(F.lit("EC").alias("pais"), code.cast("string").alias("material"))
+    columns = F.lit("EC").alias("pais"), code.cast("string").alias("material")
+    rows = spark.range(0, 200_000, 1, 4).select(*columns)
     assert_heavy(rows_of(sketches.heavy_materials(rows)), Counter(rows_of(rows)))
 
 
@@ -156,12 +161,14 @@ def test_segments_are_nearly_the_tightest(spark, scale):
 
     assert set(labels) == {0, 1, 2, 3}
     assert (distances(labels).argmin(axis=1) == labels).mean() >= 0.98
-    assert distances(labels)[range(len(rows)), labels].sum() <= 1.2 * min(map(settled_cost, range(200)))
+    cost = distances(labels)[range(len(rows)), labels].sum()
+    assert cost <= 1.2 * min(map(settled_cost, range(200)))
 
 
 def test_segments_of_fewer_routes_than_segments_with_constant_features(spark):
     lines = [line(ruta=route, cantidad=size) for route, size in ((1, "1"), (2, "1"), (3, "90"))]
-    found = dict(rows_of(segments.segment_routes(processed(spark, lines), min_lines=1), "ruta", "segment"))
+    segmented = segments.segment_routes(processed(spark, lines), min_lines=1)
+    found = dict(rows_of(segmented, "ruta", "segment"))
     assert found[1] == found[2] != found[3]
 
 
@@ -182,9 +189,10 @@ def test_units_of_later_lines_are_predicted(spark, scale):
 def test_unit_model_ignores_the_own_unit_and_copes_with_the_unseen(spark):
     chance = random.Random(6)
     sold = [("CS", 200), ("ST", 10)] * 30
-    training = [line(unidad=unit, precio=str(price * chance.uniform(0.9, 1.1))) for unit, price in sold]
+    training = [line(unidad=u, precio=str(price * chance.uniform(0.9, 1.1))) for u, price in sold]
     asked = [line(transporte=1, unidad=unit, precio="190") for unit in ("CS", "ST", None)]
-    asked += [line(transporte=2, material="new", precio="9"), line(transporte=3, pais="BO", precio="1e300")]
+    asked.append(line(transporte=2, material="new", precio="9"))
+    asked.append(line(transporte=3, pais="BO", precio="1e300"))
     asked = units.priced_lines(frame(spark, asked))
 
     model = units.fit_unit_model(units.priced_lines(frame(spark, training)))

@@ -36,9 +36,10 @@ def test_rows_of_each_step_are_logged(spark, settings, caplog):
     assert run(spark, settings.override(save_mode="ignore")).stage_counts == done.stage_counts
 
 
-def test_rows_are_counted_when_nothing_is_allowed_or_nothing_comes(spark, settings):
+def test_rows_are_counted_when_nothing_is_allowed_or_nothing_comes(spark, settings, caplog):
     closed = run(spark, settings.override(valid_types=[]))
     assert [count.rows_out for count in closed.stage_counts] == [21, 21, 16, 12, 0, 0, 0, 0]
+    assert "no line was kept" in caplog.text
     Path(settings.input_path).write_text(golden.CSV.splitlines()[0], encoding="utf-8")
     assert [count.rows_out for count in run(spark, settings).stage_counts] == [0] * 8
 
@@ -68,7 +69,9 @@ def test_second_run(spark, settings, layout, second_run, curated_rows, processed
         assert before.items() <= data_files(settings.processed_path).items()
 
 
-@pytest.mark.parametrize(("layout", "rows"), [("date", 6), ("date_folders", 6), ("date_country", 8)])
+@pytest.mark.parametrize(
+    ("layout", "rows"), [("date", 6), ("date_folders", 6), ("date_country", 8)]
+)
 def test_one_country_rerun_replaces_only_what_it_produces(spark, settings, layout, rows):
     settings = settings.override(layout=layout)
     run(spark, settings)

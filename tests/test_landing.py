@@ -1,4 +1,4 @@
-"""The landing area's jobs against Python's own CSV reader, and repairs as a round trip."""
+"""The landing area's jobs against Python's own CSV reader, and repairs against known damage."""
 
 import csv
 import random
@@ -15,12 +15,12 @@ from waybill.functions.headers import standard_name
 from waybill.landing import queries
 from waybill.landing.records import load_landing
 from waybill.landing.repair import repair_lines
-from waybill.schema import LINE_COLUMNS, PROCESSED_COLUMNS, REQUIRED_COLUMNS
+from waybill.schema import CODE_COLUMNS, LINE_COLUMNS, PROCESSED_COLUMNS, REQUIRED_COLUMNS
 from waybill.sources.landing_area import read_landing_area
 
 
 def fields_of(text):
-    return next(csv.reader([text])) or [""]
+    return None if text is None else next(csv.reader([text])) or [""]
 
 
 def number(text, kind):
@@ -37,7 +37,7 @@ def area(tables_dir):
     for file, no, text in rows_of(ask_duckdb(tables_dir, "FROM lineas_csv")):
         lines[file][no] = fields_of(text) if text.strip(" ") else None
     headers = rows_of(ask_duckdb(tables_dir, "SELECT archivo_id, cabecera FROM archivos"))
-    return {file: (None if text is None else fields_of(text), lines[file]) for file, text in headers}
+    return {file: (fields_of(text), lines[file]) for file, text in headers}
 
 
 def scanned(area):
@@ -48,6 +48,11 @@ def scanned(area):
                 yield file, no, len(fields), [value or None for value in padded]
 
 
+def numbered(contents):
+    """The lines below the header of each file."""
+    return [(f, no, text) for f, texts in contents.items() for no, text in enumerate(texts[1:], 2)]
+
+
 def header_problem(header):
     if header is None:
         return "no_header"
@@ -85,10 +90,10 @@ def test_type_inference(spark, tables_dir, area):
     for file, _, _, fields in scanned(area):
         for at, value in enumerate(fields):
             columns[file, at] += [value] if value else []
-    expected = [
-        (file, at + 1, len(values), next((t for t in fits if values and all(map(fits[t], values))), "string"))
-        for (file, at), values in columns.items()
-    ]
+    expected = []
+    for (file, at), values in columns.items():
+        fitting = [name for name, test in fits.items() if values and all(map(test, values))]
+        expected.append((file, at + 1, len(values), [*fitting, "string"][0]))
     assert_same_rows(rows_of(queries.csv_type_inference(spark, tables_dir)), expected)
 
 
@@ -110,14 +115,15 @@ def test_mixed_layouts_are_bound_by_name(spark, tables_dir, area):
         row = dict(zip(map(standard_name, area[file][0]), fields))
         if header_problem(area[file][0]) or any(row[name] is None for name in REQUIRED_COLUMNS):
             continue
-        country, kind, unit = (row[n].strip(" ").upper() for n in ("pais", "tipo_entrega", "unidad"))
+        country, kind, unit = (row[name].strip(" ").upper() for name in CODE_COLUMNS)
         key, transport, route = (number(row.get(name), int) for name in LINE_COLUMNS[1:4])
         price, quantity = number(row["precio"], float), number(row["cantidad"], float)
         if None in (key, price, quantity) or quantity <= 0 or price < 0:
             continue
         if 20250101 <= key <= 20250630 and unit in ("CS", "ST") and kind in Settings().valid_types:
             units, material = quantity * (20 if unit == "CS" else 1), row["material"].strip(" ")
-            expected.append((file, no, country, key, transport, route, kind, material, price, units))
+            values = country, key, transport, route, kind, material, price, units
+            expected.append((file, no, *values))
     assert expected
     assert_same_rows(rows_of(queries.mixed_layout_load(spark, tables_dir)), expected)
 
@@ -126,25 +132,28 @@ def test_real_files_are_numbered_across_splits_and_loaded(spark, settings, confi
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     reversed_columns = [",".join(text.split(",")[::-1]) for text in golden.CSV.splitlines()]
-    contents = {"a.csv": golden.CSV.splitlines(), "b.csv": reversed_columns, "c.csv": ["x;y", "", "1"]}
+    contents = {"a": golden.CSV.splitlines(), "b": reversed_columns, "c": ["x;y", "", "1"]}
     for name, texts in contents.items():
         (inbox / name).write_text("\r\n".join(texts), encoding="utf-8")
     with configured({"spark.sql.files.maxPartitionBytes": 100}):
         files, lines = read_landing_area(spark, str(inbox))
     assert_same_rows(
         rows_of(files.join(lines, "archivo_id"), "nombre", "cabecera", "num_linea", "texto"),
-        [(n, texts[0], no, text) for n, texts in contents.items() for no, text in enumerate(texts[1:], 2)],
+        [(name, contents[name][0], no, text) for name, no, text in numbered(contents)],
     )
 
     done = load_landing(files, lines, settings, str(tmp_path / "skipped"))
     assert_same_rows(rows_of(done.processed.read(), *PROCESSED_COLUMNS[:-1]), golden.PROCESSED * 2)
-    assert rows_of(spark.read.parquet(str(tmp_path / "skipped")), "problem") == [("missing_columns",)]
+    skipped = spark.read.parquet(str(tmp_path / "skipped"))
+    assert rows_of(skipped, "problem") == [("missing_columns",)]
 
 
 def repaired(spark, contents):
-    files = frame(spark, [(no, texts[0]) for no, texts in contents.items()], "archivo_id long, cabecera string")
-    lines = [(no, at, text) for no, texts in contents.items() for at, text in enumerate(texts[1:], 2)]
-    return repair_lines(files, frame(spark, lines, "archivo_id long, num_linea int, texto string"))
+    headers = [(file, texts[0]) for file, texts in contents.items()]
+    return repair_lines(
+        frame(spark, headers, "archivo_id long, cabecera string"),
+        frame(spark, numbered(contents), "archivo_id long, num_linea int, texto string"),
+    )
 
 
 def test_repairs_undo_the_damage(spark):
@@ -216,9 +225,9 @@ def test_layout_history(spark, tables_dir):
     expected = []
     for files in seen.values():
         texts, times = zip(*files)
-        header = None if texts[0] is None else fields_of(texts[0])
-        names, spellings = header and [*map(standard_name, header)], len(set(texts) - {None})
-        expected.append((names, header_problem(header), len(files), spellings, min(times), max(times)))
+        header = fields_of(texts[0])
+        layout = header and [*map(standard_name, header)], header_problem(header)
+        expected.append((*layout, len(files), len(set(texts) - {None}), min(times), max(times)))
     assert_same_rows(rows_of(queries.csv_layout_history(spark, tables_dir)), expected)
 
 

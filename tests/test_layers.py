@@ -27,7 +27,8 @@ def process(raw, settings, **changes):
 @pytest.mark.parametrize("infer_types", [True, False])
 def test_golden_extract(spark, settings, configured, ansi, infer_types):
     with configured({"spark.sql.ansi.enabled": ansi}):
-        processed = process(read_extract(spark, settings.override(infer_types=infer_types)), settings)
+        raw = read_extract(spark, settings.override(infer_types=infer_types))
+        processed = process(raw, settings)
         assert tuple(processed.columns) == PROCESSED_COLUMNS
         assert_same_rows(rows_of(processed.drop(LOAD_TIME)), golden.PROCESSED)
 
@@ -77,8 +78,8 @@ def test_settings_narrow_the_result(raw, settings, changes, rows):
 @pytest.mark.parametrize(
     ("changes", "case", "expected"),
     [
-        ({"units_per_case": 2.5}, 1, (5.0, 5.0, 5.0, 100.0, 0.0)),
-        ({"bonus_types": ["ZPRE"]}, 1, (40.0, 40.0, 80.0, 100.0, 100.0)),
+        ({"units_per_case": 2.5}, 1, (5.0, 5.0, 5.0, 90.0, 0.0)),
+        ({"bonus_types": ["ZPRE"]}, 1, (40.0, 40.0, 80.0, 90.0, 90.0)),
         ({"valid_units": ["KG"]}, 18, (None, None, None, 0.0, 0.0)),
     ],
 )

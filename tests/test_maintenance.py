@@ -22,7 +22,8 @@ def test_merge_moves_transports_between_dates_and_touches_nothing_else(spark, tm
     table.write(first)
     untouched = data_files(tmp_path / "table" / "fecha_proceso=20250103")
 
-    sent = [(1, 20250105, 1), (1, 20250102, 2), (1, 20250102, 2), (9, 20250104, 1), (None, 20250103, 1)]
+    sent = [(1, 20250105, 1), (1, 20250102, 2), (1, 20250102, 2)]
+    sent += [(9, 20250104, 1), (None, 20250103, 1)]
     resent = [line(transporte=no, fecha_proceso=key, revision=rev) for no, key, rev in sent]
     resent = revised_lines(quality_gate(frame(spark, resent, RESEND_SCHEMA)))
     assert merge_transports(table, resent) == {"20250101", "20250102", "20250104"}
@@ -74,8 +75,8 @@ def test_the_replayed_history_is_what_the_runs_really_store(spark, settings, awk
             end_date=request["fecha_fin"] or None,
             country=request["pais"],
         )
-        seen = raw.where(F.isnull("recibido_en") | (F.col("recibido_en") <= request["solicitado_en"]))
-        done = load(seen, scoped)
+        arrived = F.col("recibido_en") <= request["solicitado_en"]
+        done = load(raw.where(arrived | F.isnull("recibido_en")), scoped)
         written_by.append(F.when(F.col(LOAD_TIME) == done.loaded_at, request["ejecucion_id"]))
     stored = done.processed.read().groupBy("fecha_proceso", "pais", F.coalesce(*written_by)).count()
     assert rows_of(replay_history(resolved, quality_gate(raw))) == rows_of(stored)

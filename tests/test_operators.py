@@ -80,7 +80,8 @@ def test_components_of_a_long_path_a_hub_and_random_links(spark):
         merged = members[left] | members[right]
         members.update(dict.fromkeys(merged, merged))
     found = connected_components(frame(spark, [*links, (1, None)], "a int, b int"), "a", "b")
-    assert dict(rows_of(found)) == {n: min(group) for n, group in members.items() if n != min(group)}
+    lowest = {node: min(group) for node, group in members.items()}
+    assert dict(rows_of(found)) == {node: low for node, low in lowest.items() if node != low}
 
 
 def test_chains_that_merge_end_and_loop(spark):
@@ -110,12 +111,15 @@ def test_frequent_pairs_whatever_the_tiling(spark, least, tiling):
     items = [f"m{number}" for number in range(40)] + ["", "😀", "～"]
     baskets = {("GT", no): set(chance.sample(items, chance.randrange(1, 7))) for no in range(120)}
     baskets |= {("GT", 200 + no): set(chance.sample(items, 43 - 5 * no)) for no in range(6)}
-    baskets |= {("EC", no): {"a", "b"} for no in range(5)} | {("PE", no): {"a", "b"} for no in (1, 2)}
+    baskets |= {("EC", no): {"a", "b"} for no in range(5)}
+    baskets |= {("PE", no): {"a", "b"} for no in range(2)}
 
     countries = Counter(country for country, _ in baskets)
     support = Counter((country, item) for (country, _), held in baskets.items() for item in held)
     together = Counter(
-        (country, *pair) for (country, _), held in baskets.items() for pair in combinations(sorted(held), 2)
+        (country, *pair)
+        for (country, _), held in baskets.items()
+        for pair in combinations(sorted(held), 2)
     )
     rows = [(*basket, item) for basket, held in baskets.items() for item in held] * 2
     rows = frame(spark, rows, "country string, basket bigint, item string")

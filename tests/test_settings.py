@@ -42,7 +42,8 @@ def test_none_inherits_and_lists_replace():
 
 
 def test_arguments_override_the_environment_which_overrides_the_base(tmp_path):
-    (tmp_path / "base.toml").write_text('country = "EC"\nunits_per_case = 12\nend_date = 2025-03-31')
+    base = 'country = "EC"\nunits_per_case = 12\nend_date = 2025-03-31'
+    (tmp_path / "base.toml").write_text(base)
     (tmp_path / "pilot.toml").write_text('country = "GT"\nstart_date = "2025-05-01"')
     settings = read_settings(tmp_path / "base.toml", "pilot", end_date="2025-05-31", country=None)
     assert settings == Settings(

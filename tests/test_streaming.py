@@ -100,7 +100,8 @@ def test_an_outdated_resend_rewrites_nothing(spark, tmp_path):
     def send(revision):
         resent = frame(spark, [line(revision=revision)], RESEND_SCHEMA)
         resent.write.parquet(f"{tmp_path}/inbox", mode="append")
-        resends.start_resends(read_arrivals(spark, f"{tmp_path}/inbox", RESEND_SCHEMA), table).wait()
+        arrivals = read_arrivals(spark, f"{tmp_path}/inbox", RESEND_SCHEMA)
+        resends.start_resends(arrivals, table).wait()
         return data_files(table.path)
 
     send(2)

@@ -8,6 +8,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from waybill.landing.records import load_landing
@@ -20,6 +21,7 @@ from waybill.sources.landing_area import read_landing_area
 
 log = logging.getLogger("waybill")
 
+PATH_PROBLEMS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
 QUERY_MODULES = (
     "waybill.plans.queries",
     "waybill.plans.steps",
@@ -44,7 +46,7 @@ def available_queries() -> dict[str, Callable]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 2 if the settings, columns or output rule it out."""
+    """Run a command. The exit status is 2 if the settings, columns or paths rule it out."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -53,6 +55,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (SettingsError, ColumnError, OutputExistsError) as error:
         log.error("%s", error)
         return 2
+    except AnalysisException as error:
+        if error.getCondition() not in PATH_PROBLEMS:
+            raise
+        log.error("%s", error)
+        return 2
     return 0
 
 
@@ -94,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="waybill", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    load = commands.add_parser("load", help="load CSV extracts into the curated and processed layers")
+    load = commands.add_parser("load", help="load CSV extracts into both layers")
     load.add_argument("--config", required=True, help="TOML file with the base settings")
     load.add_argument("--environment", help="lay <environment>.toml, beside it, over them")
     load.add_argument("--start-date", help="first day to load, YYYY-MM-DD")
@@ -117,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a query over a folder of Parquet tables")
     query.add_argument("name", choices=available_queries(), metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="new Parquet folder for the result; else its start is shown")
+    query.add_argument("--output", help="write the result to this new folder instead of showing it")
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)

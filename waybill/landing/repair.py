@@ -129,8 +129,7 @@ def _fits(fields: str, settings: Settings) -> Column:
     """Whether each date, number and code among the fields is of its column's kind, or absent."""
     values = _values(fields)
     tests = [values[name].rlike(shape) for name, shape in SHAPES.items()]
-    tests.append(clean_code(values["unidad"]).isin(list(settings.valid_units)))
-    tests.append(clean_code(values["tipo_entrega"]).isin(list(settings.valid_types)))
+    tests += [clean_code(values[name]).isin(*codes) for name, codes in settings.allow_lists.items()]
     return reduce(and_, [F.coalesce(test, F.lit(True)) for test in tests])
 
 

@@ -30,7 +30,9 @@ class ArrivalWindow:
 
     def holds(self, arrival: Column) -> Column:
         started = F.lit(True) if self.since is None else arrival >= self.since
-        return started | arrival.isNull() if self.until is None else started & (arrival < self.until)
+        if self.until is None:
+            return started | arrival.isNull()
+        return started & (arrival < self.until)
 
 
 def load_arrivals(

@@ -15,8 +15,8 @@ resolved AS (
             WHEN first_day > last_day THEN 'reversed'
             ELSE 'ok'
         END AS status,
-        CASE WHEN status = 'ok' THEN TRY_CAST(replace(first_day, '-', '') AS INTEGER) END AS start_key,
-        CASE WHEN status = 'ok' THEN TRY_CAST(replace(last_day, '-', '') AS INTEGER) END AS end_key,
+        CASE WHEN status = 'ok' THEN replace(first_day, '-', '')::INTEGER END AS start_key,
+        CASE WHEN status = 'ok' THEN replace(last_day, '-', '')::INTEGER END AS end_key,
         CASE WHEN status = 'ok' THEN country END AS pais
     FROM merged
 )

@@ -43,11 +43,13 @@ def forecast_demand(
     series = materialize(series.where(active >= max(min_active_weeks, 1)), "demand")
 
     rate = _best_rate(series, training_weeks, horizon)
-    forecast = series.withColumn("forecast_units", _level(training_weeks, rate)).select(
-        "pais", "material", F.posexplode("actual").alias("ahead", "actual_units"), "forecast_units"
-    )
     week_start = F.date_add(F.lit(first_week), 7 * (F.col("ahead") + training_weeks))
-    return forecast.withColumn("ahead", week_start).withColumnRenamed("ahead", "week_start")
+    return (
+        series.withColumn("forecast_units", _level(training_weeks, rate))
+        .select("*", F.posexplode("actual").alias("ahead", "actual_units"))
+        .withColumn("week_start", week_start)
+        .select("pais", "material", "week_start", "actual_units", "forecast_units")
+    )
 
 
 def _weekly_series(processed: DataFrame, first_week: date, weeks: int) -> DataFrame:

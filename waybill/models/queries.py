@@ -24,7 +24,7 @@ def route_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_unit_prediction(
     spark: SparkSession, data_dir: str, learn_before: int = 20250601
 ) -> DataFrame:
-    """A proposed unit for the lines that lack one, and as a check for all from `learn_before` on."""
+    """A proposed unit for each line that lacks one and, as a check, for all held-out lines."""
     lines = units.priced_lines(inputs.raw_deliveries(spark, data_dir))
     for_training = F.col("unidad").isNotNull() & (F.col(DATE_KEY) < learn_before)
     return units.fit_unit_model(lines.where(for_training)).predict(lines.where(~for_training))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -10,6 +12,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from waybill.workspace import materialize
 
+BASKET, ITEM = ["group", "basket"], ["group", "item"]
+
 
 def frequent_pairs(
     rows: DataFrame,
@@ -33,69 +37,94 @@ def frequent_pairs(
     * The product is cut into tiles of two item blocks by one shard of baskets. `block_items` and
       `shard_rows` bound what a task holds and do not affect the result.
     """
-    members = materialize(rows.select(group, basket, item).toDF("g", "b", "i").distinct(), "members")
-    baskets = members.groupBy("g", "b").count()
-    largest_first = Window.partitionBy("g").orderBy(F.desc("count"), "b")
-    aside = baskets.withColumn("place", F.row_number().over(largest_first))
-    aside = materialize(aside.where(F.col("place") < min_baskets).select("g", "b", "place"), "aside")
-    members = members.join(aside, ["g", "b"], "left")
-
-    items = (
-        members.groupBy("g", "i")
-        .agg(F.count("*").alias("support"), F.collect_list("place").alias("aside"))
-        .where(F.col("support") >= min_baskets)
+    members = rows.select(group, basket, item).toDF("group", "basket", "item").distinct()
+    members = materialize(members, "members")
+    baskets = members.groupBy(*BASKET).count()
+    members = members.join(_largest(baskets, min_baskets - 1), BASKET, "left")
+    items = _frequent_items(members, min_baskets, block_items, shard_rows)
+
+    counted = members.where(F.isnull("aside_no")).join(items, ITEM)
+    item_a, item_b = F.least("left", "right"), F.greatest("left", "right")
+    pairs = (
+        _tile_counts(counted, min_baskets)
+        .groupBy("group", item_a.alias("item_a"), item_b.alias("item_b"))
+        .agg(F.sum("count").alias("count"))
     )
-    tiling = items.groupBy("g").agg(
-        F.ceil(F.count("*") / block_items).alias("blocks"),
-        F.ceil(F.sum("support") / shard_rows).alias("shards"),
-    )
-    items = materialize(items.join(tiling, "g"), "items")
-
-    counted = _tile_counts(members.where(F.isnull("place")).join(items, ["g", "i"]), min_baskets)
-    pairs = counted.groupBy(
-        "g", F.least("left", "right").alias("item_a"), F.greatest("left", "right").alias("item_b")
-    ).agg(F.sum("count").alias("count"))
     for side in "ab":
-        facts = items.select("g", "i", "support", "aside")
-        facts = facts.toDF("g", f"item_{side}", f"support_{side}", f"aside_{side}")
-        pairs = pairs.join(facts, ["g", f"item_{side}"])
+        facts = items.select(*ITEM, "support", "aside")
+        facts = facts.toDF("group", f"item_{side}", f"support_{side}", f"aside_{side}")
+        pairs = pairs.join(facts, ["group", f"item_{side}"])
 
     together = F.col("count") + F.size(F.array_intersect("aside_a", "aside_b"))
-    by_chance = F.col("support_a").cast("double") * F.col("support_b")
+    by_chance = F.col("support_a") / F.col("baskets") * F.col("support_b")
     return (
         pairs.where(together >= min_baskets)
-        .join(baskets.groupBy("g").agg(F.count("*").cast("double").alias("baskets")), "g")
+        .join(baskets.groupBy("group").agg(F.count("*").alias("baskets")), "group")
         .select(
-            F.col("g").alias(group),
+            F.col("group").alias(group),
             "item_a",
             "item_b",
             together.alias("together"),
-            (together * F.col("baskets") / by_chance).alias("lift"),
+            (together / by_chance).alias("lift"),
         )
     )
 
 
+def _largest(baskets: DataFrame, number: int) -> DataFrame:
+    """The largest baskets of each group, numbered as `aside_no`."""
+    largest_first = Window.partitionBy("group").orderBy(F.desc("count"), "basket")
+    ranked = baskets.select(*BASKET, F.row_number().over(largest_first).alias("aside_no"))
+    return materialize(ranked.where(F.col("aside_no") <= number), "largest-baskets")
+
+
+def _frequent_items(
+    members: DataFrame, min_baskets: int, block_items: int, shard_rows: int
+) -> DataFrame:
+    """The items in enough baskets, with those of them set `aside` and their group's tiling."""
+    items = (
+        members.groupBy(*ITEM)
+        .agg(F.count("*").alias("support"), F.collect_list("aside_no").alias("aside"))
+        .where(F.col("support") >= min_baskets)
+    )
+    tiling = items.groupBy("group").agg(
+        F.ceil(F.count("*") / block_items).alias("blocks"),
+        F.ceil(F.sum("support") / shard_rows).alias("shards"),
+    )
+    return materialize(items.join(tiling, "group"), "frequent-items")
+
+
 def _tile_counts(members: DataFrame, min_baskets: int) -> DataFrame:
     """Per tile, the cells of the product that can still reach the threshold."""
     # A tile that sees all of a group's baskets has final counts, and can apply the threshold.
     needed = F.when(F.col("shards") == 1, min_baskets - F.size("aside")).otherwise(1)
-    tiles = members.select(
-        "g",
-        "b",
-        "i",
+    placed = members.select(
+        *BASKET,
+        "item",
         needed.alias("needed"),
-        F.pmod(F.xxhash64("b"), F.col("shards")).alias("shard"),
-        F.pmod(F.xxhash64("i"), F.col("blocks")).alias("block"),
+        F.pmod(F.xxhash64("basket"), F.col("shards")).alias("shard"),
+        F.pmod(F.xxhash64("item"), F.col("blocks")).alias("block"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
-    ).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    )
+    blocks = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    tiles = placed.withColumns(blocks).drop("other").groupBy("group", "low", "high", "shard")
+
+    item_type = members.schema["item"].dataType
+    sides = [StructField("left", item_type), StructField("right", item_type)]
+    schema = StructType([members.schema["group"], *sides, StructField("count", LongType())])
+    return tiles.applyInPandas(_tile_product(), schema)
+
+
+def _tile_product() -> Callable:
+    """The function for one tile. As a closure it reaches executors that lack this package."""
 
-    # Nested, so that it travels to the executors by value and they need not have this package.
     def multiply(key, tile):
-        group, low, high, _ = key
-        item_of, names = pd.factorize(tile["i"])
-        basket_of, _ = pd.factorize(tile["b"])
-        first_row = np.unique(item_of, return_index=True)[1]
-        block, needed = tile["block"].to_numpy()[first_row], tile["needed"].to_numpy()[first_row]
+        group, low, high, _shard = key
+        item_of, names = pd.factorize(tile["item"])
+        basket_of, _ = pd.factorize(tile["basket"])
+        first_rows = tile.iloc[np.unique(item_of, return_index=True)[1]]
+        block, needed = first_rows["block"].to_numpy(), first_rows["needed"].to_numpy()
+
+        # The items of all baskets, one basket after another.
         contents = item_of[np.argsort(basket_of, kind="stable")]
         sizes = np.bincount(basket_of)
         ends = np.cumsum(sizes)
@@ -104,6 +133,7 @@ def _tile_counts(members: DataFrame, min_baskets: int) -> DataFrame:
         for left, rows in tile.groupby(item_of).indices.items():
             if block[left] != low:
                 continue
+            # One row of the product: how often each item occurs in the baskets with this one.
             held = basket_of[rows]
             shifts = np.repeat(ends[held] - np.cumsum(sizes[held]), sizes[held])
             counts = np.bincount(contents[shifts + np.arange(len(shifts))], minlength=len(names))
@@ -111,10 +141,6 @@ def _tile_counts(members: DataFrame, min_baskets: int) -> DataFrame:
             right = right[right > left] if low == high else right
             cells.append(np.stack([np.full_like(right, left), right, counts[right]]))
         left, right, count = np.concatenate(cells, axis=1)
-        return pd.DataFrame({"g": group, "left": names[left], "right": names[right], "count": count})
+        return pd.DataFrame(dict(group=group, left=names[left], right=names[right], count=count))
 
-    item_type = members.schema["i"].dataType
-    cells = [StructField("left", item_type), StructField("right", item_type)]
-    schema = StructType([members.schema["g"], *cells, StructField("count", LongType())])
-    by_tile = tiles.drop("other").groupBy("g", "low", "high", "shard")
-    return by_tile.applyInPandas(multiply, schema)
+    return multiply

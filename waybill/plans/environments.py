@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from functools import reduce
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.values import finite_sum
@@ -67,9 +67,8 @@ def load_environments(
     return dict(side_by_side(raw.sparkSession, load_one, usable))
 
 
-def compare_environments(raw: DataFrame, loads: Mapping[str, Load]) -> DataFrame:
+def compare_environments(spark: SparkSession, loads: Mapping[str, Load]) -> DataFrame:
     """One row per load with what its stored layers hold, even if that is nothing."""
-    spark = raw.sparkSession
 
     def measure(name: str) -> DataFrame:
         curated = loads[name].curated.read().select(F.lit(True).alias("curated"))

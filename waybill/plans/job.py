@@ -121,6 +121,8 @@ def load(
         counts = counter.counts() if counter else _count_stages(raw, settings)
     for count in counts:
         log.info("step %d %s: %d rows in, %d rows out", *count)
+    if counts and counts[-1].rows_out == 0:
+        log.warning("no line was kept; check the dates, and that codes are in upper case")
     return Load(snapshot, by_date, loaded_at, counts)
 
 

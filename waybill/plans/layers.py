@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from waybill import schema
 from waybill.operators import columns, measures
-from waybill.operators.rules import Rule, keep, not_negative, not_null, one_of, positive, within_dates
+from waybill.operators.rules import (
+    Rule,
+    keep,
+    not_negative,
+    not_null,
+    one_of,
+    positive,
+    within_dates,
+)
 from waybill.settings import Settings
 
 DEFAULTS = Settings()
@@ -34,7 +42,7 @@ def number_rules() -> list[Rule]:
 
 def domain_rules(settings: Settings) -> list[Rule]:
     """The unit and the delivery type are on their allow-lists."""
-    return [one_of("unidad", settings.valid_units), one_of("tipo_entrega", settings.valid_types)]
+    return [one_of(name, allowed) for name, allowed in settings.allow_lists.items()]
 
 
 def quality_rules(settings: Settings) -> list[Rule]:

@@ -108,9 +108,10 @@ def refuse_existing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def environment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each environment of the `entornos` table loads from the same extract."""
-    raw, environments = inputs.raw_deliveries(spark, data_dir), read_table(spark, data_dir, "entornos")
+    raw = inputs.raw_deliveries(spark, data_dir)
+    environments = read_table(spark, data_dir, "entornos")
     loads = load_environments(raw, environments, layers.DEFAULTS, new_folder(spark, "environments"))
-    return compare_environments(raw, loads)
+    return compare_environments(spark, loads)
 
 
 def output_formats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,8 @@ from waybill.settings import Settings
 def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """`column_name`, each `value` as text, null too, and its `count`; one scan for all columns."""
     texts = rows.select(*[F.col(name).cast("string") for name in names])
-    return texts.unpivot([], list(names), "column_name", "value").groupBy("column_name", "value").count()
+    cells = texts.unpivot([], list(names), "column_name", "value")
+    return cells.groupBy("column_name", "value").count()
 
 
 def profile_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -40,17 +43,16 @@ def profile_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def code_spellings(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each raw spelling of each code with its share, and whether it is clean, repaired or rejected."""
+    """Each raw spelling of each code with its share and `status`: clean, repaired or rejected."""
     spellings = value_counts(raw, CODE_COLUMNS).where(F.col("value").isNotNull())
     totals = spellings.groupBy("column_name").agg(F.sum("count").alias("total"))
     name, cleaned = F.col("column_name"), clean_code(F.col("value"))
-    bad_unit = (name == "unidad") & ~cleaned.isin(list(settings.valid_units))
-    bad_type = (name == "tipo_entrega") & ~cleaned.isin(list(settings.valid_types))
+    unlisted = [(name == n) & ~cleaned.isin(*codes) for n, codes in settings.allow_lists.items()]
     return spellings.join(totals, "column_name").select(
         "column_name",
         F.col("value").alias("raw_value"),
         cleaned.alias("cleaned_value"),
-        F.when(bad_unit | bad_type, "rejected")
+        F.when(reduce(or_, unlisted), "rejected")
         .when(cleaned != F.col("value"), "repaired")
         .otherwise("clean")
         .alias("status"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.dates import key_to_date, month_key
 from waybill.functions.values import is_finite
-from waybill.operators.rules import Rule, breaks_any, first_reason
+from waybill.operators.rules import Rule, breaks_any, first_reason, one_of
 from waybill.plans import layers
 from waybill.schema import DATE_KEY, LINE_COLUMNS
 from waybill.settings import Settings
@@ -17,7 +17,7 @@ from waybill.sinks.snapshot import SnapshotTable
 
 
 def dropped_lines(raw: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The lines that break a rule once cleaned, as received, with the first such rule's `reason`."""
+    """The lines that break a rule once cleaned, as received, with the first rule's `reason`."""
     received = layers.bind_columns(raw).withColumn("as_received", F.struct("*"))
     dropped = layers.clean_lines(received).where(breaks_any(rules))
     return dropped.select("as_received.*", first_reason(rules).alias("reason"))
@@ -45,8 +45,8 @@ def rule_failures(raw: DataFrame, settings: Settings = layers.DEFAULTS) -> DataF
         "missing_rows": breaks_any(layers.required_rules()),
         **{rule.reason: rule.broken for rule in layers.number_rules()},
         **{
-            f"bad_{name}": F.col(name).isNotNull() & rule.broken
-            for name, rule in zip(("unidad", "tipo_entrega"), layers.domain_rules(settings))
+            f"bad_{name}": F.col(name).isNotNull() & one_of(name, allowed).broken
+            for name, allowed in settings.allow_lists.items()
         },
         "rejected_rows": breaks_any(layers.quality_rules(settings)),
     }

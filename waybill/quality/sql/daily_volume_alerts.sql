@@ -13,6 +13,7 @@ compared AS (
     ) AS baseline
     FROM daily
 )
-SELECT *, CASE WHEN units > 2 * baseline THEN 'high' WHEN units < baseline / 2 THEN 'low' END AS alert
+SELECT *,
+    CASE WHEN units > 2 * baseline THEN 'high' WHEN units < baseline / 2 THEN 'low' END AS alert
 FROM compared
 WHERE fecha >= DATE '2025-01-29' AND baseline > 0 AND alert IS NOT NULL

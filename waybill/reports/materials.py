@@ -25,7 +25,8 @@ def top_by_month(processed: DataFrame, top: int = 10) -> DataFrame:
     Spark trims each partition to `top` rows per group before the ranking shuffle.
     """
     group = ["pais", "month_key"]
-    sold = views.routine(processed).groupBy("pais", views.month(), "material").agg(views.total_units())
+    lines = views.routine(processed)
+    sold = lines.groupBy("pais", views.month(), "material").agg(views.total_units())
     totals = sold.groupBy(*group).agg(F.sum("units").alias("total"))
     most_first = Window.partitionBy(*group).orderBy(F.desc("units"), "material")
     return (
@@ -101,7 +102,7 @@ def case_factor_impact(
 
 
 def successor_volume(processed: DataFrame, materials: DataFrame) -> DataFrame:
-    """Each material's current code after all replacements, and the units of all codes leading to it.
+    """Each material's code after all replacements, and the units of all codes that lead to it.
 
     A material whose replacements run in a circle has no current code.
     """

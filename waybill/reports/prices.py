@@ -13,10 +13,11 @@ from waybill.schema import LINE_COLUMNS
 
 def monthly_price_change(processed: DataFrame) -> DataFrame:
     """The price per standard unit by country, material and month, against the month before."""
+    unit_price = F.try_divide(F.sum("precio"), F.sum("cantidad_estandar"))
     monthly = (
         _priced(processed)
         .groupBy("pais", "material", views.month())
-        .agg(views.total_units(), (F.sum("precio") / F.sum("cantidad_estandar")).alias("unit_price"))
+        .agg(views.total_units(), unit_price.alias("unit_price"))
     )
     month_no = F.floor(F.col("month_key") / 100) * 12 + F.col("month_key") % 100
     month_before = Window.partitionBy("pais", "material").orderBy(month_no).rangeBetween(-1, -1)

@@ -1,4 +1,6 @@
-WITH sold AS (SELECT pais, material, sum(units) AS units FROM measured WHERE is_routine GROUP BY ALL),
+WITH sold AS (
+    SELECT pais, material, sum(units) AS units FROM measured WHERE is_routine GROUP BY ALL
+),
 summed AS (
     SELECT *, sum(units) OVER (PARTITION BY pais ORDER BY units DESC, material) AS so_far,
         sum(units) OVER (PARTITION BY pais) AS total

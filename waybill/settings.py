@@ -104,6 +104,11 @@ class Settings:
         """Standard units per source unit."""
         return {CASE_UNIT: self.units_per_case, STANDARD_UNIT: 1}
 
+    @property
+    def allow_lists(self) -> dict[str, tuple[str, ...]]:
+        """The valid codes of each column that has such a list."""
+        return {"unidad": self.valid_units, "tipo_entrega": self.valid_types}
+
     @property
     def delivery_classes(self) -> dict[str, tuple[str, ...]]:
         """The type codes of each class, by the suffix of the class's columns."""

@@ -12,7 +12,7 @@ class SnapshotTable(FileTable):
         return self._reader().load(self.path) if self.folder.exists() else self._empty()
 
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
-        """Store `rows`: replace the table, `append` to it, or if it has data `ignore` or `error`."""
+        """Store `rows` in one of the save modes: `overwrite`, `append`, `ignore` or `error`."""
         if mode in ("ignore", "error"):
             if self.folder.has_data():
                 if mode == "error":

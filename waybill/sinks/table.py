@@ -40,8 +40,11 @@ class OutputExistsError(RuntimeError):
     def __init__(self, path: str, partitions: Iterable[str] = ()) -> None:
         self.path = path
         self.partitions = sorted(partitions)
-        clashes = f", including {', '.join(self.partitions)}" if self.partitions else ""
-        super().__init__(f"{path} already holds data{clashes}")
+        named, more = self.partitions[:10], len(self.partitions[10:])
+        message = f"{path} already holds data"
+        if named:
+            message += f", including {', '.join(named)}"
+        super().__init__(f"{message} and {more} more" if more else message)
 
 
 @dataclass(frozen=True)

@@ -25,7 +25,9 @@ def start_curated(raw: DataFrame, settings: Settings, every: str | None = None)
     return start(_file_sink(rows, table), table, every)
 
 
-def start_processed(curated: FileTable, settings: Settings, every: str | None = None) -> StreamingJob:
+def start_processed(
+    curated: FileTable, settings: Settings, every: str | None = None
+) -> StreamingJob:
     """Append each new curated row to the processed table, stamped with its batch's time."""
     options = READ_OPTIONS.get(curated.format, {})
     arrivals = read_arrivals(curated.spark, curated.path, curated.schema, curated.format, **options)

@@ -22,7 +22,8 @@ def start_distinct_lines(
     """Keep a table by date of the distinct accepted lines of a raw stream."""
     lines = accepted_lines(raw, settings).select(*LINE_COLUMNS)
     table = PartitionedTable(raw.sparkSession, path, lines.schema)
-    return start(lines.writeStream.foreachBatch(lambda b, _: add_unseen(table, b)), table, every)
+    writer = lines.writeStream.foreachBatch(lambda batch, _batch_id: add_unseen(table, batch))
+    return start(writer, table, every)
 
 
 def add_unseen(table: PartitionedTable, batch: DataFrame) -> None:

@@ -18,7 +18,9 @@ from waybill.streaming.runtime import StreamingJob, cached, start
 BATCH = "batch_id"
 
 
-def store_first_extract(raw: DataFrame, path: str, settings: Settings = DEFAULTS) -> PartitionedTable:
+def store_first_extract(
+    raw: DataFrame, path: str, settings: Settings = DEFAULTS
+) -> PartitionedTable:
     """Store the accepted lines by date as revision 0, ready for resends."""
     rows = _from_batch(revised_lines(accepted_lines(raw, settings), settings), None)
     table = PartitionedTable(raw.sparkSession, path, rows.schema)

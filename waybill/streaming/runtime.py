@@ -31,7 +31,11 @@ class StreamingJob:
 
 
 def read_arrivals(
-    spark: SparkSession, path: str, schema: StructType | str, format: str = "parquet", **options: Any
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    format: str = "parquet",
+    **options: Any,
 ) -> DataFrame:
     """The files that appear under `path`, as a stream. `maxBytesPerTrigger` bounds a batch."""
     reader = spark.readStream.format(format).schema(schema)

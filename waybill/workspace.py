@@ -51,7 +51,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of `rows`, which errs on the large side."""
+    """The optimizer's estimate of the size of `rows`, from the sizes of their source files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
