@@ -17,7 +17,9 @@ def spark():
         .appName("waybill-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "10000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # An offset of 5:45 exposes anything that depends on the session's time zone.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")

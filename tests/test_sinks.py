@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, data_files, frame, rows_of, utc
 from waybill import OutputExistsError
 from waybill.maintenance.compaction import compact
-from waybill.sinks import partitioned
 from waybill.sinks.partitioned import PartitionedTable
 from waybill.sinks.snapshot import SnapshotTable
 
@@ -94,8 +93,7 @@ def test_upsert_matches_null_keys(spark, tmp_path):
     assert_same_rows(rows_of(table.read()), [(1, None, 2), (1, "a", 1), (2, "a", 2)])
 
 
-def test_a_large_date_is_written_by_several_tasks(spark, tmp_path, configured, monkeypatch):
-    monkeypatch.setattr(partitioned, "SMALL_WRITE_BYTES", 0)
+def test_a_large_date_is_written_by_several_tasks(spark, tmp_path, configured):
     hot_third = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 20 + 2)
     rows = spark.range(0, 60_000, 1, 8).withColumn("fecha_proceso", hot_third)
     table = PartitionedTable(spark, str(tmp_path / "table"), rows.schema)

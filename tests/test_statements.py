@@ -1,8 +1,10 @@
 """Every query against its SQL statement, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_statement
+from tests.support import assert_matches_statement, data_dir
 from waybill.cli import available_queries
 from waybill.statements import statement_path
 
@@ -11,11 +13,28 @@ STATED = [name for name, query in QUERIES.items() if statement_path(query).exist
 ROWS_WITHOUT_INPUT = {"stage_row_counts": 8, "raw_column_profile": 9}
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, awkward_dir, empty_dir):
+    """The selected cases, run side by side: each is a chain of jobs too short to fill the cores."""
+
+    def run(name, tables=None):
+        if tables is None:
+            return QUERIES[name](spark, empty_dir).collect()
+        folder = awkward_dir if tables == "awkward" else data_dir(tables)
+        return assert_matches_statement(spark, QUERIES[name], folder)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        yield {item: pool.submit(run, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, tables_dir, name):
-    assert_matches_statement(spark, QUERIES[name], tables_dir)
+@pytest.mark.parametrize("tables", ["sf0.001", "awkward"])
+def test_query_matches_its_statement(request, started, tables, name):
+    started[request.node].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_query_runs_on_empty_tables(request, started, name):
+    assert len(started[request.node].result()) == ROWS_WITHOUT_INPUT.get(name, 0)

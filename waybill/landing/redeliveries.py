@@ -10,7 +10,7 @@ from waybill.operators.ordered import running_sum
 from waybill.workspace import materialize
 
 # Line numbers are unique within a file, so a span of them holds at most this many lines.
-LINES_PER_SLICE = 1 << 18
+LINES_PER_SLICE = 1 << 16
 # A SHA-256 digest is folded in pieces of 15 hex digits, which fit a signed 64-bit integer.
 DIGEST_PIECES, PIECE_DIGITS = 4, 15
 

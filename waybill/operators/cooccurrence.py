@@ -22,7 +22,7 @@ def frequent_pairs(
     item: str,
     min_baskets: int,
     block_items: int = 4_096,
-    shard_rows: int = 500_000,
+    shard_rows: int = 250_000,
 ) -> DataFrame:
     """The pairs of items found together in at least `min_baskets` baskets of a group.
 

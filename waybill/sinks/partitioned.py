@@ -14,12 +14,11 @@ from waybill.operators.columns import same_values
 from waybill.schema import DATE_KEY
 from waybill.sinks.folders import Folder
 from waybill.sinks.table import FileTable, OutputExistsError
-from waybill.workspace import estimated_bytes
+from waybill.workspace import fits_one_task
 
 # Spark's folder name for an empty partition value.
 EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 REWRITE_PREFIX = "_rewrite-"
-SMALL_WRITE_BYTES = 32 << 20
 # The fixed schema of Spark's binary file source, through which files are listed.
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -162,7 +161,7 @@ class PartitionedTable(FileTable):
         after another. So those are spread over all cores instead.
         """
         rows = rows.select(*self.schema.names)
-        if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+        if fits_one_task(rows):
             return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
         return rows.hint("rebalance", *self.partition_by)
 

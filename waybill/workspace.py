@@ -1,4 +1,4 @@
-"""Working storage that outlives executors, and running independent Spark jobs side by side."""
+"""What jobs need of the cluster: storage that outlives executors, and a sense of its tasks."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Rows take several times more room in a shuffle than in a columnar file.
+SHUFFLED_PER_STORED_BYTE = 4
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,9 +52,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of `rows`, from the sizes of their source files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether `rows` are, going by the size of their source files, less than one task's share."""
+    spark = rows.sparkSession
+    to_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    share = to_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+    stored = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return stored * SHUFFLED_PER_STORED_BYTE <= share
 
 
 def side_by_side(spark: SparkSession, task: Callable, items: Iterable, at_once: int = 8) -> list:
