@@ -9,6 +9,9 @@ from tests import awkward_tables, golden
 from tests.support import data_dir
 from waybill import Settings
 
+# The tests run many tiny plans, for which the JVM's optimizing compiler only costs time.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,6 +21,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "10000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

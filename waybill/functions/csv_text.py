@@ -3,6 +3,8 @@
 `from_csv` needs one schema for all rows; these work for any number of fields.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ def split_fields(line: Column, separator: str = ",") -> Column:
 
     Quotes that do not enclose a whole field are ordinary characters.
     """
-    mark = rf"\x{{{ord(separator):x}}}"
+    mark = re.escape(separator)
     field = rf"{mark}({QUOTED_FIELD}(?={mark}|\z)|[^{mark}]*+)"
     written = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field), 1)
     return F.when(line.contains('"'), F.transform(written, _unquote)).otherwise(F.split(line, mark))

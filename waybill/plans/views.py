@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.dates import key_to_date, month_key
 from waybill.functions.values import is_finite
+from waybill.operators.columns import computed_once
 from waybill.schema import DATE_KEY
 
 
@@ -19,8 +20,12 @@ def routine(processed: DataFrame) -> DataFrame:
 
 
 def on_calendar(rows: DataFrame) -> DataFrame:
-    """The rows whose date key is a real day, with that day as `fecha`."""
-    return rows.withColumn("fecha", key_to_date(F.col(DATE_KEY))).where(F.col("fecha").isNotNull())
+    """The rows whose date key is a real day, with that day as `fecha`.
+
+    After an aggregation, this converts each group's key rather than each line's.
+    """
+    dated = computed_once(rows.withColumn("fecha", key_to_date(F.col(DATE_KEY))), ["fecha"])
+    return dated.where(F.col("fecha").isNotNull())
 
 
 def is_routine() -> Column:
