@@ -5,7 +5,7 @@ import pytest
 
 from tests import golden
 from tests.support import assert_same_rows, data_files, frame, line, rows_of
-from waybill import OutputExistsError, SettingsError, load, run
+from waybill import LayoutError, OutputExistsError, SettingsError, load, run
 from waybill.plans.environments import resolve_environments
 from waybill.schema import LOAD_TIME, PROCESSED_COLUMNS
 from waybill.settings import LAYOUTS
@@ -94,6 +94,16 @@ def test_error_mode_changes_nothing(spark, settings, tmp_path, layout):
     assert data_files(tmp_path) == before
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_run_with_another_layout_is_refused(spark, settings, tmp_path, layout):
+    run(spark, settings.override(layout=layout))
+    before = data_files(tmp_path)
+    for other in set(LAYOUTS) - {layout}:
+        with pytest.raises(LayoutError):
+            run(spark, settings.override(layout=other), **FEBRUARY)
+    assert data_files(tmp_path) == before
+
+
 @pytest.mark.parametrize("save_mode", ["overwrite", "append", "ignore", "error"])
 def test_uncommitted_output_of_a_killed_run_never_shows(spark, settings, save_mode):
     stale = run(spark, settings.under(f"{settings.curated_path}-stale"))

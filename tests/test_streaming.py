@@ -15,6 +15,7 @@ from tests.support import (
     rows_of,
     utc,
 )
+from waybill import LayoutError
 from waybill.schema import LINE_COLUMNS, LOAD_TIME
 from waybill.sources.tables import read_table
 from waybill.streaming import ingest, repeats, resends, totals
@@ -63,7 +64,7 @@ def test_layers(feed, settings, awkward_dir, output_format):
     assert processed.where(processed[LOAD_TIME].isNull()).isEmpty()
     assert layers[0].read().count() == len(expected)
     for table in layers:
-        with pytest.raises(RuntimeError, match="stream"):
+        with pytest.raises(LayoutError, match="stream"):
             table.write(table.read(), "append")
 
 

@@ -3,9 +3,10 @@
 from waybill.plans.job import Load, load, run
 from waybill.plans.layers import curated_layer, processed_layer, quality_gate
 from waybill.settings import Settings, SettingsError, read_settings
-from waybill.sinks.table import OutputExistsError
+from waybill.sinks.table import LayoutError, OutputExistsError
 
 __all__ = [
+    "LayoutError",
     "Load",
     "OutputExistsError",
     "Settings",

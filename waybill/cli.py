@@ -16,7 +16,7 @@ from waybill.landing.repair import load_repaired
 from waybill.operators.columns import ColumnError
 from waybill.plans.job import run
 from waybill.settings import SAVE_MODES, SettingsError, read_settings
-from waybill.sinks.table import OutputExistsError
+from waybill.sinks.table import LayoutError, OutputExistsError
 from waybill.sources.landing_area import read_landing_area
 
 log = logging.getLogger("waybill")
@@ -52,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (SettingsError, ColumnError, OutputExistsError) as error:
+    except (SettingsError, ColumnError, LayoutError, OutputExistsError) as error:
         log.error("%s", error)
         return 2
     except AnalysisException as error:

@@ -81,8 +81,9 @@ def load(
     partitions that this run has rows for. With the `date` layouts that removes *other countries'*
     rows of those dates in a one-country run; the `date_country` layout keeps them.
 
-    An `overwrite` run that stopped midway is completed by starting it again. An `error` run
-    raises `OutputExistsError` before it writes anything.
+    An `overwrite` run that stopped midway is completed by starting it again. A clash in
+    `error` mode raises `OutputExistsError`, and a processed table of another layout `LayoutError`,
+    before anything is written.
     """
     spark, mode = raw.sparkSession, settings.save_mode
     loaded_at = loaded_at or datetime.now(UTC)
@@ -90,15 +91,10 @@ def load(
     processed = processed_layer(curated, settings, loaded_at, final_columns)
     snapshot = curated_table(spark, settings, curated.schema)
     by_date = processed_table(spark, settings, processed.schema)
-    log.info(
-        "%s: loading %s to %s, country %s, mode %s",
-        settings.environment,
-        settings.start_date,
-        settings.end_date,
-        settings.country or "all",
-        mode,
-    )
+    scope = settings.start_date, settings.end_date, settings.country or "all countries"
+    log.info("%s: loading %s to %s, %s, in %s mode", settings.environment, *scope, mode)
 
+    by_date.check_layout()
     had_rows = mode != "overwrite" and snapshot.folder.has_data()
     if mode == "error":
         clashes = by_date.clashes(processed)
@@ -116,13 +112,10 @@ def load(
     with _timed(f"processed {by_date.path}"):
         by_date.write(processed, mode)
 
-    counts = []
-    if count_rows:
-        counts = counter.counts() if counter else _count_stages(raw, settings)
-    for count in counts:
-        log.info("step %d %s: %d rows in, %d rows out", *count)
-    if counts and counts[-1].rows_out == 0:
-        log.warning("no line was kept; check the dates, and that codes are in upper case")
+    if not count_rows:
+        return Load(snapshot, by_date, loaded_at)
+    counts = counter.counts() if counter else _count_stages(raw, settings)
+    _log_counts(counts)
     return Load(snapshot, by_date, loaded_at, counts)
 
 
@@ -157,6 +150,13 @@ def _count_stages(raw: DataFrame, settings: Settings) -> list[StageCount]:
     return [StageCount(*step) for step in stage_row_counts(raw, settings).collect()]
 
 
+def _log_counts(counts: Sequence[StageCount]) -> None:
+    for count in counts:
+        log.info("step %d %s: %d rows in, %d rows out", *count)
+    if counts[-1].rows_out == 0:
+        log.warning("no line was kept; check the dates, and that codes are in upper case")
+
+
 @contextmanager
 def _timed(what: str) -> Iterator[None]:
     started = time.monotonic()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waybill.schema import DATE_KEY
 from waybill.sinks.partitioned import PartitionedTable
 from waybill.sinks.snapshot import SnapshotTable
-from waybill.sinks.table import FileTable, OutputExistsError
+from waybill.sinks.table import FileTable, LayoutError, OutputExistsError
 from waybill.workspace import side_by_side
 
 
@@ -22,6 +22,12 @@ class DateFolders(FileTable):
     def stored_partitions(self) -> set[str]:
         return {name for name in self.folder.names() if name.isdigit()}
 
+    def check_layout(self) -> None:
+        """Raise if the path holds other data, which would be read along with the dates."""
+        name = self.folder.any_visible()
+        if name is not None and not name.isdigit():
+            raise LayoutError(f"{self.path} holds {name}, which is no date folder")
+
     def clashes(self, rows: DataFrame) -> set[str]:
         """The stored dates that `rows` belong to."""
         stored = rows.where(F.col(DATE_KEY).isin(*map(int, self.stored_partitions())))
@@ -42,6 +48,7 @@ class DateFolders(FileTable):
         The input is read once, whatever the number of dates: one partitioned write makes a hidden
         draft, whose folders are moved into place or, for stored dates, written over or appended.
         """
+        self.check_layout()
         stored = self.stored_partitions()
         if mode == "error" and (clashes := self.clashes(rows)):
             raise OutputExistsError(self.path, clashes)

@@ -31,16 +31,20 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
-    def has_data(self) -> bool:
-        """Whether it holds anything that Spark would read; names starting `_` or `.` are hidden."""
+    def any_visible(self) -> str | None:
+        """One name inside that Spark would read, if any; those starting `_` or `.` are hidden."""
         system, path = self._hadoop()
         if not system.exists(path):
-            return False
+            return None
         entries = system.listStatusIterator(path)
         while entries.hasNext():
-            if not entries.next().getPath().getName().startswith(("_", ".")):
-                return True
-        return False
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return name
+        return None
+
+    def has_data(self) -> bool:
+        return self.any_visible() is not None
 
     def mark(self, name: str) -> None:
         """Create an empty file inside, and any folders that lead to it."""

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructType
 from waybill.operators.columns import same_values
 from waybill.schema import DATE_KEY
 from waybill.sinks.folders import Folder
-from waybill.sinks.table import FileTable, OutputExistsError
+from waybill.sinks.table import FileTable, LayoutError, OutputExistsError
 from waybill.workspace import fits_one_task
 
 # Spark's folder name for an empty partition value.
@@ -55,6 +55,19 @@ class PartitionedTable(FileTable):
             ]
         return {_partition_name(folder): folder.rstrip("/") for folder in folders}
 
+    def check_layout(self) -> None:
+        """Raise if the stored data is partitioned otherwise; writing would lose or double rows."""
+        folder = self.folder
+        for expected in (*self.partition_by, None):
+            name = folder.any_visible()
+            if name is None:
+                return
+            found = name.partition("=")[0] if "=" in name else None
+            if found != expected:
+                columns = ", ".join(self.partition_by)
+                raise LayoutError(f"{folder.path} holds {name}, so it is no table by {columns}")
+            folder /= name
+
     def clashes(self, rows: DataFrame) -> set[str]:
         """The stored partitions that `rows` belong to."""
         stored = self.stored_partitions()
@@ -91,6 +104,7 @@ class PartitionedTable(FileTable):
         `append` adds files, `ignore` skips stored partitions, and `error` raises before anything
         is written if one of them is stored.
         """
+        self.check_layout()
         self.recover()
         if mode == "error" and (clashes := self.clashes(rows)):
             raise OutputExistsError(self.path, clashes)
@@ -119,6 +133,7 @@ class PartitionedTable(FileTable):
         """
         if not partitions:
             return
+        self.check_layout()
         rows = self._gather(rows) if gather else rows
         stored = self.stored_partitions()
         if not stored.keys() & partitions:

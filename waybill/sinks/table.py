@@ -47,6 +47,10 @@ class OutputExistsError(RuntimeError):
         super().__init__(f"{message} and {more} more" if more else message)
 
 
+class LayoutError(RuntimeError):
+    """The stored folders are arranged otherwise than a write would arrange them."""
+
+
 @dataclass(frozen=True)
 class FileTable:
     """Files of one format and schema under one path."""
@@ -69,6 +73,6 @@ class FileTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if (self.folder / STREAM_LOG).exists():
-            raise RuntimeError(f"{self.path} is fed by a stream; readers would miss other files")
+            raise LayoutError(f"{self.path} is fed by a stream; readers would miss other files")
         options = {**WRITE_OPTIONS.get(self.format, {}), ATTEMPT_OPTION: secrets.randbits(30) + 1}
         return rows.write.format(self.format).options(**options)
