@@ -1,6 +1,9 @@
 import pytest
 
+from tests.support import assert_same_rows, data_files, frame, line, rows_of
+from waybill import load, open_processed
 from waybill.cli import available_queries, main
+from waybill.schema import PROCESSED_COLUMNS
 
 
 @pytest.fixture
@@ -30,6 +33,30 @@ def test_load_with_repairs(spark, settings, config):
     assert [row.precio for row in mended.collect()] == [12.5]
 
 
+def test_rebuild_follows_changed_classes(spark, settings, config, tmp_path):
+    (tmp_path / "promo.toml").write_text("bonus_types = ['Z04', 'Z05', 'ZVE1']")
+    assert main(config) == 0
+    assert main(["rebuild", *config[1:], "--environment", "promo"]) == 0
+    stored = open_processed(spark, settings).read()
+    assert tuple(stored.columns) == PROCESSED_COLUMNS and stored.count() == 8
+    assert stored.where("tipo_entrega = 'ZVE1'").first().cantidad_total_estandar == 6.0
+
+
+def test_compact_keeps_a_column_that_only_some_files_have(spark, settings, config, tmp_path):
+    (tmp_path / "safe.toml").write_text("layout = 'date_country'")
+    appending = settings.override(layout="date_country", save_mode="append")
+    raw = frame(spark, [line(pais=" "), line(pais="007")])
+    for feed in (raw.drop("ruta"), raw, raw.drop("ruta")):
+        load(feed, appending)
+    assert main(["compact", *config[1:]]) == 2
+    assert main(["compact", *config[1:], "--environment", "safe"]) == 0
+    assert len(data_files(settings.processed_path)) == 2
+    assert_same_rows(
+        rows_of(open_processed(spark, appending).read(), "pais", "ruta"),
+        [(country, route) for country in ("", "007") for route in (None, 10, None)],
+    )
+
+
 def test_refusals_are_reported_without_a_traceback(config, caplog):
     assert main([*config, "--start-date", "2025-13-01"]) == 2
     assert main([*config, "--save-mode", "error"]) == 0

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from tests.support import ask_duckdb, assert_same_rows, data_dir, frame, line, rows_of
 from waybill import curated_layer, processed_layer
+from waybill.functions.dates import day_key
 from waybill.models import forecast, segments, units
 from waybill.models import queries as models
 from waybill.quality.queries import stratified_audit_sample
 from waybill.reports import queries as reports
 from waybill.reports import sketches
 from waybill.schema import LINE_COLUMNS
-from waybill.settings import day_key
 
 
 @pytest.fixture(params=["sf0.001", "sf0.01", "awkward"])

@@ -7,6 +7,7 @@ from tests import golden
 from tests.support import assert_same_rows, data_files, frame, line, rows_of
 from waybill import LayoutError, OutputExistsError, SettingsError, load, run
 from waybill.plans.environments import resolve_environments
+from waybill.plans.job import rebuild_processed
 from waybill.schema import LOAD_TIME, PROCESSED_COLUMNS
 from waybill.settings import LAYOUTS
 from waybill.sources.tables import read_table
@@ -104,6 +105,14 @@ def test_a_run_with_another_layout_is_refused(spark, settings, tmp_path, layout)
     assert data_files(tmp_path) == before
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_rebuild_leaves_no_rows_of_a_dropped_class(spark, settings, layout):
+    settings = settings.override(layout=layout)
+    done = run(spark, settings)
+    rebuilt = rebuild_processed(done.curated.read(), settings.override(routine_types=["ZVE1"]))
+    assert rows_of(rebuilt.read(), "transporte") == [(2,), (3,), (4,), (4,)]
+
+
 @pytest.mark.parametrize("save_mode", ["overwrite", "append", "ignore", "error"])
 def test_uncommitted_output_of_a_killed_run_never_shows(spark, settings, save_mode):
     stale = run(spark, settings.under(f"{settings.curated_path}-stale"))

@@ -2,6 +2,7 @@
 
 from waybill.plans.job import Load, load, run
 from waybill.plans.layers import curated_layer, processed_layer, quality_gate
+from waybill.plans.stored import open_curated, open_processed
 from waybill.settings import Settings, SettingsError, read_settings
 from waybill.sinks.table import LayoutError, OutputExistsError
 
@@ -13,6 +14,8 @@ __all__ = [
     "SettingsError",
     "curated_layer",
     "load",
+    "open_curated",
+    "open_processed",
     "processed_layer",
     "quality_gate",
     "read_settings",

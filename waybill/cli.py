@@ -1,4 +1,4 @@
-"""The command line: run the load, or one of the queries over a data folder."""
+"""The command line: load extracts, maintain the stored layers, or run a query."""
 
 from __future__ import annotations
 
@@ -10,12 +10,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from waybill.landing.records import load_landing
 from waybill.landing.repair import load_repaired
+from waybill.maintenance.compaction import compact
 from waybill.operators.columns import ColumnError
-from waybill.plans.job import run
-from waybill.settings import SAVE_MODES, SettingsError, read_settings
+from waybill.plans.job import rebuild_processed, run
+from waybill.plans.stored import open_curated, open_processed
+from waybill.settings import SAVE_MODES, Settings, SettingsError, read_settings
 from waybill.sinks.table import LayoutError, OutputExistsError
 from waybill.sources.landing_area import read_landing_area
 
@@ -64,12 +67,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _load(arguments: argparse.Namespace) -> None:
-    overrides = ("start_date", "end_date", "country", "save_mode")
-    settings = read_settings(
-        arguments.config,
-        arguments.environment,
-        **{name: getattr(arguments, name) or None for name in overrides},
-    )
+    settings = _settings(arguments, "start_date", "end_date", "country", "save_mode")
     spark = _session()
     if arguments.mixed_layouts:
         files, lines = read_landing_area(spark, settings.input_path)
@@ -80,6 +78,20 @@ def _load(arguments: argparse.Namespace) -> None:
         run(spark, settings)
 
 
+def _rebuild(arguments: argparse.Namespace) -> None:
+    settings = _settings(arguments)
+    rebuild_processed(open_curated(_session(), settings).read(), settings)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    settings = _settings(arguments)
+    if settings.layout == "date_folders":
+        raise SettingsError("only the partitioned layouts can be compacted")
+    counts = compact(open_processed(_session(), settings))
+    before, after = counts.agg(F.sum("files_before"), F.sum("files_after")).first()
+    log.info("%s: %s files are now %s", settings.processed_path, before, after)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     result = available_queries()[arguments.name](_session(), arguments.data_dir)
     if arguments.output:
@@ -93,6 +105,11 @@ def _list(_arguments: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
 
 
+def _settings(arguments: argparse.Namespace, *overridable: str) -> Settings:
+    overrides = {name: getattr(arguments, name) or None for name in overridable}
+    return read_settings(arguments.config, arguments.environment, **overrides)
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.appName("waybill").getOrCreate()
 
@@ -101,9 +118,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="waybill", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    load = commands.add_parser("load", help="load CSV extracts into both layers")
-    load.add_argument("--config", required=True, help="TOML file with the base settings")
-    load.add_argument("--environment", help="lay <environment>.toml, beside it, over them")
+    def configured(name: str, command: Callable, purpose: str) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=purpose, description=purpose)
+        options.add_argument("--config", required=True, help="TOML file with the base settings")
+        options.add_argument("--environment", help="lay <environment>.toml, beside it, over them")
+        options.set_defaults(command=command)
+        return options
+
+    load = configured("load", _load, "load CSV extracts into both layers")
     load.add_argument("--start-date", help="first day to load, YYYY-MM-DD")
     load.add_argument("--end-date", help="last day to load, YYYY-MM-DD")
     load.add_argument("--country", help="load only this country, such as EC")
@@ -119,7 +141,8 @@ def _parser() -> argparse.ArgumentParser:
         metavar="SKIPPED_PATH",
         help="read each file by its own header, and list the unusable files at this path",
     )
-    load.set_defaults(command=_load)
+    configured("rebuild", _rebuild, "write the dates in curated to processed again")
+    configured("compact", _compact, "merge the small files of the processed table")
 
     query = commands.add_parser("query", help="run a query over a folder of Parquet tables")
     query.add_argument("name", choices=available_queries(), metavar="name")

@@ -3,6 +3,8 @@
 None of them depends on the session time zone.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 
+def day_key(day: date) -> int:
+    """One day as the integer yyyyMMdd, to compare keys with."""
+    return day.year * 10_000 + day.month * 100 + day.day
+
+
 def month_key(key: Column) -> Column:
     """The yyyyMM part of a date key."""
     return F.floor(key / 100).cast("int")

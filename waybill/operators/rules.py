@@ -11,7 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.settings import day_key
+from waybill.functions.dates import day_key
 
 
 @dataclass(frozen=True)

@@ -122,11 +122,16 @@ def load(
 def rebuild_processed(
     curated: DataFrame, settings: Settings, final_columns: Sequence[str] = PROCESSED_COLUMNS
 ) -> PartitionedTable | DateFolders:
-    """Write the processed layer from curated rows, as after a change of the delivery classes."""
+    """Replace the processed partitions of the curated rows, as after a change of the classes.
+
+    A partition none of whose lines is in a class any more is left without rows.
+    """
     processed = processed_layer(curated, settings, datetime.now(UTC), final_columns)
     table = processed_table(curated.sparkSession, settings, processed.schema)
+    emptied = table.clashes(curated) - table.clashes(processed)
     with _timed(f"processed {table.path}"):
-        table.write(processed, settings.save_mode)
+        table.write(processed, "overwrite")
+        table.clear(emptied)
     return table
 
 

@@ -37,11 +37,6 @@ def parse_day(text: str, setting: str) -> date:
         raise SettingsError(problem) from error
 
 
-def day_key(day: date) -> int:
-    """The day as the integer yyyyMMdd."""
-    return day.year * 10_000 + day.month * 100 + day.day
-
-
 @dataclass(frozen=True)
 class Settings:
     """The settings of one load. They are checked when built, so before any data is read.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,11 @@ class DateFolders(FileTable):
             rows, folder = self._empty(), F.lit(None).cast("string")
         return rows.withColumn(folder_column, folder) if folder_column else rows
 
+    def clear(self, partitions: Collection[str]) -> None:
+        """Leave the named dates without rows."""
+        for key in self.stored_partitions().intersection(partitions):
+            self.day(key).write(self._empty(), "overwrite")
+
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
         """Store `rows`, applying the mode to each date on its own.
 

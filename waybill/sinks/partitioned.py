@@ -112,6 +112,13 @@ class PartitionedTable(FileTable):
             rows = rows.where(~self.partition.isin(*self.stored_partitions()))
         self._save(self._gather(rows), "overwrite" if mode in ("error", "ignore") else mode)
 
+    def clear(self, partitions: Collection[str]) -> None:
+        """Leave the named partitions without rows, which an overwrite with no rows cannot do."""
+        stored = self.stored_partitions() if partitions else {}
+        for name in stored.keys() & partitions:
+            nothing = self._empty().drop(*self.partition_by)
+            self._writer(nothing).mode("overwrite").save((self.folder / stored[name]).path)
+
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace the stored rows that have the key of one of `rows`, and add the others.
 
@@ -158,10 +165,7 @@ class PartitionedTable(FileTable):
 
     def _publish(self, draft: Folder) -> None:
         self._save(replace(self, path=(draft / "rows").path).read(), "overwrite")
-        # Dynamic overwrite never visits a partition that ends up without rows.
-        nothing = self._empty().drop(*self.partition_by)
-        for folder in replace(self, path=(draft / "emptied").path).stored_partitions().values():
-            self._writer(nothing).mode("overwrite").save((self.folder / folder).path)
+        self.clear(replace(self, path=(draft / "emptied").path).stored_partitions())
         draft.mark("_PUBLISHED")
 
     def _with_empty_values(self, rows: DataFrame) -> DataFrame:
