@@ -1,4 +1,7 @@
-"""Planning reruns: which dates need one, and what it would change. Nothing here writes."""
+"""Planning reruns: which dates need one, and what it would change. No stored table is changed.
+
+Windows run over counts per day or per revision, never over lines.
+"""
 
 from __future__ import annotations
 

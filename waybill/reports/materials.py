@@ -52,7 +52,10 @@ def abc_classes(processed: DataFrame) -> DataFrame:
 
 
 def rolling_demand(processed: DataFrame) -> DataFrame:
-    """Daily routine units per country and material, with 7-day, 28-day and year-to-date totals."""
+    """Daily routine units per country and material, with 7-day, 28-day and year-to-date totals.
+
+    The windows run over daily sums, so even the busiest material brings one row per day.
+    """
     daily = views.routine(processed).groupBy("pais", "material", DATE_KEY).agg(views.total_units())
     series = Window.partitionBy("pais", "material").orderBy(F.unix_date("fecha"))
     this_year = Window.partitionBy("pais", "material", F.year("fecha")).orderBy("fecha")

@@ -34,7 +34,10 @@ def bonus_shares(processed: DataFrame) -> DataFrame:
 
 
 def service_gaps(processed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each route's service days, the gaps between them, and its idle days at the period's end."""
+    """Each route's service days, the gaps between them, and its idle days at the period's end.
+
+    Lines are reduced to days first, so a route's window and median hold one row per day at most.
+    """
     served = processed.where(F.col("ruta").isNotNull()).select("ruta", DATE_KEY).distinct()
     previous = F.lag("fecha").over(Window.partitionBy("ruta").orderBy("fecha"))
     return (
