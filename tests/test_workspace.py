@@ -1,21 +1,32 @@
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
-from waybill.workspace import shared_folder, side_by_side
+from waybill.operators.graphs import connected_components, follow_chains
+from waybill.workspace import (
+    SHUFFLE_CLEANUP_SETTING,
+    materialize,
+    release,
+    scratch,
+    shared_folder,
+    side_by_side,
+)
+
+
+def folder_of(table) -> Path:
+    return Path(urlparse(table.inputFiles()[0]).path).parent
 
 
 def session(master, configured=None):
     """A stand-in for a session, since a test cannot start a cluster."""
     spark = Mock()
-    spark.conf.get.return_value = configured
+    settings = {"spark.checkpoint.dir": configured, "spark.sql.warehouse.dir": "file:/warehouse"}
+    spark.conf.get.side_effect = settings.get
     context = spark.sparkContext
     context.master = master
     context.getCheckpointDir.return_value = None
-    context.setCheckpointDir.side_effect = lambda path: setattr(
-        context.getCheckpointDir, "return_value", path
-    )
     return spark
 
 
@@ -31,10 +42,41 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         shared_folder(session(master))
 
 
-def test_a_local_session_gets_one_temporary_folder():
-    spark = session("local[2]")
-    folder = shared_folder(spark)
-    assert Path(folder).is_dir() and shared_folder(spark) == folder
+def test_a_local_session_without_the_setting_works_in_its_warehouse():
+    assert shared_folder(session("local[2]")) == "file:/warehouse"
+
+
+def test_a_scratch_block_frees_its_tables_and_no_others(spark):
+    outside = materialize(spark.range(3), "outside")
+    with scratch(spark):
+        inside = side_by_side(spark, lambda no: materialize(spark.range(no), "inside"), [1, 2])
+        folders = [folder_of(table) for table in inside]
+        assert all(folder.is_dir() for folder in folders)
+    assert not any(folder.exists() for folder in folders) and outside.count() == 3
+
+
+def test_only_stored_tables_can_be_released(spark):
+    table = materialize(spark.range(3), "numbers")
+    folder = folder_of(table)
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(folder)))
+    release(table)
+    assert not folder.exists()
+
+
+def test_storing_leaves_the_session_settings_alone(spark):
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    side_by_side(spark, lambda no: materialize(spark.range(no).distinct(), "numbers"), range(4))
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == before
+
+
+@pytest.mark.parametrize("walk", [connected_components, follow_chains])
+def test_superseded_graph_passes_are_gone(spark, walk):
+    chain = spark.range(20).selectExpr("id + 1 AS source", "id AS target")
+    with scratch(spark):
+        result = walk(chain, "source", "target")
+        assert result.count() == 20
+        assert list(folder_of(result).parent.iterdir()) == [folder_of(result)]
 
 
 def test_tasks_side_by_side_keep_their_order_and_the_job_description(spark):

@@ -1,6 +1,7 @@
 """Reachability over tables of links, in a logarithmic number of passes.
 
 Each pass is stored in the shared folder, so plans stay short and a lost executor costs one pass.
+It is removed once the next one is written.
 """
 
 from __future__ import annotations
@@ -8,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.workspace import materialize
+from waybill.workspace import materialize, release
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -23,7 +24,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     )
     edges = materialize(edges.distinct(), "edges")
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        superseded, edges = edges, materialize(_small_star(_large_star(edges)), "edges")
+        release(superseded)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -67,9 +69,11 @@ def follow_chains(links: DataFrame, source: str, target: str) -> DataFrame:
     )
     # A chain that ends later passes through a node whose chain ends in the next pass. So after a
     # pass in which none ends, the rest are loops.
-    ended_before, ended = -1, 0
+    state = materialize(_jump(state), "chains")
+    ended_before, ended = 0, state.where("ended").count()
     while ended > ended_before:
-        state = materialize(_jump(state), "chains")
+        superseded, state = state, materialize(_jump(state), "chains")
+        release(superseded)
         ended_before, ended = ended, state.where("ended").count()
     return state.select(
         "node",
@@ -79,10 +83,12 @@ def follow_chains(links: DataFrame, source: str, target: str) -> DataFrame:
 
 
 def _jump(state: DataFrame) -> DataFrame:
+    """Move every open chain as far as the node it has reached got; ended ones skip the join."""
     onward = state.toDF("reached", "next_reached", "next_hops", "next_ended")
-    return state.join(onward, "reached", "left").select(
+    moved = state.where(~F.col("ended")).join(onward, "reached", "left").select(
         "node",
         F.coalesce("next_reached", "reached").alias("reached"),
         (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
         F.coalesce("next_ended", F.lit(True)).alias("ended"),
     )
+    return moved.unionByName(state.where("ended"))

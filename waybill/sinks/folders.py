@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -63,8 +64,16 @@ class Folder:
         """A newly named folder inside, removed when the block succeeds and kept when it fails."""
         own = self / f"{prefix}{uuid.uuid4().hex}"
         yield own
-        system, path = own._hadoop()
-        system.delete(path, True)
+        own.discard()
+
+    def discard(self) -> None:
+        """Remove a folder that this run has named and filled itself."""
+        self.remover()()
+
+    def remover(self) -> Callable[[], object]:
+        """`discard` as a function that still works once the session has stopped."""
+        system, path = self._hadoop()
+        return partial(system.delete, path, True)
 
     def _hadoop(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

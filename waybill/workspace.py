@@ -1,43 +1,65 @@
-"""What jobs need of the cluster: storage that outlives executors, and a sense of its tasks."""
+"""What jobs need of the cluster: storage that outlives executors, and jobs run side by side."""
 
 from __future__ import annotations
 
-import tempfile
+import atexit
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.sinks.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-# Rows take several times more room in a shuffle than in a columnar file.
-SHUFFLED_PER_STORED_BYTE = 4
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scope: ContextVar[Folder | None] = ContextVar("scope", default=None)
+_roots: dict[str, Folder] = {}
+_stored: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_writes: WeakKeyDictionary[SparkSession, tuple[int, str]] = WeakKeyDictionary()
+_lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints, which every executor can reach.
+    """The folder that the session names for checkpoints, which every executor can reach.
 
-    Only a local session without one falls back to a temporary folder.
+    A cluster must name one. A local session that names none works in its warehouse folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="waybill-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = spark.conf.get("spark.sql.warehouse.dir")
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses.
 
-    Results are read lazily from such paths, so they are not removed. Those of one application lie
-    together, and can be expired once it has ended.
+    Results are read lazily from such paths. So they last until the enclosing `scratch` block ends
+    or, outside of one, until the program does.
     """
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/waybill/{application}/{purpose}-{uuid.uuid4().hex}"
+    parent = _scope.get() or _root(spark)
+    return (parent / f"{purpose}-{uuid.uuid4().hex}").path
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """A block whose intermediate tables are removed at its end. Write results out inside it."""
+    folder = Folder(spark, new_folder(spark, "scratch"))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.discard()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -48,21 +70,55 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with _freeing_shuffles(spark):
+        rows.write.parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _stored[table] = Folder(spark, path)
+    return table
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether `rows` are, going by the size of their source files, less than one task's share."""
-    spark = rows.sparkSession
-    to_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
-    share = to_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
-    stored = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return stored * SHUFFLED_PER_STORED_BYTE <= share
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        _stored.pop(table).discard()
 
 
 def side_by_side(spark: SparkSession, task: Callable, items: Iterable, at_once: int = 8) -> list:
     """`task(item)` for each item, in order, with several tasks' Spark jobs running at once."""
     with ThreadPoolExecutor(at_once) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(task), item)
+            for item in items
+        ]
         return [future.result() for future in started]
+
+
+def _root(spark: SparkSession) -> Folder:
+    """This program's own folder inside the shared one."""
+    prefix = f"{shared_folder(spark)}/waybill-{spark.sparkContext.applicationId}"
+    with _lock:
+        if prefix not in _roots:
+            _roots[prefix] = Folder(spark, f"{prefix}-{uuid.uuid4().hex[:8]}")
+            atexit.register(_roots[prefix].remover())
+        return _roots[prefix]
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have writes in the block delete their shuffle files, which otherwise await garbage collection.
+
+    The setting is the session's, so the last of several concurrent writes restores it.
+    """
+    with _lock:
+        running, before = _writes.get(spark) or (0, spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        _writes[spark] = running + 1, before
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            running, before = _writes.pop(spark)
+            if running > 1:
+                _writes[spark] = running - 1, before
+            else:
+                spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
