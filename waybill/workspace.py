@@ -68,13 +68,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, computes a result with several
     readers once, and gives the optimizer its true size for choosing joins.
     """
-    spark = rows.sparkSession
+    return _store(rows, new_folder(rows.sparkSession, purpose))
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """The result of `step`, stored like `materialize`, with the step's own intermediates removed."""
     path = new_folder(spark, purpose)
-    with _freeing_shuffles(spark):
-        rows.write.parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
-    _stored[table] = Folder(spark, path)
-    return table
+    with scratch(spark):
+        return _store(step(), path)
 
 
 def release(*tables: DataFrame) -> None:
@@ -93,6 +94,15 @@ def side_by_side(spark: SparkSession, task: Callable, items: Iterable, at_once:
         return [future.result() for future in started]
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with _freeing_shuffles(spark):
+        rows.write.parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _stored[table] = Folder(spark, path)
+    return table
+
+
 def _root(spark: SparkSession) -> Folder:
     """This program's own folder inside the shared one."""
     prefix = f"{shared_folder(spark)}/waybill-{spark.sparkContext.applicationId}"
