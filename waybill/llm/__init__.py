@@ -1,8 +1,8 @@
 """Operators that prepare text and embeddings as training data for language models.
 
 Nothing else in the library imports this package. Its task code is pickled by value, so executors
-need its dependencies but not the package itself. For that to hold, task code imports names rather
-than modules, and broadcast values are plain data.
+need its dependencies but not the package itself. For that to hold, task code refers to nothing
+outside this package and imports names rather than modules, and broadcast values are plain data.
 """
 
 import sys

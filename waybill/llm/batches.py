@@ -27,6 +27,21 @@ def text_of(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
 
 
+def packed(docs: DataFrame, text: str) -> DataFrame:
+    """Each row as one column, `row`, beside its `text`, so that no name can clash with a result."""
+    return docs.select(F.struct(*map(column, docs.columns)), column(text)).toDF("row", "text")
+
+
+def unpacked(rows: DataFrame, names: Sequence[str], text: str, value: Column) -> DataFrame:
+    """The named fields of `row` as columns again, with `value` as the text."""
+    return rows.select(*[(value if name == text else F.col("row")[name]).alias(name) for name in names])
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often a lambda in `use` refers to it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def with_text_columns(rows: DataFrame, text: str, added: str, compute: Callable) -> DataFrame:
     """`rows` with the columns `added`, which replace any of the same name.
 
@@ -101,6 +116,11 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
+    """`values` cut into lists of these lengths."""
+    return pa.ListArray.from_arrays(np.append(0, lengths).cumsum(dtype=np.int32), values)
+
+
 def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The integers of several ranges, one range after another."""
     return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.batches import column, text_of, with_computed_columns
+from waybill.llm.batches import column, packed, text_of, unpacked, with_computed_columns
 from waybill.llm.words import Words
 from waybill.workspace import materialize, release
 
@@ -66,25 +66,18 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options):
     """The documents in which `find_contamination` hits no word, with all their columns."""
-    found = find_contamination(_packed(docs, text), benchmark, **options)
+    found = find_contamination(packed(docs, text), benchmark, **options)
     return found.where(F.col("n_hit") == 0).select("row.*")
 
 
 def cut_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options):
     """All documents, with the hit spans cut out of their texts. A null text stays null."""
-    found = find_contamination(_packed(docs, text), benchmark, **options)
+    found = find_contamination(packed(docs, text), benchmark, **options)
     starts = F.array_prepend(F.col("spans.end"), F.lit(0).cast("bigint"))
     ends = F.array_append(F.col("spans.start"), F.length("text").cast("bigint"))
     pieces = F.zip_with(starts, ends, lambda start, end: F.substr("text", start + 1, end - start))
     rest = F.when(F.col("text").isNotNull(), F.array_join(pieces, ""))
-    return found.select(
-        *[(rest if name == text else F.col("row")[name]).alias(name) for name in docs.columns]
-    )
-
-
-def _packed(docs: DataFrame, text: str) -> DataFrame:
-    """The rows as one column beside their text, so that no name can clash with a result."""
-    return docs.select(F.struct(*map(column, docs.columns)).alias("row"), column(text).alias("text"))
+    return unpacked(found, docs.columns, text, rest)
 
 
 def _window_index(items: pa.Table, window: int) -> dict:

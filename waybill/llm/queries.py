@@ -12,11 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.decontamination import find_contamination
+from waybill.llm.jaccard import JaccardJoin
 from waybill.llm.languages import fit_dictionaries, identify_language
+from waybill.llm.license_templates import PHRASES
+from waybill.llm.licenses import scan_licenses
+from waybill.llm.line_dedup import LineDedup
+from waybill.llm.neighbours import build_index, search_index
+from waybill.llm.personal_data import KINDS, PersonalData
 from waybill.llm.sharding import shard_rows
 from waybill.llm.tokens import read_ranks, round_trip
+from waybill.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from waybill.sources.tables import read_table
-from waybill.workspace import new_folder
+from waybill.workspace import materialize, new_folder
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SHARDS = 16
@@ -32,6 +39,13 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten nearest of all the others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    index = materialize(build_index(vectors), "graph-index")
+    return search_index(index, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     encoded = round_trip(_texts(spark, data_dir), default_ranks(), packed=True)
@@ -43,6 +57,43 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's well-formed identifiers by kind, and the places of all that were found."""
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(places, ",")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span.kind == kind)).cast("bigint")
+
+    found = PersonalData().find(_texts(spark, data_dir))
+    return found.withColumn("base", F.filter("spans", lambda span: span.base)).select(
+        "doc_id",
+        *[of_kind(kind).alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learned from the labels of two thirds of them."""
+    docs, held_out = _texts(spark, data_dir), in_fold(1, 3)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        F.col("evidence.id").alias("nearest_examples"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the blocks of lines that an earlier one has, and the lines it lost."""
+    return LineDedup().report(_texts(spark, data_dir))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learned from four fifths of them.
 
@@ -93,5 +144,30 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, by chains of 5-word shingle sets with a Jaccard similarity of 0.75."""
+    return JaccardJoin().groups(_texts(spark, data_dir))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's places of key phrases, and the labels of all license wording found in it."""
+
+    def labels(spans: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(spans)["label"])), ",")
+
+    found = scan_licenses(_texts(spark, data_dir))
+    found = found.withColumn("base", F.filter("spans", lambda span: span.template < len(PHRASES)))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("spans").alias("labels"),
+        F.coalesce(F.array_max("spans.similarity"), F.lit(0.0)).alias("score"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from waybill.llm.batches import (
     binary_array,
     column,
+    lists,
     raw_bytes,
     with_computed_columns,
     with_text_columns,
@@ -53,9 +54,9 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "token_ids")
     codec = _codec(rows, ranks)
     listed = F.coalesce(column(ids).cast("array<bigint>"), F.array().cast("array<bigint>"))
 
-    def compute(lists: pa.Array) -> list:
-        flat = lists.flatten().fill_null(-1).to_numpy()
-        return [codec().decode(flat, np.cumsum([0, *lists.value_lengths().to_numpy()]))]
+    def compute(tokens: pa.Array) -> list:
+        offsets = np.append(0, tokens.value_lengths().to_numpy()).cumsum()
+        return [codec().decode(tokens.flatten().fill_null(-1).to_numpy(), offsets)]
 
     return with_computed_columns(rows, [listed], "decoded string", compute)
 
@@ -130,4 +131,4 @@ def _codec(rows: DataFrame, ranks: Mapping[bytes, int]) -> Callable[[], _Codec]:
 
 def _unpack(ids: pa.Array) -> pa.Array:
     data, offsets = raw_bytes(ids)
-    return pa.ListArray.from_arrays((offsets // 4).astype(np.int32), data.view("<i4"))
+    return lists(data.view("<i4"), np.diff(offsets) // 4)
