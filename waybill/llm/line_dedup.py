@@ -127,6 +127,10 @@ def _lines(text: str, min_chars: int) -> tuple[list, list, list, list]:
     for at in range(len(lines)):
         runs.add((at, bisect_left(before, before[at] + min_chars, at + 1)))
         runs.add((bisect_right(before, before[at + 1] - min_chars, 0, at + 1) - 1, at + 1))
+        # Two lines around blank ones are a seed too, so that those go with a frequent block.
+        spaced = at and numbers[at] > numbers[at - 1] + 1
+        if spaced and lengths[at - 1] + lengths[at] >= min_chars:
+            runs.add((at - 1, at + 1))
     seeds = [
         {
             "seed": hashes[low] if high - low == 1 else _hash("\n".join(lines[low:high])),
