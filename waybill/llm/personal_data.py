@@ -67,13 +67,13 @@ class PersonalData:
         identifiers, of any kind, as rows of `kind` and `value`.
         """
         rows = self._rows(docs).drop("row")
-        found = rows.select(*DOCUMENT).distinct().join(self._spans(rows, seeds), DOCUMENT, "left")
-        return found.select(F.col("id").alias(self.id), F.coalesce("spans", F.array()).alias("spans"))
+        found = _with_spans(rows.select(*DOCUMENT).distinct(), self._spans(rows, seeds))
+        return found.select("id", F.coalesce("spans", F.array())).toDF(self.id, "spans")
 
     def redact(self, docs: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
         """`docs` with each span replaced by its kind in brackets, such as `[email]`."""
         rows = self._rows(docs)
-        rows = rows.join(self._spans(rows.drop("row"), seeds), DOCUMENT, "left")
+        rows = _with_spans(rows, self._spans(rows.drop("row"), seeds))
 
         def replace(done: Column, span: Column) -> Column:
             before = F.substr("text", done["end"] + 1, span["start"] - done["end"])
@@ -149,6 +149,12 @@ class PersonalData:
         return trusted
 
 
+def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    spans = spans.toDF("owner", "owner_version", "spans")
+    same = F.col("id").eqNullSafe(F.col("owner")) & (F.col("version") == F.col("owner_version"))
+    return rows.join(spans, same, "left")
+
+
 def _mentions(rows: DataFrame) -> DataFrame:
     """Every match of every form, with its place and the text on either side.
 
