@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of
-from waybill.operators.cooccurrence import frequent_pairs
+from waybill.operators.cooccurrence import frequent_pairs, partial_counts
 from waybill.operators.graphs import connected_components, follow_chains
 from waybill.operators.joins import join_ranges
 from waybill.operators.ordered import descending_ranks, exact_medians, running_sum
@@ -104,7 +104,7 @@ def test_chains_that_merge_end_and_loop(spark):
 
 @pytest.mark.parametrize(
     ("least", "tiling"),
-    [(5, {}), (5, {"block_items": 7}), (3, {"block_items": 16, "shard_rows": 150}), (1, {})],
+    [(5, {}), (5, {"block_items": 7}), (3, {"block_items": 4}), (1, {})],
 )
 def test_frequent_pairs_whatever_the_tiling(spark, least, tiling):
     chance = random.Random(4)
@@ -133,6 +133,20 @@ def test_frequent_pairs_whatever_the_tiling(spark, least, tiling):
     )
 
 
+def test_huge_baskets_and_many_shards_yield_few_partial_counts(spark):
+    chance, busy = random.Random(5), range(16)
+    small = [(no, item) for no in range(3_000) for item in chance.sample(busy, 3)]
+    # Each rare item is in four of six huge baskets and in one of its own: frequent, but in no pair.
+    huge = [(-1 - no, item) for item in range(16, 400) for no in chance.sample(range(6), 4)]
+    own = [(10_000 + item, item) for item in range(16, 400)]
+    members = frame(spark, [("GT", *row) for row in small + huge + own], "group string, basket int, no int")
+
+    counts = rows_of(partial_counts(members, 5, 16), "no_a", "no_b", "count")
+    shards = max(Counter(row[:2] for row in counts).values())
+    assert shards > 30 and {row[:2] for row in counts} == set(combinations(busy, 2))
+    assert len(counts) < len(small) and sum(row[2] for row in counts) == 3 * 3_000
+
+
 def test_sample_sizes_weights_and_repeatability(spark):
     values = [("big", number % 70) for number in range(300)] + [("copies", 1)] * 500
     values += [("small", 1), ("small", 1), ("small", None), (None, 2)]

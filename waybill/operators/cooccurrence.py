@@ -5,142 +5,113 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from waybill.operators.ordered import running_sum
 from waybill.workspace import materialize
 
-BASKET, ITEM = ["group", "basket"], ["group", "item"]
+BASKET, TILE = ["group", "basket"], ["group", "low", "high"]
 
 
 def frequent_pairs(
-    rows: DataFrame,
-    group: str,
-    basket: str,
-    item: str,
-    min_baskets: int,
-    block_items: int = 4_096,
-    shard_rows: int = 250_000,
+    rows: DataFrame, group: str, basket: str, item: str, min_baskets: int, block_items: int = 2_048
 ) -> DataFrame:
     """The pairs of items found together in at least `min_baskets` baskets of a group.
 
     Returns the group, `item_a` < `item_b`, `together` and `lift`. No column may be null.
 
-    The counts are the sparse product of the basket-item matrix with itself. Three things keep it
-    from growing with the square of a huge basket, and none of them loses a pair:
-
-    * An item in too few baskets is in no frequent pair.
-    * A frequent pair occurs outside any `min_baskets - 1` baskets. So the largest are set aside,
-      and only consulted for pairs found elsewhere.
-    * The product is cut into tiles of two item blocks by one shard of baskets. `block_items` and
-      `shard_rows` bound what a task holds and do not affect the result.
+    The counts are the sparse product of the basket-item matrix with itself, over the items that are
+    in enough baskets. `block_items` bounds what a task holds and does not affect the result.
     """
     members = rows.select(group, basket, item).toDF("group", "basket", "item").distinct()
     members = materialize(members, "members")
-    baskets = members.groupBy(*BASKET).count()
-    members = members.join(_largest(baskets, min_baskets - 1), BASKET, "left")
-    items = _frequent_items(members, min_baskets, block_items, shard_rows)
-
-    counted = members.where(F.isnull("aside_no")).join(items, ITEM)
-    item_a, item_b = F.least("left", "right"), F.greatest("left", "right")
-    pairs = (
-        _tile_counts(counted, min_baskets)
-        .groupBy("group", item_a.alias("item_a"), item_b.alias("item_b"))
-        .agg(F.sum("count").alias("count"))
-    )
+    items = _numbered_items(members, min_baskets)
+    counts = partial_counts(members.join(items, ["group", "item"]), min_baskets, block_items)
+    pairs = counts.groupBy("group", "no_a", "no_b").agg(F.sum("count").alias("together"))
+    pairs = pairs.where(F.col("together") >= min_baskets)
     for side in "ab":
-        facts = items.select(*ITEM, "support", "aside")
-        facts = facts.toDF("group", f"item_{side}", f"support_{side}", f"aside_{side}")
-        pairs = pairs.join(facts, ["group", f"item_{side}"])
+        facts = items.toDF("group", f"item_{side}", f"support_{side}", f"no_{side}")
+        pairs = pairs.join(facts, ["group", f"no_{side}"])
 
-    together = F.col("count") + F.size(F.array_intersect("aside_a", "aside_b"))
+    baskets = members.groupBy("group").agg(F.count_distinct("basket").alias("baskets"))
     by_chance = F.col("support_a") / F.col("baskets") * F.col("support_b")
-    return (
-        pairs.where(together >= min_baskets)
-        .join(baskets.groupBy("group").agg(F.count("*").alias("baskets")), "group")
-        .select(
-            F.col("group").alias(group),
-            "item_a",
-            "item_b",
-            together.alias("together"),
-            (together / by_chance).alias("lift"),
-        )
+    return pairs.join(baskets, "group").select(
+        F.col("group").alias(group),
+        F.least("item_a", "item_b").alias("item_a"),
+        F.greatest("item_a", "item_b").alias("item_b"),
+        "together",
+        (F.col("together") / by_chance).alias("lift"),
     )
 
 
-def _largest(baskets: DataFrame, number: int) -> DataFrame:
-    """The largest baskets of each group, numbered as `aside_no`."""
-    largest_first = Window.partitionBy("group").orderBy(F.desc("count"), "basket")
-    ranked = baskets.select(*BASKET, F.row_number().over(largest_first).alias("aside_no"))
-    return materialize(ranked.where(F.col("aside_no") <= number), "largest-baskets")
+def partial_counts(members: DataFrame, min_baskets: int, block_items: int) -> DataFrame:
+    """`group`, `no_a` < `no_b` and `count`: sums that add up to the count of each frequent pair.
 
+    `members` has `group`, `basket` and the item's `no`. The product is cut into tiles of two blocks
+    of items, and a basket goes only to the tiles in which it has a pair. A busy tile's baskets are
+    dealt into shards, each with at least as many entries as a tile has cells.
 
-def _frequent_items(
-    members: DataFrame, min_baskets: int, block_items: int, shard_rows: int
-) -> DataFrame:
-    """The items in enough baskets, with those of them set `aside` and their group's tiling."""
-    items = (
-        members.groupBy(*ITEM)
-        .agg(F.count("*").alias("support"), F.collect_list("aside_no").alias("aside"))
-        .where(F.col("support") >= min_baskets)
-    )
-    tiling = items.groupBy("group").agg(
-        F.ceil(F.count("*") / block_items).alias("blocks"),
-        F.ceil(F.sum("support") / shard_rows).alias("shards"),
-    )
-    return materialize(items.join(tiling, "group"), "frequent-items")
-
-
-def _tile_counts(members: DataFrame, min_baskets: int) -> DataFrame:
-    """Per tile, the cells of the product that can still reach the threshold."""
-    # A tile that sees all of a group's baskets has final counts, and can apply the threshold.
-    needed = F.when(F.col("shards") == 1, min_baskets - F.size("aside")).otherwise(1)
-    placed = members.select(
-        *BASKET,
-        "item",
-        needed.alias("needed"),
-        F.pmod(F.xxhash64("basket"), F.col("shards")).alias("shard"),
-        F.pmod(F.xxhash64("item"), F.col("blocks")).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+    A count leaves its shard only if the tile's other baskets could lift it to the threshold. So
+    however large a basket is, no shard reports more than its frequent pairs or its own entries.
+    """
+    block = F.floor(F.col("no") / block_items).alias("block")
+    parts = members.groupBy(*BASKET, block).agg(F.collect_list(F.col("no") % block_items))
+    parts = materialize(parts.toDF(*BASKET, "block", "slots"), "basket-parts")
+    crossed = parts.toDF(*BASKET, "low", "left").join(parts.toDF(*BASKET, "high", "right"), BASKET)
+    diagonal = parts.select(*BASKET, "block", "slots", "block", "slots").toDF(*crossed.columns)
+    placed = crossed.where(F.col("low") < F.col("high")).union(diagonal.where(F.size("left") > 1))
+
+    shards = F.floor(F.sum(F.size("left") + F.size("right")) / block_items**2)
+    tiles = placed.groupBy(*TILE).agg(
+        F.count("*").alias("baskets"), F.greatest(shards, F.lit(1)).alias("shards")
     )
-    blocks = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    tiles = placed.withColumns(blocks).drop("other").groupBy("group", "low", "high", "shard")
+    placed = placed.join(materialize(tiles, "tiles"), TILE)
+    placed = placed.withColumn("shard", F.pmod(F.xxhash64("basket"), F.col("shards")))
+    counts = StructType.fromDDL("no_a bigint, no_b bigint, count bigint")
+    schema = StructType([members.schema["group"], *counts])
+    product = _shard_product(min_baskets, block_items)
+    return placed.drop("basket").groupBy(*TILE, "shard").applyInArrow(product, schema)
 
-    item_type = members.schema["item"].dataType
-    sides = [StructField("left", item_type), StructField("right", item_type)]
-    schema = StructType([members.schema["group"], *sides, StructField("count", LongType())])
-    return tiles.applyInPandas(_tile_product(), schema)
 
+def _numbered_items(members: DataFrame, min_baskets: int) -> DataFrame:
+    """Each group's items in enough baskets, numbered from the most frequent on.
+
+    That puts the busy items in the same blocks, and leaves the other tiles with few baskets.
+    """
+    items = members.groupBy("group", "item").count().where(F.col("count") >= min_baskets)
+    numbered = running_sum(items, ["group"], [F.desc("count"), "item"], F.lit(1))
+    numbered = numbered.select("group", "item", "count", "sum_before")
+    return materialize(numbered.toDF("group", "item", "support", "no"), "frequent-items")
 
-def _tile_product() -> Callable:
-    """The function for one tile. As a closure it reaches executors that lack this package."""
 
-    def multiply(key, tile):
-        group, low, high, _shard = key
-        item_of, names = pd.factorize(tile["item"])
-        basket_of, _ = pd.factorize(tile["basket"])
-        first_rows = tile.iloc[np.unique(item_of, return_index=True)[1]]
-        block, needed = first_rows["block"].to_numpy(), first_rows["needed"].to_numpy()
+def _shard_product(min_baskets: int, block_items: int) -> Callable:
+    """The function for one shard. As a closure it reaches executors that lack this package."""
 
-        # The items of all baskets, one basket after another.
-        contents = item_of[np.argsort(basket_of, kind="stable")]
-        sizes = np.bincount(basket_of)
+    def multiply(key: tuple, shard: pa.Table) -> pa.Table:
+        group, low, high, _ = key
+        left, right = shard["left"].combine_chunks(), shard["right"].combine_chunks()
+        needed = max(min_baskets - (shard["baskets"][0].as_py() - len(shard)), 1)
+        partners, sizes = right.flatten().to_numpy(), right.value_lengths().to_numpy()
         ends = np.cumsum(sizes)
 
-        cells = [np.empty((3, 0), dtype=np.int64)]
-        for left, rows in tile.groupby(item_of).indices.items():
-            if block[left] != low:
+        slots = left.flatten().to_numpy()
+        basket_of = left.value_parent_indices().to_numpy()[np.argsort(slots)]
+        cells = [np.empty((3, 0), np.int64)]
+        for slot, held in enumerate(np.split(basket_of, np.cumsum(np.bincount(slots))[:-1])):
+            if len(held) < needed:
                 continue
             # One row of the product: how often each item occurs in the baskets with this one.
-            held = basket_of[rows]
             shifts = np.repeat(ends[held] - np.cumsum(sizes[held]), sizes[held])
-            counts = np.bincount(contents[shifts + np.arange(len(shifts))], minlength=len(names))
-            right = np.flatnonzero((counts >= np.maximum(needed, needed[left])) & (block == high))
-            right = right[right > left] if low == high else right
-            cells.append(np.stack([np.full_like(right, left), right, counts[right]]))
-        left, right, count = np.concatenate(cells, axis=1)
-        return pd.DataFrame(dict(group=group, left=names[left], right=names[right], count=count))
+            counts = np.bincount(partners[shifts + np.arange(len(shifts))])
+            others = np.flatnonzero(counts >= needed)
+            others = others[others > slot] if low == high else others
+            cells.append(np.stack([np.full_like(others, slot), others, counts[others]]))
+        slot, other, count = np.hstack(cells)
+        numbers = low.as_py() * block_items + slot, high.as_py() * block_items + other
+        columns = [pa.repeat(group, len(count)), *numbers, count]
+        return pa.table(columns, ["group", "no_a", "no_b", "count"])
 
     return multiply
