@@ -7,12 +7,13 @@ from collections import defaultdict
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import golden
-from tests.support import ask_duckdb, assert_same_rows, frame, rows_of
+from tests.support import ask_duckdb, assert_same_rows, frame, rows_of, utc
 from waybill import Settings
 from waybill.functions.headers import standard_name
-from waybill.landing import queries
+from waybill.landing import queries, redeliveries
 from waybill.landing.records import load_landing
 from waybill.landing.repair import repair_lines
 from waybill.schema import CODE_COLUMNS, LINE_COLUMNS, PROCESSED_COLUMNS, REQUIRED_COLUMNS
@@ -240,3 +241,15 @@ def test_the_repairing_load_adds_to_the_strict_one_and_drops_only_redeliveries(s
     assert originals.exceptAll(repairing.select(*strict.columns)).isEmpty()
     gained = repairing.join(strict, ["archivo_id", "num_linea"], "left_anti")
     assert not gained.isEmpty()
+
+
+def test_files_with_clashing_fingerprints_are_told_apart_by_their_lines(spark, monkeypatch):
+    monkeypatch.setattr(redeliveries, "_fingerprint", lambda *_columns: F.max(F.lit(0)))
+    contents = {1: "ab", 2: "ba", 3: "aB", 4: "ba", 5: "ab", 6: "ba", 7: "bb"}
+    files = [(no, utc(2025, 3, 1), None) for no in contents]
+    lines = [(no, at * no, text) for no, own in contents.items() for at, text in enumerate(own)]
+    files = frame(spark, files, "archivo_id bigint, recibido_en timestamp, cabecera string")
+    lines = frame(spark, lines, "archivo_id bigint, num_linea int, texto string")
+    assert rows_of(redeliveries.find_redeliveries(files.where("archivo_id <= 3"), lines)) == []
+    found = redeliveries.find_redeliveries(files, lines)
+    assert rows_of(found) == [(4, 2, 2, 3), (5, 1, 2, 2), (6, 2, 2, 3)]

@@ -2,58 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import join_summary
 from waybill.operators.ordered import running_sum
-from waybill.workspace import materialize
+from waybill.workspace import materialize, release
 
 # Line numbers are unique within a file, so a span of them holds at most this many lines.
 LINES_PER_SLICE = 1 << 16
-# A SHA-256 digest is folded in pieces of 15 hex digits, which fit a signed 64-bit integer.
-DIGEST_PIECES, PIECE_DIGITS = 4, 15
+FILE = ["archivo_id", "recibido_en", "cabecera", "line_count", "content"]
 
 
 def find_redeliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Each file with the same header and lines, in the same order, as one received before it.
 
-    A cheap fingerprint that ignores line order needs no shuffle of the lines and rules out most
-    files. Only the lines of the others are put in order, for a 240-bit fingerprint.
+    A fingerprint that ignores line order needs no shuffle of the lines and rules out most files.
+    The lines of the others are put in order for a second one. Fingerprints only propose: each file
+    is then compared with its original line by line, and any that differ are matched up anew.
     """
     unordered = lines.groupBy("archivo_id").agg(
-        F.count("*").alias("line_count"), F.bit_xor(F.xxhash64("texto")).alias("content")
+        F.count("*").alias("line_count"), _fingerprint("texto").alias("content")
     )
-    known = files.select("archivo_id", "recibido_en", "cabecera")
-    suspects = materialize(_sets_of_copies(known.join(unordered, "archivo_id")), "suspects")
+    suspects = materialize(_proposals(files.join(unordered, "archivo_id")), "suspects")
+    placed = materialize(_in_order(lines.join(suspects, "archivo_id", "left_semi")), "suspect-lines")
+    ordered = placed.groupBy("archivo_id").agg(_fingerprint("position", "texto").alias("content"))
 
-    ordered = _ordered_fingerprints(lines.join(suspects, "archivo_id", "left_semi"))
-    confirmed = _sets_of_copies(
-        suspects.select(*known.columns, "line_count").join(ordered, "archivo_id")
-    )
-    return confirmed.where(F.col("archivo_id") != F.col("original_id")).select(
+    unsettled, passes = suspects.drop("content").join(ordered, "archivo_id"), []
+    while not passes or not unsettled.isEmpty():
+        passes.append(materialize(_compared(_proposals(unsettled), placed), "compared-files"))
+        unsettled = passes[-1].where("differs")
+    release(suspects, placed)
+
+    copies = reduce(DataFrame.union, passes).where(~F.col("differs"))
+    copies = copies.where(F.col("archivo_id") != F.col("original_id"))
+    sizes = copies.groupBy("original_id").agg((F.count("*") + 1).alias("copies"))
+    return join_summary(copies, sizes, "original_id").select(
         "archivo_id", "original_id", "line_count", "copies"
     )
 
 
-def _ordered_fingerprints(lines: DataFrame) -> DataFrame:
-    """Per file, the exclusive-or of the digests of each line's position and text."""
+def _fingerprint(*columns: str) -> Column:
+    return F.bit_xor(F.xxhash64(*columns))
+
+
+def _in_order(lines: DataFrame) -> DataFrame:
     span = F.floor(F.col("num_linea") / LINES_PER_SLICE)
     placed = running_sum(lines, ["archivo_id"], ["num_linea"], F.lit(1), slice_by=span)
-    digests = placed.withColumn("digest", F.sha2(F.concat_ws(":", "sum_before", "texto"), 256))
-    pieces = [
-        F.conv(F.substring("digest", 1 + at * PIECE_DIGITS, PIECE_DIGITS), 16, 10).cast("bigint")
-        for at in range(DIGEST_PIECES)
-    ]
-    return digests.groupBy("archivo_id").agg(F.array(*map(F.bit_xor, pieces)).alias("content"))
+    return placed.select("archivo_id", F.col("sum_before").alias("position"), "texto")
 
 
-def _sets_of_copies(files: DataFrame) -> DataFrame:
-    """The files that share header, length and `content` with another, with their original."""
-    files = files.withColumn("same", F.struct("cabecera", "line_count", "content"))
+def _proposals(files: DataFrame) -> DataFrame:
+    """The files that share header, length and `content` with another, with the first of them."""
+    files = files.select(*FILE, F.struct("cabecera", "line_count", "content").alias("same"))
     files = materialize(files, "fingerprints")
     sets = files.groupBy("same").agg(
         F.min(F.struct("recibido_en", "archivo_id"))["archivo_id"].alias("original_id"),
-        F.count("*").alias("copies"),
+        F.count("*").alias("files"),
     )
-    return join_summary(files, sets.where(F.col("copies") > 1), "same").drop("same")
+    return join_summary(files, sets.where(F.col("files") > 1), "same").drop("same", "files")
+
+
+def _compared(proposals: DataFrame, placed: DataFrame) -> DataFrame:
+    """The proposals with `differs`: whether any line is not the original's at its position."""
+    pairs = proposals.select("archivo_id", "original_id").where("archivo_id != original_id")
+    originals = placed.toDF("original_id", "position", "original_text")
+    both = placed.join(pairs, "archivo_id").join(originals, ["original_id", "position"])
+    unequal = both.where(~F.col("texto").eqNullSafe(F.col("original_text")))
+    unequal = unequal.select("archivo_id", F.lit(True).alias("differs")).distinct()
+    return proposals.join(unequal, "archivo_id", "left").fillna(False, "differs")
