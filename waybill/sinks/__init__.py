@@ -1,4 +1,4 @@
 """File tables: a snapshot, a partitioned table and one plain folder per date.
 
-Each table expects one writer at a time. Stored data is only ever replaced by Spark's own writers.
+Each table expects one writer at a time. Stored data is only ever deleted by Spark's own writers.
 """

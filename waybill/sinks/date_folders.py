@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.schema import DATE_KEY
+from waybill.sinks.folders import Folder
 from waybill.sinks.partitioned import PartitionedTable
-from waybill.sinks.snapshot import SnapshotTable
 from waybill.sinks.table import FileTable, LayoutError, OutputExistsError
-from waybill.workspace import side_by_side
+
+DRAFT_PREFIX, REPLACED = "_draft-", "_replaced"
 
 
 class DateFolders(FileTable):
-    """Folders named by the bare date key, such as `20250214`, whose files hold every column."""
+    """Folders named by the bare date key, such as `20250214`, whose files hold every column.
+
+    A replaced folder moves to the hidden `_replaced`, where it stays until its owner expires it.
+    """
 
-    def day(self, key: int | str) -> SnapshotTable:
-        """The folder of one date, as a table of its own."""
-        return SnapshotTable(self.spark, (self.folder / str(key)).path, self.schema, self.format)
+    @property
+    def partition(self) -> Column:
+        """The name of a row's folder."""
+        return F.col(DATE_KEY).cast("string")
 
     def stored_partitions(self) -> set[str]:
         return {name for name in self.folder.names() if name.isdigit()}
@@ -45,32 +51,52 @@ class DateFolders(FileTable):
         return rows.withColumn(folder_column, folder) if folder_column else rows
 
     def clear(self, partitions: Collection[str]) -> None:
-        """Leave the named dates without rows."""
+        """Leave the named dates without a folder."""
+        retired = self.folder / REPLACED / uuid.uuid4().hex
         for key in self.stored_partitions().intersection(partitions):
-            self.day(key).write(self._empty(), "overwrite")
+            (self.folder / key).move_to(retired / key)
 
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
         """Store `rows`, applying the mode to each date on its own.
 
-        The input is read once, whatever the number of dates: one partitioned write makes a hidden
-        draft, whose folders are moved into place or, for stored dates, written over or appended.
+        One Spark write makes a hidden draft, whatever the number of dates, and its folders or, to
+        append, its files are then moved into place. If that stops midway, the next write finishes.
         """
         self.check_layout()
-        stored = self.stored_partitions()
+        self.recover()
         if mode == "error" and (clashes := self.clashes(rows)):
             raise OutputExistsError(self.path, clashes)
         if mode == "ignore":
-            rows = rows.where(~F.col(DATE_KEY).isin(*map(int, stored)))
+            rows = rows.where(~F.col(DATE_KEY).isin(*map(int, self.stored_partitions())))
         rows = rows.select(*self.schema.names, F.col(DATE_KEY).alias("folder"))
-        with self.folder.draft("_draft-") as draft:
+        with self.folder.draft(DRAFT_PREFIX) as draft:
             path = (draft / "rows").path
             split = PartitionedTable(self.spark, path, rows.schema, self.format, ("folder",))
             split.write(rows, "append")
-            written = split.stored_partitions()
-            for key in written.keys() - stored:
-                (split.folder / written[key]).move_to(self.folder / key)
-
-            def write_over(key: str) -> None:
-                self.day(key).write(self._reader().load((split.folder / written[key]).path), mode)
-
-            side_by_side(self.spark, write_over, sorted(written.keys() & stored))
+            draft.mark("_APPEND" if mode == "append" else "_REPLACE")
+            self._publish(draft)
+
+    def recover(self) -> None:
+        """Finish any write that stopped after its draft was complete."""
+        for name in self.folder.names():
+            if name.startswith(DRAFT_PREFIX):
+                self._publish(self.folder / name)
+
+    def _publish(self, draft: Folder) -> None:
+        """Move what is left of a complete draft. Every step can be the first after a stop."""
+        marks, stored = draft.names(), self.stored_partitions()
+        if "_APPEND" not in marks and "_REPLACE" not in marks:
+            return
+        retired = self.folder / REPLACED / draft.path.rpartition(DRAFT_PREFIX)[2]
+        for name in (draft / "rows").names():
+            column, _, key = name.partition("=")
+            if column != "folder":
+                continue
+            new = draft / "rows" / name
+            if key in stored and "_APPEND" in marks:
+                for file in new.names():
+                    (new / file).move_to(self.folder / key / file)
+            else:
+                if key in stored:
+                    (self.folder / key).move_to(retired / key)
+                new.move_to(self.folder / key)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -17,9 +17,11 @@ class Folder:
 
     spark: SparkSession
     path: str
+    # The JVM's path class and file system, which are slow to look up and shared with paths below.
+    _handles: list = field(default_factory=list, compare=False, repr=False)
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}", self._handles)
 
     def exists(self) -> bool:
         system, path = self._hadoop()
@@ -53,9 +55,10 @@ class Folder:
         system.create(path).close()
 
     def move_to(self, target: Folder) -> None:
-        """Give the folder a name that is not taken yet."""
+        """Give the folder, or file, a name that is not taken yet."""
         system, path = self._hadoop()
         destination = target._hadoop()[1]
+        system.mkdirs(destination.getParent())
         if system.exists(destination) or not system.rename(path, destination):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
@@ -76,5 +79,9 @@ class Folder:
         return partial(system.delete, path, True)
 
     def _hadoop(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
+        if not self._handles:
+            path_of = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+            settings = self.spark._jsparkSession.sessionState().newHadoopConf()
+            self._handles[:] = path_of, path_of(self.path).getFileSystem(settings)
+        path_of, system = self._handles
+        return system, path_of(self.path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -60,7 +61,7 @@ class FileTable:
     schema: StructType
     format: str = "parquet"
 
-    @property
+    @cached_property
     def folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
