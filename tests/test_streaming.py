@@ -105,8 +105,10 @@ def test_an_outdated_resend_rewrites_nothing(spark, tmp_path):
         resends.start_resends(arrivals, table).wait()
         return data_files(table.path)
 
+    other_country = data_files(f"{table.path}/fecha_proceso=20250214/pais=GT")
     send(2)
     assert send(2) == send(1)
+    assert data_files(f"{table.path}/fecha_proceso=20250214/pais=GT") == other_country != {}
     assert rows_of(table.read(), "pais", "revision") == [("EC", 2), ("EC", 2), ("GT", 0)]
 
 

@@ -9,11 +9,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.operators.columns import coerce_numeric
-from waybill.plans.layers import bind_columns, curated_layer, processed_layer
+from waybill.operators.rules import passes
+from waybill.plans.layers import bind_columns, class_rules, curated_layer, processed_layer
 from waybill.plans.stages import StageCount, StageCounter, stage_row_counts
 from waybill.schema import DATE_KEY, OPTIONAL_TYPES, PROCESSED_COLUMNS
 from waybill.settings import Settings
@@ -128,13 +130,27 @@ def rebuild_processed(
     """
     processed = processed_layer(curated, settings, datetime.now(UTC), final_columns)
     table = processed_table(curated.sparkSession, settings, processed.schema)
-    emptied = table.clashes(curated) - table.clashes(processed)
+    emptied = unfilled_partitions(table, curated, passes(class_rules(settings)))
     with _timed(f"processed {table.path}"):
         table.write(processed, "overwrite")
         table.clear(emptied)
     return table
 
 
+def unfilled_partitions(
+    table: PartitionedTable | DateFolders, rows: DataFrame, is_written: Column
+) -> set[str]:
+    """The partitions that have some of `rows` but none that will be written, in one aggregate.
+
+    An overwrite leaves those as they are, so they must be cleared. A new table has none.
+    """
+    if not table.folder.has_data():
+        return set()
+    filled = F.count_if(is_written).alias("rows")
+    partitions = rows.groupBy(table.partition.alias("name")).agg(filled)
+    return {row.name for row in partitions.where(F.col("rows") == 0).collect()}
+
+
 def curated_table(spark: SparkSession, settings: Settings, schema: StructType) -> SnapshotTable:
     """The curated snapshot that the settings describe."""
     return SnapshotTable(spark, settings.curated_path, schema, settings.output_format)

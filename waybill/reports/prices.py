@@ -9,6 +9,7 @@ from waybill.operators.joins import join_summary
 from waybill.operators.ordered import exact_medians
 from waybill.plans import views
 from waybill.schema import LINE_COLUMNS
+from waybill.workspace import materialize
 
 
 def monthly_price_change(processed: DataFrame) -> DataFrame:
@@ -35,8 +36,10 @@ def price_outliers(processed: DataFrame, factor: float = 5.0, min_lines: int = 1
     lines = (
         _priced(processed)
         .withColumnsRenamed({"cantidad_origen": "cantidad", "unidad_origen": "unidad"})
-        .withColumn("unit_price", F.col("precio") / F.col("cantidad"))
+        .select(*LINE_COLUMNS)
     )
+    lines = materialize(lines, "priced-lines")
+    lines = lines.withColumn("unit_price", F.col("precio") / F.col("cantidad"))
     medians = exact_medians(lines, kind, "unit_price").where(F.col("value_count") >= min_lines)
     price, median = F.col("unit_price"), F.col("median")
     return (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from waybill.maintenance.corrections import COUNTRY_DAY, revised_lines
 from waybill.plans.layers import DEFAULTS, accepted_lines
+from waybill.schema import DATE_KEY
 from waybill.settings import Settings
 from waybill.sinks.partitioned import PartitionedTable
 from waybill.streaming.runtime import StreamingJob, cached, start
@@ -21,9 +22,9 @@ BATCH = "batch_id"
 def store_first_extract(
     raw: DataFrame, path: str, settings: Settings = DEFAULTS
 ) -> PartitionedTable:
-    """Store the accepted lines by date as revision 0, ready for resends."""
+    """Store the accepted lines by date and country as revision 0, ready for resends."""
     rows = _from_batch(revised_lines(accepted_lines(raw, settings), settings), None)
-    table = PartitionedTable(raw.sparkSession, path, rows.schema)
+    table = PartitionedTable(raw.sparkSession, path, rows.schema, partition_by=(DATE_KEY, "pais"))
     table.write(rows, "ignore")
     return table
 
@@ -40,7 +41,8 @@ def start_resends(
 def apply_resends(table: PartitionedTable, batch: DataFrame, batch_id: int) -> None:
     """Rewrite the country-days for which the batch has lines of the newest revision so far.
 
-    Rows left by an earlier attempt at the same batch are replaced, so a retry changes nothing.
+    No other country's rows are read or written. Rows left by an earlier attempt at the same batch
+    are replaced, so a retry changes nothing.
     """
     table.recover()
     key, revision = list(COUNTRY_DAY), F.col("revision")
@@ -48,16 +50,18 @@ def apply_resends(table: PartitionedTable, batch: DataFrame, batch_id: int) -> N
     with cached(_from_batch(batch, batch_id)) as offered:
         held = table.read(table.partitions_of(offered)).where(resent_earlier)
         revisions = held.unionByName(offered).groupBy(*key).agg(
-            F.max(revision).alias("newest"),
-            F.max(F.when(~resent_earlier, revision)).alias("offered"),
+            F.max(F.when(resent_earlier, revision)).alias("held"),
+            F.max(F.when(~resent_earlier, revision)).alias("revision"),
         )
-        with cached(revisions.where(F.col("offered") == F.col("newest"))) as changed:
-            touched = table.partitions_of(changed)
-            stored = table.read(touched).join(changed, key, "left")
-            is_newest = revision == F.col("newest")
-            staying = stored.where(F.isnull("newest") | (resent_earlier & is_newest))
-            incoming = offered.join(changed, key).where(is_newest)
-            table.rewrite(staying.unionByName(incoming), touched)
+        with cached(revisions.where(F.isnull("held") | (revision >= F.col("held")))) as changed:
+            incoming = offered.join(changed, [*key, "revision"])
+            continues = F.col("held").eqNullSafe(revision)
+            # A newer revision is all in this batch, which a retry brings again, so it needs no draft.
+            if not changed.where(~continues).isEmpty():
+                table.write(incoming.where(~continues), "overwrite")
+            if continued := table.partitions_of(changed.where(continues)):
+                begun = table.read(continued).where(resent_earlier)
+                table.rewrite(begun.unionByName(incoming.where(continues).drop("held")), continued)
 
 
 def _from_batch(lines: DataFrame, batch_id: int | None) -> DataFrame:
