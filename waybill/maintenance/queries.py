@@ -6,10 +6,13 @@ Those that write do so in a new folder of the shared storage, and return what th
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waybill.maintenance import arrivals, corrections, requests, reruns
 from waybill.maintenance.arrivals import ArrivalWindow
+from waybill.maintenance.history import RunHistory
 from waybill.plans import inputs, layers
+from waybill.schema import BRIEF_COLUMNS
 from waybill.sinks.partitioned import PartitionedTable
 from waybill.sources.tables import read_table
 from waybill.workspace import new_folder
@@ -91,3 +94,25 @@ def deduplicated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = PartitionedTable(spark, new_folder(spark, "deduplicated"), lines.schema)
     table.write(lines)
     return table.read()
+
+
+def undo_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed table after three overwrite runs, of which the second, for Ecuador, is undone."""
+
+    def rows(run_no: int, raw: DataFrame, **scope: str) -> DataFrame:
+        settings = layers.DEFAULTS.override(**scope)
+        curated = layers.curated_layer(raw, settings)
+        processed = layers.processed_layer(curated, settings, datetime.now(UTC))
+        return processed.withColumn("run_no", F.lit(run_no))
+
+    resends = inputs.raw_resends(spark, data_dir)
+    runs = [
+        rows(1, inputs.raw_deliveries(spark, data_dir)),
+        rows(2, resends, start_date="2025-02-01", end_date="2025-02-28", country="EC"),
+        rows(3, resends, start_date="2025-02-15", end_date="2025-03-31"),
+    ]
+    history = RunHistory(PartitionedTable(spark, new_folder(spark, "undone"), runs[0].schema))
+    for run_no, own in enumerate(runs, 1):
+        history.overwrite(run_no, own)
+    history.undo(2)
+    return history.table.read().select(*BRIEF_COLUMNS, "run_no")

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from waybill.plans import inputs, layers, stages
 from waybill.plans.environments import compare_environments, load_environments
+from waybill.plans.gated import gated_load
 from waybill.plans.job import load, rebuild_processed
 from waybill.plans.readback import figures_by_date, rows_by_run, stored_figures
-from waybill.schema import DATE_KEY, LINE_COLUMNS, LOAD_TIME, PROCESSED_COLUMNS
+from waybill.plans.star import StarSchema
+from waybill.schema import BRIEF_COLUMNS, DATE_KEY, LINE_COLUMNS, LOAD_TIME, PROCESSED_COLUMNS
 from waybill.settings import Settings
 from waybill.sinks.snapshot import SnapshotTable
 from waybill.sinks.table import OutputExistsError
@@ -146,6 +148,26 @@ def rebuild_from_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_processed(snapshot.read(), reclassed, [*names, "etl_entorno", LOAD_TIME]).read()
 
 
+def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid lines, published or held back because their country-day lost too many others."""
+    raw, settings = inputs.raw_deliveries(spark, data_dir), inputs.fresh_output(spark, "gated")
+    done = gated_load(raw, settings, new_folder(spark, "holding"))
+    published, held = [
+        table.read().select(*BRIEF_COLUMNS, F.lit(status).alias("status"), "rejected_share")
+        for table, status in ((done.processed, "published"), (done.holding, "held"))
+    ]
+    return published.union(held)
+
+
+def delivery_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts with their material and route, after one load of each quarter."""
+    star = StarSchema(spark, new_folder(spark, "star"))
+    lists = read_table(spark, data_dir, "materiales"), read_table(spark, data_dir, "rutas")
+    for quarter in ({"end_date": "2025-03-31"}, {"start_date": "2025-04-01"}):
+        star.load(inputs.raw_deliveries(spark, data_dir), *lists, layers.DEFAULTS.override(**quarter))
+    return star.read()
+
+
 def _load_then_resend(
     spark: SparkSession, data_dir: str, first: Settings, second: Settings
 ) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.plans.inputs import processed_deliveries
-from waybill.reports import materials, prices, routes, sketches, transports, volumes
+from waybill.plans.inputs import processed_deliveries, raw_deliveries, raw_resends
+from waybill.plans.layers import accepted_lines
+from waybill.reports import closings, materials, prices, routes, sketches, transports, volumes
 from waybill.sources.tables import read_table
 from waybill.workspace import new_folder
 
@@ -94,6 +95,12 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_outliers(processed_deliveries(spark, data_dir))
 
 
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's monthly totals at the close, with the late lines, and with all resends."""
+    first, resent = raw_deliveries(spark, data_dir), raw_resends(spark, data_dir)
+    return closings.restatements(accepted_lines(first), accepted_lines(resent))
+
+
 def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct transports and route-material pairs per month, from stored daily summaries."""
     processed = processed_deliveries(spark, data_dir)

@@ -30,6 +30,9 @@ STANDARD_UNIT = "ST"
 
 LOAD_TIME = "etl_timestamp"
 
+# A stored line in brief: its quantity in single units stands for the source quantity and unit.
+BRIEF_COLUMNS = (*LINE_COLUMNS[:-2], "cantidad_estandar")
+
 # The columns of the processed table, in the order its consumers expect.
 PROCESSED_COLUMNS = (
     "pais",
