@@ -103,11 +103,15 @@ FILES = {
 
 def write(folder: Path, empty: bool = False) -> str:
     """Write the tables, or only their schemas, and return the folder."""
-    for name, rows in _tables().items():
-        schema = pa.schema(SCHEMAS[name])
-        records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
-        table = pa.Table.from_pylist([] if empty else records, schema)
-        pq.write_table(table, folder / f"{name}.parquet")
+    return write_tables(folder, {} if empty else _tables())
+
+
+def write_tables(folder: Path, tables: dict[str, list]) -> str:
+    """Write every table, with the given rows if any. Values that a row leaves out are null."""
+    for name, columns in SCHEMAS.items():
+        rows = tables.get(name, [])
+        records = [row if isinstance(row, dict) else dict(zip(columns, row)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
     return str(folder)
 
 
