@@ -24,7 +24,7 @@ from waybill.workspace import materialize_step, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. Null and empty texts score as any without evidence."""
+    """Drop the documents that score as toxic. A null or empty text scores as one of no evidence."""
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, data_dir, "labels")))
 
 
@@ -45,7 +45,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of a benchmark item. Null and empty texts hold none."""
+    """Drop the documents that hold a passage of a benchmark item. A null or empty text has none."""
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 

@@ -17,7 +17,8 @@ def labelled(spark, rows):
 
 def test_only_distinct_labelled_texts_with_letters_are_learned(spark):
     rows = [(ENGLISH, "en")] * 3 + [(GERMAN, "de"), (GERMAN, None), (None, "fr"), ("123", "es")]
-    assert fit_dictionaries(labelled(spark, rows)) == {"de": GERMAN.encode(), "en": ENGLISH.encode()}
+    learned = fit_dictionaries(labelled(spark, rows))
+    assert learned == {"de": GERMAN.encode(), "en": ENGLISH.encode()}
     assert fit_dictionaries(labelled(spark, [])) == {}
     with pytest.raises(ValueError, match="more than 1"):
         fit_dictionaries(labelled(spark, rows), max_languages=1)

@@ -53,7 +53,7 @@ def test_recall_over_shards_with_a_tight_cluster_and_copies(spark):
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
-    usable = [(1, [1.0, 0]), (1, [1.0, 0]), (3, [1.0, 1]), (2, [1.0, -1]), (4, [1.0, 0]), (5, [7.0])]
+    usable = [(1, [1.0, 0])] * 2 + [(3, [1.0, 1]), (2, [1.0, -1]), (4, [1.0, 0]), (5, [7.0])]
     rows = frame(spark, [*usable, (None, [1.0, 0]), *enumerate(unusable, 10)], SCHEMA)
     rows = rows.selectExpr("*", "0 AS id", "0 AS shard", "0 AS vector", "0 AS score")
     found = search_index(build_index(rows), rows.where("vec_id = 1 OR vec_id >= 5"))

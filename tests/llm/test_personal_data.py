@@ -37,7 +37,8 @@ def brute_force(text: str | None) -> list[tuple]:
 
 
 def places(row: dict, base: bool) -> list[tuple]:
-    return [(span["kind"], span["start"], span["end"]) for span in row["spans"] if span["base"] == base]
+    spans = [span for span in row["spans"] if span["base"] == base]
+    return [(span["kind"], span["start"], span["end"]) for span in spans]
 
 
 def discovered(found: dict) -> set[tuple]:
@@ -69,7 +70,8 @@ def test_contexts_of_seeds_lead_to_unseen_identifiers_step_by_step(spark):
 
 def test_given_seeds_teach_a_new_kind(spark):
     docs = documents(spark, [f"Your patient code is PX{no:05}." for no in range(12)])
-    seeds = frame(spark, [("patient", f"PX{no:05}") for no in range(10)], "kind string, value string")
+    known = [("patient", f"PX{no:05}") for no in range(10)]
+    seeds = frame(spark, known, "kind string, value string")
     found = discovered(by_id(PersonalData().find(docs, seeds)))
     assert found == {("patient", f"PX{no:05}") for no in range(12)}
 

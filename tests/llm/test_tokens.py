@@ -21,6 +21,7 @@ from waybill.llm.transducer import Transducer, Utf8Stream
 RANKS = default_ranks()
 BYTES = {bytes([byte]): byte for byte in range(256)}
 TRICKY = [*" \n\t\r'sStrevlmd1.!é日😀½  \u0085\x1ć", "'ll", "  ", " the"]
+CHARACTER_PARTS = [b"\xe2\x82", b"\xac", b"\xf0\x9f", b"\x98"]
 ODD = [None, "", " ", "a" * 70_000, "<|endoftext|>", "it's  we'll\n\n'd 1½ 日本語😀 ", "same", "same"]
 
 
@@ -66,7 +67,7 @@ def test_lookahead_stays_bounded_in_a_long_piece():
     assert max(len(guesses[-1][0]) for guesses in transducer.guesses) < 10
 
 
-@given(st.lists(st.binary(max_size=5) | st.sampled_from([b"\xe2\x82", b"\xac", b"\xf0\x9f", b"\x98"])))
+@given(st.lists(st.binary(max_size=5) | st.sampled_from(CHARACTER_PARTS)))
 def test_a_stream_decodes_like_its_whole(parts):
     stream = Utf8Stream()
     decoded = "".join(map(stream.feed, parts)) + stream.finish()

@@ -36,9 +36,10 @@ def test_the_index_finds_exactly_the_top_products(seed):
     index = BlockMaxIndex.of(vector, term, dense[vector, term], 40)
     for query in dense[:60]:
         products = dense @ query
-        expected = np.lexsort((np.arange(len(dense)), -products))[: min(7, np.count_nonzero(products))]
+        expected = np.argsort(-products, kind="stable")[: min(7, np.count_nonzero(products))]
         found, scores = index.search(np.flatnonzero(query), query[query > 0], 7)
-        assert found.tolist() == expected.tolist() and scores.tolist() == products[expected].tolist()
+        assert found.tolist() == expected.tolist()
+        assert scores.tolist() == products[expected].tolist()
 
 
 def test_evidence_is_the_nearest_examples_by_cosine(spark, model):
@@ -74,8 +75,11 @@ def test_without_both_kinds_of_examples_nothing_is_toxic(spark, corpus):
 
 def test_held_out_accuracy(spark):
     found = by_id(toxicity_scores(spark, data_dir("sf0.1")))
-    held = [row for row in table_rows("labels", "sf0.1") if zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1]
+    labels = table_rows("labels", "sf0.1")
+    held = [row for row in labels if zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1]
     assert all(found[row["doc_id"]]["held_out"] for row in held)
-    assert not any(found[no]["held_out"] for row in found.values() for no in row["nearest_examples"])
+    examples = {no for row in found.values() for no in row["nearest_examples"]}
+    assert not any(found[no]["held_out"] for no in examples)
     flagged = [row["toxic"] for row in held if found[row["doc_id"]]["predicted"]]
-    assert sum(flagged) >= 0.95 * len(flagged) and sum(flagged) >= 0.85 * sum(row["toxic"] for row in held)
+    assert sum(flagged) >= 0.95 * len(flagged)
+    assert sum(flagged) >= 0.85 * sum(row["toxic"] for row in held)

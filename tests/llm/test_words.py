@@ -18,8 +18,9 @@ def test_windows_hash_alike_exactly_when_their_words_are_equal(texts, alphabet,
     assert words.counts.tolist() == list(map(len, split))
 
     expected = [
-        tuple(own[at : at + width]) for own in split if own for at in range(max(len(own) - width, 0) + 1)
+        own[at : at + width] for own in split for at in range(max(len(own) - width + 1, bool(own)))
     ]
     at, hashes = words.windows(width)
-    assert [tuple(words.phrase(no, len(own))) for no, own in zip(at, expected, strict=True)] == expected
-    assert len(set(zip(expected, hashes))) == len(set(expected)) == len(set(hashes))
+    assert [words.phrase(no, len(own)) for no, own in zip(at, expected, strict=True)] == expected
+    phrases = list(map(tuple, expected))
+    assert len(set(zip(phrases, hashes))) == len(set(phrases)) == len(set(hashes))

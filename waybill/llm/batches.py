@@ -34,7 +34,8 @@ def packed(docs: DataFrame, text: str) -> DataFrame:
 
 def unpacked(rows: DataFrame, names: Sequence[str], text: str, value: Column) -> DataFrame:
     """The named fields of `row` as columns again, with `value` as the text."""
-    return rows.select(*[(value if name == text else F.col("row")[name]).alias(name) for name in names])
+    fields = [value if name == text else F.col("row")[name] for name in names]
+    return rows.select(*fields).toDF(*names)
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:

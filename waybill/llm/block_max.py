@@ -20,8 +20,11 @@ ROUNDING = 1e-12
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """Postings of positive weights, by term and then by place. `vectors[place]` is a vector's number,
-    and the postings of a term in a block are those from `bounds[term, block]` to the next bound."""
+    """Postings of positive weights, by term and then by place.
+
+    `vectors[place]` is a vector's number, and the postings of a term in a block are those from
+    `bounds[term, block]` to the next bound.
+    """
 
     vectors: np.ndarray
     places: np.ndarray
@@ -46,8 +49,8 @@ class BlockMaxIndex:
         bounds = cells.searchsorted(np.arange(terms * (blocks + 1))).reshape(terms, blocks + 1)
         return cls(vectors[order], place[postings], weight[postings], bounds, maxima)
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` vectors with the largest positive products, and those; ties to the smaller number."""
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple:
+        """The `k` vectors with the largest positive products, and those. Ties go by number."""
         limits = weights @ self.maxima[terms]
         waiting = np.argsort(-limits)[: np.count_nonzero(limits)]
         best, products, step = np.empty(0, np.int64), np.empty(0), 8

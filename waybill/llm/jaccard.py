@@ -100,7 +100,7 @@ class JaccardJoin:
         )
         described = described.groupBy("id").agg(F.max("set").alias("set")).select("id", "set.*")
         described = materialize(described, "sets")
-        firsts = described.where(F.col("size") > 0).groupBy("digest").agg(F.min("id").alias("first"))
+        firsts = described.where("size > 0").groupBy("digest").agg(F.min("id").alias("first"))
         sets = described.join(firsts.hint("rebalance"), "digest", "left")
         sets = sets.select("id", "size", "version", F.coalesce("first", "id").alias("copy_of"))
         sets = materialize(sets, "copies")
@@ -176,7 +176,7 @@ def _own_tiles(members: DataFrame) -> DataFrame:
 
 
 def _forest(tile: pa.Table, _sizes: np.ndarray, answers: Iterator) -> pa.Table:
-    """Each connected set's `root`, and whether it is `settled`: tied to the anchor, if one is here."""
+    """Each connected set's `root`, and whether it is `settled`: tied to the tile's anchor."""
     ids = tile["id"].to_numpy()
     roots = ids.copy()
     for own, others, _ in answers:

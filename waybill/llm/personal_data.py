@@ -37,7 +37,7 @@ FORMS = {
     ),
 }
 # A text without this cannot hold the form, and is not searched for it.
-HINTS = {"email": "@", "ip": r"\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]", "candidate": "[0-9@]"}
+HINTS = dict(email="@", ip=r"\.[0-9]", card="[0-9]", phone=r"\+[0-9]", candidate="[0-9@]")
 OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]?)?"
 
 
@@ -91,8 +91,9 @@ class PersonalData:
         return unpacked(rows, docs.columns, self.text, text)
 
     def _rows(self, docs: DataFrame) -> DataFrame:
-        rows = docs.select(column(self.id), text_of(self.text), F.struct(*map(column, docs.columns)))
-        return rows.toDF("id", "text", "row").withColumn("version", F.xxhash64("text"))
+        whole = F.struct(*map(column, docs.columns))
+        rows = docs.select(column(self.id), text_of(self.text), whole).toDF("id", "text", "row")
+        return rows.withColumn("version", F.xxhash64("text"))
 
     def _spans(self, rows: DataFrame, seeds: DataFrame | None) -> DataFrame:
         mentions = materialize(_mentions(rows), "mentions")
@@ -186,7 +187,8 @@ def _mentions(rows: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*DOCUMENT, "kind").orderBy("no")
     found = found.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(in_order))
     found = found.withColumns({"start": F.col("end") - F.length("value"), "valid": _valid()})
-    return found.where(F.col("valid").isNotNull() | (F.col("kind") == "candidate")).drop("no", "gap")
+    usable = F.col("valid").isNotNull() | (F.col("kind") == "candidate")
+    return found.where(usable).drop("no", "gap")
 
 
 def _valid() -> Column:

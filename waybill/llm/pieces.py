@@ -34,7 +34,7 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) ->
     starts = new_text.copy()
     starts[1 : len(data)] |= kinds[1:] != kinds[:-1]
 
-    # The last white space before other text is a piece of its own, but a plain space joins that text.
+    # The last white space before other text is a piece of its own, but a plain space joins it.
     space = kinds == SPACE
     last = np.flatnonzero(space[:-1] & ~space[1:] & ~new_text[1 : len(data)])
     starts[last[data[last] == ord(" ")] + 1] = False

@@ -29,7 +29,7 @@ RUN = pa.schema([(name, pa.int64()) for name in ("id", "frequency", "leader", "s
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct shingle hashes of each text, one text after another, and their numbers."""
+    """The sorted distinct shingle hashes of one text after another, and how many each has."""
     words = Words(texts, NON_SPACE)
     at, hashes = words.windows(width)
     hashes, bounds = mix(hashes), np.searchsorted(at, words.first)

@@ -29,7 +29,7 @@ FOLDS = 3
 SIGNIFICANT = 10.83
 # A term's holders must be toxic by this much of the way from the overall share to all of them.
 MIN_LIFT = 0.6
-# What the curve leans to without evidence: the weights of toxic votes, clean votes and the constant.
+# What the curve leans to without evidence: the weights of toxic and clean votes, and the constant.
 PRIOR, PRIOR_STRENGTH = np.array([4.0, -4.0, 0.0]), 0.3
 SCORED = "score double, evidence array<struct<id: bigint, label: int, cosine: double>>"
 
@@ -85,12 +85,14 @@ def fit_toxicity(
 
     def vectors(own: np.ndarray, usable: np.ndarray) -> tuple:
         kept = own[example] & usable[term]
-        return example[kept], term[kept], _weights(example[kept], term[kept], count[kept], idf, words)
+        entries = example[kept], term[kept]
+        return *entries, _weights(*entries, count[kept], idf, words)
 
     votes = np.zeros((len(ids), 2))
     for fold in range(FOLDS):
         index = BlockMaxIndex.of(*vectors(folds != fold, chosen[fold]), len(terms))
-        for own, found, cosines in _nearest(index, *vectors(folds == fold, chosen[fold]), neighbours):
+        left_out = vectors(folds == fold, chosen[fold])
+        for own, found, cosines in _nearest(index, *left_out, neighbours):
             votes[own] = _votes(kinds[found], cosines)
 
     final = np.flatnonzero(chosen[FOLDS])
@@ -199,15 +201,15 @@ def _inverse_frequencies(texts: DataFrame, terms: np.ndarray) -> np.ndarray:
         held, counts = np.unique(_count_terms(chunk, terms)[1], return_counts=True)
         return np.append(held, len(terms)), np.append(counts, len(chunk))
 
-    totals = map_chunks(texts, frequencies, "term bigint, texts bigint").groupBy("term").sum("texts")
+    totals = map_chunks(texts, frequencies, "term bigint, texts bigint").groupBy("term")
     counts = np.zeros(len(terms) + 1)
-    for term, total in totals.collect():
+    for term, total in totals.sum("texts").collect():
         counts[term] = total
     return np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1
 
 
 def _term_counts(examples: DataFrame, terms: np.ndarray, max_postings: int) -> pa.Table:
-    """The examples that fit the bound, in order of id, with their terms and how often each occurs."""
+    """The examples that fit the bound, in order of id, with their terms and their counts."""
 
     def count(texts: pa.Array) -> tuple:
         text_no, term, counts, words = _count_terms(texts, terms)
