@@ -111,7 +111,8 @@ def write_tables(folder: Path, tables: dict[str, list]) -> str:
     for name, columns in SCHEMAS.items():
         rows = tables.get(name, [])
         records = [row if isinstance(row, dict) else dict(zip(columns, row)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -139,7 +139,7 @@ def test_huge_baskets_and_many_shards_yield_few_partial_counts(spark):
     # Each rare item is in four of six huge baskets and in one of its own: frequent, but in no pair.
     huge = [(-1 - no, item) for item in range(16, 400) for no in chance.sample(range(6), 4)]
     own = [(10_000 + item, item) for item in range(16, 400)]
-    members = frame(spark, [("GT", *row) for row in small + huge + own], "group string, basket int, no int")
+    members = frame(spark, small + huge + own, "basket int, no int").withColumn("group", F.lit(1))
 
     counts = rows_of(partial_counts(members, 5, 16), "no_a", "no_b", "count")
     shards = max(Counter(row[:2] for row in counts).values())

@@ -27,7 +27,7 @@ def find_redeliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.count("*").alias("line_count"), _fingerprint("texto").alias("content")
     )
     suspects = materialize(_proposals(files.join(unordered, "archivo_id")), "suspects")
-    placed = materialize(_in_order(lines.join(suspects, "archivo_id", "left_semi")), "suspect-lines")
+    placed = materialize(_in_order(lines.join(suspects, "archivo_id", "left_semi")), "lines")
     ordered = placed.groupBy("archivo_id").agg(_fingerprint("position", "texto").alias("content"))
 
     unsettled, passes = suspects.drop("content").join(ordered, "archivo_id"), []

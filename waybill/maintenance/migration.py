@@ -75,4 +75,5 @@ def _converted(schema: StructType, target: StructField) -> Column:
     value = stored.try_cast(target.dataType)
     held = value.isNotNull() if kind == StringType() else value.try_cast(kind) == stored
     refusal = F.concat(F.lit(f"{target.name} cannot hold "), stored.cast("string"))
-    return F.when(stored.isNull() | held, value).otherwise(F.raise_error(refusal)).alias(target.name)
+    checked = F.when(stored.isNull() | held, value).otherwise(F.raise_error(refusal))
+    return checked.alias(target.name)

@@ -97,7 +97,7 @@ def deduplicated_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def undo_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processed table after three overwrite runs, of which the second, for Ecuador, is undone."""
+    """The processed table after three overwrite runs, with the second, for Ecuador, undone."""
 
     def rows(run_no: int, raw: DataFrame, **scope: str) -> DataFrame:
         settings = layers.DEFAULTS.override(**scope)

@@ -163,8 +163,9 @@ def delivery_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts with their material and route, after one load of each quarter."""
     star = StarSchema(spark, new_folder(spark, "star"))
     lists = read_table(spark, data_dir, "materiales"), read_table(spark, data_dir, "rutas")
+    raw = inputs.raw_deliveries(spark, data_dir)
     for quarter in ({"end_date": "2025-03-31"}, {"start_date": "2025-04-01"}):
-        star.load(inputs.raw_deliveries(spark, data_dir), *lists, layers.DEFAULTS.override(**quarter))
+        star.load(raw, *lists, layers.DEFAULTS.override(**quarter))
     return star.read()
 
 

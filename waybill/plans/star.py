@@ -50,7 +50,9 @@ class StarSchema:
         """One row per period of a route, and one without dates for its deliveries outside any."""
         return SnapshotTable(self.spark, f"{self.path}/routes", StructType.fromDDL(ROUTES))
 
-    def load(self, raw: DataFrame, catalog: DataFrame, routes: DataFrame, settings: Settings) -> None:
+    def load(
+        self, raw: DataFrame, catalog: DataFrame, routes: DataFrame, settings: Settings
+    ) -> None:
         """Replace the facts of the real dates that the run has lines for.
 
         Materials and routes that the lists lack get rows too. Dimensions are written before facts,
@@ -65,21 +67,24 @@ class StarSchema:
         )
         lines = layers.with_standard_quantity(layers.accepted_lines(raw, settings), settings)
         lines = views.on_calendar(lines).alias("line")
-        day = F.col("fecha")
-        that_day = (day >= F.col("valid_from")) & F.coalesce(day < F.col("valid_until"), F.lit(True))
+        day, until = F.col("fecha"), F.col("valid_until")
+        that_day = (day >= F.col("valid_from")) & (until.isNull() | (day < until))
         same_route = F.col("line.ruta") == F.col("period.ruta")
         lines = lines.join(periods.alias("period"), same_route & that_day, "left")
         measures = [name for name in self.facts.schema.names if not name.endswith("_key")]
+        lines = lines.select(*measures, "material", "line.ruta", "valid_from")
 
         with scratch(self.spark):
-            lines = materialize(lines.select(*measures, "material", "line.ruta", "valid_from"), "lines")
+            lines = materialize(lines, "lines")
             for dimension, listed, natural in (
                 (self.materials, catalog.select("material", "familia"), ["material"]),
                 (self.routes, periods, PERIOD),
             ):
-                keys = self._register(dimension, lines.select(natural).union(listed.select(natural)))
+                members = lines.select(natural).union(listed.select(natural))
+                keys = self._register(dimension, members)
                 dimension.write(keys.join(listed, natural, "left"))
-                keyed = lines.alias("line").join(keys.alias("key"), same_values("line", "key", natural))
+                same_member = same_values("line", "key", natural)
+                keyed = lines.alias("line").join(keys.alias("key"), same_member)
                 lines = keyed.select("line.*", dimension.schema.names[0])
             self.facts.write(lines, "overwrite")
 

@@ -56,7 +56,7 @@ def apply_resends(table: PartitionedTable, batch: DataFrame, batch_id: int) -> N
         with cached(revisions.where(F.isnull("held") | (revision >= F.col("held")))) as changed:
             incoming = offered.join(changed, [*key, "revision"])
             continues = F.col("held").eqNullSafe(revision)
-            # A newer revision is all in this batch, which a retry brings again, so it needs no draft.
+            # A newer revision needs no draft: it is all in this batch, which a retry brings again.
             if not changed.where(~continues).isEmpty():
                 table.write(incoming.where(~continues), "overwrite")
             if continued := table.partitions_of(changed.where(continues)):

@@ -72,7 +72,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], purpose: str) -> DataFrame:
-    """The result of `step`, stored like `materialize`, with the step's own intermediates removed."""
+    """The result of `step`, stored like `materialize`, with its own intermediates removed."""
     path = new_folder(spark, purpose)
     with scratch(spark):
         return _store(step(), path)
@@ -115,7 +115,7 @@ def _root(spark: SparkSession) -> Folder:
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have writes in the block delete their shuffle files, which otherwise await garbage collection.
+    """Have writes in the block delete their shuffle files without waiting for garbage collection.
 
     The setting is the session's, so the last of several concurrent writes restores it.
     """
