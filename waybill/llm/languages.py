@@ -19,9 +19,9 @@ UNDETERMINED = "und"
 IDENTIFIED = "language string, best_language string, margin double, score double"
 # ASCII digits, punctuation and white space say nothing about a language, and become spaces.
 LETTERS_ONLY = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 32 for byte in range(256))
-LEVEL = 3
+LEVEL = 6
 # A long text is compressed in pieces, or it would soon match itself instead of the dictionary.
-PIECE_BYTES = 4_096
+PIECE_BYTES = 1_024
 
 
 def fit_dictionaries(
