@@ -40,7 +40,7 @@ class LineDedup:
     """Blocks of whole lines with `min_chars` characters or more stay in their first document only.
 
     Lines end at line feeds and are compared, by 64-bit hash, without their outer white space.
-    Blank lines are skipped in comparisons, and go only from the inside of a block. Repeats within
+    Blank lines are skipped in comparisons, and go if the lines on both sides do. Repeats within
     one document stay. A seed is rare up to `max_holders` occurrences.
 
     The earlier document is the one with the smaller id. Rows with the same id never delete from
@@ -97,26 +97,34 @@ class LineDedup:
 
         rare = F.col("holders") <= self.max_holders
         pairs = later.where(rare).select(*DOCUMENT, "partner").distinct()
-        pairs = pairs.join(lines.drop("seeds"), DOCUMENT).join(
+        pairs = pairs.join(lines.drop("seeds", "numbers"), DOCUMENT).join(
             lines.select(F.col("id").alias("partner"), F.col("hashes").alias("old")), "partner"
         )
-        pairs = pairs.select("old", "hashes", "lengths", "numbers", *DOCUMENT)
+        pairs = pairs.select("old", "hashes", "lengths", *DOCUMENT)
         frequent = later.where(~rare).select(*DOCUMENT, "first", "last")
         blocks = map_chunks(pairs, align, frequent.schema).union(frequent)
 
-        numbers = blocks.select(*DOCUMENT, F.explode(F.sequence("first", "last")).alias("number"))
-        deleted = numbers.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set("number")))
-        deleted = materialize(deleted.toDF(*DOCUMENT, "deleted"), "deleted-lines")
+        lost = blocks.select(*DOCUMENT, F.explode(F.sequence("first", "last")).alias("place"))
+        lost = lost.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set("place")).alias("places"))
+        lost = lost.join(lines.select(*DOCUMENT, "numbers"), DOCUMENT)
+        deleted = F.flatten(F.transform("places", _with_blanks_after)).alias("deleted")
+        deleted = materialize(lost.select(*DOCUMENT, deleted), "deleted-lines")
         release(lines, holders, later)
         return deleted
 
 
+def _with_blanks_after(place: Column, order: Column) -> Column:
+    """The number of a lost line, and of the blank lines up to the next if that is lost too."""
+    number, next_lost = F.get("numbers", place), F.get("places", order + 1) == place + 1
+    return F.sequence(number, F.when(next_lost, F.get("numbers", place + 1) - 1).otherwise(number))
+
+
 def _describe(min_chars: int, texts: pa.Array) -> zip:
     return zip(*[_lines(text, min_chars) for text in texts.to_pylist()])
 
 
 def _lines(text: str, min_chars: int) -> tuple[list, list, list, list]:
-    """The hash, length and number of each line that is not blank, and the seeds."""
+    """The hash, length and number of each line that is not blank, and the seeds by place."""
     stripped = [line.strip() for line in text.split("\n")]
     numbers = [number for number, line in enumerate(stripped) if line]
     lines = [stripped[number] for number in numbers]
@@ -127,30 +135,21 @@ def _lines(text: str, min_chars: int) -> tuple[list, list, list, list]:
     for at in range(len(lines)):
         runs.add((at, bisect_left(before, before[at] + min_chars, at + 1)))
         runs.add((bisect_right(before, before[at + 1] - min_chars, 0, at + 1) - 1, at + 1))
-        # Two lines around blank ones are a seed too, so that those go with a frequent block.
-        spaced = at and numbers[at] > numbers[at - 1] + 1
-        if spaced and lengths[at - 1] + lengths[at] >= min_chars:
-            runs.add((at - 1, at + 1))
     seeds = [
-        {
-            "seed": hashes[low] if high - low == 1 else _hash("\n".join(lines[low:high])),
-            "first": numbers[low],
-            "last": numbers[high - 1],
-        }
+        {"seed": _hash("\n".join(lines[low:high])), "first": low, "last": high - 1}
         for low, high in sorted(runs)
         if low >= 0 and high <= len(lines)
     ]
     return hashes, lengths, numbers, seeds
 
 
-def _align(min_chars: int, old, hashes, lengths, numbers, ids, versions) -> tuple:
-    """One row per long common block of each pair, with its first and last line number."""
+def _align(min_chars: int, old, hashes, lengths, ids, versions) -> tuple:
+    """One row per long common block of each pair, with the places of its first and last line."""
+    pairs = zip(old.to_pylist(), hashes.to_pylist(), lengths.to_pylist())
     found = [
-        (pair, own_numbers[low], own_numbers[high - 1])
-        for pair, (earlier, later, own_lengths, own_numbers) in enumerate(
-            zip(old.to_pylist(), hashes.to_pylist(), lengths.to_pylist(), numbers.to_pylist())
-        )
-        for low, high in _long_blocks(earlier, later, own_lengths, min_chars)
+        (pair, low, high - 1)
+        for pair, sides in enumerate(pairs)
+        for low, high in _long_blocks(*sides, min_chars)
     ]
     pair, first, last = np.array(found, np.int64).reshape(-1, 3).T
     return ids.take(pair), versions.take(pair), first, last
