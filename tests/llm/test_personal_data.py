@@ -68,6 +68,12 @@ def test_contexts_of_seeds_lead_to_unseen_identifiers_step_by_step(spark):
     assert found == first | {("phone", "020 7946 0000")}
 
 
+def test_a_common_word_is_no_evidence_even_where_one_kind_prevails(spark):
+    values = [f"user{no}@example.org" if no % 11 else f"build-{no}x" for no in range(400)]
+    texts = [f"{('the', 'and', 'of')[no % 3]} {value}" for no, value in enumerate(values)]
+    assert discovered(by_id(PersonalData().find(documents(spark, texts)))) == set()
+
+
 def test_given_seeds_teach_a_new_kind(spark):
     docs = documents(spark, [f"Your patient code is PX{no:05}." for no in range(12)])
     known = [("patient", f"PX{no:05}") for no in range(10)]

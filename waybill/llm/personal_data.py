@@ -20,6 +20,8 @@ from waybill.workspace import materialize, release
 KINDS = ("email", "ip", "card", "phone")
 DOCUMENT = ["id", "version"]
 CONTEXT_CHARS = 48
+# How many standard deviations a pattern must be above chance.
+SIGNIFICANT = 3.0
 
 # Possessive repeats and look-behinds change no match. They keep the search linear, and keep Java's
 # matcher from recursing once per digit.
@@ -44,9 +46,10 @@ OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]?)?"
 @dataclass(frozen=True)
 class PersonalData:
     """A pattern is trusted for a kind once at least `min_confidence` of the distinct identifiers
-    in it are known to be of that kind, counting `doubt` more that are not. Each of `iterations`
-    scores all patterns and then all identifiers. Card numbers that fail their checksum and
-    addresses with a part over 255 count against patterns and are never reported.
+    in it are known to be of that kind, counting `doubt` more that are not, and if that is
+    clearly more than chance would give. Each of `iterations` scores all patterns
+    and then all identifiers. Card numbers that fail their checksum and addresses with a part over
+    255 count against patterns and are never reported.
 
     A null or empty text has no spans. Rows with the same id, which may be null, and the same text
     are one document. Other columns play no part.
@@ -123,31 +126,50 @@ class PersonalData:
 
     def _bootstrap(self, mentions: DataFrame, known: DataFrame, refuted: DataFrame) -> DataFrame:
         """`value`, `kind` and `confidence` of the seeds and of all that they lead to."""
-        used = mentions.where((F.col("kind") == "candidate") | F.col("valid").isNotNull())
-        edges = used.select(F.explode(_patterns()).alias("pattern"), "value").distinct()
+        edges = mentions.select(F.explode(_patterns()).alias("pattern"), "value").distinct()
         edges = materialize(edges, "pattern-edges")
         sizes = edges.groupBy("pattern").agg(F.count("*").alias("identifiers"))
         # Even if all of a smaller pattern's identifiers were known, it would not be trusted.
         least = self.min_confidence * (F.col("identifiers") + self.doubt)
         graph = edges.join(sizes.where(F.col("identifiers") >= least).hint("rebalance"), "pattern")
         graph = materialize(graph, "pattern-graph")
+        values = materialize(edges.select("value", _slot()).distinct(), "values")
         release(edges)
 
         fixed = known.withColumn("confidence", F.lit(1.0))
-        trusted = materialize(_likeliest(fixed), "identifiers")
+        trusted = materialize(_likeliest(fixed), "identifiers").withColumn("newest", F.lit(True))
         for _ in range(self.iterations):
-            patterns = graph.join(trusted, "value").groupBy("pattern", "kind", "identifiers")
-            share = F.sum("confidence") / (F.col("identifiers") + self.doubt)
-            patterns = patterns.agg(share.alias("confidence")).drop("identifiers")
-            patterns = patterns.where(F.col("confidence") >= self.min_confidence)
+            patterns = self._trusted_patterns(graph, values, trusted)
             reached = graph.join(patterns.hint("rebalance"), "pattern")
             new = reached.join(trusted, "value", "left_anti").join(refuted, "value", "left_anti")
             new = materialize(_likeliest(new), "new-identifiers")
             if new.isEmpty():
                 break
-            trusted = trusted.union(new)
-        release(graph)
-        return trusted
+            trusted = trusted.withColumn("newest", F.lit(False))
+            trusted = trusted.union(new.withColumn("newest", F.lit(True)))
+        release(graph, values)
+        return trusted.drop("newest")
+
+    def _trusted_patterns(self, graph: DataFrame, values: DataFrame, trusted: DataFrame):
+        """`pattern`, `kind` and `confidence`.
+
+        A word like "the" stands before identifiers of every kind in their overall proportions, and
+        is no evidence even where one kind prevails. So a pattern must also hold clearly more of
+        the `newest` identifiers than their share outside it would lead one to expect.
+        """
+        newest = F.count_if("newest")
+        kinds = values.join(trusted, "value").groupBy("slot", "kind").agg(newest.alias("all_new"))
+        overall = kinds.join(values.groupBy("slot").agg(F.count("*").alias("all")), "slot")
+        patterns = graph.join(trusted, "value").groupBy("pattern", _slot(), "kind", "identifiers")
+        patterns = patterns.agg(F.sum("confidence").alias("known"), newest.alias("new"))
+
+        new, size = F.col("new"), F.col("identifiers")
+        chance = (F.col("all_new") - new + 0.5) / (F.col("all") - size + 2)
+        clear = new - chance * size >= SIGNIFICANT * F.sqrt(size * chance * (1 - chance))
+        confidence = F.col("known") / (size + self.doubt)
+        patterns = patterns.join(overall, ["slot", "kind"])
+        patterns = patterns.where(clear & (confidence >= self.min_confidence))
+        return patterns.select("pattern", "kind", confidence.alias("confidence"))
 
 
 def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
@@ -210,15 +232,17 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10 == 0
 
 
-def _patterns() -> Column:
-    """A mention's contexts: the last one or two words before it, and one word on each side.
+def _slot() -> Column:
+    """Numbers and other identifiers have separate patterns, so neither vouches for the other."""
+    return F.when(F.col("value").rlike("[A-Za-z@]"), " <word>").otherwise(" <number>").alias("slot")
 
-    Numbers and other identifiers have patterns of their own, so neither vouches for the other.
-    """
+
+def _patterns() -> Column:
+    """A mention's contexts: the last one or two words before it, and one word on each side."""
     before = F.regexp_extract_all(F.lower("before"), F.lit(r"\p{L}+"), 0)
     last, second_last = F.try_element_at(before, F.lit(-1)), F.try_element_at(before, F.lit(-2))
     following = F.nullif(F.regexp_extract(F.lower("after"), r"\p{L}+", 0), F.lit(""))
-    slot = F.when(F.col("value").rlike("[A-Za-z@]"), " <token>").otherwise(" <number>")
+    slot = _slot()
     return F.array_compact(
         F.array(
             F.concat(last, slot),
