@@ -7,6 +7,7 @@ its operator does; extra columns pass through, whatever their names.
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,3 +86,12 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
         release(*stored)
         stored = [docs]
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir")
+    parser.add_argument("output", help="a new folder for the tokenized corpus")
+    arguments = parser.parse_args()
+    session = SparkSession.builder.appName("waybill corpus").getOrCreate()
+    run(session, arguments.data_dir).write.parquet(arguments.output)
