@@ -5,15 +5,17 @@ Each dictionary is plain sample text, which zstandard uses as raw content to mat
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from zstandard import DICT_TYPE_RAWCONTENT, ZstdCompressionDict, ZstdCompressor
 
 from waybill.llm.batches import column, with_text_columns
+from waybill.workspace import materialize, release
 
 UNDETERMINED = "und"
 IDENTIFIED = "language string, best_language string, margin double, score double"
@@ -35,30 +37,26 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary for each language that has a text with a letter.
 
-    The sample is bounded: per language, the `sample_texts` distinct texts with the smallest
-    hashes, and of each the `excerpt_chars` characters in its middle. Rows with a null language or
-    text are ignored. More than `max_languages` languages are an error.
+    The sample is bounded. A language's texts fall into `sample_texts` strata by their hash, and the
+    first of each stratum gives the `excerpt_chars` characters in its middle. Rows with a null
+    language or text are ignored. More than `max_languages` languages are an error.
     """
     labelled = docs.select(column(language).cast("string"), column(text).cast("string"))
     labelled = labelled.toDF("language", "text").where(F.col("text").rlike(r"\p{L}"))
     labelled = labelled.dropna().withColumn("hash", F.xxhash64("text"))
-    by_hash = Window.partitionBy("language").orderBy("hash")
-    hashes = labelled.drop("text").distinct().withColumn("rank", F.row_number().over(by_hash))
-    cutoffs = hashes.where(F.col("rank") <= sample_texts).groupBy("language").agg(F.max("hash"))
-    cutoffs = dict(cutoffs.take(max_languages + 1))
-    if len(cutoffs) > max_languages:
+    strata = labelled.groupBy("language", F.pmod("hash", F.lit(sample_texts)).alias("stratum"))
+    firsts = strata.agg(F.min("hash").alias("hash")).drop("stratum")
+    firsts = materialize(firsts.limit((max_languages + 1) * sample_texts), "language-sample")
+    if firsts.select("language").distinct().count() > max_languages:
         raise ValueError(f"{language} has more than {max_languages} values")
-    if not cutoffs:
-        return {}
 
-    cutoff = F.create_map(*[F.lit(value) for entry in cutoffs.items() for value in entry])
     middle = F.greatest(((F.length("text") - excerpt_chars) / 2).cast("int"), F.lit(0)) + 1
-    sample = labelled.where(F.col("hash") <= F.try_element_at(cutoff, "language")).select(
-        "language", "hash", F.substr("text", middle, F.lit(excerpt_chars))
-    )
-    excerpts = {name: [] for name in sorted(cutoffs)}
+    sample = labelled.join(F.broadcast(firsts), ["language", "hash"], "left_semi")
+    sample = sample.select("language", "hash", F.substr("text", middle, F.lit(excerpt_chars)))
+    excerpts = defaultdict(list)
     for name, _, excerpt in sorted(sample.distinct().collect()):
         excerpts[name].append(_normalise(excerpt))
+    release(firsts)
     return {name: b" ".join(parts)[:dictionary_bytes] for name, parts in excerpts.items()}
 
 
