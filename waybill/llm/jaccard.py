@@ -4,7 +4,8 @@
 2. `shingles` finds groups of sets that share rare shingles. Every link lies within some group.
 3. A group is cut into tiles of bounded size, and `set_index` joins each tile.
 4. For groups of near duplicates, a tile reports a spanning forest instead of its links. Sets that
-   are known to be connected are not compared again, so even a huge group takes linear work.
+   are known to be connected are not compared again, so a huge group of near copies takes linear
+   work. Only a set that comes close to such a group without joining it meets all its blocks.
 
 Words are the runs between ASCII white space, with A-Z lower-cased. A document's set holds its
 distinct runs of `width` words, as 64-bit hashes; a shorter text is one shingle. A null or empty
@@ -110,19 +111,33 @@ class JaccardJoin:
         shingles = sets.agg(F.sum("size")).first()[0] or 0
         candidates = candidate_groups(rows, distinct, shingles, self.width, self.percent)
         candidates = materialize(candidates, "candidates")
-        groups = candidates.groupBy("leader").agg(
-            F.count("*").alias("sets"),
-            self._blocks().alias("blocks"),
-            F.min(F.when(F.col("indexed"), F.col("id"))).alias("anchor"),
-        )
-        groups = groups.where((F.col("sets") > 1) & F.col("anchor").isNotNull()).drop("sets")
-        members = materialize(candidates.join(groups.hint("rebalance"), "leader"), "members")
+        members = self._members(candidates)
         release(candidates)
 
         wanted = materialize(distinct.join(members, "id", "left_semi"), "wanted")
         texts = rows.withColumn("version", F.xxhash64("text"))
         texts = texts.join(wanted, ["id", "version"], "left_semi").dropDuplicates(["id", "version"])
-        return sets, members, materialize(texts.select("id", "text"), "member-texts")
+        texts = materialize(texts.select("id", "text"), "member-texts")
+        release(wanted)
+        return sets, members, texts
+
+    def _members(self, candidates: DataFrame) -> DataFrame:
+        """The candidates that can have a link in their group, with its `blocks` and its `anchor`.
+
+        The smaller set of a link reaches its own size, and only such sets are `indexed`. The anchor
+        is the one that reaches furthest for its size, and so has the least to itself.
+        """
+        size, reach = F.col("size"), F.col("reach")
+        candidates = candidates.withColumn("indexed", reach >= size)
+        limits = candidates.where("indexed").groupBy("leader").agg(F.min(size).alias("smallest"))
+        able = candidates.join(limits.hint("rebalance"), "leader").where(reach >= F.col("smallest"))
+        groups = able.groupBy("leader").agg(
+            F.count("*").alias("sets"),
+            self._blocks().alias("blocks"),
+            F.max(F.struct(reach / size, "id"))["id"].alias("anchor"),
+        )
+        groups = groups.where(F.col("sets") > 1).drop("sets")
+        return materialize(able.join(groups.hint("rebalance"), "leader"), "members")
 
     def _blocks(self) -> Column:
         return F.ceil(F.sum(F.col("size") + SET_WEIGHT) / self.block_weight)
@@ -167,12 +182,13 @@ class JaccardJoin:
 
 
 def _own_tiles(members: DataFrame) -> DataFrame:
-    """Each block of a group with itself. The anchor, its first indexed set, is in all of them."""
+    """Each block of a group with itself. The anchor is in all of them, which ties them together."""
     everywhere = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
     own = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")))
     block = F.explode(F.when(F.col("id") == F.col("anchor"), everywhere).otherwise(own))
-    placed = members.select("leader", "id", "anchor", "indexed", block.alias("index_block"))
-    return placed.withColumns({"probe_block": F.col("index_block"), "probing": F.lit(True)})
+    placed = members.select("leader", "id", "anchor", block.alias("index_block"))
+    both_sides = dict.fromkeys(["indexed", "probing"], F.lit(True))
+    return placed.withColumns({"probe_block": F.col("index_block"), **both_sides})
 
 
 def _forest(tile: pa.Table, _sizes: np.ndarray, answers: Iterator) -> pa.Table:

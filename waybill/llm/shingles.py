@@ -55,8 +55,8 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
 def candidate_groups(
     texts: DataFrame, sets: DataFrame, shingles: int, width: int, percent: int
 ) -> DataFrame:
-    """`leader`, `id`, `size` and `indexed`: groups of `sets`, such that any two linked ones are
-    together in some group, with the smaller of them `indexed` there.
+    """`leader`, `id`, `size` and `reach`: groups of `sets`, such that any two linked ones are
+    together in some group, where each one's `reach` is at least the other's size.
 
     `texts` has `text` and `id`, and `shingles` shingles in all. A set is in the group of the first
     holder of each shared shingle in its prefix, so a set of mostly private shingles is in none.
@@ -68,8 +68,8 @@ def candidate_groups(
     runs = runs.withColumn("tail", F.sum("shingles").over(from_end))
     # All that two sets have in common lies in the tail from their first common shingle on.
     probed = runs.where(100 * F.col("tail") >= percent * F.col("size"))
-    indexed = (100 + percent) * F.col("tail") >= 2 * percent * F.col("size")
-    return probed.groupBy("leader", "id", "size").agg(F.bool_or(indexed).alias("indexed"))
+    reach = F.floor(F.max("tail") * (100 + percent) / percent) - F.col("size")
+    return probed.groupBy("leader", "id", "size").agg(reach.alias("reach"))
 
 
 def _shared_runs(texts: DataFrame, shingles: int, width: int) -> DataFrame:
