@@ -17,6 +17,7 @@ from waybill.workspace import side_by_side
 
 log = logging.getLogger(__name__)
 
+MAX_ENVIRONMENTS = 1_000
 # The setting that each column of an environments table overrides.
 SETTING_OF_COLUMN = {
     "entorno": "environment",
@@ -40,10 +41,13 @@ def resolve_environments(
 ) -> tuple[list[Settings], dict[str, str]]:
     """The settings of each usable environment, and the reason why each other one is not.
 
-    The table is configuration, one row per job to start, so it is collected.
+    The table is configuration, one row per job to start, so it is collected up to a bound.
     """
+    rows = environments.select(*SETTING_OF_COLUMN).orderBy("entorno").take(MAX_ENVIRONMENTS + 1)
+    if len(rows) > MAX_ENVIRONMENTS:
+        raise SettingsError(f"more than {MAX_ENVIRONMENTS} environments, each of them a whole load")
     usable, skipped = [], {}
-    for row in environments.select(*SETTING_OF_COLUMN).orderBy("entorno").collect():
+    for row in rows:
         values = {SETTING_OF_COLUMN[name]: value for name, value in row.asDict().items()}
         try:
             usable.append(base.override(**values))
