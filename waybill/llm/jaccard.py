@@ -29,6 +29,7 @@ from waybill.llm.batches import column, text_of
 from waybill.llm.set_index import SetIndex
 from waybill.llm.shingles import candidate_groups, describe_sets, shingle_sets
 from waybill.operators.graphs import connected_components
+from waybill.operators.joins import join_summary
 from waybill.workspace import materialize, release
 
 # A set weighs its shingles plus this, which bounds the number of tiny sets in a tile too.
@@ -130,14 +131,17 @@ class JaccardJoin:
         size, reach = F.col("size"), F.col("reach")
         candidates = candidates.withColumn("indexed", reach >= size)
         limits = candidates.where("indexed").groupBy("leader").agg(F.min(size).alias("smallest"))
-        able = candidates.join(limits.hint("rebalance"), "leader").where(reach >= F.col("smallest"))
+        able = join_summary(candidates, limits, "leader").where(reach >= F.col("smallest"))
+        able = materialize(able, "candidates")
         groups = able.groupBy("leader").agg(
             F.count("*").alias("sets"),
             self._blocks().alias("blocks"),
             F.max(F.struct(reach / size, "id"))["id"].alias("anchor"),
         )
         groups = groups.where(F.col("sets") > 1).drop("sets")
-        return materialize(able.join(groups.hint("rebalance"), "leader"), "members")
+        members = materialize(join_summary(able, groups, "leader"), "members")
+        release(able)
+        return members
 
     def _blocks(self) -> Column:
         return F.ceil(F.sum(F.col("size") + SET_WEIGHT) / self.block_weight)
