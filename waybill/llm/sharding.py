@@ -38,7 +38,7 @@ class SlotMap:
 
 
 def measure_slots(rows: DataFrame, key: str, size: str, slots: int = VIRTUAL_SLOTS) -> SlotLoads:
-    """The load of each slot. A null size counts as 0. One row per slot reaches the driver."""
+    """The load of each slot. A null size counts as 0. One row per slot is collected."""
     totals = rows.groupBy(_virtual_slot(key, slots)).agg(F.count("*"), F.sum(column(size)))
     found = {slot: (count, total or 0) for slot, count, total in totals.collect()}
     return SlotLoads(*zip(*[found.get(slot, (0, 0)) for slot in range(slots)]))
