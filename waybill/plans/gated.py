@@ -53,7 +53,7 @@ def gated_load(
         )
         share = F.col("rejected_rows") / F.col("row_count")
         held = (F.col("row_count") >= min_rows) & (share > max_rejected)
-        days = materialize(days.withColumns({"rejected_share": share, "held": held}), "verdicts")
+        days = materialize(days.withColumns({"rejected_share": share, "held": held}), "judged-days")
 
         lines = layers.curated_layer(raw, settings).drop("rejected_share", "held")
         lines = lines.join(days.select(*COUNTRY_DAY, "rejected_share", "held"), COUNTRY_DAY)
