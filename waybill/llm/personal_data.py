@@ -20,8 +20,8 @@ from waybill.workspace import materialize, release
 KINDS = ("email", "ip", "card", "phone")
 DOCUMENT = ["id", "version"]
 CONTEXT_CHARS = 48
-# How many standard deviations a pattern must be above chance.
-SIGNIFICANT = 3.0
+# How many standard deviations a pattern must be above chance. Thousands of patterns are tried.
+SIGNIFICANT = 4.0
 
 # Possessive repeats and look-behinds change no match. They keep the search linear, and keep Java's
 # matcher from recursing once per digit.
