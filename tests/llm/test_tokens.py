@@ -64,7 +64,7 @@ def test_any_ranks_and_a_machine_that_keeps_forgetting(seed):
 def test_lookahead_stays_bounded_in_a_long_piece():
     transducer = Transducer(RANKS)
     run(transducer, [b"ab" * 5_000, prose(0, 2_000).replace(" ", "").encode()])
-    assert max(len(guesses[-1][0]) for guesses in transducer.guesses) < 10
+    assert max(map(len, transducer.states)) < 10
 
 
 @given(st.lists(st.binary(max_size=5) | st.sampled_from(CHARACTER_PARTS)))

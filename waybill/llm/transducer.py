@@ -9,6 +9,7 @@ and van der Merwe, "Formalizing BPE Tokenization" (2023), on why the lookahead i
 
 from __future__ import annotations
 
+import marshal
 from collections.abc import Mapping
 from itertools import chain
 from os.path import commonprefix
@@ -28,6 +29,7 @@ Guess = tuple[Tokens, bytes]
 # that a state plus a symbol is the key of a transition.
 START, END, SYMBOLS = 0, 256, 257
 TABLE_BITS = 21
+REMEMBERED_NEIGHBOURS = 20_000
 LOCKSTEP_BYTES, LOCKSTEP_PIECES = 32, 16_384
 
 # The length of the UTF-8 sequence that each byte starts; 0 for a continuation byte.
@@ -91,7 +93,8 @@ class Transducer:
         return binary_array(ids, ends[bounds])
 
     def _reset(self) -> None:
-        self.guesses: list[tuple[Guess, ...]] = [(((), b""),)]
+        # Each state's guesses, serialised: as tuples they would take five times the memory.
+        self.guesses: list[bytes] = [marshal.dumps((((), b""),))]
         self.states: dict[Tokens, int] = {(): START}
         self.transitions: dict[int, tuple[int, int]] = {}
         # Recently used transitions, as rows of key, target and emission that numpy can look up.
@@ -104,7 +107,7 @@ class Transducer:
         """Forget everything but `state` if the machine is full, and return its new number."""
         if len(self.transitions) < self.max_transitions:
             return state
-        guesses = self.guesses[state // SYMBOLS]
+        guesses = marshal.loads(self.guesses[state // SYMBOLS])
         self._reset()
         return self._state(guesses)
 
@@ -112,7 +115,7 @@ class Transducer:
         """The target and emission of a state plus a symbol."""
         if key not in self.transitions:
             state, symbol = divmod(key, SYMBOLS)
-            target, tokens = self._determinise(self.guesses[state], symbol)
+            target, tokens = self._determinise(marshal.loads(self.guesses[state]), symbol)
             if tokens not in self.emissions:
                 self.emissions[tokens] = len(self.emitted)
                 self.emitted.append(pack(f"<{len(tokens)}I", *tokens))
@@ -134,12 +137,14 @@ class Transducer:
         """A state's number. Its last guess has no open token, and so spells and names it."""
         if guesses[-1][0] not in self.states:
             self.states[guesses[-1][0]] = len(self.guesses) * SYMBOLS
-            self.guesses.append(guesses)
+            self.guesses.append(marshal.dumps(guesses))
         return self.states[guesses[-1][0]]
 
     def _fits(self, tokens: Tokens) -> bool:
         """Whether the merges turn the bytes of one or two tokens into just those tokens."""
         if tokens not in self.neighbours:
+            if len(self.neighbours) >= REMEMBERED_NEIGHBOURS:
+                self.neighbours.clear()
             spelled = [self.spelling[token] for token in tokens]
             self.neighbours[tokens] = self._merge(b"".join(spelled)) == spelled
         return self.neighbours[tokens]
