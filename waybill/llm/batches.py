@@ -67,6 +67,7 @@ def with_computed_columns(
             results = compute(*[array[low:high] for array in arrays])
             typed = [pa.array(values).cast(field.type) for values, field in zip(results, fields)]
             parts.append(pa.StructArray.from_arrays(typed, fields=fields))
+        _return_idle_memory()
         return pa.concat_arrays(parts)
 
     _shrink_batches(rows.sparkSession)
@@ -91,6 +92,7 @@ def map_chunks(rows: DataFrame, compute: Callable, schema: str | StructType) ->
         for batch in batches:
             for low, high in _cuts(batch.column(0)):
                 yield record_batch(compute(*batch[low:high].columns), arrow_schema)
+        _return_idle_memory()
 
     _shrink_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
@@ -136,6 +138,11 @@ def _cuts(values: pa.Array) -> Iterator[tuple[int, int]]:
     return zip(bounds, bounds[1:])
 
 
+def _return_idle_memory() -> None:
+    """Arrow keeps freed buffers for itself, and a worker stays alive between tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def _shrink_batches(spark: SparkSession) -> None:
     """Lower the session's Arrow batch size if it is Spark's default.
 
