@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, data_files, frame, rows_of, utc
 from waybill import OutputExistsError
 from waybill.maintenance.compaction import compact
+from waybill.sinks.folders import Folder
 from waybill.sinks.partitioned import PartitionedTable
 from waybill.sinks.snapshot import SnapshotTable
 
@@ -67,6 +68,24 @@ def test_rewrite_can_empty_a_partition_and_leaves_no_draft(table):
     assert not list(Path(table.path).glob("_rewrite*"))
 
 
+def test_a_rewrite_opens_no_folder_of_another_date(spark, tmp_path, monkeypatch):
+    values = ["", "a/b", "é %", "x"]
+    rows = [(date, value, 1) for date in (1, 11, 2) for value in values]
+    rows = frame(spark, rows, f"{SCHEMA}, n int")
+    by_both = ("fecha_proceso", "value")
+    table = PartitionedTable(spark, str(tmp_path), rows.schema, partition_by=by_both)
+    table.write(rows)
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(folder.path) or names(folder))
+
+    wanted = {"1/", "1/a/b", "1/é %"}
+    assert table.stored_partitions({*wanted, "1/absent", "3/x"}).keys() == wanted
+    table.rewrite(table.read(wanted).where("value != ''").withColumn("n", F.lit(2)), wanted)
+    assert not [path for path in listed if "fecha_proceso=11" in path or "fecha_proceso=2" in path]
+    first = table.read().where("fecha_proceso = 1")
+    assert rows_of(first, "value", "n") == [("a/b", 2), ("x", 1), ("é %", 2)]
+
+
 def test_a_stopped_rewrite_is_finished_once_by_the_next_write(spark, table, monkeypatch):
     stop_while_publishing(monkeypatch, Path(table.path, "fecha_proceso=1"))
     with pytest.raises(KeyboardInterrupt):

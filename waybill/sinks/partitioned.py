@@ -42,17 +42,23 @@ class PartitionedTable(FileTable):
         distinct = rows.select(*self.partition_by).distinct()
         return {name for (name,) in distinct.select(self.partition).collect()}
 
-    def stored_partitions(self) -> dict[str, str]:
-        """Each stored partition with its folder, relative to the table."""
+    def stored_partitions(self, among: Collection[str] | None = None) -> dict[str, str]:
+        """Each stored partition with its folder, relative to the table.
+
+        With `among`, only those partitions are looked for, and no other folder is opened.
+        """
         folders = [""]
         for column in self.partition_by:
+            if among is not None and folders != [""]:
+                folders = _leading_to(folders, among)
             folders = [
                 f"{parent}{name}/"
                 for parent in folders
                 for name in (self.folder / parent).names()
                 if name.startswith(f"{column}=")
             ]
-        return {_partition_name(folder): folder.rstrip("/") for folder in folders}
+        stored = {_partition_name(folder): folder.rstrip("/") for folder in folders}
+        return stored if among is None else {name: stored[name] for name in stored.keys() & among}
 
     def check_layout(self) -> None:
         """Raise if the stored data is partitioned otherwise; writing would lose or double rows."""
@@ -77,8 +83,8 @@ class PartitionedTable(FileTable):
         if partitions is None:
             paths = [self.path] if self.folder.has_data() else []
         else:
-            stored = self.stored_partitions()
-            paths = [(self.folder / stored[name]).path for name in stored.keys() & partitions]
+            stored = self.stored_partitions(partitions)
+            paths = [(self.folder / own).path for own in stored.values()]
         if not paths:
             return self._empty()
         # CSV is bound by position, and the files do not hold the partition columns.
@@ -113,10 +119,9 @@ class PartitionedTable(FileTable):
 
     def clear(self, partitions: Collection[str]) -> None:
         """Leave the named partitions without rows, which an overwrite with no rows cannot do."""
-        stored = self.stored_partitions() if partitions else {}
-        for name in stored.keys() & partitions:
+        for own in self.stored_partitions(partitions).values():
             nothing = self._empty().drop(*self.partition_by)
-            self._writer(nothing).mode("overwrite").save((self.folder / stored[name]).path)
+            self._writer(nothing).mode("overwrite").save((self.folder / own).path)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace the stored rows that have the key of one of `rows`, and add the others.
@@ -141,15 +146,14 @@ class PartitionedTable(FileTable):
             return
         self.check_layout()
         rows = self._gather(rows) if gather else rows
-        stored = self.stored_partitions()
-        if not stored.keys() & partitions:
+        stored = self.stored_partitions(partitions)
+        if not stored:
             self._save(rows, "overwrite")
             return
         with self.folder.draft(REWRITE_PREFIX) as draft:
             copy = replace(self, path=(draft / "rows").path)
             copy._save(rows, "append")
-            emptied = (stored.keys() & partitions) - copy.stored_partitions().keys()
-            for name in emptied:
+            for name in stored.keys() - copy.stored_partitions().keys():
                 (draft / "emptied" / stored[name]).mark("_EMPTY")
             draft.mark("_READY")
             self._publish(draft)
@@ -181,6 +185,12 @@ class PartitionedTable(FileTable):
         writer.option("partitionOverwriteMode", "dynamic").mode(mode).save(self.path)
 
 
+def _leading_to(folders: list[str], partitions: Collection[str]) -> list[str]:
+    """The folders that one of the named partitions may lie below."""
+    above = {name[:at] for name in partitions for at, letter in enumerate(name) if letter == "/"}
+    return [folder for folder in folders if _partition_name(folder) in above]
+
+
 def _partition_name(folder: str) -> str:
     values = [level.partition("=")[2] for level in folder.rstrip("/").split("/")]
     return "/".join("" if value == EMPTY_VALUE else unquote(value) for value in values)
