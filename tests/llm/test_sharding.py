@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, documents, kept_extras, table_rows
-from tests.support import data_dir
+from tests.support import data_dir, frame
 from waybill.llm.queries import document_shards
 from waybill.llm.sharding import (
     SlotLoads,
+    assign_slots,
     balance,
     load_map,
     moved_slots,
@@ -78,6 +79,28 @@ def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
     assert kept_extras(stored, "shard")
 
 
+@pytest.mark.parametrize("hot_key", [None, 0])
+def test_a_hot_key_is_spread_and_other_keys_keep_their_slots(spark, tmp_path, hot_key):
+    hot = F.col("id") % 3 == 0
+    key = F.when(hot, F.lit(hot_key)).otherwise(F.col("id"))
+    rows = spark.range(0, 30_000, 1, 4).select(key.alias("key"), F.lit(10).alias("bytes"))
+    found = shard_rows(rows, "key", "bytes", 16, str(tmp_path), 256).toArrow().to_pylist()
+    held, slots = (Counter(row[name] for row in found) for name in ("shard", "virtual_slot"))
+    assert len(found) == 30_000 and gapless(found, "position")
+    assert max(held.values()) < 1.05 * min(held.values()) and max(slots.values()) < 200
+
+    alone = by_id(assign_slots(rows.where("key > 0"), "key", "bytes", 256), "key")
+    for row in found:
+        assert not row["key"] or row["virtual_slot"] == alone[row["key"]]["virtual_slot"]
+
+
+def test_a_key_is_hot_by_its_bytes_too_but_not_by_a_mere_repeat(spark):
+    rows = [*[(no, 1) for no in range(2_000)], (5, 1), *[(-1, 500)] * 20]
+    placed = assign_slots(frame(spark, rows, "key bigint, bytes int"), "key", "bytes", 16)
+    slots = dict(placed.groupBy("key").agg(F.count_distinct("virtual_slot")).collect())
+    assert slots.pop(-1) > 4 and set(slots.values()) == {1}
+
+
 def test_no_rows_give_an_even_map(spark, tmp_path):
     docs = documents(spark, []).withColumn("bytes", F.lit(1))
     assert shard_rows(docs, "doc_id", "bytes", 16, str(tmp_path)).collect() == []

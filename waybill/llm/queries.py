@@ -132,6 +132,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.length(content).cast("bigint") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
     )
+    sized = materialize(sized, "sizes")
     sharded = shard_rows(sized, "doc_id", "size", SHARDS, new_folder(spark, "slot-map"))
     return sharded.select(
         *sized.columns,

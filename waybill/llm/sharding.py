@@ -1,7 +1,8 @@
 """Sharding through fixed virtual slots, in DataFrame functions only.
 
 A record's key decides its virtual slot for good. A small versioned map gives each slot a shard, so
-rebalancing edits the map and moves only the records of the edited slots.
+rebalancing edits the map and moves only the records of the edited slots. The one exception is a hot
+key, whose records would overfill any slot: they are dealt over all slots.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from waybill.llm.batches import column
 from waybill.sinks.folders import Folder
+from waybill.workspace import materialize
 
 VIRTUAL_SLOTS = 4_096
 
@@ -37,9 +39,28 @@ class SlotMap:
     shard_of: tuple[int, ...]
 
 
-def measure_slots(rows: DataFrame, key: str, size: str, slots: int = VIRTUAL_SLOTS) -> SlotLoads:
-    """The load of each slot. A null size counts as 0. One row per slot is collected."""
-    totals = rows.groupBy(_virtual_slot(key, slots)).agg(F.count("*"), F.sum(column(size)))
+def assign_slots(rows: DataFrame, key: str, size: str, slots: int = VIRTUAL_SLOTS) -> DataFrame:
+    """`rows` with `virtual_slot`, which replaces a column of that name.
+
+    A key, null included, is hot if it is repeated and has more than one slot's share of the rows or
+    of the bytes. Its rows may be equal in every column, so they are told apart by the place where
+    they are read. They are stored with their slots, which a recomputed task could otherwise change.
+    """
+    hashed = F.xxhash64(column(key))
+    hot = _hot_hashes(rows.select(hashed, column(size)).toDF("hash", "size"), slots)
+
+    def placed(own: DataFrame, value: Column) -> DataFrame:
+        return own.withColumn("virtual_slot", F.pmod(value, F.lit(slots)).cast("int"))
+
+    if not hot:
+        return placed(rows, hashed)
+    dealt = placed(rows.where(hashed.isin(hot)), F.xxhash64(F.monotonically_increasing_id()))
+    return placed(rows.where(~hashed.isin(hot)), hashed).union(materialize(dealt, "hot-records"))
+
+
+def measure_slots(placed: DataFrame, size: str, slots: int = VIRTUAL_SLOTS) -> SlotLoads:
+    """The load of each `virtual_slot`. A null size counts as 0. One row per slot is collected."""
+    totals = placed.groupBy("virtual_slot").agg(F.count("*"), F.sum(column(size)))
     found = {slot: (count, total or 0) for slot, count, total in totals.collect()}
     return SlotLoads(*zip(*[found.get(slot, (0, 0)) for slot in range(slots)]))
 
@@ -111,14 +132,17 @@ def shard_rows(
 
     The map under `map_path` is rebalanced for these rows, and stored as a new version if that
     changes it. `position` numbers the rows of a shard from 0 without gaps, by slot and then key.
-    `rows` is read twice. No rows give no rows, and a map that deals the slots evenly.
+    The key and the size, which is not negative, are read several times, so store a computed size.
+    No rows give no rows, and a map that deals the slots evenly.
 
-    Keys should be near unique: rows with one key, null included, share a slot, and are numbered
-    in the order of their sizes. Equal texts under different keys are spread like any others.
+    Rows with one key, null included, share a slot unless the key is hot, and are numbered in the
+    order of their sizes. Equal texts under different keys are spread like any others.
     """
     spark = rows.sparkSession
     current = load_map(spark, map_path)
-    loads = measure_slots(rows, key, size, len(current.shard_of) if current else slots)
+    slots = len(current.shard_of) if current else slots
+    placed = assign_slots(rows, key, size, slots)
+    loads = measure_slots(placed, size, slots)
     slot_map = balance(loads, shards, current)
     if current and (current.shards, current.shard_of) == (shards, slot_map.shard_of):
         slot_map = current
@@ -129,11 +153,10 @@ def shard_rows(
     for shard, count in zip(slot_map.shard_of, loads.rows):
         first_positions.append(filled[shard])
         filled[shard] += count
-    slot = _virtual_slot(key, len(loads.rows))
+    slot = F.col("virtual_slot")
     in_slot = F.row_number().over(Window.partitionBy(slot).orderBy(column(key), column(size))) - 1
-    return rows.withColumns(
+    return placed.withColumns(
         {
-            "virtual_slot": slot,
             "shard": _lookup(slot_map.shard_of, "int", slot),
             "position": _lookup(first_positions, "bigint", slot) + in_slot,
             "map_version": F.lit(slot_map.version),
@@ -156,8 +179,13 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ranged.sortWithinPartitions("shard", "position").write.partitionBy("shard").parquet(path)
 
 
-def _virtual_slot(key: str, slots: int) -> Column:
-    return F.pmod(F.xxhash64(column(key)), F.lit(slots)).cast("int")
+def _hot_hashes(records: DataFrame, slots: int) -> list[int]:
+    """The hashes of the hot keys. Fewer than `slots` keys can exceed either share."""
+    loads = F.count("*").alias("rows"), F.coalesce(F.sum("size"), F.lit(0)).alias("bytes")
+    all_rows, all_bytes = records.agg(*loads).first()
+    heavy = (F.col("rows") > all_rows / slots) | (F.col("bytes") > all_bytes / slots)
+    hot = records.groupBy("hash").agg(*loads).where((F.col("rows") > 1) & heavy)
+    return [value for (value,) in hot.select("hash").collect()]
 
 
 def _lookup(values: Sequence[int], kind: str, slot: Column) -> Column:
