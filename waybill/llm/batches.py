@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from ctypes import CDLL
+from platform import libc_ver
 
 import numpy as np
 import pyarrow as pa
@@ -61,14 +63,16 @@ def with_computed_columns(
     schema = StructType.fromDDL(added)
     fields = list(to_arrow_schema(schema))
 
-    def evaluate(*arrays: pa.Array) -> pa.Array:
-        parts = []
+    def chunks(arrays: tuple[pa.Array, ...]) -> Iterator[pa.Array]:
         for low, high in _cuts(arrays[0]):
             results = compute(*[array[low:high] for array in arrays])
             typed = [pa.array(values).cast(field.type) for values, field in zip(results, fields)]
-            parts.append(pa.StructArray.from_arrays(typed, fields=fields))
+            yield pa.StructArray.from_arrays(typed, fields=fields)
+
+    def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from chunks(batch if isinstance(batch, tuple) else (batch,))
         _return_idle_memory()
-        return pa.concat_arrays(parts)
 
     _shrink_batches(rows.sparkSession)
     replaced = {name.lower() for name in schema.names}
@@ -139,8 +143,10 @@ def _cuts(values: pa.Array) -> Iterator[tuple[int, int]]:
 
 
 def _return_idle_memory() -> None:
-    """Arrow keeps freed buffers for itself, and a worker stays alive between tasks."""
+    """Arrow and glibc keep freed memory for themselves, and a worker stays alive between tasks."""
     pa.default_memory_pool().release_unused()
+    if libc_ver()[0] == "glibc":
+        CDLL(None).malloc_trim(0)
 
 
 def _shrink_batches(spark: SparkSession) -> None:

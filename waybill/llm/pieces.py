@@ -17,7 +17,8 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 
 def character_classes() -> np.ndarray:
     """The class of every code point."""
-    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    everything = points.tobytes().decode("utf-32-le", "surrogatepass")
     classes = np.full(len(everything), OTHER, np.uint8)
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
         for run in regex.finditer(pattern, everything):
