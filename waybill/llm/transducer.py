@@ -28,7 +28,7 @@ Guess = tuple[Tokens, bytes]
 # The symbols are the bytes and the end of a piece. States are numbered in steps of `SYMBOLS`, so
 # that a state plus a symbol is the key of a transition.
 START, END, SYMBOLS = 0, 256, 257
-TABLE_BITS = 21
+FREE = -1
 REMEMBERED_NEIGHBOURS = 20_000
 LOCKSTEP_BYTES, LOCKSTEP_PIECES = 32, 16_384
 
@@ -46,6 +46,9 @@ class Transducer:
     def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 400_000) -> None:
         self.ranks = ranks
         self.max_transitions = max_transitions
+        # The limit is checked between groups of pieces, and the table stays under half full.
+        most = max_transitions + LOCKSTEP_PIECES * (LOCKSTEP_BYTES + 1)
+        self.table_bits = (2 * most).bit_length()
         self.spelling = {rank: token for token, rank in ranks.items()}
         self.prefixes = {token[:end] for token in ranks for end in range(1, len(token))}
         self.whole_tokens = pa.array(list(ranks), pa.binary())
@@ -80,12 +83,11 @@ class Transducer:
         at, states = bounds[:-1], np.full(len(starts), START)
         while len(at):
             keys = states + symbols[at]
-            found = self.table[_slots(keys)]
+            found = self.table[self._first_row(keys)]
             missed = np.flatnonzero(found[:, 0] != keys)
             wanted, which = np.unique(keys[missed], return_inverse=True)
             made = np.array([(key, *self._step(key)) for key in wanted.tolist()], np.int32)
-            self.table[_slots(wanted)] = made = made.reshape(-1, 3)
-            found[missed] = made[which]
+            found[missed] = made.reshape(-1, 3)[which]
             emissions[at] = found[:, 2]
             running = symbols[at] != END
             at, states = at[running] + 1, found[running, 1]
@@ -96,31 +98,39 @@ class Transducer:
         # Each state's guesses, serialised: as tuples they would take five times the memory.
         self.guesses: list[bytes] = [marshal.dumps((((), b""),))]
         self.states: dict[Tokens, int] = {(): START}
-        self.transitions: dict[int, tuple[int, int]] = {}
-        # Recently used transitions, as rows of key, target and emission that numpy can look up.
-        self.table = np.full((1 << TABLE_BITS, 3), -1, np.int32)
+        # An open-addressing hash table of key, target and emission, which numpy can look up.
+        self.table = np.full((1 << self.table_bits, 3), FREE, np.int32)
+        self.cells, self.transitions = memoryview(self.table), 0
         self.emissions: dict[Tokens, int] = {}
         self.emitted: list[bytes] = []
         self.neighbours: dict[Tokens, bool] = {}
 
     def _make_room(self, state: int) -> int:
         """Forget everything but `state` if the machine is full, and return its new number."""
-        if len(self.transitions) < self.max_transitions:
+        if self.transitions < self.max_transitions:
             return state
         guesses = marshal.loads(self.guesses[state // SYMBOLS])
         self._reset()
         return self._state(guesses)
 
+    def _first_row(self, keys):
+        """Where the search for a key, or for each of an array of them, begins."""
+        return (keys * 0x9E3779B1 & 0xFFFFFFFF) >> (32 - self.table_bits)
+
     def _step(self, key: int) -> tuple[int, int]:
         """The target and emission of a state plus a symbol."""
-        if key not in self.transitions:
+        cells, row = self.cells, self._first_row(key)
+        while cells[row, 0] not in (key, FREE):
+            row = (row + 1) % len(cells)
+        if cells[row, 0] == FREE:
             state, symbol = divmod(key, SYMBOLS)
             target, tokens = self._determinise(marshal.loads(self.guesses[state]), symbol)
             if tokens not in self.emissions:
                 self.emissions[tokens] = len(self.emitted)
                 self.emitted.append(pack(f"<{len(tokens)}I", *tokens))
-            self.transitions[key] = target, self.emissions[tokens]
-        return self.transitions[key]
+            cells[row, 0], cells[row, 1], cells[row, 2] = key, target, self.emissions[tokens]
+            self.transitions += 1
+        return cells[row, 1], cells[row, 2]
 
     def _determinise(self, guesses: tuple[Guess, ...], symbol: int) -> tuple[int, Tokens]:
         """Follow all guesses over one symbol. Exactly one of them can end a token there."""
@@ -164,10 +174,6 @@ class Transducer:
         return parts
 
 
-def _slots(keys: np.ndarray) -> np.ndarray:
-    return (keys * 0x9E3779B1 & 0xFFFFFFFF) >> (32 - TABLE_BITS)
-
-
 class Utf8Stream:
     """Text from bytes that arrive in parts, which may end inside a character.
 
