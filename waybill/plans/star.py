@@ -58,23 +58,11 @@ class StarSchema:
         Materials and routes that the lists lack get rows too. Dimensions are written before facts,
         so a load that stops midway leaves no fact without them, and can be started again.
         """
-        history = Window.partitionBy("ruta").orderBy("vigente_desde")
-        periods = routes.select(
-            "ruta",
-            "centro",
-            F.col("vigente_desde").alias("valid_from"),
-            F.lead("vigente_desde").over(history).alias("valid_until"),
-        )
         lines = layers.with_standard_quantity(layers.accepted_lines(raw, settings), settings)
-        lines = views.on_calendar(lines).alias("line")
-        day, until = F.col("fecha"), F.col("valid_until")
-        that_day = (day >= F.col("valid_from")) & (until.isNull() | (day < until))
-        same_route = F.col("line.ruta") == F.col("period.ruta")
-        lines = lines.join(periods.alias("period"), same_route & that_day, "left")
         measures = [name for name in self.facts.schema.names if not name.endswith("_key")]
-        lines = lines.select(*measures, "material", "line.ruta", "valid_from")
-
         with scratch(self.spark):
+            periods = route_periods(routes)
+            lines = in_route_period(lines.select(*measures, "material", "ruta"), periods)
             lines = materialize(lines, "lines")
             for dimension, listed, natural in (
                 (self.materials, catalog.select("material", "familia"), ["material"]),
@@ -107,3 +95,28 @@ class StarSchema:
         last = known.agg(F.max(key)).first()[0] or 0
         register.write(numbered.withColumn(key, F.col("sum_before") + last + 1), "append")
         return register.read()
+
+
+def route_periods(routes: DataFrame) -> DataFrame:
+    """Each route's depots with the dates they hold between.
+
+    The result is stored: adaptive execution cannot split a hot route in a join to a window.
+    """
+    history = Window.partitionBy("ruta").orderBy("vigente_desde")
+    periods = routes.select(
+        "ruta",
+        "centro",
+        F.col("vigente_desde").alias("valid_from"),
+        F.lead("vigente_desde").over(history).alias("valid_until"),
+    )
+    return materialize(periods, "route-periods")
+
+
+def in_route_period(lines: DataFrame, periods: DataFrame) -> DataFrame:
+    """The lines of real dates, with `valid_from` of their route's period that day, if any."""
+    day, until = F.col("fecha"), F.col("valid_until")
+    that_day = (day >= F.col("valid_from")) & (until.isNull() | (day < until))
+    same_route = F.col("line.ruta") == F.col("period.ruta")
+    dated = views.on_calendar(lines).alias("line")
+    joined = dated.join(periods.alias("period"), same_route & that_day, "left")
+    return joined.select(*[f"line.{name}" for name in lines.columns], "valid_from")
