@@ -10,11 +10,20 @@ from waybill import curated_layer, processed_layer, run
 from waybill.operators.joins import join_summary
 from waybill.plans import queries as loads
 from waybill.plans.inputs import raw_deliveries
+from waybill.plans.star import in_route_period, route_periods
 from waybill.quality import queries as quality
 from waybill.reports import queries as reports
 from waybill.reports.volumes import daily_totals
 from waybill.workspace import materialize, shared_folder
 
+# Nothing is broadcast, and a few thousand rows count as a hot key.
+SCALED_DOWN = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+}
+
 
 def final_plan(rows) -> str:
     """The physical plan as it ran, after adaptive execution."""
@@ -53,6 +62,7 @@ def test_building_the_layers_starts_no_job(spark):
         reports.transport_load_summary,
         reports.top_materials_by_month,
         reports.approx_heavy_materials,
+        reports.bonus_goods_valuation,
     ],
     ids=lambda query: query.__name__,
 )
@@ -76,16 +86,21 @@ def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, co
     rows = spark.range(0, 90_000, 1, 8).select(hot_third.alias("key"), F.sha1(F.hex("id")))
     summary = rows.groupBy("key").count()
     assert "BroadcastHashJoin" in final_plan(join_summary(rows, summary, "key"))
-    scaled_down = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-    }
-    with configured(scaled_down):
+    with configured(SCALED_DOWN):
         assert "skew=true" in final_plan(join_summary(rows, summary, "key"))
 
 
+def test_a_hot_route_is_split_when_it_meets_its_periods(spark, configured):
+    lines = spark.range(0, 90_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS ruta", "20250214 AS fecha_proceso", "sha1(hex(id)) AS material"
+    )
+    routes = spark.range(9_000).selectExpr(
+        "id AS ruta", "DATE '2025-01-01' AS vigente_desde", "'NORTH' AS centro"
+    )
+    with configured(SCALED_DOWN):
+        assert "skew=true" in final_plan(in_route_period(lines, route_periods(routes)))
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.functions.values import sum_if
 from waybill.operators.joins import join_summary
 from waybill.operators.ordered import exact_medians
 from waybill.plans import views
-from waybill.schema import LINE_COLUMNS
+from waybill.schema import DATE_KEY, LINE_COLUMNS
 from waybill.workspace import materialize
 
 
@@ -49,5 +50,35 @@ def price_outliers(processed: DataFrame, factor: float = 5.0, min_lines: int = 1
     )
 
 
+def bonus_valuation(processed: DataFrame) -> DataFrame:
+    """Per country, material and month, the bonus units and their worth at the last routine price.
+
+    A day's price is the amount over the units of its priced routine lines. A bonus takes the latest
+    one up to its own date, however old, and counts in `unpriced_units` if there is none. Lines are
+    summed per day first, so the price is carried along days, however many lines a material has.
+    """
+    units, amount, price = F.col("cantidad_estandar"), F.col("precio"), F.col("price")
+    charged = views.is_routine() & (amount > 0)
+    days = views.measurable(processed).groupBy("pais", "material", DATE_KEY)
+    days = days.agg(
+        F.try_divide(sum_if(charged, amount), sum_if(charged, units)).alias("price"),
+        sum_if(views.is_bonus(), units).alias("given"),
+        sum_if(views.is_bonus(), amount).alias("recorded"),
+    )
+    until_then = Window.partitionBy("pais", "material").orderBy(DATE_KEY)
+    days = days.withColumn("price", F.last(price, ignorenulls=True).over(until_then))
+    given = F.col("given")
+    return (
+        days.where(given > 0)
+        .groupBy("pais", "material", views.month())
+        .agg(
+            F.sum(given).alias("bonus_units"),
+            sum_if(price.isNull(), given).alias("unpriced_units"),
+            F.sum("recorded").alias("recorded_value"),
+            sum_if(price.isNotNull(), given * price).alias("value_at_routine_price"),
+        )
+    )
+
+
 def _priced(processed: DataFrame) -> DataFrame:
     return views.routine(processed).where(F.col("precio") > 0)

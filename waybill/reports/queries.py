@@ -95,6 +95,11 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_outliers(processed_deliveries(spark, data_dir))
 
 
+def bonus_goods_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the goods given as bonus would have cost; their own lines often carry no amount."""
+    return prices.bonus_valuation(processed_deliveries(spark, data_dir))
+
+
 def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's monthly totals at the close, with the late lines, and with all resends."""
     first, resent = raw_deliveries(spark, data_dir), raw_resends(spark, data_dir)
