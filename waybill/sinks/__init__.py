@@ -1,4 +1,6 @@
-"""File tables: a snapshot, a partitioned table and one plain folder per date.
+"""File tables: a snapshot, a partitioned table, one folder per date, and versioned tables.
 
-Each table expects one writer at a time. Stored data is only ever deleted by Spark's own writers.
+The first three are plain: any tool can read them, and each expects one writer at a time. Versioned
+tables are read through their commit log, and take many. Beyond what Spark's own overwrite replaces,
+only files that the running program wrote are ever deleted.
 """

@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.schema import DATE_KEY
-from waybill.sinks.folders import Folder
+from waybill.sinks.folders import Folder, unique_name
 from waybill.sinks.partitioned import PartitionedTable
-from waybill.sinks.table import FileTable, LayoutError, OutputExistsError
+from waybill.sinks.table import REPLACED, FileTable, LayoutError, OutputExistsError
 
-DRAFT_PREFIX, REPLACED = "_draft-", "_replaced"
+DRAFT_PREFIX = "_draft-"
 
 
 class DateFolders(FileTable):
     """Folders named by the bare date key, such as `20250214`, whose files hold every column.
 
-    A replaced folder moves to the hidden `_replaced`, where it stays until its owner expires it.
+    A replaced folder moves to the hidden `_replaced`, where it stays until `expire_replaced`.
     """
 
     @property
@@ -30,6 +29,9 @@ class DateFolders(FileTable):
     def stored_partitions(self) -> set[str]:
         return {name for name in self.folder.names() if name.isdigit()}
 
+    def partition_folders(self) -> set[str]:
+        return self.stored_partitions()
+
     def check_layout(self) -> None:
         """Raise if the path holds other data, which would be read along with the dates."""
         name = self.folder.any_visible()
@@ -52,7 +54,7 @@ class DateFolders(FileTable):
 
     def clear(self, partitions: Collection[str]) -> None:
         """Leave the named dates without a folder."""
-        retired = self.folder / REPLACED / uuid.uuid4().hex
+        retired = self.folder / REPLACED / unique_name()
         for key in self.stored_partitions().intersection(partitions):
             (self.folder / key).move_to(retired / key)
 

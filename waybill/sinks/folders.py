@@ -4,12 +4,22 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
 
+# The name of every data file that this program writes to a table starts with this.
+OWN_FILES = f"part-{uuid.uuid4().hex[:16]}"
+SUCCESS_MARK = "_SUCCESS"
+
+
+def unique_name() -> str:
+    """A name that nothing else has, and that sorts after those made earlier."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -49,6 +59,32 @@ class Folder:
     def has_data(self) -> bool:
         return self.any_visible() is not None
 
+    def size(self) -> int:
+        """The bytes of all files below."""
+        return sum(file.getLen() for file in self._files())
+
+    def is_own(self) -> bool:
+        """Whether there are data files below, and this program wrote every one of them."""
+        found = False
+        for file in self._files():
+            name = file.getPath().getName()
+            if name.startswith(OWN_FILES):
+                found = True
+            elif name != SUCCESS_MARK:
+                return False
+        return found
+
+    def read_text(self) -> str:
+        system, path = self._hadoop()
+        with closing(system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Create the path as a file, which must not exist."""
+        system, path = self._hadoop()
+        with closing(system.create(path, False)) as stream:
+            stream.write(text.encode())
+
     def mark(self, name: str) -> None:
         """Create an empty file inside, and any folders that lead to it."""
         system, path = (self / name)._hadoop()
@@ -65,7 +101,7 @@ class Folder:
     @contextmanager
     def draft(self, prefix: str) -> Iterator[Folder]:
         """A newly named folder inside, removed when the block succeeds and kept when it fails."""
-        own = self / f"{prefix}{uuid.uuid4().hex}"
+        own = self / f"{prefix}{unique_name()}"
         yield own
         own.discard()
 
@@ -78,6 +114,16 @@ class Folder:
         system, path = self._hadoop()
         return partial(system.delete, path, True)
 
+    def _files(self) -> Iterator:
+        system, path = self._hadoop()
+        waiting = [path]
+        while waiting:
+            for entry in system.listStatus(waiting.pop()):
+                if entry.isDirectory():
+                    waiting.append(entry.getPath())
+                else:
+                    yield entry
+
     def _hadoop(self):
         if not self._handles:
             path_of = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructType
 from waybill.operators.columns import same_values
 from waybill.schema import DATE_KEY
 from waybill.sinks.folders import Folder
-from waybill.sinks.table import FileTable, LayoutError, OutputExistsError
+from waybill.sinks.table import REPLACED, FileTable, LayoutError, OutputExistsError
 
 # Spark's folder name for an empty partition value.
 EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -60,6 +60,9 @@ class PartitionedTable(FileTable):
         stored = {_partition_name(folder): folder.rstrip("/") for folder in folders}
         return stored if among is None else {name: stored[name] for name in stored.keys() & among}
 
+    def partition_folders(self) -> set[str]:
+        return set(self.stored_partitions().values())
+
     def check_layout(self) -> None:
         """Raise if the stored data is partitioned otherwise; writing would lose or double rows."""
         folder = self.folder
@@ -91,7 +94,7 @@ class PartitionedTable(FileTable):
         in_files_first = sorted(self.schema, key=lambda field: field.name in self.partition_by)
         reader = self._reader().schema(StructType(in_files_first))
         rows = reader.option("basePath", self.path).load(sorted(paths))
-        return self._with_empty_values(rows).select(*self.schema.names)
+        return with_empty_values(rows, self.partition_by).select(*self.schema.names)
 
     def files(self) -> DataFrame:
         """One row per data file, with its partition values and `bytes`. No file is opened."""
@@ -99,7 +102,8 @@ class PartitionedTable(FileTable):
             return self._empty().select(*self.partition_by, F.lit(0).cast("bigint").alias("bytes"))
         keys = [self.schema[name] for name in self.partition_by]
         schema = StructType([*StructType.fromDDL(FILE_SCHEMA), *keys])
-        files = self._with_empty_values(self.spark.read.load(self.path, "binaryFile", schema))
+        files = self.spark.read.load(self.path, "binaryFile", schema)
+        files = with_empty_values(files, self.partition_by)
         return files.select(*self.partition_by, F.col("length").alias("bytes"))
 
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
@@ -138,8 +142,9 @@ class PartitionedTable(FileTable):
         """Make `rows`, which may be computed from the table itself, the content of `partitions`.
 
         Replacing a folder is not atomic, and these rows cannot be loaded again from a source. So
-        they are first written in full to a hidden draft, and if the job stops while the folders
-        are replaced, `recover` finishes from there. Call `recover` before reading the rows.
+        they are written once, to a hidden draft whose folders then move into place. If the job
+        stops among the moves, `recover` finishes them; call it before reading the rows. A replaced
+        folder that another program wrote waits in `_replaced` for `expire_replaced`.
         `gather=False` keeps the caller's distribution of rows over files.
         """
         if not partitions:
@@ -167,15 +172,22 @@ class PartitionedTable(FileTable):
                     self._publish(self.folder / name)
 
     def _publish(self, draft: Folder) -> None:
-        self._save(replace(self, path=(draft / "rows").path).read(), "overwrite")
-        self.clear(replace(self, path=(draft / "emptied").path).stored_partitions())
+        """Move what is left of a complete draft. Every step can be the first after a stop."""
+        new = replace(self, path=(draft / "rows").path).stored_partitions()
+        emptied = replace(self, path=(draft / "emptied").path).stored_partitions()
+        stored = self.stored_partitions(new | emptied)
+        retired = self.folder / REPLACED / draft.path.rpartition(REWRITE_PREFIX)[2]
+        for name in new | emptied:
+            if name in stored:
+                old = self.folder / stored[name]
+                if old.is_own():
+                    old.discard()
+                else:
+                    old.move_to(retired / stored[name])
+            if name in new:
+                (draft / "rows" / new[name]).move_to(self.folder / new[name])
         draft.mark("_PUBLISHED")
 
-    def _with_empty_values(self, rows: DataFrame) -> DataFrame:
-        """Spark reads the folder of an empty text back as null."""
-        texts = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
-        return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in texts})
-
     def _gather(self, rows: DataFrame) -> DataFrame:
         """One task, and so one file, per small partition; adaptive execution splits large ones."""
         return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
@@ -185,6 +197,12 @@ class PartitionedTable(FileTable):
         writer.option("partitionOverwriteMode", "dynamic").mode(mode).save(self.path)
 
 
+def with_empty_values(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Spark reads the folder of an empty text back as null."""
+    texts = [name for name in partition_by if rows.schema[name].dataType == StringType()]
+    return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in texts})
+
+
 def _leading_to(folders: list[str], partitions: Collection[str]) -> list[str]:
     """The folders that one of the named partitions may lie below."""
     above = {name[:at] for name in partitions for at, letter in enumerate(name) if letter == "/"}

@@ -6,7 +6,11 @@ from waybill.sinks.table import FileTable, OutputExistsError
 
 
 class SnapshotTable(FileTable):
-    """An unpartitioned table. Unfinished files of a stopped write do not count as stored data."""
+    """An unpartitioned table. Unfinished files of a stopped write do not count as stored data.
+
+    An overwrite deletes the earlier rows first. Where they must outlast a failed write, or be read
+    during one, use a `VersionedTable`.
+    """
 
     def read(self) -> DataFrame:
         return self._reader().load(self.path) if self.folder.exists() else self._empty()

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Iterable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from waybill.sinks.folders import Folder
+from waybill.sinks.folders import OWN_FILES, Folder
 
 # The text formats drop microseconds, outer spaces and quoted line breaks unless told otherwise.
 _TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -31,8 +33,11 @@ READ_OPTIONS = {
 # Hadoop commits all finished task output that it finds under this attempt number, including what
 # a killed job left there. A number of its own keeps a write from adopting such leftovers.
 ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
+FILE_NAME_OPTION = "mapreduce.output.basename"
 # Where a streaming file sink lists its files. Spark then reads only those.
 STREAM_LOG = "_spark_metadata"
+# Where a plain table sets replaced folders aside, and where a versioned one keeps all its rows.
+REPLACED, VERSIONS = "_replaced", "_versions"
 
 
 class OutputExistsError(RuntimeError):
@@ -65,6 +70,13 @@ class FileTable:
     def folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    def has_data(self) -> bool:
+        return self.folder.has_data()
+
+    def transaction(self, operation: str) -> AbstractContextManager[Self]:
+        """The table for a block of writes that belong together. A plain one shows each at once."""
+        return nullcontext(self)
+
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema.toNullable()).limit(0)
 
@@ -75,5 +87,8 @@ class FileTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if (self.folder / STREAM_LOG).exists():
             raise LayoutError(f"{self.path} is fed by a stream; readers would miss other files")
-        options = {**WRITE_OPTIONS.get(self.format, {}), ATTEMPT_OPTION: secrets.randbits(30) + 1}
+        if (self.folder / VERSIONS).exists():
+            raise LayoutError(f"{self.path} is versioned; a plain write would bypass its log")
+        options = {ATTEMPT_OPTION: secrets.randbits(30) + 1, FILE_NAME_OPTION: OWN_FILES}
+        options |= WRITE_OPTIONS.get(self.format, {})
         return rows.write.format(self.format).options(**options)
