@@ -54,6 +54,17 @@ def configured(spark):
     return change
 
 
+@pytest.fixture
+def next_program(monkeypatch):
+    """A function after which the files written so far are those of another, earlier program."""
+
+    def start():
+        for module in ("folders", "table"):
+            monkeypatch.setattr(f"waybill.sinks.{module}.OWN_FILES", "part-next")
+
+    return start
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"))

@@ -57,6 +57,32 @@ def test_compact_keeps_a_column_that_only_some_files_have(spark, settings, confi
     )
 
 
+def test_versioned_layers_are_listed_undone_and_expired(
+    spark, settings, config, tmp_path, capsys, next_program
+):
+    (tmp_path / "safe.toml").write_text("versioned = true")
+
+    def command(name: str, *arguments: str) -> int:
+        return main([name, *config[1:], "--environment", "safe", *arguments])
+
+    assert command("rebuild") == 2
+    assert command("load") == command("load", "--save-mode", "append") == 0
+    assert command("compact") == command("undo", "2") == command("rebuild") == 0
+    assert command("versions") == 0
+    listed = [text.split("\t") for text in capsys.readouterr().out.splitlines()]
+    assert [(fields[2], fields[4], fields[5]) for fields in listed] == [
+        ("load", "5", "possible"),
+        ("load", "5", "done"),
+        ("compact", "0", "-"),
+        ("undo", "5", "-"),
+        ("rebuild", "5", "possible"),
+    ]
+    next_program()
+    assert command("expire", "--retained-runs", "0") == 0 and command("undo", "1") == 2
+    assert len(capsys.readouterr().out.splitlines()) == 4
+    assert open_processed(spark, settings.override(versioned=True)).read().count() == 8
+
+
 def test_refusals_are_reported_without_a_traceback(config, caplog):
     assert main([*config, "--start-date", "2025-13-01"]) == 2
     assert main([*config, "--save-mode", "error"]) == 0

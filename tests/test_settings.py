@@ -22,6 +22,9 @@ def test_malformed_dates_are_rejected(day):
         {"start_date": "2025-07-01"},
         {"save_mode": "merge"},
         {"layout": "monthly"},
+        {"versioned": "yes"},
+        {"versioned": True, "layout": "date_folders"},
+        {"retained_runs": -1},
         {"valid_units": "CS"},
         {"units_per_case": "20"},
         {"curated_path": "data/processed/"},

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from waybill.landing.records import load_landing
 from waybill.landing.repair import load_repaired
 from waybill.maintenance.compaction import compact
+from waybill.maintenance.versions import expire_runs, list_versions, undo_run
 from waybill.operators.columns import ColumnError
 from waybill.plans.job import rebuild_processed, run
 from waybill.plans.stored import open_curated, open_processed
 from waybill.settings import SAVE_MODES, Settings, SettingsError, read_settings
+from waybill.sinks.commit_log import ConflictError
+from waybill.sinks.retention import HistoryError
 from waybill.sinks.table import LayoutError, OutputExistsError
 from waybill.sources.landing_area import read_landing_area
 
@@ -49,13 +52,17 @@ def available_queries() -> dict[str, Callable]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 2 if the settings, columns or paths rule it out."""
+    """Run a command. The exit status is 2 if the settings, columns or paths rule it out, and 3 if
+    another run changed its dates meanwhile, so that it can be started again."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (SettingsError, ColumnError, LayoutError, OutputExistsError) as error:
+    except ConflictError as error:
+        log.error("%s", error)
+        return 3
+    except (SettingsError, ColumnError, HistoryError, LayoutError, OutputExistsError) as error:
         log.error("%s", error)
         return 2
     except AnalysisException as error:
@@ -80,18 +87,38 @@ def _load(arguments: argparse.Namespace) -> None:
 
 def _rebuild(arguments: argparse.Namespace) -> None:
     settings = _settings(arguments)
-    rebuild_processed(open_curated(_session(), settings).read(), settings)
+    curated = open_curated(_session(), settings)
+    rebuild_processed(curated.read(), settings, read_at=curated.at if settings.versioned else None)
 
 
 def _compact(arguments: argparse.Namespace) -> None:
     settings = _settings(arguments)
     if settings.layout == "date_folders":
         raise SettingsError("only the partitioned layouts can be compacted")
-    counts = compact(open_processed(_session(), settings))
+    table = open_processed(_session(), settings)
+    if settings.versioned:
+        log.info("%s: %d partitions are merged", table.path, len(table.compact()))
+        return
+    counts = compact(table)
     before, after = counts.agg(F.sum("files_before"), F.sum("files_after")).first()
     log.info("%s: %s files are now %s", settings.processed_path, before, after)
 
 
+def _versions(arguments: argparse.Namespace) -> None:
+    for version in list_versions(_session(), _settings(arguments)).collect():
+        print(*["-" if value is None else value for value in version], sep="\t")
+
+
+def _undo(arguments: argparse.Namespace) -> None:
+    undo_run(_session(), _settings(arguments), arguments.run)
+
+
+def _expire(arguments: argparse.Namespace) -> None:
+    settings = _settings(arguments).override(retained_runs=arguments.retained_runs)
+    for path in expire_runs(_session(), settings).left:
+        print(path)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     result = available_queries()[arguments.name](_session(), arguments.data_dir)
     if arguments.output:
@@ -143,6 +170,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     configured("rebuild", _rebuild, "write the dates in curated to processed again")
     configured("compact", _compact, "merge the small files of the processed table")
+    configured("versions", _versions, "list the unexpired versions of versioned layers")
+    undo = configured("undo", _undo, "take one run out of the tables; later runs stay in force")
+    undo.add_argument("run", type=int, help="its version, or its number in a plain table's history")
+    expire = configured(
+        "expire", _expire, "give up undoing old runs, and print the folders that may now be removed"
+    )
+    expire.add_argument("--retained-runs", type=int, help="how many runs stay undoable")
 
     query = commands.add_parser("query", help="run a query over a folder of Parquet tables")
     query.add_argument("name", choices=available_queries(), metavar="name")

@@ -8,78 +8,133 @@ that it displaces goes back to its own run. So neither a run nor an undo copies
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from waybill.sinks.date_folders import DateFolders
 from waybill.sinks.folders import Folder
 from waybill.sinks.partitioned import PartitionedTable
+from waybill.sinks.retention import Expiry, HistoryError, free, newest
 
 # The run that stands for whatever the table held before it had a history.
 UNRECORDED = 0
+UNDONE, EXPIRED = "_UNDONE", "_EXPIRED"
 
 
 @dataclass(frozen=True)
 class RunHistory:
-    """The history of a table with one partition column. All overwrites must go through it.
+    """The history of a plain table of any layout. All overwrites must go through it.
 
-    If a run or an undo stops midway, the next call completes it.
+    If a run, an undo or an expiry stops midway, the next call completes it.
     """
 
-    table: PartitionedTable
-
-    def __post_init__(self) -> None:
-        if len(self.table.partition_by) != 1:
-            raise ValueError("a history needs a table with one partition column")
+    table: PartitionedTable | DateFolders
 
     def overwrite(self, run_no: int, rows: DataFrame) -> None:
         """Replace the partitions that `rows` belong to. Starting a run again changes nothing."""
-        runs = self.runs()
-        if run_no not in runs:
-            if run_no <= max(runs, default=UNRECORDED):
+        recorded = self._recorded()
+        if run_no not in recorded:
+            if run_no <= max(recorded, default=UNRECORDED):
                 raise ValueError(f"run {run_no} must have a higher number than all before it")
             self.table.check_layout()
             with self._history.draft("_draft-") as draft:
-                own = replace(self.table, path=(draft / "run" / "rows").path)
+                own = self._table_in(draft / "run" / "rows")
                 own.write(rows, "append")
-                for name in own.stored_partitions().values():
-                    (draft / "run" / "wrote").mark(name)
+                (draft / "run" / "wrote").write_text("\n".join(sorted(own.partition_folders())))
                 (draft / "run").move_to(self._run(run_no))
         self._settle()
 
     def undo(self, run_no: int) -> None:
-        """Leave the table as if the run had never been. Undoing it again changes nothing."""
-        if run_no not in self.runs():
-            raise ValueError(f"{self.table.path} has no run {run_no}")
-        self._run(run_no).mark("_UNDONE")
+        """Leave the table as if the run had never been. Undoing it again changes nothing.
+
+        An expired run is refused, and so is what the table held before its first recorded run.
+        """
+        if run_no not in self._recorded():
+            raise HistoryError(f"{self.table.path} has no run {run_no}")
+        if self._is(run_no, EXPIRED):
+            raise HistoryError(f"run {run_no} of {self.table.path} has expired")
+        self._run(run_no).mark(UNDONE)
+        self._settle()
+
+    def expire(self, retained_runs: int) -> Expiry:
+        """Give up undoing all but the newest runs, and free the rows that only that needed.
+
+        Those are the rows that an expired run replaced and, if it was undone, its own. What a
+        retained run replaced stays, however old. The table's current files are not touched.
+        """
         self._settle()
+        recorded = self._recorded()
+        retained = newest(recorded, retained_runs)
+        for run_no in recorded:
+            if run_no not in retained and not self._is(run_no, EXPIRED):
+                self._run(run_no).mark(EXPIRED)
+        return free(
+            self._run(run_no) / "rows" / name
+            for run_no, needed in self._needed().items()
+            for name in sorted(self._set_aside(run_no).partition_folders() - needed)
+        )
 
     def runs(self) -> dict[int, set[str]]:
-        """Each recorded run, undone or not, with the partition folders that it wrote."""
-        numbers = [int(name) for name in self._history.names() if name.isdigit()]
-        return {no: set((self._run(no) / "wrote").names()) for no in sorted(numbers)}
+        """Each recorded run, undone, expired or not, with the partition folders that it wrote."""
+        lists = {no: (self._run(no) / "wrote").read_text() for no in self._recorded()}
+        return {no: set(names.split("\n")) - {""} for no, names in lists.items()}
+
+    def replaced_rows(self) -> DataFrame:
+        """The stored rows that the table does not show, because of a later run or an undo."""
+        parts = [self._set_aside(no).read() for no in (UNRECORDED, *self._recorded())]
+        return reduce(DataFrame.union, parts)
 
     @property
     def _history(self) -> Folder:
         return self.table.folder / "_history"
 
+    def _recorded(self) -> list[int]:
+        numbers = {int(name) for name in self._history.names() if name.isdigit()}
+        return sorted(numbers - {UNRECORDED})
+
     def _run(self, run_no: int) -> Folder:
         return self._history / str(run_no)
 
+    def _is(self, run_no: int, state: str) -> bool:
+        return (self._run(run_no) / state).exists()
+
+    def _table_in(self, folder: Folder) -> PartitionedTable | DateFolders:
+        return replace(self.table, path=folder.path)
+
+    def _set_aside(self, run_no: int) -> PartitionedTable | DateFolders:
+        return self._table_in(self._run(run_no) / "rows")
+
+    def _needed(self) -> dict[int, set[str]]:
+        """Per run, from the first on, the folders that the table shows or an undo could bring back.
+
+        No undo reaches below an expired run that is in force.
+        """
+        runs = {UNRECORDED: self._set_aside(UNRECORDED).partition_folders(), **self.runs()}
+        final = set()
+        for run_no, wrote in reversed(list(runs.items())):
+            runs[run_no] = wrote - final
+            if self._is(run_no, EXPIRED):
+                if self._is(run_no, UNDONE):
+                    runs[run_no] = set()
+                else:
+                    final |= wrote
+        return runs
+
     def _settle(self) -> None:
         """Put each partition's folder in force in place. The one that is there now belongs to the
-        run that wrote the partition but lacks its folder."""
-        runs = self.runs()
-        in_force, on_show = {}, {}
+        run that wrote the partition but lacks its folder or, without such a run, is unrecorded."""
+        runs = self._needed()
+        in_force, on_show = {}, dict.fromkeys(self.table.partition_folders(), UNRECORDED)
         for run_no, wrote in runs.items():
-            on_show |= dict.fromkeys(wrote - set((self._run(run_no) / "rows").names()), run_no)
-            if not (self._run(run_no) / "_UNDONE").exists():
-                in_force |= dict.fromkeys(wrote, run_no)
+            if wrote:
+                lacking = wrote - self._set_aside(run_no).partition_folders()
+                on_show |= dict.fromkeys(lacking, run_no)
+                if not self._is(run_no, UNDONE):
+                    in_force |= dict.fromkeys(wrote, run_no)
 
-        stored = set(self.table.stored_partitions().values())
         for name in sorted(set().union(*runs.values())):
-            if name in stored and name not in on_show:
-                (self._run(UNRECORDED) / "wrote").mark(name)
-                on_show[name] = UNRECORDED
+            if on_show.get(name) == UNRECORDED:
                 in_force.setdefault(name, UNRECORDED)
             if on_show.get(name) != in_force.get(name):
                 if name in on_show:

@@ -8,14 +8,20 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.maintenance import arrivals, corrections, requests, reruns
+from waybill.maintenance import arrivals, corrections, requests, reruns, versions
 from waybill.maintenance.arrivals import ArrivalWindow
 from waybill.maintenance.history import RunHistory
 from waybill.plans import inputs, layers
-from waybill.schema import BRIEF_COLUMNS
+from waybill.plans.job import load, processed_table
+from waybill.plans.queries import ECUADOR_FEBRUARY, LATE_WINTER
+from waybill.plans.readback import both_layers
+from waybill.plans.stored import open_layers
+from waybill.schema import BRIEF_COLUMNS, DATE_KEY
 from waybill.sinks.partitioned import PartitionedTable
 from waybill.sources.tables import read_table
-from waybill.workspace import new_folder
+from waybill.workspace import materialize, new_folder
+
+FEBRUARY = {"start_date": "2025-02-01", "end_date": "2025-02-28"}
 
 
 def run_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,21 +104,80 @@ def deduplicated_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undo_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed table after three overwrite runs, with the second, for Ecuador, undone."""
-
-    def rows(run_no: int, raw: DataFrame, **scope: str) -> DataFrame:
-        settings = layers.DEFAULTS.override(**scope)
-        curated = layers.curated_layer(raw, settings)
-        processed = layers.processed_layer(curated, settings, datetime.now(UTC))
-        return processed.withColumn("run_no", F.lit(run_no))
-
     resends = inputs.raw_resends(spark, data_dir)
     runs = [
-        rows(1, inputs.raw_deliveries(spark, data_dir)),
-        rows(2, resends, start_date="2025-02-01", end_date="2025-02-28", country="EC"),
-        rows(3, resends, start_date="2025-02-15", end_date="2025-03-31"),
+        _rows_of_run(1, inputs.raw_deliveries(spark, data_dir)),
+        _rows_of_run(2, resends, **ECUADOR_FEBRUARY),
+        _rows_of_run(3, resends, **LATE_WINTER),
     ]
     history = RunHistory(PartitionedTable(spark, new_folder(spark, "undone"), runs[0].schema))
     for run_no, own in enumerate(runs, 1):
         history.overwrite(run_no, own)
     history.undo(2)
     return history.table.read().select(*BRIEF_COLUMNS, "run_no")
+
+
+def history_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the rows freed by expiring the first of three reruns, and what two undos leave.
+
+    The `middle` columns describe the table without the second rerun, the `final` ones without the
+    third as well. Run 0 is the load that the table held before its history began.
+    """
+    settings = inputs.fresh_output(spark, "retention").override(retained_runs=2)
+    unrecorded = _rows_of_run(0, inputs.raw_deliveries(spark, data_dir))
+    table = processed_table(spark, settings, unrecorded.schema)
+    table.write(unrecorded)
+    history, resends = RunHistory(table), inputs.raw_resends(spark, data_dir)
+    for run_no, scope in enumerate(({"end_date": "2025-02-10"}, FEBRUARY, LATE_WINTER), 1):
+        history.overwrite(run_no, _rows_of_run(run_no, resends, **scope))
+
+    def measured(moment: str, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(DATE_KEY, "run_no").count().withColumn("moment", F.lit(moment))
+
+    counts = materialize(measured("before", history.replaced_rows()), "counts")
+    versions.expire_runs(spark, settings)
+    counts = counts.union(materialize(measured("after", history.replaced_rows()), "counts"))
+    versions.undo_run(spark, settings, 2)
+    counts = counts.union(materialize(measured("middle", table.read()), "counts"))
+    versions.undo_run(spark, settings, 3)
+    counts = counts.union(measured("final", table.read()))
+    # A date that only an undone run wrote gets its row too.
+    counts = counts.union(measured("undone", history.replaced_rows()))
+
+    moments = counts.groupBy(DATE_KEY).pivot("moment", ["before", "after", "middle", "final"])
+    dates = moments.agg(F.max("run_no").alias("run"), F.sum("count").alias("rows"))
+    dates = dates.fillna(0, [name for name in dates.columns if name.endswith("_rows")])
+    freed = (F.col("before_rows") - F.col("after_rows")).alias("freed_rows")
+    return dates.select(DATE_KEY, freed, "middle_run", "middle_rows", "final_run", "final_rows")
+
+
+def run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that a rerun of Ecuador's February added or removed, from stored versions alone."""
+    settings = inputs.fresh_output(spark, "changes").override(versioned=True)
+    first = load(inputs.raw_deliveries(spark, data_dir), settings)
+    rerun = load(inputs.raw_resends(spark, data_dir), settings.override(**ECUADOR_FEBRUARY))
+    derived = set(rerun.processed.schema.names) - set(BRIEF_COLUMNS)
+    return rerun.processed.changes_since(first.version, derived).select(*BRIEF_COLUMNS, "change")
+
+
+def undo_compacted_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both layers after February, appended a second time by mistake, is taken out again.
+
+    By then resent lines have been appended to some of the same dates, which stay, and the table has
+    been compacted and its first run has expired.
+    """
+    raw = inputs.raw_deliveries(spark, data_dir)
+    settings = inputs.fresh_output(spark, "mistake").override(versioned=True, save_mode="append")
+    load(raw, settings)
+    mistake = load(raw, settings.override(**FEBRUARY))
+    load(inputs.raw_resends(spark, data_dir), settings.override(**LATE_WINTER)).processed.compact()
+    versions.expire_runs(spark, settings.override(retained_runs=2))
+    versions.undo_run(spark, settings, mistake.version)
+    return both_layers(open_layers(spark, settings), BRIEF_COLUMNS)
+
+
+def _rows_of_run(run_no: int, raw: DataFrame, **scope: str) -> DataFrame:
+    settings = layers.DEFAULTS.override(**scope)
+    curated = layers.curated_layer(raw, settings)
+    processed = layers.processed_layer(curated, settings, datetime.now(UTC))
+    return processed.withColumn("run_no", F.lit(run_no))

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 
 from waybill.operators.rules import breaks_any, keep, not_null
 from waybill.plans import layers
-from waybill.plans.job import processed_table, unfilled_partitions
+from waybill.plans.job import Processed, processed_table, unfilled_partitions
 from waybill.schema import DATE_KEY, PROCESSED_COLUMNS
 from waybill.settings import Settings
-from waybill.sinks.date_folders import DateFolders
-from waybill.sinks.partitioned import PartitionedTable
 from waybill.sinks.snapshot import SnapshotTable
 from waybill.workspace import materialize, scratch
 
@@ -25,8 +23,8 @@ COUNTRY_DAY = ["pais", DATE_KEY]
 class GatedLoad:
     """The published lines, the held ones, and the counts of each country-day that this run held."""
 
-    processed: PartitionedTable | DateFolders
-    holding: PartitionedTable | DateFolders
+    processed: Processed
+    holding: Processed
     report: SnapshotTable
 
 
@@ -61,13 +59,14 @@ def gated_load(
         lines = layers.processed_layer(lines, settings, datetime.now(UTC), columns)
         lines = materialize(lines, "judged-lines")
 
-        def store(path: str, wanted: Column) -> PartitionedTable | DateFolders:
+        def store(path: str, wanted: Column) -> Processed:
             own = settings.override(processed_path=path)
             table = processed_table(spark, own, lines.drop("held").schema)
             has_lines = F.col("rejected_rows") < F.col("row_count")
-            emptied = unfilled_partitions(table, days, wanted & has_lines)
-            table.write(lines.where(wanted), "overwrite")
-            table.clear(emptied)
+            with table.transaction("gated load") as staged:
+                emptied = unfilled_partitions(staged, days, wanted & has_lines)
+                staged.write(lines.where(wanted), "overwrite")
+                staged.clear(emptied)
             return table
 
         holding = store(f"{holding_path}/lines", F.col("held"))

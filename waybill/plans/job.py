@@ -6,7 +6,7 @@ import logging
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,24 +18,59 @@ from waybill.operators.rules import passes
 from waybill.plans.layers import bind_columns, class_rules, curated_layer, processed_layer
 from waybill.plans.stages import StageCount, StageCounter, stage_row_counts
 from waybill.schema import DATE_KEY, OPTIONAL_TYPES, PROCESSED_COLUMNS
-from waybill.settings import Settings
+from waybill.settings import Settings, SettingsError
+from waybill.sinks.commit_log import CommitLog, Transaction, Version
 from waybill.sinks.date_folders import DateFolders
+from waybill.sinks.folders import Folder
 from waybill.sinks.partitioned import PartitionedTable
 from waybill.sinks.snapshot import SnapshotTable
 from waybill.sinks.table import OutputExistsError
+from waybill.sinks.versioned import COMMITS, VersionedTable
 from waybill.sources.csv_files import read_csv
 
 log = logging.getLogger(__name__)
 
+Curated = SnapshotTable | VersionedTable
+Processed = PartitionedTable | DateFolders | VersionedTable
+# The settings that the commit log records for each load.
+RECORDED = ("environment", "start_date", "end_date", "country", "save_mode")
+
 
 @dataclass(frozen=True)
 class Load:
-    """A finished load: its two tables, the time stamped on its rows and its row counts."""
+    """A finished load: its two tables, the time stamped on its rows and its row counts.
+
+    Versioned tables are pinned at the `version` that the load made.
+    """
 
-    curated: SnapshotTable
-    processed: PartitionedTable | DateFolders
+    curated: Curated
+    processed: Processed
     loaded_at: datetime
     stage_counts: list[StageCount] = field(default_factory=list)
+    version: int | None = None
+
+
+@dataclass(frozen=True)
+class StagedLoad:
+    """A versioned load whose rows are stored, and visible only in its `preview`."""
+
+    preview: Load
+    transaction: Transaction
+
+    def commit(self) -> Load:
+        """Publish both layers at once.
+
+        If a run that was accepted since this one began has written one of the dates that this one
+        replaces, nothing is published, and a `ConflictError` names those dates.
+        """
+        version, staged = self.transaction.commit(), self.preview
+        log.info("published as version %d", version.number)
+        tables = [replace(table, at=version) for table in (staged.curated, staged.processed)]
+        return Load(*tables, staged.loaded_at, staged.stage_counts, version.number)
+
+    def abort(self) -> None:
+        """Remove the stored rows instead of publishing them."""
+        self.transaction.abort()
 
 
 def run(
@@ -86,18 +121,56 @@ def load(
     An `overwrite` run that stopped midway is completed by starting it again. A clash in
     `error` mode raises `OutputExistsError`, and a processed table of another layout `LayoutError`,
     before anything is written.
+
+    With `versioned` settings, this is `stage` and then `commit`: readers see both layers of the run
+    or nothing of it, and other runs may work on the same tables meanwhile.
+    """
+    if not settings.versioned:
+        return _write_layers(raw, settings, None, loaded_at, final_columns, count_rows)
+    options = {"loaded_at": loaded_at, "final_columns": final_columns, "count_rows": count_rows}
+    return stage(raw, settings, **options).commit()
+
+
+def stage(
+    raw: DataFrame,
+    settings: Settings,
+    *,
+    loaded_at: datetime | None = None,
+    final_columns: Sequence[str] = PROCESSED_COLUMNS,
+    count_rows: bool = False,
+) -> StagedLoad:
+    """Do all the work of a versioned `load` but publish nothing, so that it can be checked first.
+
+    A run that fails here removes what it has stored, and what a killed one leaves is never read.
+    Either can be started again, in any save mode.
     """
+    if not settings.versioned:
+        raise SettingsError("only a load of versioned layers can be staged")
+    details = {name: getattr(settings, name) for name in RECORDED}
+    with commit_log(raw.sparkSession, settings).begin("load", **details).staging() as transaction:
+        preview = _write_layers(raw, settings, transaction, loaded_at, final_columns, count_rows)
+    return StagedLoad(preview, transaction)
+
+
+def _write_layers(
+    raw: DataFrame,
+    settings: Settings,
+    transaction: Transaction | None,
+    loaded_at: datetime | None,
+    final_columns: Sequence[str],
+    count_rows: bool,
+) -> Load:
     spark, mode = raw.sparkSession, settings.save_mode
     loaded_at = loaded_at or datetime.now(UTC)
     curated = curated_layer(raw, settings)
     processed = processed_layer(curated, settings, loaded_at, final_columns)
-    snapshot = curated_table(spark, settings, curated.schema)
-    by_date = processed_table(spark, settings, processed.schema)
+    snapshot = curated_table(spark, settings, curated.schema, transaction)
+    by_date = processed_table(spark, settings, processed.schema, transaction)
     scope = settings.start_date, settings.end_date, settings.country or "all countries"
     log.info("%s: loading %s to %s, %s, in %s mode", settings.environment, *scope, mode)
 
     by_date.check_layout()
-    had_rows = mode != "overwrite" and snapshot.folder.has_data()
+    had_rows = mode != "overwrite" and snapshot.has_data()
     if mode == "error":
         clashes = by_date.clashes(processed)
         if clashes or had_rows:
@@ -122,49 +195,70 @@ def load(
 
 
 def rebuild_processed(
-    curated: DataFrame, settings: Settings, final_columns: Sequence[str] = PROCESSED_COLUMNS
-) -> PartitionedTable | DateFolders:
+    curated: DataFrame,
+    settings: Settings,
+    final_columns: Sequence[str] = PROCESSED_COLUMNS,
+    read_at: Version | None = None,
+) -> Processed:
     """Replace the processed partitions of the curated rows, as after a change of the classes.
 
-    A partition none of whose lines is in a class any more is left without rows.
+    A partition none of whose lines is in a class any more is left without rows. On versioned layers
+    that is one commit, which is refused if its dates have changed since curated was `read_at`.
     """
+    spark = curated.sparkSession
     processed = processed_layer(curated, settings, datetime.now(UTC), final_columns)
-    table = processed_table(curated.sparkSession, settings, processed.schema)
-    emptied = unfilled_partitions(table, curated, passes(class_rules(settings)))
-    with _timed(f"processed {table.path}"):
+    table = processed_table(spark, settings, processed.schema, read_at)
+    with _timed(f"processed {table.path}"), table.transaction("rebuild") as table:
+        emptied = unfilled_partitions(table, curated, passes(class_rules(settings)))
         table.write(processed, "overwrite")
         table.clear(emptied)
-    return table
+    return processed_table(spark, settings, processed.schema)
 
 
-def unfilled_partitions(
-    table: PartitionedTable | DateFolders, rows: DataFrame, is_written: Column
-) -> set[str]:
+def unfilled_partitions(table: Processed, rows: DataFrame, is_written: Column) -> set[str]:
     """The partitions that have some of `rows` but none that will be written, in one aggregate.
 
     An overwrite leaves those as they are, so they must be cleared. A new table has none.
     """
-    if not table.folder.has_data():
+    if not table.has_data():
         return set()
     filled = F.count_if(is_written).alias("rows")
     partitions = rows.groupBy(table.partition.alias("name")).agg(filled)
     return {row.name for row in partitions.where(F.col("rows") == 0).collect()}
 
 
-def curated_table(spark: SparkSession, settings: Settings, schema: StructType) -> SnapshotTable:
+def commit_log(spark: SparkSession, settings: Settings) -> CommitLog:
+    """The log that versioned layers share. It lies in the processed table's folder."""
+    return CommitLog(Folder(spark, settings.processed_path) / COMMITS)
+
+
+def curated_table(
+    spark: SparkSession,
+    settings: Settings,
+    schema: StructType,
+    at: Version | Transaction | None = None,
+) -> Curated:
     """The curated snapshot that the settings describe."""
-    return SnapshotTable(spark, settings.curated_path, schema, settings.output_format)
+    place = (spark, settings.curated_path, schema, settings.output_format)
+    if settings.versioned:
+        return VersionedTable(*place, (), "curated", commit_log(spark, settings).folder.path, at)
+    return SnapshotTable(*place)
 
 
 def processed_table(
-    spark: SparkSession, settings: Settings, schema: StructType
-) -> PartitionedTable | DateFolders:
+    spark: SparkSession,
+    settings: Settings,
+    schema: StructType,
+    at: Version | Transaction | None = None,
+) -> Processed:
     """The processed table that the settings describe."""
     place = (spark, settings.processed_path, schema, settings.output_format)
     if settings.layout == "date_folders":
         return DateFolders(*place)
-    by_country = settings.layout == "date_country"
-    return PartitionedTable(*place, (DATE_KEY, "pais") if by_country else (DATE_KEY,))
+    key = (DATE_KEY, "pais") if settings.layout == "date_country" else (DATE_KEY,)
+    if settings.versioned:
+        return VersionedTable(*place, key, "processed", commit_log(spark, settings).folder.path, at)
+    return PartitionedTable(*place, key)
 
 
 def _count_stages(raw: DataFrame, settings: Settings) -> list[StageCount]:

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from waybill.plans import inputs, layers, stages
 from waybill.plans.environments import compare_environments, load_environments
 from waybill.plans.gated import gated_load
-from waybill.plans.job import load, rebuild_processed
-from waybill.plans.readback import figures_by_date, rows_by_run, stored_figures
+from waybill.plans.job import load, rebuild_processed, stage
+from waybill.plans.readback import both_layers, figures_by_date, rows_by_run, stored_figures
 from waybill.plans.star import StarSchema
+from waybill.plans.stored import open_layers
 from waybill.schema import BRIEF_COLUMNS, DATE_KEY, LINE_COLUMNS, LOAD_TIME, PROCESSED_COLUMNS
 from waybill.settings import Settings
+from waybill.sinks.commit_log import ConflictError
 from waybill.sinks.snapshot import SnapshotTable
 from waybill.sinks.table import OutputExistsError
 from waybill.sources.tables import read_table
@@ -28,6 +30,7 @@ log = logging.getLogger(__name__)
 
 OUTPUT_FORMATS = ("parquet", "orc", "json", "csv")
 ECUADOR_FEBRUARY = {"start_date": "2025-02-01", "end_date": "2025-02-28", "country": "EC"}
+LATE_WINTER = {"start_date": "2025-02-15", "end_date": "2025-03-31"}
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +111,26 @@ def refuse_existing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("conflict", (F.col("stored_rows") > 0) & (F.col("offered_rows") > 0))
 
 
+def concurrent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both layers after three reruns that work at once; one whose dates are taken is refused.
+
+    They are Ecuador's February, then 15 February to March, then March and April.
+    """
+    settings = inputs.fresh_output(spark, "concurrent").override(versioned=True)
+    run_of_version = {load(inputs.raw_deliveries(spark, data_dir), settings).version: 1}
+    resends = inputs.raw_resends(spark, data_dir)
+    scopes = [ECUADOR_FEBRUARY, LATE_WINTER, {"start_date": "2025-03-01", "end_date": "2025-04-30"}]
+    staged = side_by_side(spark, lambda scope: stage(resends, settings.override(**scope)), scopes)
+    for run_no, rerun in enumerate(staged, 2):
+        try:
+            run_of_version[rerun.commit().version] = run_no
+        except ConflictError as refusal:
+            log.warning("run %d refused: %s", run_no, refusal)
+
+    rows = both_layers(open_layers(spark, settings), BRIEF_COLUMNS, version_column="run_no")
+    return rows.replace(run_of_version, subset="run_no")
+
+
 def environment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each environment of the `entornos` table loads from the same extract."""
     raw = inputs.raw_deliveries(spark, data_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.values import finite_sum, is_finite
 from waybill.plans.job import Load
+from waybill.plans.stored import Layers
 from waybill.schema import DATE_KEY, LOAD_TIME
 
 
@@ -49,3 +50,15 @@ def rows_by_run(loads: Sequence[Load]) -> DataFrame:
     """The processed table after several loads, with `run_no` in place of the load time."""
     runs = [F.when(F.col(LOAD_TIME) == done.loaded_at, no) for no, done in enumerate(loads, 1)]
     return loads[-1].processed.read().withColumn("run_no", F.coalesce(*runs)).drop(LOAD_TIME)
+
+
+def both_layers(
+    layers: Layers, columns: Sequence[str], version_column: str | None = None
+) -> DataFrame:
+    """The rows of both versioned layers, each with its `layer` and maybe the version it is from."""
+    names = [*columns, version_column] if version_column else columns
+    curated, processed = [
+        table.read(version_column=version_column).select(F.lit(table.name).alias("layer"), *names)
+        for table in (layers.curated, layers.processed)
+    ]
+    return curated.union(processed)

@@ -14,7 +14,7 @@ from waybill.plans import inputs, layers
 from waybill.plans.layers import DEFAULTS
 from waybill.schema import DATE_KEY
 from waybill.sinks.partitioned import PartitionedTable
-from waybill.sinks.snapshot import SnapshotTable
+from waybill.sinks.versioned import VersionedTable
 from waybill.workspace import new_folder
 
 
@@ -120,9 +120,9 @@ def distinct_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw line, stored as a snapshot and read back."""
+    """Every raw line, stored as a versioned snapshot and read back."""
     lines = _raw(spark, data_dir)
-    table = SnapshotTable(spark, new_folder(spark, "snapshot"), lines.schema)
+    table = VersionedTable(spark, new_folder(spark, "snapshot"), lines.schema)
     table.write(lines)
     return table.read()
 

@@ -2,37 +2,72 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from waybill.plans.job import curated_table, processed_table
+from waybill.plans.job import Curated, Processed, commit_log, curated_table, processed_table
 from waybill.schema import DATE_KEY, PROCESSED_COLUMNS
 from waybill.settings import Settings, SettingsError
-from waybill.sinks.date_folders import DateFolders
-from waybill.sinks.partitioned import PartitionedTable
-from waybill.sinks.snapshot import SnapshotTable
+from waybill.sinks.commit_log import Version
+from waybill.sinks.retention import HistoryError
 
 TYPED_FORMATS = ("parquet", "orc")
 # The columns that a layout may keep in folder names instead of in the files.
 KEY_COLUMNS = f"{DATE_KEY} int, pais string"
 
 
-def open_curated(spark: SparkSession, settings: Settings) -> SnapshotTable:
-    """The stored curated snapshot."""
+@dataclass(frozen=True)
+class Layers:
+    """Both versioned layers as one commit left them, whatever is committed later."""
+
+    curated: Curated
+    processed: Processed
+    version: Version
+
+
+def open_layers(spark: SparkSession, settings: Settings, version: int | None = None) -> Layers:
+    """The versioned layers as of the newest finished run, or of an earlier, unexpired version."""
+    if not settings.versioned:
+        raise SettingsError("only versioned layers can be opened as of one run")
+    log = commit_log(spark, settings)
+    at = log.latest() if version is None else log.version(version)
+    return Layers(open_curated(spark, settings, at), open_processed(spark, settings, at), at)
+
+
+def open_curated(spark: SparkSession, settings: Settings, at: Version | None = None) -> Curated:
+    """The stored curated snapshot. A versioned one is pinned, by default at the newest version."""
+    if settings.versioned:
+        return curated_table(spark, settings, *_recorded(spark, settings, "curated", at))
     return curated_table(spark, settings, _file_schema(spark, settings.curated_path, settings))
 
 
-def open_processed(spark: SparkSession, settings: Settings) -> PartitionedTable | DateFolders:
+def open_processed(spark: SparkSession, settings: Settings, at: Version | None = None) -> Processed:
     """The stored processed table, with the final columns first and in their order."""
-    in_files = _file_schema(spark, settings.processed_path, settings)
-    fields = {field.name: field for field in (*in_files, *StructType.fromDDL(KEY_COLUMNS))}
+    if settings.versioned:
+        stored, at = _recorded(spark, settings, "processed", at)
+    else:
+        stored = _file_schema(spark, settings.processed_path, settings)
+    fields = {field.name: field for field in (*stored, *StructType.fromDDL(KEY_COLUMNS))}
     order = dict.fromkeys((*PROCESSED_COLUMNS, *fields))
     schema = StructType([fields[name] for name in order if name in fields])
-    table = processed_table(spark, settings, schema)
+    table = processed_table(spark, settings, schema, at)
     table.check_layout()
     return table
 
 
+def _recorded(
+    spark: SparkSession, settings: Settings, layer: str, at: Version | None
+) -> tuple[StructType, Version]:
+    """A versioned layer's columns, which its log records in any file format, and the version."""
+    log = commit_log(spark, settings)
+    at = at or log.latest()
+    if layer not in at.tables:
+        raise HistoryError(f"{log.folder.path} has no finished run that wrote {layer}")
+    return at.tables[layer].schema(), at
+
+
 def _file_schema(spark: SparkSession, path: str, settings: Settings) -> StructType:
     """The columns of all files together. Feeds differ, and a rewrite must not drop a column."""
     if settings.output_format not in TYPED_FORMATS:

@@ -55,6 +55,8 @@ class Settings:
     output_format: str = "parquet"
     save_mode: str = "overwrite"
     layout: str = "date"
+    versioned: bool = False
+    retained_runs: int = 30
 
     start_date: str = "2025-01-01"
     end_date: str = "2025-06-30"
@@ -74,6 +76,12 @@ class Settings:
             raise SettingsError(f"save_mode must be one of {SAVE_MODES}, not {self.save_mode!r}")
         if self.layout not in LAYOUTS:
             raise SettingsError(f"layout must be one of {LAYOUTS}, not {self.layout!r}")
+        if not isinstance(self.versioned, bool):
+            raise SettingsError(f"versioned must be true or false, not {self.versioned!r}")
+        if self.versioned and self.layout == "date_folders":
+            raise SettingsError("date_folders are read without a log, so they cannot be versioned")
+        if not isinstance(self.retained_runs, int) or self.retained_runs < 0:
+            raise SettingsError(f"retained_runs must be a count, not {self.retained_runs!r}")
         if not isinstance(self.units_per_case, int | float):
             raise SettingsError(f"units_per_case must be a number, not {self.units_per_case!r}")
         # Overwriting a table would take whatever lies inside it along.

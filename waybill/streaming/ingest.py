@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from waybill.plans.job import curated_table
 from waybill.plans.layers import curated_layer, processed_layer
-from waybill.settings import Settings
+from waybill.settings import Settings, SettingsError
 from waybill.sinks.partitioned import PartitionedTable
 from waybill.sinks.table import READ_OPTIONS, WRITE_OPTIONS, FileTable
 from waybill.streaming.runtime import StreamingJob, read_arrivals, start
@@ -20,6 +20,8 @@ from waybill.streaming.runtime import StreamingJob, read_arrivals, start
 
 def start_curated(raw: DataFrame, settings: Settings, every: str | None = None) -> StreamingJob:
     """Append the accepted lines of a raw stream to the curated table."""
+    if settings.versioned:
+        raise SettingsError("a stream keeps its own log, so its layers cannot be versioned")
     rows = curated_layer(raw, settings)
     table = curated_table(raw.sparkSession, settings, rows.schema)
     return start(_file_sink(rows, table), table, every)
