@@ -8,7 +8,7 @@ from platform import libc_ver
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,16 @@ BATCH_BYTES = 8 << 20
 CHUNK_BYTES = 2 << 20
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size if it is Spark's default. Jobs call this; operators
+    leave the session alone.
+
+    A batch is held several times over, outside the heap and in Python, by every running task.
+    """
+    if spark.conf.get(BATCH_SETTING).rstrip("b") == str(SPARK_BATCH_BYTES):
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def column(name: str) -> Column:
     """The column with exactly this name, whatever characters it holds."""
     return F.col("`{}`".format(name.replace("`", "``")))
@@ -74,7 +84,6 @@ def with_computed_columns(
             yield from chunks(batch if isinstance(batch, tuple) else (batch,))
         _return_idle_memory()
 
-    _shrink_batches(rows.sparkSession)
     replaced = {name.lower() for name in schema.names}
     kept = [name for name in rows.columns if name.lower() not in replaced]
     holder = "_" * max(map(len, rows.columns)) + "added"
@@ -89,19 +98,35 @@ def map_chunks(rows: DataFrame, compute: Callable, schema: str | StructType) ->
 
     The first column decides where the chunks are cut.
     """
+    return map_partitions(rows, lambda chunks: (compute(*own.columns) for own in chunks), schema)
+
+
+def map_partitions(rows: DataFrame, compute: Callable, schema: str | StructType) -> DataFrame:
+    """The rows that `compute` yields, as arrays, from all chunks of each partition of `rows`."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, high in _cuts(batch.column(0)):
-                yield record_batch(compute(*batch[low:high].columns), arrow_schema)
+        chunks = (batch[low:high] for batch in batches for low, high in _cuts(batch.column(0)))
+        for columns in compute(chunks):
+            yield record_batch(columns, arrow_schema)
         _return_idle_memory()
 
-    _shrink_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
+def map_groups(groups: GroupedData, compute: Callable, schema: str) -> DataFrame:
+    """The rows that `compute(table)` returns, as arrays, for each group of a bounded size."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(group: pa.Table) -> pa.Table:
+        result = record_batch(compute(group), arrow_schema)
+        _return_idle_memory()
+        return pa.Table.from_batches([result])
+
+    return groups.applyInArrow(run, schema)
+
+
 def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     """Arrays or lists as a batch with the types of `schema`."""
     typed = [pa.array(values).cast(field.type) for values, field in zip(columns, schema)]
@@ -147,12 +172,3 @@ def _return_idle_memory() -> None:
     pa.default_memory_pool().release_unused()
     if libc_ver()[0] == "glibc":
         CDLL(None).malloc_trim(0)
-
-
-def _shrink_batches(spark: SparkSession) -> None:
-    """Lower the session's Arrow batch size if it is Spark's default.
-
-    A batch is held several times over, outside the heap and in Python, by every running task.
-    """
-    if spark.conf.get(BATCH_SETTING).rstrip("b") == str(SPARK_BATCH_BYTES):
-        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))

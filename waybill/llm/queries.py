@@ -6,26 +6,31 @@ between runs. The operators themselves return the results in full.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.llm.batches import use_small_batches
 from waybill.llm.decontamination import find_contamination
 from waybill.llm.jaccard import JaccardJoin
 from waybill.llm.languages import fit_dictionaries, identify_language
+from waybill.llm.lexical_search import index_documents, search_documents
 from waybill.llm.license_templates import PHRASES
 from waybill.llm.licenses import scan_licenses
 from waybill.llm.line_dedup import LineDedup
 from waybill.llm.neighbours import build_index, search_index
+from waybill.llm.packing import RetrievalPacking
 from waybill.llm.personal_data import KINDS, PersonalData
 from waybill.llm.sharding import shard_rows
 from waybill.llm.tokens import read_ranks, round_trip
 from waybill.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from waybill.llm.vector_codes import encode_vectors, fit_codebooks
 from waybill.sources.tables import read_table
 from waybill.workspace import materialize, new_folder
 
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY, TOKENIZER = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 SHARDS = 16
 
 
@@ -99,7 +104,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `rejected` marks those without letters or with too narrow a margin to be relied on.
     """
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
+    docs, held_out = _documents(spark, data_dir), in_fold(0, 5)
     dictionaries = fit_dictionaries(docs.where(~held_out))
     return identify_language(docs.select("doc_id", "text"), dictionaries).select(
         "doc_id",
@@ -170,5 +175,51 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match its words best by BM25."""
+    index = index_documents(_texts(spark, data_dir))
+    found = search_documents(index, read_table(spark, data_dir, "benchmark"), k=10)
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as eight codebook entries, with what that loses for it and for its label."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    books = fit_codebooks(vectors)
+    coded = encode_vectors(vectors, books).select("vec_id", "label", "code", "error")
+    coded = materialize(coded.dropna(subset="code"), "vector-codes")
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    labels = materialize(labels, "label-errors")
+    digest = hashlib.sha256(",".join(map(str, books.entries.flat)).encode()).hexdigest()
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 ids of similar documents."""
+    packing = RetrievalPacking(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return packing.pieces(_texts(spark, data_dir), packed=True).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "seed_id",
+        "score",
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return _documents(spark, data_dir).select("doc_id", "text")
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_table(spark, data_dir, "documents")

@@ -27,6 +27,34 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash per span of `data`, made of its length and then eight of its bytes at a time."""
+    eight_from = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+    lengths = ends - starts
+    head = eight_from[starts] & LOW_BYTES[np.minimum(lengths, 8)]
+    hashes = mix(head + lengths.astype(np.uint64) * STEP)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, VECTOR_BYTES, 8):
+        left = lengths[longer] - done
+        piece = eight_from[starts[longer] + done] & LOW_BYTES[np.minimum(left, 8)]
+        hashes[longer] = mix(hashes[longer] ^ piece)
+        longer = longer[left > 8]
+    hashes[longer] = [xxh3_64_intdigest(data[starts[at] : ends[at]]) for at in longer]
+    return hashes
+
+
+def count_pairs(first: np.ndarray, second: np.ndarray) -> tuple:
+    """The distinct pairs of two arrays of 31-bit numbers, ascending, and how often each occurs."""
+    keys = first.astype(np.int64)
+    keys <<= 32
+    keys |= second
+    keys.sort()
+    is_new = np.ones(len(keys) + 1, np.bool_)
+    np.not_equal(keys[1:], keys[:-1], out=is_new[1:-1])
+    keys, counts = keys[is_new[:-1]], np.diff(np.flatnonzero(is_new))
+    return (keys >> 32).astype(np.int32), keys.astype(np.int32), counts.astype(np.int32)
+
+
 class Words:
     """The maximal runs of `alphabet` bytes in each text, with A-Z lower-cased.
 
@@ -53,20 +81,8 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """One hash per word, made of its length and then eight of its bytes at a time."""
-        padded = self.data + bytes(8)
-        eight_from = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-        lengths = self.ends - self.starts
-        head = eight_from[self.starts] & LOW_BYTES[np.minimum(lengths, 8)]
-        hashes = mix(head + lengths.astype(np.uint64) * STEP)
-        longer = np.flatnonzero(lengths > 8)
-        for done in range(8, VECTOR_BYTES, 8):
-            left = lengths[longer] - done
-            piece = eight_from[self.starts[longer] + done] & LOW_BYTES[np.minimum(left, 8)]
-            hashes[longer] = mix(hashes[longer] ^ piece)
-            longer = longer[left > 8]
-        hashes[longer] = [xxh3_64_intdigest(self.word(number)) for number in longer]
-        return hashes
+        """One hash per word."""
+        return span_hashes(self.data, self.starts, self.ends)
 
     def word(self, number: int) -> bytes:
         return self.data[self.starts[number] : self.ends[number]]
