@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm.batches import packed
+from waybill.llm.batches import packed, use_small_batches
 from waybill.llm.decontamination import drop_contaminated
 from waybill.llm.jaccard import JaccardJoin
 from waybill.llm.line_dedup import LineDedup
@@ -26,6 +26,7 @@ from waybill.workspace import materialize_step, release
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that score as toxic. A null or empty text scores as one of no evidence."""
+    use_small_batches(spark)
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, data_dir, "labels")))
 
 
@@ -34,6 +35,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     Null and empty texts stay as they are. Any `n_chars` column is brought up to date.
     """
+    use_small_batches(spark)
     shortened = LineDedup().apply(docs, drop_emptied=True)
     if "n_chars" not in docs.columns:
         return shortened
@@ -42,11 +44,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates. Texts without words all stay."""
+    use_small_batches(spark)
     return JaccardJoin().keep_one(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of a benchmark item. A null or empty text has none."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
@@ -55,6 +59,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     They replace columns of those names. A null text is empty, and so has no tokens.
     """
+    use_small_batches(spark)
     encoded = round_trip(packed(docs, "text"), default_ranks())
     added = {
         "token_ids": F.col("token_ids"),
