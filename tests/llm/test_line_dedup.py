@@ -1,10 +1,14 @@
+import random
+import sys
+import time
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import by_id, documents, kept_extras, prose, table_rows
 from tests.support import data_dir, rows_of
-from waybill.llm.line_dedup import LineDedup
+from waybill.llm.line_dedup import LineDedup, _common_lines
 from waybill.llm.patience import common_blocks
 from waybill.llm.queries import deduplicated_lines
 
@@ -70,6 +74,44 @@ def test_rare_and_frequent_blocks_go_alike(spark, max_holders):
     assert found[2]["deleted_lines"] == [1, 2, 3, 4]
 
 
+@pytest.mark.parametrize("max_holders", [1, 64, sys.maxsize])
+def test_short_repeated_lines_go_as_by_brute_force_at_any_number_of_holders(spark, max_holders):
+    generator, families = random.Random(0), []
+    for _ in range(150):
+        lines = [letter * generator.choice([8, 17, 30, 50]) for letter in "abcde"]
+        families.append([generator.choices(lines, k=generator.randrange(14)) for _ in range(5)])
+    # Three lines that are a block only where they stand together, late in the first text.
+    a, b, c = (letter * 17 for letter in "abc")
+    for copies in (63, 64):
+        first = [a, "x1", b, "x2", c, "x3", a, b, c]
+        families.append([first, *[[a, b, c, f"own {no}"] for no in range(copies)]])
+    texts = [
+        "\n".join(f"{family:03} {line}" for line in lines)
+        for family, members in enumerate(families)
+        for lines in members
+    ]
+    found = by_id(LineDedup(max_holders=max_holders).report(documents(spark, texts)))
+    deleted = {no: row["deleted_lines"] for no, row in found.items()}
+    assert deleted == brute_force(dict(enumerate(texts)))
+
+
+@pytest.mark.parametrize("order", [range(50_000)[::-1], sorted(2 * [*range(25_000)])])
+def test_reversed_and_doubled_lines_align_in_seconds(order):
+    started = time.process_time()
+    blocks = list(_common_lines([[at, at, origin, origin] for at, origin in enumerate(order)]))
+    assert sum(last - first + 1 for first, last in blocks) == len(order)
+    assert time.process_time() - started < 30
+
+
+def test_a_near_copy_goes_whole_and_a_quoting_document_stays(spark):
+    lines = [prose(seed, 60) for seed in range(30)]
+    edited = [f"{line} again" if no % 2 else line for no, line in enumerate(lines[:20])]
+    texts = ["\n".join(own) for own in (lines[:20], edited, lines[6:26])]
+    kept = LineDedup().apply(documents(spark, [*texts, None], True), copy_percent=75)
+    own = "\n".join(lines[20:26])
+    assert rows_of(kept, "doc_id", "text") == [(0, texts[0]), (2, own), (3, None)]
+
+
 def test_odd_rows(spark):
     long = "\n".join(prose(seed, 12) for seed in range(10, 5_000))
     rows = [(1, None), (2, ""), (3, A), (3, A), (None, A), (4, f"{A}\n{B}"), (4, f"{A}\n{B}")]

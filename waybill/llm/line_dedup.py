@@ -1,19 +1,21 @@
 """Deleting the blocks of lines that a document repeats from an earlier one.
 
 A seed is the hash of one line or, as a short line says too little, of the fewest neighbouring
-lines that reach the least block length. Every common block is made of seeds.
+lines that reach the least block length. Every long enough common block is made of seeds.
 
 * A rare seed pairs each of its holders with the earliest one, so pairs grow no faster than seeds.
-  Each pair is aligned by patience diff, and the later document loses the aligned blocks.
-* A frequent seed would send all its holders to one partner. It needs no alignment: it is a common
-  block itself, and goes from every holder but the earliest.
+  A pair's shared seeds are aligned by patience diff, and the later document loses the blocks.
+* A frequent seed is boilerplate, which says nothing about two documents. It needs no alignment: it
+  is a common block itself, and goes from every holder but the earliest.
 
-Only line hashes are paired. The texts are shuffled once, to meet the numbers of their lost lines.
+No match is shorter than a seed, so both ways delete the same lines. A pair carries its shared seeds
+only. The texts are shuffled once, to meet the numbers of their lost lines.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -26,13 +28,12 @@ from xxhash import xxh3_64_intdigest
 
 from waybill.llm.batches import column, map_chunks, once, text_of, unpacked, with_text_columns
 from waybill.llm.patience import common_blocks
+from waybill.llm.words import NON_SPACE, Words
 from waybill.workspace import materialize, release
 
 DOCUMENT = ["id", "version"]
-LINES = (
-    "hashes array<bigint>, lengths array<int>, numbers array<int>, "
-    "seeds array<struct<seed: bigint, first: int, last: int>>"
-)
+LINES = "numbers array<int>, chars bigint, seeds array<struct<seed: bigint, first: int, last: int>>"
+SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -41,11 +42,12 @@ class LineDedup:
 
     Lines end at line feeds and are compared, by 64-bit hash, without their outer white space.
     Blank lines are skipped in comparisons, and go if the lines on both sides do. Repeats within
-    one document stay. A seed is rare up to `max_holders` occurrences.
+    one document stay. A seed is rare up to `max_holders` occurrences, which changes no result.
 
     The earlier document is the one with the smaller id. Rows with the same id never delete from
     each other, so repeated rows get the same result. A row with a null id takes no part, and a
-    null, empty or blank text is returned as it is.
+    null, empty or blank text is returned as it is. Long texts are aligned whole. Other columns pass
+    through, whatever their names, and an empty table gives no rows.
     """
 
     id: str = "doc_id"
@@ -53,12 +55,18 @@ class LineDedup:
     min_chars: int = 50
     max_holders: int = 64
 
-    def apply(self, docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
+    def apply(
+        self, docs: DataFrame, drop_emptied: bool = False, copy_percent: int | None = None
+    ) -> DataFrame:
         """`docs` with their texts shortened, and no column added.
 
         With `drop_emptied`, those that lost lines and have nothing left but white space go.
+
+        Of a near copy only the edited lines would be left, which no later step could link to the
+        original. With `copy_percent`, a document goes whole if its word shingles reach that Jaccard
+        similarity with the document, of a like length, that it shares the most seeds with.
         """
-        rows = self._shortened(docs)
+        rows = self._shortened(docs, copy_percent).where(F.isnull("is_copy"))
         if drop_emptied:
             rows = rows.where(F.isnull("deleted") | F.col("text").rlike(r"(?U)\S"))
         return unpacked(rows, docs.columns, self.text, F.col("text"))
@@ -69,11 +77,11 @@ class LineDedup:
         deleted = F.coalesce("deleted", F.array().cast("array<int>"))
         return rows.select(F.col("id").alias(self.id), "text", deleted.alias("deleted_lines"))
 
-    def _shortened(self, docs: DataFrame) -> DataFrame:
+    def _shortened(self, docs: DataFrame, copy_percent: int | None = None) -> DataFrame:
         others = [column(name) for name in docs.columns if name != self.text]
         rows = docs.select(column(self.id), column(self.text), F.struct(*others))
         rows = rows.toDF("id", "text", "row").withColumn("version", F.xxhash64(text_of("text")))
-        rows = rows.join(self._deletions(rows.drop("row")), DOCUMENT, "left")
+        rows = rows.join(self._deletions(rows.drop("row"), copy_percent), DOCUMENT, "left")
 
         def without_deleted(lines: Column) -> Column:
             kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "deleted")
@@ -82,37 +90,66 @@ class LineDedup:
         rest = once(F.split("text", "\n"), without_deleted)
         return rows.withColumn("text", F.when(F.isnull("deleted"), F.col("text")).otherwise(rest))
 
-    def _deletions(self, rows: DataFrame) -> DataFrame:
-        """Per document that loses lines, their numbers."""
-        describe, align = partial(_describe, self.min_chars), partial(_align, self.min_chars)
-        lines = with_text_columns(rows.dropna(subset="id"), "text", LINES, describe)
+    def _deletions(self, rows: DataFrame, copy_percent: int | None) -> DataFrame:
+        """Per document that loses lines, their numbers, and `is_copy` if it is to go whole."""
+        rows = rows.dropna(subset="id")
+        lines = with_text_columns(rows, "text", LINES, partial(_describe, self.min_chars))
         lines = materialize(lines.drop("text").dropDuplicates(DOCUMENT), "lines")
-        seeds = lines.select(*DOCUMENT, F.inline("seeds"))
-        holders = seeds.groupBy("seed").agg(
-            F.count("*").alias("holders"), F.min("id").alias("partner")
-        )
+        seeds = lines.select(*DOCUMENT, "chars", F.inline("seeds"))
+        earliest = F.min(F.struct("id", "first", "last", "chars")).alias("partner")
+        holders = seeds.groupBy("seed").agg(F.count("*").alias("holders"), earliest)
         holders = materialize(holders.where(F.col("holders") > 1), "shared-seeds")
-        later = seeds.join(holders, "seed").where(F.col("id") > F.col("partner"))
+        later = seeds.join(holders, "seed").where(F.col("id") > F.col("partner.id"))
         later = materialize(later.drop("seed"), "repeated-seeds")
 
         rare = F.col("holders") <= self.max_holders
-        pairs = later.where(rare).select(*DOCUMENT, "partner").distinct()
-        pairs = pairs.join(lines.drop("seeds", "numbers"), DOCUMENT).join(
-            lines.select(F.col("id").alias("partner"), F.col("hashes").alias("old")), "partner"
-        )
-        pairs = pairs.select("old", "hashes", "lengths", *DOCUMENT)
+        shared = F.collect_list(F.array("first", "last", "partner.first", "partner.last"))
+        pairs = later.where(rare).groupBy(*DOCUMENT, F.col("partner.id").alias("earlier"))
+        pairs = pairs.agg(shared.alias("shared")).select("shared", *DOCUMENT)
         frequent = later.where(~rare).select(*DOCUMENT, "first", "last")
-        blocks = map_chunks(pairs, align, frequent.schema).union(frequent)
+        blocks = map_chunks(pairs, _align, frequent.schema).union(frequent)
 
         lost = blocks.select(*DOCUMENT, F.explode(F.sequence("first", "last")).alias("place"))
         lost = lost.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set("place")).alias("places"))
         lost = lost.join(lines.select(*DOCUMENT, "numbers"), DOCUMENT)
+        if copy_percent is None:
+            lost = lost.withColumn("is_copy", F.lit(None).cast("boolean"))
+        else:
+            lost = lost.join(_near_copies(rows, later, copy_percent), DOCUMENT, "left")
         deleted = F.flatten(F.transform("places", _with_blanks_after)).alias("deleted")
-        deleted = materialize(lost.select(*DOCUMENT, deleted), "deleted-lines")
+        deleted = materialize(lost.select(*DOCUMENT, deleted, "is_copy"), "deleted-lines")
         release(lines, holders, later)
         return deleted
 
 
+def _near_copies(rows: DataFrame, later: DataFrame, percent: int) -> DataFrame:
+    """The documents that are near copies of their main partner, verified on both whole texts."""
+    sizes = "chars", "partner.chars"
+    alike = later.where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+    partners = alike.groupBy(*DOCUMENT, F.col("partner.id").alias("earlier")).count()
+    main = F.min(F.struct(-F.col("count"), "earlier"))["earlier"].alias("earlier")
+    pairs = materialize(partners.groupBy(*DOCUMENT).agg(main), "main-partners")
+    paired = materialize(pairs.select("id").union(pairs.select("earlier")).distinct(), "paired")
+    texts = materialize(rows.join(paired, "id", "left_semi").dropna(), "paired-texts")
+    originals = texts.select("id", "text").toDF("earlier", "original")
+    pairs = pairs.join(originals, "earlier").join(texts, DOCUMENT)
+
+    def verify(copies: pa.Array, originals: pa.Array, ids: pa.Array, versions: pa.Array) -> tuple:
+        sets = zip(_shingle_sets(copies), _shingle_sets(originals))
+        similar = pa.array([100 * len(new & old) >= percent * len(new | old) for new, old in sets])
+        return ids.filter(similar), versions.filter(similar)
+
+    pairs = pairs.select("text", "original", *DOCUMENT)
+    copies = map_chunks(pairs, verify, pairs.select(DOCUMENT).schema)
+    return copies.distinct().withColumn("is_copy", F.lit(True))
+
+
+def _shingle_sets(texts: pa.Array) -> Iterator[set]:
+    words = Words(texts, NON_SPACE)
+    at, hashes = words.windows(SHINGLE_WORDS)
+    return (set(own.tolist()) for own in np.split(hashes, at.searchsorted(words.first[1:-1])))
+
+
 def _with_blanks_after(place: Column, order: Column) -> Column:
     """The number of a lost line, and of the blank lines up to the next if that is lost too."""
     number, next_lost = F.get("numbers", place), F.get("places", order + 1) == place + 1
@@ -123,13 +160,12 @@ def _describe(min_chars: int, texts: pa.Array) -> zip:
     return zip(*[_lines(text, min_chars) for text in texts.to_pylist()])
 
 
-def _lines(text: str, min_chars: int) -> tuple[list, list, list, list]:
-    """The hash, length and number of each line that is not blank, and the seeds by place."""
+def _lines(text: str, min_chars: int) -> tuple[list, int, list]:
+    """The numbers of the lines that are not blank, their characters, and the seeds by place."""
     stripped = [line.strip() for line in text.split("\n")]
     numbers = [number for number, line in enumerate(stripped) if line]
     lines = [stripped[number] for number in numbers]
-    lengths = list(map(len, lines))
-    hashes, before = list(map(_hash, lines)), [0, *accumulate(lengths)]
+    before = [0, *accumulate(map(len, lines))]
 
     runs = set()
     for at in range(len(lines)):
@@ -140,48 +176,43 @@ def _lines(text: str, min_chars: int) -> tuple[list, list, list, list]:
         for low, high in sorted(runs)
         if low >= 0 and high <= len(lines)
     ]
-    return hashes, lengths, numbers, seeds
+    return numbers, before[-1], seeds
 
 
-def _align(min_chars: int, old, hashes, lengths, ids, versions) -> tuple:
-    """One row per long common block of each pair, with the places of its first and last line."""
-    pairs = zip(old.to_pylist(), hashes.to_pylist(), lengths.to_pylist())
-    found = [
-        (pair, low, high - 1)
-        for pair, sides in enumerate(pairs)
-        for low, high in _long_blocks(*sides, min_chars)
-    ]
+def _align(shared: pa.Array, ids: pa.Array, versions: pa.Array) -> tuple:
+    """One row per common block of each pair, with the places of its first and last line."""
+    pairs = enumerate(shared.to_pylist())
+    found = [(pair, *block) for pair, seeds in pairs for block in _common_lines(sorted(seeds))]
     pair, first, last = np.array(found, np.int64).reshape(-1, 3).T
     return ids.take(pair), versions.take(pair), first, last
 
 
-def _long_blocks(earlier: list, later: list, lengths: list, min_chars: int) -> list[tuple]:
-    """An alignment keeps the order of lines, so what it leaves is aligned again for the blocks
-    that were moved or repeated, until no line in common is left."""
-    blocks, gaps, known = [], [(0, len(later))], set(earlier)
+def _common_lines(seeds: list[list[int]]) -> Iterator[tuple[int, int]]:
+    """The later document's common blocks, from each shared seed's lines there and in the earlier.
+
+    An alignment keeps the order of lines, so what it leaves is aligned again for the blocks that
+    were moved or repeated. Such a gap is at most half of the one before, or a text in reverse order
+    would take one alignment of nearly everything for each of its lines.
+    """
+    origins, gaps = [tuple(seed[2:]) for seed in seeds], [(0, len(seeds))]
     while gaps:
         low, high = gaps.pop()
-        if known.isdisjoint(later[low:high]):
-            continue
-        done = low
-        for left, right, length in common_blocks(earlier, later[low:high]):
-            start, end = _widened(earlier, later, left, low + right, length)
-            if sum(lengths[start:end]) >= min_chars:
-                blocks.append((start, end))
-            gaps.append((done, low + right))
-            done = low + right + length
-        gaps.append((done, high))
-    return blocks
-
-
-def _widened(earlier: list, later: list, left: int, right: int, length: int) -> tuple[int, int]:
-    """A block's range in `later`, with any equal lines around it that other blocks had taken."""
-    while left and right and earlier[left - 1] == later[right - 1]:
-        left, right, length = left - 1, right - 1, length + 1
-    most = min(len(earlier) - left, len(later) - right)
-    while length < most and earlier[left + length] == later[right + length]:
-        length += 1
-    return right, right + length
+        later, done, half = origins[low:high], low, (high - low + 1) // 2
+        for _, right, length in [*common_blocks(sorted(set(later)), later), (0, len(later), 0)]:
+            start = low + right
+            gaps += [(at, min(at + half, start)) for at in range(done, start, half)]
+            yield from _unbroken(seeds[start : (done := start + length)])
+
+
+def _unbroken(seeds: list[list[int]]) -> list[list[int]]:
+    """The runs of lines that aligned seeds cover. Lines of the document's own may lie between."""
+    runs = []
+    for first, last, *_ in seeds:
+        if runs and first <= runs[-1][1] + 1:
+            runs[-1][1] = max(runs[-1][1], last)
+        else:
+            runs.append([first, last])
+    return runs
 
 
 def _hash(line: str) -> int:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Hashable, Sequence
+from itertools import chain
+from operator import itemgetter
 
 
 def common_blocks(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[tuple[int, int, int]]:
@@ -35,7 +37,7 @@ def common_blocks(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[tupl
 
 
 def _anchors(old: Sequence, old_range: range, new: Sequence, new_range: range) -> list:
-    """Places of the items unique on both sides or, if none is, of the rarest common item."""
+    """Places of the items unique on both sides or, if none is, of the rarest common ones."""
     if not old_range or not new_range:
         return []
     in_old, in_new = defaultdict(list), defaultdict(list)
@@ -45,10 +47,9 @@ def _anchors(old: Sequence, old_range: range, new: Sequence, new_range: range) -
         if new[at] in in_old:
             in_new[new[at]].append(at)
     common = [(in_old[item], places) for item, places in in_new.items()]
-    unique = [(left[0], right[0]) for left, right in common if len(left) == len(right) == 1]
-    if unique or not common:
-        return unique
-    return list(zip(*min(common, key=lambda places: len(places[0]) + len(places[1]))))
+    fewest = min((len(left) + len(right) for left, right in common), default=0)
+    rarest = [zip(left, right) for left, right in common if len(left) + len(right) == fewest]
+    return sorted(chain.from_iterable(rarest), key=itemgetter(1))
 
 
 def _longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
