@@ -1,19 +1,31 @@
+import math
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from tests.llm.support import by_id, documents, kept_extras, prose, table_rows
 from tests.support import data_dir, frame
-from waybill.llm.block_max import BlockMaxIndex
+from waybill.llm.block_max import BlockMaxIndex, Vectors
 from waybill.llm.queries import toxicity_scores
 from waybill.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from waybill.sources.tables import read_table
 
 # Stand-ins for insults, made up for the test.
 INSULTS = ("grimlock", "snarfle")
 LABELS = "doc_id bigint, toxic int"
 
 
+def sparse(dense: np.ndarray) -> Vectors:
+    return Vectors(*np.nonzero(dense), dense[dense > 0], len(dense))
+
+
+def words(text: str) -> Counter:
+    return Counter(re.findall(rb"[0-9a-z\x80-\xff]+", text.lower().encode()))
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     texts = [prose(no, 40) + (f" {INSULTS[no % 2]}" if no % 5 == 0 else "") for no in range(300)]
@@ -28,26 +40,54 @@ def model(corpus):
     return fit_toxicity(*corpus)
 
 
+@pytest.mark.parametrize("long_lists", [0, 10, 40])
 @pytest.mark.parametrize("seed", range(5))
-def test_the_index_finds_exactly_the_top_products(seed):
+def test_the_index_finds_exactly_the_top_products(seed, long_lists):
     generator = np.random.default_rng(seed)
     dense = generator.integers(1, 5, (3_000, 40)) * (generator.random((3_000, 40)) < 0.1) / 4
-    vector, term = np.nonzero(dense)
-    index = BlockMaxIndex.of(vector, term, dense[vector, term], 40)
-    for query in dense[:60]:
+    index = BlockMaxIndex.of(sparse(dense), 40, long_lists)
+    nearest = index.search(sparse(dense[:400]), 7)
+    assert nearest.blocks_opened < 400 * len(index.blocks)
+    for query, found, scores in zip(dense, nearest.vectors, nearest.products):
         products = dense @ query
         expected = np.argsort(-products, kind="stable")[: min(7, np.count_nonzero(products))]
-        found, scores = index.search(np.flatnonzero(query), query[query > 0], 7)
-        assert found.tolist() == expected.tolist()
-        assert scores.tolist() == products[expected].tolist()
-
-
-def test_evidence_is_the_nearest_examples_by_cosine(spark, model):
-    row = score_toxicity(documents(spark, [f"You {INSULTS[0].upper()}, you"]), model).first()
-    idf = np.log((1 + 304) / (1 + 31)) + 1
-    cosine = idf / np.hypot(idf, 3**0.5) * idf / np.hypot(idf, 41**0.5)
-    assert [(own.id, own.label) for own in row.evidence] == [(no, 1) for no in range(0, 150, 10)]
-    assert row.evidence[0].cosine == pytest.approx(cosine) and row.score > 0.9
+        assert found[scores > 0].tolist() == expected.tolist()
+        assert scores[scores > 0].tolist() == products[expected].tolist()
+
+
+def test_neighbours_and_cosines_of_the_documents_are_those_of_plain_tf_idf(spark):
+    docs, labels = [read_table(spark, data_dir("sf0.01"), name) for name in ("documents", "labels")]
+    model = fit_toxicity(docs, labels, emphasis=1)
+    found = by_id(score_toxicity(docs, model))
+    counts = {no: words(row["text"]) for no, row in found.items()}
+    known = {term for no in model.ids for term in counts[no]}
+    holders = Counter(term for own in counts.values() for term in own.keys() & known)
+    columns = {term: no for no, term in enumerate(known)}
+
+    def vector(own: Counter) -> np.ndarray:
+        idf = {term: math.log((1 + len(counts)) / (1 + holders.get(term, 1))) + 1 for term in own}
+        weights = {term: (1 + math.log(own[term])) * idf[term] for term in own}
+        dense, shared = np.zeros(len(known)), list(own.keys() & known)
+        dense[[columns[term] for term in shared]] = [weights[term] for term in shared]
+        return dense / (math.hypot(*weights.values()) or 1)
+
+    examples = np.array([vector(counts[no]) for no in model.ids]).T.copy()
+    for no, row in found.items():
+        own = vector(counts[no])
+        cosines = dict(zip(model.ids, own[own > 0] @ examples[own > 0]))
+        best = sorted(filter(None, cosines.values()), reverse=True)[:15]
+        assert [own["cosine"] for own in row["evidence"]] == pytest.approx(best, abs=1e-6)
+        assert [cosines[own["id"]] for own in row["evidence"]] == pytest.approx(best, abs=1e-6)
+
+
+def test_telling_terms_weigh_more_and_clean_texts_have_evidence_too(spark, model):
+    texts = [f"You {INSULTS[0].upper()}, you", prose(1, 40)]
+    toxic, clean = score_toxicity(documents(spark, texts), model).sort("doc_id").collect()
+    assert len(toxic.evidence) == 15 and toxic.score > 0.9
+    assert {(own.id % 10, own.label) for own in toxic.evidence} == {(0, 1)}
+    assert tuple(clean.evidence[0]) == (1, 0, pytest.approx(1, abs=1e-6)) and clean.score < 0.1
+    idf = [np.log((1 + 304) / (1 + holders)) + 1 for holders in (1, 31, 30)]
+    assert np.sort(model.weights)[-3:] == pytest.approx([idf[0], 8 * idf[1], 8 * idf[2]])
 
 
 def test_odd_texts(spark, model):
@@ -55,7 +95,7 @@ def test_odd_texts(spark, model):
     texts = [None, "", long, f"{long} {' '.join(INSULTS * 800)}", INSULTS[1], INSULTS[1]]
     docs = documents(spark, texts, clashing=True)
     scores = [row["score"] for _, row in sorted(by_id(score_toxicity(docs, model)).items())]
-    assert scores[0] == scores[1] == scores[2] < 0.1 < scores[3] and scores[4] == scores[5] > 0.9
+    assert scores[2] < scores[0] == scores[1] < 0.1 < scores[3] and scores[4] == scores[5] > 0.9
     kept = drop_toxic(docs, model)
     assert {0, 1, 2} <= by_id(kept).keys() <= {0, 1, 2, 3} and kept_extras(kept)
     assert score_toxicity(docs.limit(0), model).collect() == []
@@ -63,7 +103,8 @@ def test_odd_texts(spark, model):
 
 def test_the_sample_is_bounded(corpus):
     assert len(fit_toxicity(*corpus, max_examples=100).ids) <= 100
-    assert len(fit_toxicity(*corpus, max_postings=30).index.weights) <= 30
+    index = fit_toxicity(*corpus, max_postings=300).index
+    assert 200 < len(index.weights) + np.count_nonzero(index.blocks) <= 300
 
 
 def test_without_both_kinds_of_examples_nothing_is_toxic(spark, corpus):

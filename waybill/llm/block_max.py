@@ -1,70 +1,133 @@
 """Exact top-k inner products through a block-max inverted index.
 
 After Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011). Vectors are
-grouped in blocks, and each term keeps its largest weight in each block. Those give an upper bound
-per block, so a search opens the most promising blocks first and never opens most of the others.
+grouped in blocks, and each long list keeps its largest weight in each block. A short list has about
+one posting per block, which is its own maximum, and is simply added up. Together they bound what a
+block can score, so a search opens its most promising blocks first, and of the others only those
+that could still reach the top. Many searches advance together, so a block is opened once for all.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from waybill.llm.batches import spread
 
 BLOCK = 64
-# A bound and a score are sums in different orders, so they may differ in their last digits.
-ROUNDING = 1e-12
+LONG_LISTS = 1_024
+# Searches go in batches that keep this many scores, and add up this many postings at a time.
+BATCH_SCORES, BATCH_POSTINGS = 1 << 20, 1 << 16
+
+
+class Vectors(NamedTuple):
+    """`count` sparse vectors, as one entry per positive weight, in order of vector."""
+
+    vector: np.ndarray
+    term: np.ndarray
+    weight: np.ndarray
+    count: int
+
+
+class Nearest(NamedTuple):
+    """One row per search: vectors and their products, best first and padded with products of 0."""
+
+    vectors: np.ndarray
+    products: np.ndarray
+    blocks_opened: int
 
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """Postings of positive weights, by term and then by place.
+    """`vectors[place]` is a vector's number, and `row_of` numbers the terms with long lists.
 
-    `vectors[place]` is a vector's number, and the postings of a term in a block are those from
-    `bounds[term, block]` to the next bound.
+    `blocks[block, row]` holds such a term's weights in a block, and `maxima[row, block]` the
+    largest of them. Any other term's postings are those from `starts[term]` to the next start.
     """
 
     vectors: np.ndarray
+    row_of: np.ndarray
+    blocks: np.ndarray
+    maxima: np.ndarray
+    starts: np.ndarray
     places: np.ndarray
     weights: np.ndarray
-    bounds: np.ndarray
-    maxima: np.ndarray
 
     @classmethod
-    def of(cls, vector: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: int):
-        """The index of sparse vectors, given as one entry per non-zero weight."""
-        # Vectors with the same heaviest term are neighbours, which tightens the bounds.
-        by_weight = np.lexsort((-weight, vector))
-        vectors, heaviest, vector_no = np.unique(vector[by_weight], True, True)
-        order = np.lexsort((-weight[by_weight][heaviest], term[by_weight][heaviest]))
-        place, term, weight = np.argsort(order)[vector_no], term[by_weight], weight[by_weight]
-
-        blocks = len(vectors) // BLOCK + 1
-        maxima = np.zeros((terms, blocks))
-        np.maximum.at(maxima, (term, place // BLOCK), weight)
-        postings = np.lexsort((place, term))
-        cells = (term * (blocks + 1) + place // BLOCK)[postings]
-        bounds = cells.searchsorted(np.arange(terms * (blocks + 1))).reshape(terms, blocks + 1)
-        return cls(vectors[order], place[postings], weight[postings], bounds, maxima)
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple:
-        """The `k` vectors with the largest positive products, and those. Ties go by number."""
-        limits = weights @ self.maxima[terms]
-        waiting = np.argsort(-limits)[: np.count_nonzero(limits)]
-        best, products, step = np.empty(0, np.int64), np.empty(0), 8
-        while len(waiting):
-            opened, waiting, step = waiting[:step], waiting[step:], 4 * step
-            first = self.bounds[terms[:, None], opened]
-            counts = self.bounds[terms[:, None], opened + 1] - first
-            postings = spread(first.ravel(), counts.ravel())
-            shares = self.weights[postings] * np.repeat(weights, counts.sum(axis=1))
-            places, place_no = np.unique(self.places[postings], return_inverse=True)
-            best = np.concatenate([best, self.vectors[places]])
-            products = np.concatenate([products, np.bincount(place_no, shares)])
-            top = np.lexsort((best, -products))[:k]
-            best, products = best[top], products[top]
-            if len(best) == k:
-                waiting = waiting[limits[waiting] >= products[-1] - ROUNDING]
-        return best, products
+    def of(cls, vectors: Vectors, terms: int, long_lists: int = LONG_LISTS) -> BlockMaxIndex:
+        """The index of vectors over this many terms. Weights are kept in single precision."""
+        vector, term, weight, count = vectors
+        longest = np.argsort(-np.bincount(term, minlength=terms), kind="stable")[:long_lists]
+        row_of = np.full(terms, -1, np.int32)
+        row_of[longest] = np.arange(len(longest))
+        is_long = row_of[term] >= 0
+        dense = np.zeros(((count // BLOCK + 1) * BLOCK, len(longest) + 1), np.float32)
+        dense[vector[is_long], row_of[term[is_long]]] = weight[is_long]
+
+        # Vectors with the same commonest term, at a like weight, are neighbours. That keeps
+        # languages apart, which tightens the bounds.
+        commonest = (dense > 0).argmax(axis=1)
+        order = np.lexsort((dense[np.arange(len(dense)), commonest], commonest))
+        blocks = dense[order].reshape(-1, BLOCK, dense.shape[1]).transpose(0, 2, 1).copy()
+
+        short = np.flatnonzero(~is_long)
+        short = short[np.argsort(term[short])]
+        starts = np.append(0, np.bincount(term[short], minlength=terms).cumsum())
+        places = np.argsort(order).astype(np.int32)[vector[short]]
+        maxima = blocks.max(axis=2).T.astype(float)
+        return cls(order, row_of, blocks, maxima, starts, places, weight[short].astype(np.float32))
+
+    def search(self, queries: Vectors, k: int) -> Nearest:
+        """For each query, the `k` vectors with the largest positive products. Ties go by number."""
+        found, products = np.zeros((queries.count, k), np.int64), np.zeros((queries.count, k))
+        step, opened = max(BATCH_SCORES // len(self.vectors), 1), 0
+        for first in range(0, queries.count, step):
+            own = slice(*queries.vector.searchsorted([first, first + step]))
+            entries = queries.vector[own] - first, queries.term[own], queries.weight[own]
+            batch = Vectors(*entries, min(step, queries.count - first))
+            query, vector, product, blocks = self._contenders(batch, k)
+
+            order = np.lexsort((vector, -product, query))
+            rank = np.arange(len(query)) - query.searchsorted(query)
+            best, cells = order[rank < k], (first + query[rank < k], rank[rank < k])
+            found[cells], products[cells], opened = vector[best], product[best], opened + blocks
+        return Nearest(found, products, opened)
+
+    def _contenders(self, queries: Vectors, k: int) -> tuple:
+        """Query, vector and product of all that reach the kth best of the first blocks opened."""
+        query, term, weight, count = queries
+        is_long = self.row_of[term] >= 0
+        dense = np.zeros((count, len(self.maxima)))
+        dense[query[is_long], self.row_of[term[is_long]]] = weight[is_long]
+        scores = self._short_sums(queries).reshape(count, len(self.blocks), BLOCK)
+        bounds = scores.max(axis=2) + dense @ self.maxima
+
+        def open_blocks(wanted: np.ndarray) -> None:
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                rows = np.flatnonzero(wanted[:, block])
+                scores[rows, block] += dense[rows] @ self.blocks[block]
+
+        promising = bounds >= np.quantile(bounds, 0.9, axis=1, keepdims=True)
+        open_blocks(promising & (bounds > 0))
+        # A closed block's sums are incomplete, and so can only make this lower.
+        flat = scores.reshape(count, -1)
+        kth = np.partition(flat, -min(k, flat.shape[1]))[:, -min(k, flat.shape[1]), None]
+        kth = np.maximum(kth, np.finfo(float).tiny)
+        open_blocks(~promising & (bounds >= kth))
+        query, place = np.nonzero(flat >= kth)
+        opened = np.count_nonzero((promising & (bounds > 0)) | (bounds >= kth))
+        return query, self.vectors[place], flat[query, place], opened
+
+    def _short_sums(self, queries: Vectors) -> np.ndarray:
+        """Each query's products with all vectors over the short lists alone."""
+        query, term, weight, count = queries
+        sizes = self.starts[term + 1] - self.starts[term]
+        sums = np.zeros(count * len(self.vectors))
+        cuts = np.flatnonzero(np.diff(sizes.cumsum() // BATCH_POSTINGS)) + 1
+        for own in map(slice, [0, *cuts], [*cuts, len(term)]):
+            postings = spread(self.starts[term[own]], sizes[own])
+            cells = np.repeat(query[own] * len(self.vectors), sizes[own]) + self.places[postings]
+            np.add.at(sums, cells, np.repeat(weight[own], sizes[own]) * self.weights[postings])
+        return sums

@@ -1,45 +1,54 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
-Over all words, the nearest text is one on the same subject, toxic or not. So the coordinates are
-the terms that the labels show to go with toxicity. A text's other words are one more coordinate
-that it shares with no other text, so a stray term in a long text makes it near to nothing.
+Every word of a text is a coordinate, and every word of every example is indexed. By plain TF-IDF
+the nearest text is one on the same subject, toxic or not, so the terms that the labels show to go
+with toxicity weigh a number of times more, in the examples and in the scored texts alike.
 
 Neighbours vote with their cosine. A logistic curve turns the votes into a probability; it is fitted
-on examples that took no part in choosing the terms or neighbours they are judged by.
+on examples that took no part in choosing the emphasis or neighbours they are judged by.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.llm.batches import column, lists, map_chunks, packed, text_of, with_text_columns
-from waybill.llm.block_max import BlockMaxIndex
-from waybill.llm.words import Words
+from waybill.llm.batches import column, lists, map_partitions, packed, text_of, with_text_columns
+from waybill.llm.block_max import BlockMaxIndex, Nearest, Vectors
+from waybill.llm.words import Words, count_pairs
 from waybill.workspace import materialize, release
 
 THRESHOLD = 0.7
 FOLDS = 3
+# Terms are counted in the examples of each fold and label, and in one more group: all documents.
+CORPUS = 2 * FOLDS
 # The likelihood-ratio statistic of one chance in a thousand.
 SIGNIFICANT = 10.83
 # A term's holders must be toxic by this much of the way from the overall share to all of them.
 MIN_LIFT = 0.6
 # What the curve leans to without evidence: the weights of toxic and clean votes, and the constant.
 PRIOR, PRIOR_STRENGTH = np.array([4.0, -4.0, 0.0]), 0.3
+# Weights are multiples of this. Their products then add up without rounding, in any order.
+GRAIN = 2.0**-24
 SCORED = "score double, evidence array<struct<id: bigint, label: int, cosine: double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Term hashes with their inverse document frequencies, the examples, and the curve."""
+    """The examples, their sorted term hashes, and the curve.
+
+    `weights` holds each term's inverse document frequency, with any emphasis, and then that of a
+    term which no example has. Such a term counts as one that a single document holds.
+    """
 
     terms: np.ndarray
-    idf: np.ndarray
+    weights: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
     index: BlockMaxIndex
@@ -54,78 +63,48 @@ def fit_toxicity(
     text: str = "text",
     label: str = "toxic",
     neighbours: int = 15,
+    emphasis: float = 8.0,
     max_examples: int = 20_000,
-    max_terms: int = 4_096,
-    max_postings: int = 2_000_000,
+    max_postings: int = 1_000_000,
 ) -> ToxicityModel:
     """Learn from the documents that `labels`, by integer id, marks 1 (toxic) or 0.
 
-    The examples are a bounded sample: the `max_examples` labelled ids with the smallest hashes,
-    and of those as many as have `max_postings` term weights in all. Document frequencies are
-    counted over all of `docs`. Null ids and other labels are ignored. Equal texts are one example,
-    and conflicting labels count as toxic. Without examples of both kinds there are no terms, and
-    every text gets the same score: 0.5 if there is no example at all.
+    The sample is bounded: the `max_examples` labelled ids with the smallest hashes. They decide
+    which terms get the `emphasis`; 1 leaves plain TF-IDF. Of each label, as many whole texts as fit
+    half of `max_postings` distinct words become the examples. Document frequencies are counted over
+    all of `docs`. Null ids and other labels are ignored. Equal texts are one example, and
+    conflicting labels count as toxic. If a table is empty, every text will score 0.5.
     """
     texts = docs.select(text_of(text), column(id).cast("bigint")).toDF("text", "id")
     marked = labels.select(column(id).cast("bigint"), column(label).cast("int")).toDF("id", "label")
     marked = marked.dropna().where(F.col("label").isin(0, 1)).groupBy("id")
     sample = marked.agg(F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id")
-    examples = texts.join(F.broadcast(sample.limit(max_examples)), "id").groupBy("text")
-    examples = examples.agg(F.min("id").alias("id"), F.max("label").alias("label"))
-    examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
-    examples = materialize(examples, "examples")
-
-    terms, chosen = _choose_terms(examples, max_terms)
-    idf = _inverse_frequencies(texts.select("text"), terms)
-    table = _term_counts(examples, terms, max_postings)
-    release(examples)
-    ids, kinds, folds, words = [table[name].to_numpy() for name in ("id", "label", "fold", "words")]
-    example = pc.list_parent_indices(table["terms"].combine_chunks()).to_numpy()
-    term, count = [pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts")]
-
-    def vectors(own: np.ndarray, usable: np.ndarray) -> tuple:
-        kept = own[example] & usable[term]
-        entries = example[kept], term[kept]
-        return *entries, _weights(*entries, count[kept], idf, words)
-
-    votes = np.zeros((len(ids), 2))
-    for fold in range(FOLDS):
-        index = BlockMaxIndex.of(*vectors(folds != fold, chosen[fold]), len(terms))
-        left_out = vectors(folds == fold, chosen[fold])
-        for own, found, cosines in _nearest(index, *left_out, neighbours):
-            votes[own] = _votes(kinds[found], cosines)
+    sample = texts.join(F.broadcast(sample.limit(max_examples)), "id").groupBy("text")
+    sample = sample.agg(F.min("id").alias("id"), F.max("label").alias("label"))
+    sample = sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
+    sample = materialize(sample, "labelled-sample")
 
-    final = np.flatnonzero(chosen[FOLDS])
-    example_no, term_no, weights = vectors(np.ones(len(ids), np.bool_), chosen[FOLDS])
-    index = BlockMaxIndex.of(example_no, final.searchsorted(term_no), weights, len(final))
-    curve = _fit_curve(votes, kinds)
-    return ToxicityModel(terms[final], idf[final], ids, kinds, index, neighbours, curve)
+    examples = _examples(sample, max_postings)
+    terms = np.sort(pc.unique(pc.list_flatten(examples["terms"])).to_numpy())
+    groups = sample.select("text", (2 * F.col("fold") + F.col("label")).alias("group"))
+    holders = _count_holders(groups.union(texts.select("text", F.lit(CORPUS))), terms)
+    release(sample)
+    return _model(examples, terms, holders, neighbours, emphasis)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """`docs` with `score`, from 0 to 1, and `evidence`, which replace columns of those names.
 
     `evidence` lists the nearest examples with their label and cosine, nearest first and ties to
-    the smaller id. A null or empty text, like any without one of the model's terms, has none, and
-    gets the score of such texts among the examples. Every row is judged alone, repeated or not.
+    the smaller id. A null or empty text, like any that shares no word with an example, has none.
+    Every row is judged alone and whole, however long or often repeated. No rows give no rows.
     """
     context = docs.sparkSession.sparkContext
     shared = context.broadcast({**vars(model), "index": vars(model.index)})
 
     def score(texts: pa.Array) -> tuple:
-        own = ToxicityModel(**{**shared.value, "index": BlockMaxIndex(**shared.value["index"])})
-        text_no, term, count, words = _count_terms(texts, own.terms)
-        weights = _weights(text_no, term, count, own.idf, words)
-        votes, sizes = np.zeros((len(texts), 2)), np.zeros(len(texts), np.int64)
-        examples, nearness = [np.empty(0, np.int64)], [np.empty(0)]
-        for no, found, cosines in _nearest(own.index, text_no, term, weights, own.neighbours):
-            votes[no], sizes[no] = _votes(own.labels[found], cosines), len(found)
-            examples.append(found)
-            nearness.append(cosines)
-        examples = np.concatenate(examples)
-        fields = [own.ids[examples], own.labels[examples], np.concatenate(nearness)]
-        evidence = pa.StructArray.from_arrays(fields, ["id", "label", "cosine"])
-        return _probability(votes, own.curve), lists(evidence, sizes)
+        index = BlockMaxIndex(**shared.value["index"])
+        return _score(texts, ToxicityModel(**{**shared.value, "index": index}))
 
     return with_text_columns(docs, text, SCORED, score)
 
@@ -138,106 +117,121 @@ def drop_toxic(
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words(pc.utf8_lower(texts))
-
-
-def _choose_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """Term hashes, and which are chosen by the examples outside each fold and by all of them."""
-    cells = 2 * FOLDS
-    examples = examples.select("text", (2 * F.col("fold") + F.col("label")).alias("cell"))
-
-    def holders(texts: pa.Array, cell_of: pa.Array) -> tuple:
-        words = _words(texts)
-        terms = pa.array(words.hashes.view(np.int64)).dictionary_encode()
-        held = np.unique(terms.indices.to_numpy().astype(np.int64) * len(texts) + words.text_of)
-        keys = held // len(texts) * cells + cell_of.to_numpy()[held % len(texts)]
-        counts = np.bincount(keys, minlength=len(terms.dictionary) * cells).reshape(-1, cells)
-        return terms.dictionary, *counts.T
-
-    names = [f"cell_{cell}" for cell in range(cells)]
-    counts = map_chunks(examples, holders, ", ".join(f"{name} bigint" for name in ["term", *names]))
-    counts = counts.groupBy("term").agg(*[F.sum(name).alias(name) for name in names])
-    totals = dict(examples.groupBy("cell").count().collect())
-
-    def evidence(left_out: int) -> Column:
-        folds = [fold for fold in range(FOLDS) if fold != left_out]
-        held = [sum(F.col(names[2 * fold + kind]) for fold in folds) for kind in (0, 1)]
-        everyone = [sum(totals.get(2 * fold + kind, 0) for fold in folds) for kind in (0, 1)]
-        return _association(*held, *everyone)
-
-    strengths = F.array(*map(evidence, range(FOLDS + 1)))
-    rated = counts.select("term", strengths.alias("strengths"))
-    rated = rated.where(F.array_max("strengths") >= SIGNIFICANT)
-    best = rated.orderBy(F.array_max("strengths").desc(), "term").limit(max_terms).toArrow()
-    strengths = pc.list_flatten(best["strengths"]).to_numpy().reshape(-1, FOLDS + 1)
-    return best["term"].to_numpy().view(np.uint64), strengths.T >= SIGNIFICANT
+def _count_terms(texts: pa.Array) -> tuple:
+    """The distinct term hashes, and then text, term number and count for each term of each text."""
+    words = Words(pc.utf8_lower(texts))
+    terms = pa.array(words.hashes.view(np.int64)).dictionary_encode()
+    return terms.dictionary.to_numpy(), *count_pairs(words.text_of, terms.indices.to_numpy())
 
 
-def _association(clean: Column, toxic: Column, all_clean: int, all_toxic: int) -> Column:
-    """The likelihood-ratio statistic of a term's holders, or 0 if too few of them are toxic."""
-    if not all_clean or not all_toxic:
-        return F.lit(0.0)
-    share, holders = all_toxic / (all_toxic + all_clean), clean + toxic
-    parts = [
-        F.when(seen > 0, 2 * seen * F.log(seen / (holders * expected))).otherwise(0.0)
-        for seen, expected in ((toxic, share), (clean, 1 - share))
-    ]
-    return F.when(toxic > holders * (share + MIN_LIFT * (1 - share)), sum(parts)).otherwise(0.0)
+def _numbers(hashes: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """The place of each hash in the sorted `terms`, or their number if it is not among them."""
+    order, places = np.argsort(hashes), np.empty(len(hashes), np.int64)
+    places[order] = terms.searchsorted(hashes[order])
+    return np.where(np.append(terms, 0)[places] == hashes, places, len(terms))
 
 
-def _count_terms(texts: pa.Array, terms: np.ndarray) -> tuple:
-    """Text, term and count for each term in each text, and the number of words in each text."""
-    words = _words(texts)
-    term_no = pc.index_in(pa.array(words.hashes), pa.array(terms)).fill_null(-1).to_numpy()
-    known = np.flatnonzero(term_no >= 0)
-    keys = words.text_of[known].astype(np.int64) * len(terms) + term_no[known]
-    keys, counts = np.unique(keys, return_counts=True)
-    return *np.divmod(keys, max(len(terms), 1)), counts, words.counts
+def _examples(sample: DataFrame, max_postings: int) -> pa.Table:
+    """The texts that fit the bound, in order of id, each as all its terms with their counts."""
 
+    def count(texts: pa.Array) -> tuple:
+        hashes, text_no, term_no, counts = _count_terms(texts)
+        sizes = np.bincount(text_no, minlength=len(texts))
+        return lists(hashes[term_no], sizes), lists(counts, sizes)
 
-def _inverse_frequencies(texts: DataFrame, terms: np.ndarray) -> np.ndarray:
-    def frequencies(chunk: pa.Array) -> tuple:
-        held, counts = np.unique(_count_terms(chunk, terms)[1], return_counts=True)
-        return np.append(held, len(terms)), np.append(counts, len(chunk))
-
-    totals = map_chunks(texts, frequencies, "term bigint, texts bigint").groupBy("term")
-    counts = np.zeros(len(terms) + 1)
-    for term, total in totals.sum("texts").collect():
-        counts[term] = total
-    return np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1
+    counted = with_text_columns(sample, "text", "terms array<bigint>, counts array<int>", count)
+    postings = F.sum(F.size("terms")).over(Window.partitionBy("label").orderBy(F.xxhash64("id")))
+    fitting = counted.drop("text").withColumn("fits", postings <= max_postings / 2).where("fits")
+    return fitting.toArrow().sort_by("id")
 
 
-def _term_counts(examples: DataFrame, terms: np.ndarray, max_postings: int) -> pa.Table:
-    """The examples that fit the bound, in order of id, with their terms and their counts."""
+def _count_holders(groups: DataFrame, terms: np.ndarray) -> np.ndarray:
+    """Per group of texts, how many hold each term, and then how many there are."""
+    shared, shape = groups.sparkSession.sparkContext.broadcast(terms), (CORPUS + 1, len(terms) + 1)
 
-    def count(texts: pa.Array) -> tuple:
-        text_no, term, counts, words = _count_terms(texts, terms)
-        sizes = np.bincount(text_no, minlength=len(texts))
-        return lists(term, sizes), lists(counts, sizes), words
+    def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        counts = np.zeros(shape, np.int64)
+        for chunk in chunks:
+            _add_holders(counts, chunk["text"], chunk["group"].to_numpy(), shared.value)
+        yield np.flatnonzero(counts), counts[counts > 0]
 
-    added = "terms array<bigint>, counts array<bigint>, words bigint"
-    counted = with_text_columns(examples, "text", added, count).drop("text")
-    postings = F.sum(F.size("terms")).over(Window.partitionBy("fold").orderBy(F.xxhash64("id")))
-    fitting = counted.withColumn("fits", postings <= max_postings / FOLDS).where("fits")
-    return fitting.toArrow().sort_by("id")
+    cells = map_partitions(groups, count, "cell bigint, texts bigint").groupBy("cell")
+    cells, holders = cells.agg(F.sum("texts").alias("texts")).toArrow(), np.zeros(shape)
+    holders.flat[cells["cell"].to_numpy()] = cells["texts"].to_numpy()
+    return holders
 
 
-def _weights(text_no, term, count, idf: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Unit vectors of sublinear TF-IDF. The own coordinate is the root of the number of words."""
-    weights = (1 + np.log(count)) * idf[term]
-    return weights / np.sqrt(np.bincount(text_no, weights**2, len(words)) + words)[text_no]
+def _add_holders(counts: np.ndarray, texts: pa.Array, group: np.ndarray, terms: np.ndarray) -> None:
+    hashes, text_no, term_no, _ = _count_terms(texts)
+    term = _numbers(hashes, terms)[term_no]
+    cells = group[text_no] * counts.shape[1] + term
+    np.add.at(counts.reshape(-1), cells[term < len(terms)], 1)
+    counts[:, -1] += np.bincount(group, minlength=len(counts))
 
 
-def _nearest(index: BlockMaxIndex, text_no, term, weights, k: int):
-    """Each text that has terms, with its nearest examples and their cosines."""
-    numbers, starts, sizes = np.unique(text_no, return_index=True, return_counts=True)
-    for number, start, end in zip(numbers.tolist(), starts.tolist(), (starts + sizes).tolist()):
-        yield number, *index.search(term[start:end], weights[start:end], k)
+def _model(
+    examples: pa.Table, terms: np.ndarray, holders: np.ndarray, neighbours: int, emphasis: float
+) -> ToxicityModel:
+    ids, kinds, folds = [examples[name].to_numpy() for name in ("id", "label", "fold")]
+    example = pc.list_parent_indices(examples["terms"].combine_chunks()).to_numpy()
+    hashes, count = [pc.list_flatten(examples[name]).to_numpy() for name in ("terms", "counts")]
+    term, labelled = _numbers(hashes, terms), holders[:CORPUS].reshape(FOLDS, 2, -1)
+    idf = np.log((1 + holders[CORPUS, -1]) / (1 + np.append(holders[CORPUS, :-1], 1))) + 1
 
+    def vectors(own: np.ndarray, weights: np.ndarray) -> Vectors:
+        kept, number = own[example], np.cumsum(own) - 1
+        return _unit_vectors(number[example[kept]], term[kept], count[kept], own.sum(), weights)
 
-def _votes(labels: np.ndarray, cosines: np.ndarray) -> tuple[float, float]:
-    return cosines @ labels, cosines @ (1 - labels)
+    votes = np.zeros((len(ids), 2))
+    for fold in range(FOLDS):
+        weights = idf * np.where(_is_telling(labelled.sum(axis=0) - labelled[fold]), emphasis, 1)
+        index = BlockMaxIndex.of(vectors(folds != fold, weights), len(terms))
+        nearest = index.search(vectors(folds == fold, weights), neighbours)
+        votes[folds == fold] = _votes(nearest, kinds[folds != fold])
+
+    # Each example stands for as many sampled texts of its label as did not fit.
+    stands_for = labelled[:, :, -1].sum(axis=0)[kinds] / np.bincount(kinds)[kinds]
+    weights = idf * np.where(_is_telling(labelled.sum(axis=0)), emphasis, 1)
+    index = BlockMaxIndex.of(vectors(np.ones(len(ids), np.bool_), weights), len(terms))
+    curve = _fit_curve(votes, kinds, stands_for)
+    return ToxicityModel(terms, weights, ids, kinds, index, neighbours, curve)
+
+
+def _is_telling(holders: np.ndarray) -> np.ndarray:
+    """Which terms go with toxicity, from their clean and toxic holders and then all such texts."""
+    if not holders[:, -1].all():
+        return np.zeros(holders.shape[1], np.bool_)
+    shares, both = holders[:, -1:] / holders[:, -1].sum(), holders.sum(axis=0)
+    surprise = np.log(np.maximum(holders, 1) / (np.maximum(both, 1) * shares))
+    mostly_toxic = holders[1] > both * (shares[1] + MIN_LIFT * shares[0])
+    return mostly_toxic & (2 * (holders * surprise).sum(axis=0) >= SIGNIFICANT)
+
+
+def _unit_vectors(text_no, term, count, texts: int, weights: np.ndarray) -> Vectors:
+    """Sublinear TF-IDF. Terms that no example has count in the length, and are then left out."""
+    values = (1 + np.log(count)) * weights[term]
+    values /= np.sqrt(np.bincount(text_no, values**2, texts))[text_no]
+    known = term < len(weights) - 1
+    return Vectors(text_no[known], term[known], np.rint(values[known] / GRAIN) * GRAIN, texts)
+
+
+def _score(texts: pa.Array, model: ToxicityModel) -> tuple:
+    hashes, text_no, term_no, count = _count_terms(texts)
+    term = _numbers(hashes, model.terms)[term_no]
+    vectors = _unit_vectors(text_no, term, count, len(texts), model.weights)
+    nearest = model.index.search(vectors, model.neighbours)
+    is_found = nearest.products > 0
+    found, cosines = nearest.vectors[is_found], np.minimum(nearest.products[is_found], 1)
+    fields = [model.ids[found], model.labels[found], cosines]
+    evidence = pa.StructArray.from_arrays(fields, ["id", "label", "cosine"])
+    scores = _probability(_votes(nearest, model.labels), model.curve)
+    return scores, lists(evidence, is_found.sum(axis=1))
+
+
+def _votes(nearest: Nearest, labels: np.ndarray) -> np.ndarray:
+    """The summed cosines of each text's toxic neighbours, and of its clean ones."""
+    toxic = np.append(labels, 0)[nearest.vectors]
+    return np.column_stack([(nearest.products * own).sum(axis=1) for own in (toxic, 1 - toxic)])
 
 
 def _features(votes: np.ndarray) -> np.ndarray:
@@ -248,13 +242,14 @@ def _probability(votes: np.ndarray, curve: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(_features(votes) @ curve / 2)) / 2
 
 
-def _fit_curve(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton steps of bounded length, drawn towards `PRIOR`."""
+def _fit_curve(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weighted logistic regression by Newton steps of bounded length, drawn towards `PRIOR`."""
     features, curve = _features(votes), np.zeros(len(PRIOR))
+    weighted = features.T * weights
     for _ in range(100):
         chance = _probability(votes, curve)
-        slope = features.T @ (labels - chance) + PRIOR_STRENGTH * (PRIOR - curve)
-        bend = features.T * (chance * (1 - chance)) @ features + PRIOR_STRENGTH * np.eye(len(PRIOR))
+        slope = weighted @ (labels - chance) + PRIOR_STRENGTH * (PRIOR - curve)
+        bend = weighted * (chance * (1 - chance)) @ features + PRIOR_STRENGTH * np.eye(len(PRIOR))
         step = np.linalg.solve(bend, slope)
         curve += step / max(1, np.abs(step).max())
     return curve
