@@ -2,13 +2,11 @@ import hashlib
 import re
 from collections import defaultdict
 
-import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, documents, kept_extras, prose, table_rows
 from tests.support import data_dir, frame
-from waybill.llm import decontamination
 from waybill.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 from waybill.llm.queries import benchmark_contamination
 
@@ -51,21 +49,30 @@ def brute_force(texts: dict, items: list) -> dict:
     return found
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 100])
-def test_hits_are_the_same_in_one_block_or_several(spark, block_bytes):
+@pytest.mark.parametrize("filter_bytes", [1 << 20, 8])
+def test_hits_are_verified_even_if_the_filter_lets_much_through(spark, filter_bytes):
     docs = documents(spark, TEXTS, clashing=True)
-    found = by_id(find_contamination(docs, benchmark(spark), block_bytes=block_bytes))
+    found = by_id(find_contamination(docs, benchmark(spark), filter_bytes=filter_bytes))
     summary = {no: (row["n_words"], row["n_hit"], row["items"]) for no, row in found.items()}
     assert summary == brute_force(dict(enumerate(TEXTS)), ITEMS)
     assert found[2]["items"] == ["10", "9"]
     assert found[2]["spans"] == [dict(first_word=1, end_word=15, start=3, end=3 + len(LONG))]
 
 
-def test_an_equal_hash_is_not_enough():
-    index = decontamination._window_index(pa.table({"id": ["1"], "text": ["two words"]}), 10)
-    key = np.uint64(index["hashes"][0])
-    assert decontamination._items_with(index, key, [b"two", b"words"]) == ["1"]
-    assert decontamination._items_with(index, key, [b"other", b"words"]) == []
+def test_the_texts_are_scanned_once_and_never_stored_whatever_the_benchmark(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        scanned.add(1)
+        return text
+
+    items = [(no, prose(no, 30)) for no in range(2_000)]
+    docs = documents(spark, TEXTS).withColumn("text", counted.asNondeterministic()("text"))
+    result = find_contamination(docs, benchmark(spark, items), filter_bytes=1 << 16)
+    summary = {row.doc_id: (row.n_words, row.n_hit, row["items"]) for row in result.collect()}
+    assert summary == brute_force(dict(enumerate(TEXTS)), items) and scanned.value == len(TEXTS)
+    assert "text" not in spark.read.parquet(*result.inputFiles(), mergeSchema=True).columns
 
 
 def test_spans_are_cut_or_documents_dropped(spark):

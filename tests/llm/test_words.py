@@ -1,5 +1,6 @@
 import re
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -21,6 +22,7 @@ def test_windows_hash_alike_exactly_when_their_words_are_equal(texts, alphabet,
         own[at : at + width] for own in split for at in range(max(len(own) - width + 1, bool(own)))
     ]
     at, hashes = words.windows(width)
-    assert [words.phrase(no, len(own)) for no, own in zip(at, expected, strict=True)] == expected
+    widths = np.array(list(map(len, expected)), np.int64)
+    assert words.phrases(at, widths).to_pylist() == list(map(b" ".join, expected))
     phrases = list(map(tuple, expected))
     assert len(set(zip(phrases, hashes))) == len(set(phrases)) == len(set(hashes))

@@ -1,39 +1,41 @@
 """Finding and removing passages of benchmark items in training documents.
 
-The benchmark's word windows form a broadcast hash set. Every window of every document is looked up
-in it, and each hit is verified on the words themselves. The documents are never shuffled.
+The hashes of the benchmark's word windows form a broadcast set of bounded size, a Bloom filter. One
+scan looks up every window of every document in it, however large the benchmark is. The few that it
+may hold are verified by a join on the words themselves, so the benchmark stays in Spark.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.llm.batches import column, packed, text_of, unpacked, with_computed_columns
-from waybill.llm.words import Words
+from waybill.llm.batches import (
+    column,
+    lists,
+    map_chunks,
+    packed,
+    text_of,
+    unpacked,
+    with_text_columns,
+)
+from waybill.llm.words import Words, mix
 from waybill.workspace import materialize, release
 
-SPANS = "array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>"
-FOUND = f"n_words bigint, n_hit bigint, items array<string>, spans {SPANS}"
-FILTER_BITS = 22
+PLACE = ["first_word", "end_word", "start", "end"]
+SUSPECT = f"struct<{', '.join(f'{name}: bigint' for name in PLACE)}, phrase: binary>"
+# The filter is an array of 64-bit cells. A hash sets a few bits, all in one cell.
+CELLS_PER_WINDOW, BITS_PER_HASH = 16, 4
 
 
 def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    text: str = "text",
-    item_id: str = "item_id",
-    item_text: str = "text",
-    window: int = 10,
-    block_bytes: int = 8 << 20,
+    docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", **options
 ) -> DataFrame:
-    """`docs` with `n_words`, `n_hit`, `items` and `spans`, which replace columns of those names.
+    """Per row of `docs`: its id, `n_words`, `n_hit`, `items` and `spans`.
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. A window is
     `window` consecutive words of an item, or all words of a shorter item. A word is hit if it lies
@@ -41,125 +43,132 @@ def find_contamination(
     with an occurring window. `spans` are the maximal runs of hit words, by word number and by code
     point, ends excluded.
 
-    A null or empty text has no words, as a document and as an item. An item with a null id hits
-    words but is not listed. Repeated items count once, and repeated documents are each scanned.
+    A null or empty text has no words, as a document and as an item, and a long one is read whole.
+    An item with a null id hits words but is not listed. Repeated items count once, and repeated
+    documents each get their row. Other columns play no part. An empty benchmark hits nothing, and
+    no documents give no rows.
 
-    A benchmark over `block_bytes` is dealt into blocks of about that size, with one scan for each.
+    The options are `window` (10), the benchmark's columns `item_id` and `item_text`, and
+    `filter_bytes` (64 MB). That bounds the broadcast and changes no result, but with under two
+    bytes per window many clean windows reach the join.
     """
-    items = benchmark.select(column(item_id).cast("string"), text_of(item_text)).toDF("id", "text")
-    items = items.distinct()
-    size = items.agg(F.sum(F.octet_length("text") + F.coalesce(F.octet_length("id"), F.lit(0))))
-    blocks = max(math.ceil((size.first()[0] or 0) / block_bytes), 1)
-
-    def scan(rows: DataFrame, block: int, known: list[Column]) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_window_index(own, window))
-        return with_computed_columns(rows, [text_of(text), *known], FOUND, _scanner(index))
-
-    found, stored = scan(docs, 0, []), []
-    for block in range(1, blocks):
-        superseded, stored = stored, [materialize(found, "contamination")]
-        release(*superseded)
-        found = scan(stored[0], block, [F.col("items"), F.col("spans")])
-    return found
+    rows = docs.select(column(id), text_of(text)).toDF("id", "text")
+    scanned, hits = _scan(rows, benchmark, **options)
+    listed = [F.coalesce(name, F.array()).alias(name) for name in ("items", "spans")]
+    return scanned.join(hits, "version", "left").select(
+        F.col("id").alias(id), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), *listed
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options):
     """The documents in which `find_contamination` hits no word, with all their columns."""
-    found = find_contamination(packed(docs, text), benchmark, **options)
-    return found.where(F.col("n_hit") == 0).select("row.*")
+    return _beside_hits(docs, benchmark, text, "left_anti", options).select("row.*")
 
 
 def cut_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options):
     """All documents, with the hit spans cut out of their texts. A null text stays null."""
-    found = find_contamination(packed(docs, text), benchmark, **options)
+    found = _beside_hits(docs, benchmark, text, "left", options)
     starts = F.array_prepend(F.col("spans.end"), F.lit(0).cast("bigint"))
     ends = F.array_append(F.col("spans.start"), F.length("text").cast("bigint"))
     pieces = F.zip_with(starts, ends, lambda start, end: F.substr("text", start + 1, end - start))
-    rest = F.when(F.col("text").isNotNull(), F.array_join(pieces, ""))
-    return unpacked(found, docs.columns, text, rest)
+    return unpacked(found, docs.columns, text, F.coalesce(F.array_join(pieces, ""), "text"))
+
 
+def _beside_hits(docs: DataFrame, benchmark: DataFrame, text: str, how: str, options: dict):
+    """The texts stay where they are if the contaminated ones are few enough to be broadcast."""
+    rows = packed(docs, text)
+    scanned, hits = _scan(rows.select("text"), benchmark, **options)
+    release(scanned)
+    return _with_version(rows).join(hits, "version", how)
 
-def _window_index(items: pa.Table, window: int) -> dict:
-    """The items' windows, sorted by hash, with a bit filter and the words to verify hits on."""
-    words = Words(items["text"].combine_chunks())
+
+def _with_version(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("version", F.xxhash64(text_of("text")))
+
+
+def _scan(
+    rows: DataFrame,
+    benchmark: DataFrame,
+    item_id: str = "item_id",
+    item_text: str = "text",
+    window: int = 10,
+    filter_bytes: int = 64 << 20,
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with `n_words` and a `version` for their text, and the hits of each version."""
+    items = benchmark.select(text_of(item_text), column(item_id).cast("string"))
+    schema = "phrase binary, item string, width int, hash bigint, bits bigint"
+    windows = map_chunks(items, partial(_windows, window), schema)
+    windows = materialize(windows.distinct(), "windows")
+    shared = rows.sparkSession.sparkContext.broadcast(_filter(windows, filter_bytes))
+
+    def look_up(texts: pa.Array) -> tuple:
+        return _suspects(texts, *shared.value)
+
+    added = f"n_words bigint, suspects array<{SUSPECT}>"
+    scanned = with_text_columns(_with_version(rows), "text", added, look_up)
+    scanned = materialize(scanned.drop("text"), "suspects")
+    suspects = scanned.select("version", F.inline("suspects")).distinct()
+    hits = materialize(_merged(suspects.join(windows, "phrase")), "hits")
+    release(windows)
+    return scanned, hits
+
+
+def _windows(window: int, texts: pa.Array, ids: pa.Array) -> tuple:
+    words = Words(texts)
     at, hashes = words.windows(window)
-    order = np.argsort(hashes)
-    item_of = words.text_of[at[order]]
-    widths = np.minimum(words.counts[item_of], window)
-    present = np.zeros(1 << FILTER_BITS, np.bool_)
-    present[_filter_slots(hashes)] = True
-    return {
-        "present": present,
-        "hashes": hashes[order],
-        "at": at[order].astype(np.int32),
-        "widths": widths.astype(np.int16),
-        "distinct_widths": np.unique(widths).tolist(),
-        "item_of": item_of,
-        "ids": items["id"].to_pylist(),
-        "data": words.data,
-        "bounds": np.stack([words.starts, words.ends], axis=1).astype(np.int32),
-    }
-
-
-def _filter_slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - FILTER_BITS)).view(np.int64)
-
-
-def _items_with(index: dict, key: np.uint64, phrase: list[bytes]) -> list[str | None]:
-    """The items that have a window with this hash and really these words."""
-    low, high = index["hashes"].searchsorted(key), index["hashes"].searchsorted(key, "right")
-    items = []
-    for entry in range(low, high):
-        bounds = index["bounds"][index["at"][entry] :][: index["widths"][entry]].tolist()
-        if [index["data"][start:end] for start, end in bounds] == phrase:
-            items.append(index["ids"][index["item_of"][entry]])
-    return items
-
-
-def _scanner(broadcast: Broadcast) -> Callable:
-    def scan(texts: pa.Array, known_items=None, known_spans=None) -> tuple:
-        index, words = broadcast.value, Words(texts)
-        hit = np.zeros(len(words.starts), np.bool_)
-        items = [set() for _ in range(len(texts))]
-        if known_items is not None:
-            items = list(map(set, known_items.to_pylist()))
-            for first, spans in zip(words.first, known_spans.to_pylist()):
-                for span in spans:
-                    hit[first + span["first_word"] : first + span["end_word"]] = True
-
-        verified = {}
-        for width in index["distinct_widths"]:
-            at, hashes = words.grams(width)
-            likely = np.flatnonzero(index["present"][_filter_slots(hashes)])
-            entries = index["hashes"].searchsorted(hashes[likely]) % len(index["hashes"])
-            for place in likely[index["hashes"][entries] == hashes[likely]]:
-                phrase = words.phrase(at[place], width)
-                if (key := b" ".join(phrase)) not in verified:
-                    verified[key] = _items_with(index, hashes[place], phrase)
-                if verified[key]:
-                    hit[at[place] : at[place] + width] = True
-                    items[words.text_of[at[place]]].update(verified[key])
-
-        hits = np.bincount(words.text_of[hit], minlength=len(texts))
-        spans = [_spans(words, hit, no) if count else [] for no, count in enumerate(hits)]
-        return words.counts, hits, [sorted(found - {None}) for found in items], spans
-
-    return scan
-
-
-def _spans(words: Words, hit: np.ndarray, text_no: int) -> list[dict]:
-    first, end = words.first[text_no : text_no + 2]
-    runs = np.flatnonzero(np.diff(hit[first:end], prepend=False, append=False)).reshape(-1, 2)
-    begin = words.offsets[text_no]
-    data = np.frombuffer(words.data, np.uint8)[begin : words.offsets[text_no + 1]]
-    code_points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    return [
-        {
-            "first_word": low,
-            "end_word": high,
-            "start": int(code_points[words.starts[first + low] - begin]),
-            "end": int(code_points[words.ends[first + high - 1] - begin]),
-        }
-        for low, high in runs.tolist()
-    ]
+    item = words.text_of[at]
+    widths = np.minimum(words.counts[item], window)
+    hashed = hashes.view(np.int64), _bits(hashes).view(np.int64)
+    return words.phrases(at, widths), ids.take(item), widths, *hashed
+
+
+def _filter(windows: DataFrame, filter_bytes: int) -> tuple[np.ndarray, list[int]]:
+    """The cells, a power of two of them, and the widths that windows have."""
+    widths = dict(windows.groupBy("width").count().collect())
+    wanted = min(CELLS_PER_WINDOW * sum(widths.values()), filter_bytes // 8)
+    cells = np.zeros(1 << max(wanted.bit_length() - 1, 0), np.int64)
+    filled = windows.groupBy(F.pmod("hash", F.lit(len(cells)))).agg(F.bit_or("bits")).toArrow()
+    cells[filled[0].to_numpy()] = filled[1].to_numpy()
+    return cells.view(np.uint64), sorted(widths)
+
+
+def _bits(hashes: np.ndarray) -> np.ndarray:
+    shifts = 6 * np.arange(BITS_PER_HASH, dtype=np.uint64)[:, None]
+    return np.bitwise_or.reduce(np.uint64(1) << (mix(hashes) >> shifts & np.uint64(63)))
+
+
+def _suspects(texts: pa.Array, cells: np.ndarray, widths: list[int]) -> tuple:
+    """Each text's number of words, and those of its windows that the filter may hold."""
+    words, found = Words(texts), [np.empty((2, 0), np.int64)]
+    for width in widths:
+        at, hashes = words.grams(width)
+        own = cells[hashes.view(np.int64) & (len(cells) - 1)]
+        likely = np.flatnonzero(own)
+        at = at[likely[_bits(hashes[likely]) & ~own[likely] == 0]]
+        found.append([at, at + width])
+    found = np.hstack(found)
+    first, end = found[:, np.argsort(found[0])]
+
+    text_no = words.text_of[first]
+    continuations = np.flatnonzero(np.frombuffer(words.data, np.uint8) & 0xC0 == 0x80)
+    offsets = np.stack([words.offsets[text_no], words.starts[first], words.ends[end - 1]])
+    begin, *bounds = offsets - continuations.searchsorted(offsets)
+    fields = [*([first, end] - words.first[text_no]), *(bounds - begin)]
+    fields.append(words.phrases(first, end - first))
+    suspects = pa.StructArray.from_arrays(fields, [*PLACE, "phrase"])
+    return words.counts, lists(suspects, np.bincount(text_no, minlength=len(texts)))
+
+
+def _merged(hits: DataFrame) -> DataFrame:
+    """Per version: `n_hit`, `items` and `spans`, from its occurring windows."""
+    along = Window.partitionBy("version").orderBy("first_word")
+    reached = F.max("end_word").over(along.rangeBetween(Window.unboundedPreceding, -1))
+    hits = hits.withColumn("opens", F.when(F.col("first_word") <= reached, 0).otherwise(1))
+    runs = hits.withColumn("run", F.sum("opens").over(along)).groupBy("version", "run")
+    bounds = [extreme(name).alias(name) for name, extreme in zip(PLACE, 2 * [F.min, F.max])]
+    runs = runs.agg(*bounds, F.collect_set("item").alias("items"))
+    return runs.groupBy("version").agg(
+        F.sum(F.col("end_word") - F.col("first_word")).alias("n_hit"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        F.array_sort(F.collect_list(F.struct(*PLACE))).alias("spans"),
+    )

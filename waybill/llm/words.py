@@ -6,9 +6,10 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from waybill.llm.batches import raw_bytes
+from waybill.llm.batches import binary_array, lists, raw_bytes, spread
 
 # Byte tables for `bytes.translate`: 1 for the bytes that words are made of.
 ALPHANUMERIC = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
@@ -87,9 +88,13 @@ class Words:
     def word(self, number: int) -> bytes:
         return self.data[self.starts[number] : self.ends[number]]
 
-    def phrase(self, number: int, width: int) -> list[bytes]:
-        """The `width` words from word `number` on."""
-        return [self.word(at) for at in range(number, number + width)]
+    def phrases(self, numbers: np.ndarray, widths: np.ndarray) -> pa.Array:
+        """The words of each width from each word number on, joined by spaces."""
+        chosen = spread(numbers, widths)
+        sizes = self.ends[chosen] - self.starts[chosen]
+        letters = np.frombuffer(self.data, np.uint8)[spread(self.starts[chosen], sizes)]
+        words = binary_array(letters, np.append(0, sizes.cumsum()))
+        return pc.binary_join(lists(words, widths), b" ")
 
     def grams(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every run of `width` words within one text."""
