@@ -1,8 +1,10 @@
+import re
 import zlib
 
 import pytest
+import zstandard
 
-from tests.llm.support import by_id, documents, kept_extras, table_rows
+from tests.llm.support import by_id, documents, kept_extras, prose, table_rows
 from tests.support import data_dir, frame
 from waybill.llm.languages import fit_dictionaries, identify_language
 from waybill.llm.queries import document_languages
@@ -24,6 +26,33 @@ def test_only_distinct_labelled_texts_with_letters_are_learned(spark):
         fit_dictionaries(labelled(spark, rows), max_languages=1)
 
 
+def test_the_sample_is_bounded_in_texts_and_each_is_used_whole(spark):
+    texts = [prose(no, 150 + no) for no in range(40)]
+    rows = [*[(text, "many") for text in texts], (long := prose(99, 60_000), "one")]
+    learned = fit_dictionaries(labelled(spark, rows), sample_texts=4)
+    used = [text for text in texts if text.encode() in learned["many"]]
+    assert len(used) == 4 and len(learned["many"]) == len(" ".join(used))
+    assert learned["one"] == long.encode()
+
+
+def test_the_choice_is_that_of_a_plain_zstandard_loop(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
+    dictionaries, compressors = fit_dictionaries(docs), {}
+    for name, content in dictionaries.items():
+        raw = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        raw.precompute_compress(level=6)
+        compressors[name] = zstandard.ZstdCompressor(6, raw, write_content_size=False)
+    for row in identify_language(docs, dictionaries).where(r"text RLIKE '\\p{L}'").collect():
+        data = b" ".join(re.findall(rb"[a-z\x80-\xff]+", row.text.lower().encode()))
+        pieces = [data[at : at + 1_024] for at in range(0, len(data), 1_024)]
+        (size, name), (second, _), *_ = sorted(
+            (sum(len(own.compress(piece)) for piece in pieces), name)
+            for name, own in compressors.items()
+        )
+        assert (row.best_language, row.margin) == (name, second / size - 1)
+        assert row.language == (name if row.margin >= 0.02 else "und")
+
+
 def test_odd_texts(spark):
     dictionaries = {"en": ENGLISH.encode(), "de": GERMAN.encode()}
     mostly_german = ENGLISH + f" {GERMAN}" * 5_000

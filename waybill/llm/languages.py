@@ -30,34 +30,33 @@ def fit_dictionaries(
     docs: DataFrame,
     text: str = "text",
     language: str = "lang",
-    sample_texts: int = 512,
-    excerpt_chars: int = 1_024,
-    dictionary_bytes: int = 128 << 10,
+    sample_texts: int = 128,
     max_languages: int = 256,
 ) -> dict[str, bytes]:
-    """A dictionary for each language that has a text with a letter.
+    """A dictionary for each language that has a text with a letter; an empty table gives none.
 
-    The sample is bounded. A language's texts fall into `sample_texts` strata by their hash, and the
-    first of each stratum gives the `excerpt_chars` characters in its middle. Rows with a null
-    language or text are ignored. More than `max_languages` languages are an error.
+    The sample is bounded: at most `sample_texts` distinct texts of a language, each used whole. The
+    texts fall into that many strata by their hash, and each stratum gives the one whose length is
+    nearest to a piece's, so that no long text crowds out the others. Rows with a null language or
+    text are ignored. More than `max_languages` languages are an error.
     """
     labelled = docs.select(column(language).cast("string"), column(text).cast("string"))
     labelled = labelled.toDF("language", "text").where(F.col("text").rlike(r"\p{L}"))
     labelled = labelled.dropna().withColumn("hash", F.xxhash64("text"))
-    strata = labelled.groupBy("language", F.pmod("hash", F.lit(sample_texts)).alias("stratum"))
-    firsts = strata.agg(F.min("hash").alias("hash")).drop("stratum")
-    firsts = materialize(firsts.limit((max_languages + 1) * sample_texts), "language-sample")
-    if firsts.select("language").distinct().count() > max_languages:
+    misfit = F.abs(F.octet_length("text") - PIECE_BYTES)
+    strata = labelled.select("language", F.struct(misfit, "hash").alias("rank"))
+    strata = strata.groupBy("language", F.pmod("rank.hash", F.lit(sample_texts)).alias("stratum"))
+    chosen = strata.agg(F.min("rank")["hash"].alias("hash")).drop("stratum")
+    chosen = materialize(chosen.limit((max_languages + 1) * sample_texts), "language-sample")
+    if chosen.select("language").distinct().count() > max_languages:
         raise ValueError(f"{language} has more than {max_languages} values")
 
-    middle = F.greatest(((F.length("text") - excerpt_chars) / 2).cast("int"), F.lit(0)) + 1
-    sample = labelled.join(F.broadcast(firsts), ["language", "hash"], "left_semi")
-    sample = sample.select("language", "hash", F.substr("text", middle, F.lit(excerpt_chars)))
-    excerpts = defaultdict(list)
-    for name, _, excerpt in sorted(sample.distinct().collect()):
-        excerpts[name].append(_normalise(excerpt))
-    release(firsts)
-    return {name: b" ".join(parts)[:dictionary_bytes] for name, parts in excerpts.items()}
+    sample = labelled.join(F.broadcast(chosen), ["language", "hash"], "left_semi")
+    texts = defaultdict(list)
+    for name, _, content in sorted(sample.select("language", "hash", "text").distinct().collect()):
+        texts[name].append(_normalise(content))
+    release(chosen)
+    return {name: b" ".join(parts) for name, parts in texts.items()}
 
 
 def identify_language(
@@ -71,7 +70,8 @@ def identify_language(
     1, in a softmax of the sizes.
 
     A null or empty text, one without a letter, and any text when there is no dictionary, is `und`
-    with margin and score 0. Every row is judged alone, repeated or not.
+    with margin and score 0. Every row is judged alone, however long or often repeated. No rows give
+    no rows.
     """
     names = sorted(dictionaries)
     contents = docs.sparkSession.sparkContext.broadcast([dictionaries[name] for name in names])
