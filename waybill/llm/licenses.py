@@ -3,7 +3,9 @@
 Every rolling word k-gram of a document is joined, by hash, to the templates' k-grams. A match votes
 for a diagonal, its position in the document less that in the template. A copy of a template puts
 all its votes on one diagonal, and inserted or missing words move the rest to a neighbouring one.
-Neighbouring diagonals merge into a span, which is verified by its edit distance from the template.
+Neighbouring diagonals merge into a band. Within it, a span leads from a diagonal that begins the
+template to one that ends it, and is verified by its edit distance from the template. So a stray
+vote, from a few of the template's words said again nearby, cannot stretch a span.
 
 The texts are read once and never shuffled. Only votes are, with the few words that they stand on.
 """
@@ -18,8 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waybill.llm.batches import column, text_of
-from waybill.llm.license_templates import NOTICES, PHRASES, Template
+from waybill.llm.batches import column, once, text_of
+from waybill.llm.license_templates import LICENSES, NOTICES, PHRASES, Template
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 LOWER_CASE = string.ascii_uppercase, string.ascii_lowercase
@@ -30,11 +32,13 @@ MAX_TEMPLATE_WORDS = 200_000
 # For the edit distance, each distinct word of a template is spelled as one character from here on.
 FIRST_LETTER, MAX_LETTERS = 0x4E00, 20_000
 DOCUMENT = ["id", "version"]
+# A template's number, its words, and the most edits that a copy of it may have.
+TEMPLATE = ["template", "length", "edits"]
 
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Sequence[Template] = PHRASES + NOTICES,
+    templates: Sequence[Template] = PHRASES + NOTICES + LICENSES,
     id: str = "doc_id",
     text: str = "text",
     max_shift: int = 4,
@@ -47,38 +51,22 @@ def scan_licenses(
     merge if they are at most `max_shift` apart, and a span needs `min_similarity`. Words are runs
     of digits, letters and non-ASCII characters, with A-Z lower-cased.
 
-    A null or empty text has no words and no spans. Rows with the same id, which may be null, and
-    the same text give one row. Other columns play no part.
+    Of a template's overlapping spans, the most similar stays, and the earlier on a tie. A word for
+    word copy always stays. A null or empty text has no words and no spans, and a long one is read
+    whole. Rows with the same id, which may be null, and the same text give one row. Other columns
+    play no part, and an empty table gives no rows.
     """
-    grams, wordings, widths = _template_tables(docs.sparkSession, templates)
+    tables = _template_tables(docs.sparkSession, templates, min_similarity)
+    grams, wordings, widths, most_edits = tables
     votes = _votes(docs.select(column(id), text_of(text)).toDF("id", "text"), grams, widths)
-
-    carried = F.transform(
-        "words", lambda word, at: F.struct((F.col("at") + at).alias("at"), word.alias("word"))
-    )
-    diagonals = votes.groupBy(*DOCUMENT, "n_words", "template", "exact", "diagonal").agg(
-        F.min("at").alias("first_word"),
-        F.max(F.col("at") + F.col("width")).alias("end_word"),
-        F.flatten(F.collect_list(carried)).alias("words"),
-    )
-    along = Window.partitionBy(*DOCUMENT, "template").orderBy("diagonal")
-    neighbour = F.col("diagonal") - F.lag("diagonal").over(along) <= max_shift
-    diagonals = diagonals.withColumn("opens", F.when(neighbour & ~F.col("exact"), 0).otherwise(1))
-    bands = (
-        diagonals.withColumn("band", F.sum("opens").over(along))
-        .groupBy(*DOCUMENT, "n_words", "template", "band")
-        .agg(
-            F.min("first_word").alias("first_word"),
-            F.max("end_word").alias("end_word"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("words")))).alias("words"),
-        )
-    )
-
-    bands = bands.join(F.broadcast(wordings), "template", "left")
-    bands = bands.withColumn("similarity", _similarity())
-    verified = F.col("similarity") >= F.when(F.col("exact"), 1.0).otherwise(min_similarity)
-    span = F.when(verified, F.struct("first_word", "end_word", "template", "label", "similarity"))
-    found = bands.groupBy(*DOCUMENT, "n_words").agg(F.array_sort(F.collect_list(span)))
+    spans = _spans(_diagonals(votes, max_shift), most_edits)
+    spans = spans.join(F.broadcast(wordings), "template", "left")
+    spans = spans.withColumn("similarity", _similarity())
+    verified = F.col("similarity") >= F.when(F.col("edits") == 0, 1.0).otherwise(min_similarity)
+    span = F.struct("first_word", "end_word", "template", "label", "similarity")
+    spans = spans.select(*DOCUMENT, "n_words", "template", F.when(verified, span).alias("span"))
+    found = _without_rivals(spans).groupBy(*DOCUMENT, "n_words")
+    found = found.agg(F.array_sort(F.collect_set("span")))
     return found.drop("version").toDF(id, "n_words", "spans")
 
 
@@ -101,8 +89,7 @@ def _votes(docs: DataFrame, grams: DataFrame, widths: list[int]) -> DataFrame:
     return votes.select(
         *DOCUMENT,
         "n_words",
-        "template",
-        "exact",
+        *TEMPLATE,
         "width",
         F.col("at").cast("bigint").alias("at"),
         (F.col("at") - F.col("template_at")).alias("diagonal"),
@@ -110,25 +97,83 @@ def _votes(docs: DataFrame, grams: DataFrame, widths: list[int]) -> DataFrame:
     ).repartition(*DOCUMENT)
 
 
-def _similarity() -> Column:
-    """A band's words against its template's, both spelled with one letter per word."""
-    inside = F.filter("words", lambda word: word["at"] < F.col("end_word"))
-    letters = F.transform(
-        inside,
-        lambda word: F.coalesce(
-            F.get("letters", F.array_position("vocabulary", word["word"]).cast("int") - 1),
-            F.lit("?"),
-        ),
+def _diagonals(votes: DataFrame, max_shift: int) -> DataFrame:
+    """Each diagonal's extent and carried words, and the `band` that it merges into."""
+    carried = F.transform(
+        "words", lambda word, at: F.struct((F.col("at") + at).alias("at"), word.alias("word"))
     )
-    longer = F.greatest(F.col("end_word") - F.col("first_word"), F.length("spelling"))
-    unseen = F.col("end_word") - F.col("first_word") - F.size(inside)
-    distance = F.greatest(F.levenshtein(F.array_join(letters, ""), "spelling"), unseen)
-    return F.when(F.col("template").isNotNull(), 1 - distance / longer)
+    diagonals = votes.groupBy(*DOCUMENT, "n_words", *TEMPLATE, "diagonal").agg(
+        F.min("at").alias("first_word"),
+        F.max(F.col("at") + F.col("width")).alias("end_word"),
+        F.array_distinct(F.flatten(F.collect_set(carried))).alias("words"),
+    )
+    along = Window.partitionBy(*DOCUMENT, "template").orderBy("diagonal")
+    shift = F.col("diagonal") - F.lag("diagonal").over(along)
+    merges = shift <= F.least("edits", F.lit(max_shift))
+    diagonals = diagonals.withColumn("opens", F.when(merges, 0).otherwise(1))
+    return diagonals.withColumn("band", F.sum("opens").over(along))
 
 
-def _template_tables(spark: SparkSession, templates: Sequence[Template]) -> tuple:
-    """The templates' grams, their wording, and the gram widths. Their size is checked here, as
-    both tables are broadcast. A template of fewer than `GRAM_WORDS` words is one gram."""
+def _spans(diagonals: DataFrame, most_edits: int) -> DataFrame:
+    """Each diagonal with each `end_word` that it could reach within its template's edits, or null.
+
+    The template's words before the first vote and after the last, and the shift between the two
+    diagonals, each cost an edit. `words` holds those carried by all diagonals within reach.
+    """
+    band = Window.partitionBy(*DOCUMENT, "template", "band").orderBy("diagonal")
+    nearby = F.collect_list(F.struct("diagonal", "end_word", "words"))
+    spans = diagonals.withColumn("nearby", nearby.over(band.rangeBetween(-most_edits, most_edits)))
+    skipped = F.col("first_word") - F.col("diagonal")
+
+    def ends_it(other: Column) -> Column:
+        unreached = F.col("length") - (other.end_word - other.diagonal)
+        edits = skipped + F.abs(other.diagonal - F.col("diagonal")) + unreached
+        return (edits <= F.col("edits")) & (other.end_word > F.col("first_word"))
+
+    ends = F.explode_outer(F.filter("nearby", ends_it)["end_word"])
+    return spans.withColumn("words", F.flatten("nearby.words")).withColumn("end_word", ends)
+
+
+def _similarity() -> Column:
+    """A span's words against its template's, both spelled with one letter per word.
+
+    A word that no vote carried counts as one that the template lacks.
+    """
+    first, end = F.col("first_word"), F.col("end_word")
+
+    def spelled(inside: Column) -> Column:
+        def letters(word: Column, no: Column) -> Column:
+            unseen = word["at"] - F.coalesce(F.get(inside, no - 1)["at"] + 1, first)
+            letter = F.get("letters", F.array_position("vocabulary", word["word"]).cast("int") - 1)
+            return F.lpad(F.coalesce(letter, F.lit("?")), unseen.cast("int") + 1, "?")
+
+        return F.array_join(F.transform(inside, letters), "")
+
+    inside = F.filter("words", lambda word: (word["at"] >= first) & (word["at"] < end))
+    distance = F.levenshtein(once(F.array_sort(F.array_distinct(inside)), spelled), "spelling")
+    return F.when(end.isNotNull(), 1 - distance / F.greatest(end - first, "length"))
+
+
+def _without_rivals(spans: DataFrame) -> DataFrame:
+    """Null in place of each edited `span` that is not the best of its run of overlapping ones."""
+    along = Window.partitionBy(*DOCUMENT, "template").orderBy("span")
+    reached = F.max("span.end_word").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("opens", F.when(F.col("span.first_word") < reached, 0).otherwise(1))
+    spans = spans.withColumn("run", F.sum("opens").over(along))
+    rivals = Window.partitionBy(*DOCUMENT, "template", "run")
+    rank = F.row_number().over(rivals.orderBy(F.desc("span.similarity"), "span"))
+    stays = (rank == 1) | (F.col("span.similarity") == 1)
+    return spans.withColumn("span", F.when(stays, F.col("span")))
+
+
+def _template_tables(
+    spark: SparkSession, templates: Sequence[Template], min_similarity: float
+) -> tuple:
+    """The templates' grams, their wording, the gram widths and the most edits.
+
+    Their size is checked here, as both tables are broadcast. A template of fewer than `GRAM_WORDS`
+    words is one gram.
+    """
     rows = []
     for number, (label, text, exact) in enumerate(templates):
         words = re.findall(WORD, text.translate(str.maketrans(*LOWER_CASE)))
@@ -139,7 +184,8 @@ def _template_tables(spark: SparkSession, templates: Sequence[Template]) -> tupl
             {
                 "template": number,
                 "label": label,
-                "exact": exact,
+                "length": len(words),
+                "edits": 0 if exact else int(len(words) / min_similarity) - len(words),
                 "words": words,
                 "width": min(len(words), GRAM_WORDS),
                 "vocabulary": list(letter_of),
@@ -151,7 +197,7 @@ def _template_tables(spark: SparkSession, templates: Sequence[Template]) -> tupl
         raise ValueError(f"the templates have more than {MAX_TEMPLATE_WORDS} words")
 
     schema = (
-        "array<struct<template: int, label: string, exact: boolean, words: array<string>, "
+        "array<struct<template: int, label: string, length: int, edits: int, words: array<string>, "
         "width: int, vocabulary: array<string>, letters: array<string>, spelling: string>>"
     )
     table = spark.range(1, numPartitions=1)
@@ -159,7 +205,8 @@ def _template_tables(spark: SparkSession, templates: Sequence[Template]) -> tupl
     starts = F.explode(F.sequence(F.lit(0), F.size("words") - F.col("width")))
     gram = F.slice("words", F.col("template_at") + 1, F.col("width"))
     grams = table.withColumn("template_at", starts).select(
-        "template", "exact", "width", "template_at", F.xxhash64("width", gram).alias("hash")
+        *TEMPLATE, "width", "template_at", F.xxhash64("width", gram).alias("hash")
     )
     widths = sorted({row["width"] for row in rows}) or [GRAM_WORDS]
-    return grams, table.drop("words", "width"), widths
+    most_edits = max((row["edits"] for row in rows), default=0)
+    return grams, table.drop("words", "width", "length", "edits"), widths, most_edits
