@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 from tests.llm.support import by_id, documents, kept_extras, prose, table_rows
 from tests.support import data_dir, frame
@@ -68,6 +69,17 @@ def test_contexts_of_seeds_lead_to_unseen_identifiers_step_by_step(spark):
     assert found == first | {("phone", "020 7946 0000")}
 
 
+def test_the_query_discovers_a_span_and_crosses_a_long_run_of_digits(spark, tmp_path):
+    texts = ["Ring me on 555-0199 2nd floor", "1 " * 500_000 + "1px, a@b.org", "me on 12 345px"]
+    texts += [f"Please ring me on +1 202 555 01{no:02} today" for no in range(40)]
+    texts += [f"Invoice number 2024-{no:05} is due" for no in range(30)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    started = time.monotonic()
+    found = by_id(personal_data_spans(spark, str(tmp_path)))
+    assert [found[no]["spans"] for no in range(3)] == ["phone:11:19", "email:1000005:1000012", ""]
+    assert found[0]["n_phone"] == 0 and time.monotonic() - started < 180
+
+
 def test_a_common_word_is_no_evidence_even_where_one_kind_prevails(spark):
     values = [f"user{no}@example.org" if no % 11 else f"build-{no}x" for no in range(400)]
     texts = [f"{('the', 'and', 'of')[no % 3]} {value}" for no, value in enumerate(values)]
@@ -82,6 +94,12 @@ def test_given_seeds_teach_a_new_kind(spark):
     assert found == {("patient", f"PX{no:05}") for no in range(12)}
 
 
+def test_a_tie_between_kinds_goes_to_the_last_in_order(spark):
+    seeds = frame(spark, [("badge", "PX0001"), ("patient", "PX0001")], "kind string, value string")
+    found = PersonalData().find(documents(spark, ["Code PX0001."]), seeds)
+    assert discovered(by_id(found)) == {("patient", "PX0001")}
+
+
 def test_redaction_of_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "a@b.org é 1.2.3.4!"), (3, "a@b.org é 1.2.3.4!")]
     docs = documents(spark, [*rows, (None, f"{CARD}."), (4, "x@1.2.3.4 y")], clashing=True)

@@ -25,15 +25,18 @@ SIGNIFICANT = 4.0
 
 # Possessive repeats and look-behinds change no match. They keep the search linear, and keep Java's
 # matcher from recursing once per digit.
+DIGIT_GROUP = r"[0-9](?:[.-]{0,2}[0-9])*+(?![A-Za-z_@])"
 FORMS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     # Anything else that may identify someone: five digits or more with their separators, or a
-    # token of six characters or more with a digit or an at sign.
+    # token of six characters or more with a digit or an at sign. A number ends before a group that
+    # runs into a letter; failing there would search the same run again from each of its groups.
     "candidate": (
-        r"(?<![A-Za-z0-9_@.%+-])(?:[+(]?[0-9](?:[ ().-]{0,2}[0-9]){4,}+(?![A-Za-z_@])"
+        r"(?<![A-Za-z0-9_@.%+-])(?:[+(]?(?=[0-9](?:[ ().-]{0,2}[0-9]){4})"
+        rf"{DIGIT_GROUP}(?:[ ().-]{{1,2}}{DIGIT_GROUP})*+"
         r"|(?=[A-Za-z_.%+-]*+[0-9@])(?=[A-Za-z0-9_@.%+-]{6})"
         r"[A-Za-z0-9_]++(?:[@.%+-][A-Za-z0-9_]++)*+)"
     ),
@@ -51,8 +54,10 @@ class PersonalData:
     and then all identifiers. Card numbers that fail their checksum and addresses with a part over
     255 count against patterns and are never reported.
 
-    A null or empty text has no spans. Rows with the same id, which may be null, and the same text
-    are one document. Other columns play no part.
+    A null or empty text has no spans, and a long one is searched whole, in linear time. Rows with
+    the same id, which may be null, and the same text are one document. An identifier that is as
+    likely of two kinds gets the last in alphabetical order. Other columns play no part, and an
+    empty table gives no rows.
     """
 
     id: str = "doc_id"
@@ -209,7 +214,8 @@ def _mentions(rows: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*DOCUMENT, "kind").orderBy("no")
     found = found.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(in_order))
     found = found.withColumns({"start": F.col("end") - F.length("value"), "valid": _valid()})
-    usable = F.col("valid").isNotNull() | (F.col("kind") == "candidate")
+    long_enough = F.col("value").rlike(r"^(?:[^0-9]*+[0-9]){5}|[A-Za-z_@%]|.[+]|^[^ ()]{6}")
+    usable = F.col("valid").isNotNull() | ((F.col("kind") == "candidate") & long_enough)
     return found.where(usable).drop("no", "gap")
 
 
