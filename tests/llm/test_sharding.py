@@ -1,12 +1,14 @@
 import random
+import struct
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.support import by_id, documents, kept_extras, table_rows
-from tests.support import data_dir, frame
+from tests.support import data_dir, frame, rows_of
 from waybill.llm.queries import document_shards
 from waybill.llm.sharding import (
     SlotLoads,
@@ -39,6 +41,24 @@ def gapless(rows, position: str) -> bool:
     return all(sorted(own) == list(range(len(own))) for own in positions.values())
 
 
+def test_slots_shards_and_positions_are_those_of_a_plain_greedy_deal(spark, tmp_path):
+    sizes = {key: key * key % 97 for key in range(-100, 400)}
+    slot_of = {key: xxh64_intdigest(struct.pack("<q", key), 42) % 256 for key in sizes}
+    loads = [sum(sizes[key] for key in sizes if slot_of[key] == slot) for slot in range(256)]
+    shards = [[] for _ in range(5)]
+    for slot in sorted(range(256), key=lambda slot: -loads[slot]):
+        weight = (lambda slots: sum(loads[own] for own in slots)) if loads[slot] else len
+        min(shards, key=weight).append(slot)
+    expected = []
+    for shard, slots in enumerate(shards):
+        members = sorted((slot, key) for key, slot in slot_of.items() if slot in slots)
+        expected += [(key, slot, shard, at) for at, (slot, key) in enumerate(members)]
+
+    rows = frame(spark, sizes.items(), "key bigint, size bigint")
+    sharded = shard_rows(rows, "key", "size", 5, str(tmp_path), slots=256)
+    assert rows_of(sharded, "key", "virtual_slot", "shard", "position") == sorted(expected)
+
+
 def test_growing_moves_only_what_the_new_shard_needs():
     loads = random_loads()
     first = balance(loads, 16)

@@ -12,7 +12,8 @@ distinct runs of `width` words, as 64-bit hashes; a shorter text is one shingle.
 text, or one of white space alone, has an empty set and links with nothing.
 
 Ids are integers, and rows with a null id are ignored. Rows that repeat an id are one document;
-if their texts differ, the largest set stands for it. Other columns play no part.
+if their texts differ, the largest set stands for it. A very long text has all its shingles. Other
+columns play no part, and an empty table gives no rows.
 """
 
 from __future__ import annotations

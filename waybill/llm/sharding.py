@@ -136,7 +136,8 @@ def shard_rows(
     No rows give no rows, and a map that deals the slots evenly.
 
     Rows with one key, null included, share a slot unless the key is hot, and are numbered in the
-    order of their sizes. Equal texts under different keys are spread like any others.
+    order of their sizes. Equal texts under different keys are spread like any others. A very long
+    record is never split, so one that exceeds a shard's share makes its shard that much larger.
     """
     spark = rows.sparkSession
     current = load_map(spark, map_path)

@@ -39,7 +39,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text") -> D
     """`docs` with `token_ids`, which replaces a column of that name.
 
     A null or empty text has no tokens. Special tokens are ordinary text. Each row is encoded on its
-    own, whole, however long and however often it is repeated.
+    own, whole, however long and however often it is repeated. An empty table gives no rows.
     """
     codec = _codec(docs, ranks)
     added = "token_ids array<int>"
