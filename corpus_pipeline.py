@@ -1,8 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, tokenize.
 
 Each stage takes `(spark, docs, data_dir)` and works on all that the stage before it kept. All but
-the last return the columns of `docs`. What a stage does with null, empty and repeated rows is what
-its operator does; extra columns pass through, whatever their names.
+the last return the columns of `docs`. Every stage reads whole texts, however long, treats repeated
+rows alike, passes extra columns through whatever their names, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -25,7 +25,10 @@ from waybill.workspace import materialize_step, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. A null or empty text scores as one of no evidence."""
+    """Drop the documents that score as toxic, each on its whole text, however long.
+
+    A null or empty text scores as one of no evidence. With an empty `labels` table all stay.
+    """
     use_small_batches(spark)
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, data_dir, "labels")))
 
@@ -33,23 +36,31 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Delete blocks of lines that an earlier document has, and the documents that this empties.
 
-    Null and empty texts stay as they are. Any `n_chars` column is brought up to date.
+    A near copy that loses lines goes whole, as the next stage could not recognise what is left.
+    Null and empty texts stay as they are, long ones are aligned whole, and an empty table stays
+    empty. Any `n_chars` column is brought up to date.
     """
     use_small_batches(spark)
-    shortened = LineDedup().apply(docs, drop_emptied=True)
+    shortened = LineDedup().apply(docs, drop_emptied=True, copy_percent=JaccardJoin.percent)
     if "n_chars" not in docs.columns:
         return shortened
     return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Texts without words all stay."""
+    """Keep the smallest id of each group of near duplicates, by all shingles however long a text.
+
+    Null texts and those without words all stay, and an empty table stays empty.
+    """
     use_small_batches(spark)
     return JaccardJoin().keep_one(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of a benchmark item. A null or empty text has none."""
+    """Drop the documents that hold a passage of a benchmark item, however far into a long text.
+
+    A null or empty text has none. With an empty `benchmark` table all stay.
+    """
     use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
@@ -57,14 +68,18 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add `token_ids`, `n_tokens`, and `round_trips`: whether decoding gives the text back.
 
-    They replace columns of those names. A null text is empty, and so has no tokens.
+    They replace columns of those names. Ids that do not give their text back fail the job rather
+    than reach training. A null text is empty, and so has no tokens. Long texts are encoded whole,
+    repeated rows each on their own, and an empty table stays empty.
     """
     use_small_batches(spark)
     encoded = round_trip(packed(docs, "text"), default_ranks())
+    round_trips = F.col("decoded") == F.coalesce("text", F.lit(""))
+    lossy = F.raise_error("a document's token ids do not decode to its text")
     added = {
-        "token_ids": F.col("token_ids"),
+        "token_ids": F.when(round_trips, F.col("token_ids")).otherwise(lossy),
         "n_tokens": F.size("token_ids").cast("bigint"),
-        "round_trips": F.col("decoded") == F.coalesce("text", F.lit("")),
+        "round_trips": round_trips,
     }
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
     return encoded.select(*kept, *[value.alias(name) for name, value in added.items()])
