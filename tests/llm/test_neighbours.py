@@ -45,7 +45,7 @@ def test_recall_over_shards_with_a_tight_cluster_and_copies(spark):
     points[600:900] = points[600]
     vectors = dict(enumerate(points.tolist()))
     rows = frame(spark, vectors.items(), SCHEMA)
-    index = materialize(build_index(rows, shard_rows=1_000), "index")
+    index = materialize(build_index(rows, shard_bytes=640_000), "index")
     assert index.selectExpr("sum(size(ids))").first()[0] == len(points)
     found = search_index(index, rows.where("vec_id % 50 = 0"), block_rows=25)
     assert recall(found, vectors, list(range(0, 3_000, 50))) >= 0.97

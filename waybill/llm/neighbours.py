@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by Euclidean distance, over a sharded graph index.
 
 Vectors are dealt into shards by a hash of their id, so shards are even whatever the vectors are.
-Each shard gets a graph of its own, and each block of queries searches every shard.
+Each shard gets a graph of its own, and each block of queries searches every shard. The larger a
+shard, the smaller the share of it that a search scores, so shards are as large as memory allows.
 
 A row takes no part, as a query or as a candidate, if its id is null or its vector is null, empty,
 zero, or holds a null or non-finite component. Vectors meet only those of their own length. Of
@@ -25,13 +26,16 @@ INDEX = (
     "edges array<bigint>, is_entry boolean"
 )
 FOUND = "query_id bigint, vec_id bigint, score double"
+# No shard is split below this just to give another core something to do.
+FEWEST_ROWS = 2_048
+NARROWEST_BEAM = 64
 
 
 def build_index(
     vectors: DataFrame,
     id: str = "vec_id",
     vector: str = "embedding",
-    shard_rows: int = 2_048,
+    shard_bytes: int = 96 << 20,
     degree: int = 32,
     beam: int = 40,
     alpha: float = 1.2,
@@ -40,9 +44,14 @@ def build_index(
 
     Equal vectors in a shard are one node with all their ids. A node keeps `degree` edges when it
     is pruned, of those proposed by a search of width `beam`; a larger `alpha` prunes less.
+
+    A shard's vectors and edges take up to `shard_bytes`, which is 112,000 vectors of 64 components,
+    and building it takes about five times that. A smaller table gets one shard per core.
     """
     rows = _usable(vectors, id, vector)
-    shards = max(math.ceil(rows.count() / shard_rows), 1)
+    count, size = rows.agg(F.count("*"), F.sum(8 * F.col("dimensions") + 12 * degree)).first()
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / FEWEST_ROWS))
+    shards = max(math.ceil((size or 0) / shard_bytes), cores, 1)
 
     def build(key: tuple, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("id")
@@ -73,14 +82,15 @@ def search_index(
     k: int = 10,
     id: str = "vec_id",
     vector: str = "embedding",
-    beam: int = 64,
+    beam: int | None = None,
     block_rows: int = 4_096,
     exclude_own_id: bool = True,
 ) -> DataFrame:
     """Each query's `k` nearest found: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     `score` is the distance of the original vectors in double precision, and ties go to the smaller
-    id. A query with fewer candidates gets them all, and one without any gets no row.
+    id. A query with fewer candidates gets them all, and one without any gets no row. Unless `beam`
+    is given, its width is the square root of a shard's nodes, which holds recall as shards grow.
     """
     queries = _usable(queries, id, vector)
     blocks = max(math.ceil(queries.count() / block_rows), 1)
@@ -94,7 +104,8 @@ def search_index(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
         if len(shard) and len(block):
-            found = _search_shard(shard.sort_by("node"), block, k + 1, max(beam, k + 1))
+            width = beam or max(math.isqrt(len(shard)), NARROWEST_BEAM)
+            found = _search_shard(shard.sort_by("node"), block, k + 1, max(width, k + 1))
         return pa.table(list(found), ["query_id", "vec_id", "score"])
 
     found = nodes.groupBy(*tile).cogroup(asking.groupBy(*tile)).applyInArrow(search, FOUND)

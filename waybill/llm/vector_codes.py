@@ -7,7 +7,6 @@ partitioned. Training reads every vector in every round, and shuffles only the s
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import partial
 
