@@ -2,7 +2,6 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -24,7 +23,7 @@ from waybill import (
     run,
     stage,
 )
-from waybill.maintenance.versions import expire_runs, undo_run
+from waybill.maintenance.versions import adopt_layers, expire_runs, undo_run
 from waybill.plans.job import rebuild_processed
 from waybill.sinks.commit_log import Change, CommitLog
 from waybill.sinks.folders import Folder
@@ -347,6 +346,25 @@ def test_plain_and_versioned_runs_keep_out_of_each_others_tables(spark, versione
     assert stored_files(tmp_path) == files
 
 
+def test_plain_layers_are_adopted_without_a_copy_even_after_a_stop(
+    spark, settings, versioned, tmp_path, monkeypatch
+):
+    before = contents(load(extract(spark, "plain", JAN, FEB), settings))
+    files, rerun = sorted(stored_files(tmp_path).values()), extract(spark, "rerun", FEB)
+    with monkeypatch.context() as stopping, pytest.raises(AttributeError):
+        stopping.delattr(VersionedTable, "adopt")
+        adopt_layers(spark, versioned)
+    for either in (settings, versioned):
+        with pytest.raises(LayoutError):
+            load(rerun, either)
+
+    assert adopt_layers(spark, versioned).number == adopt_layers(spark, versioned).number == 1
+    assert sorted(stored_files(tmp_path).values()) == files
+    assert contents(load(rerun, versioned))[1] == [(JAN, "plain"), (FEB, "rerun")]
+    undo_run(spark, versioned, 2)
+    assert contents(open_layers(spark, versioned)) == before
+
+
 def test_every_retained_run_can_be_undone_after_an_expiry(spark, versioned, first, tmp_path):
     for material, keys in (("second", [FEB]), ("third", [FEB, MAR]), ("fourth", [JAN])):
         newest = load(extract(spark, material, *keys), versioned)

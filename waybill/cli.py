@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from waybill.landing.records import load_landing
 from waybill.landing.repair import load_repaired
 from waybill.maintenance.compaction import compact
-from waybill.maintenance.versions import expire_runs, list_versions, undo_run
+from waybill.maintenance.versions import adopt_layers, expire_runs, list_versions, undo_run
 from waybill.operators.columns import ColumnError
 from waybill.plans.job import rebuild_processed, run
 from waybill.plans.stored import open_curated, open_processed
@@ -104,6 +104,11 @@ def _compact(arguments: argparse.Namespace) -> None:
     log.info("%s: %s files are now %s", settings.processed_path, before, after)
 
 
+def _adopt(arguments: argparse.Namespace) -> None:
+    version = adopt_layers(_session(), _settings(arguments))
+    log.info("the layers are at version %d", version.number)
+
+
 def _versions(arguments: argparse.Namespace) -> None:
     for version in list_versions(_session(), _settings(arguments)).collect():
         print(*["-" if value is None else value for value in version], sep="\t")
@@ -170,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     configured("rebuild", _rebuild, "write the dates in curated to processed again")
     configured("compact", _compact, "merge the small files of the processed table")
+    configured("adopt", _adopt, "turn plain layers into the first version of versioned ones")
     configured("versions", _versions, "list the unexpired versions of versioned layers")
     undo = configured("undo", _undo, "take one run out of the tables; later runs stay in force")
     undo.add_argument("run", type=int, help="its version, or its number in a plain table's history")

@@ -1,4 +1,4 @@
-"""The history of the stored layers: listing runs, undoing one, and expiring old ones.
+"""The history of the stored layers: starting one, listing runs, undoing one, and expiring old ones.
 
 Versioned layers keep theirs in the commit log. A plain processed table has one as far as it was
 written through `RunHistory`, beside the folders that rewrites have set aside.
@@ -14,9 +14,11 @@ from pyspark.sql.types import StructType
 
 from waybill.maintenance.history import RunHistory
 from waybill.plans.job import commit_log, curated_table, processed_table
+from waybill.plans.stored import TYPED_FORMATS, open_curated, open_processed
 from waybill.settings import Settings, SettingsError
 from waybill.sinks.commit_log import Version
 from waybill.sinks.retention import Expiry, expire_replaced
+from waybill.sinks.table import STREAM_LOG, LayoutError
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +30,33 @@ VERSION_SCHEMA = (
 )
 
 
+def adopt_layers(spark: SparkSession, settings: Settings) -> Version:
+    """Turn the plain layers at the paths of versioned settings into their first version.
+
+    Files are moved, not copied. If that stops midway, loads are refused until it is started again;
+    once the layers are versioned it does nothing. Earlier plain runs can no longer be undone.
+    """
+    if not settings.versioned or settings.output_format not in TYPED_FORMATS:
+        raise SettingsError(f"adopting needs versioned settings, and one of {TYPED_FORMATS}")
+    run = commit_log(spark, settings).begin("adopt")
+    if run.base.number:
+        return run.base
+    plain = settings.override(versioned=False)
+    processed = processed_table(spark, plain, NO_COLUMNS)
+    if (processed.folder / STREAM_LOG).exists():
+        raise LayoutError(f"{processed.path} is fed by a stream, whose log decides what it holds")
+    processed.check_layout()
+    processed.recover()
+
+    gathered = plain.override(
+        curated_path=curated_table(spark, settings, NO_COLUMNS).gather_plain_files(),
+        processed_path=processed_table(spark, settings, NO_COLUMNS).gather_plain_files(),
+    )
+    curated_table(spark, settings, open_curated(spark, gathered).schema, run).adopt()
+    processed_table(spark, settings, open_processed(spark, gathered).schema, run).adopt()
+    return run.commit()
+
+
 def list_versions(spark: SparkSession, settings: Settings) -> DataFrame:
     """One row per unexpired version: what made it, and how many processed partitions it changed.
 

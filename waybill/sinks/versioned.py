@@ -29,6 +29,8 @@ from waybill.sinks.snapshot import SnapshotTable
 from waybill.sinks.table import VERSIONS, FileTable, LayoutError, OutputExistsError
 
 COMMITS, WRITE = "_commits", "_write"
+# The write that holds what a table had before it was versioned.
+ADOPTED = f"{WRITE}=0-adopted"
 # The one partition of a snapshot.
 WHOLE = ""
 
@@ -70,9 +72,9 @@ class VersionedTable(FileTable):
 
     def check_layout(self) -> None:
         """Raise if the path holds a plain table, or not the table that the log describes."""
-        if self.folder.has_data():
-            raise LayoutError(f"{self.path} holds a table without versions")
         stored = self.log.latest().tables.get(self.name)
+        if self.folder.has_data() or (not stored and (self.folder / VERSIONS / ADOPTED).exists()):
+            raise LayoutError(f"{self.path} holds a table without versions; adopt it first")
         if stored and not (self.folder / VERSIONS).exists():
             raise LayoutError(f"{self.log.folder.path} has its {self.name} not in {self.path}")
         if stored and stored.layout != self._unwritten().layout:
@@ -160,6 +162,21 @@ class VersionedTable(FileTable):
             if emptied := table.stored_partitions().keys() & partitions:
                 table._record(REPLACE, dict.fromkeys(sorted(emptied)))
 
+    def gather_plain_files(self) -> str:
+        """Move what a plain table left at this path into one write, and return that write's path.
+
+        If this stops midway, calling it again moves the rest. `adopt` then records the write.
+        """
+        for name in self.folder.names():
+            if not name.startswith(("_", ".")):
+                (self.folder / name).move_to(self.folder / VERSIONS / ADOPTED / name)
+        return (self.folder / VERSIONS / ADOPTED).path
+
+    def adopt(self) -> None:
+        """Make the gathered files of a plain table the first version."""
+        with self.transaction("adopt") as table:
+            table._record(REPLACE, self._folders(ADOPTED))
+
     def compact(self) -> set[str]:
         """Merge the folders that appends have left in a partition, and return those partitions.
 
