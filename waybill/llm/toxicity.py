@@ -140,9 +140,17 @@ def _examples(sample: DataFrame, max_postings: int) -> pa.Table:
         return lists(hashes[term_no], sizes), lists(counts, sizes)
 
     counted = with_text_columns(sample, "text", "terms array<bigint>, counts array<int>", count)
-    postings = F.sum(F.size("terms")).over(Window.partitionBy("label").orderBy(F.xxhash64("id")))
-    fitting = counted.drop("text").withColumn("fits", postings <= max_postings / 2).where("fits")
-    return fitting.toArrow().sort_by("id")
+    counted = counted.withColumn("turn", F.xxhash64("id", "text")).drop("text")
+    counted = materialize(counted, "sample-terms")
+    taken, fitting = [0, 0], []
+    for turn, kind, size in sorted(counted.select("turn", "label", F.size("terms")).collect()):
+        if taken[kind] + size <= max_postings / 2:
+            taken[kind] += size
+            fitting.append(turn)
+    turns = sample.sparkSession.createDataFrame(pa.table({"turn": np.array(fitting, np.int64)}))
+    examples = counted.join(F.broadcast(turns), "turn", "left_semi").toArrow()
+    release(counted)
+    return examples.sort_by("id")
 
 
 def _count_holders(groups: DataFrame, terms: np.ndarray) -> np.ndarray:
