@@ -17,7 +17,7 @@ from waybill.plans.job import commit_log, curated_table, processed_table
 from waybill.plans.stored import TYPED_FORMATS, open_curated, open_processed
 from waybill.settings import Settings, SettingsError
 from waybill.sinks.commit_log import Version
-from waybill.sinks.retention import Expiry, expire_replaced
+from waybill.sinks.retention import Expiry, expire_abandoned, expire_replaced
 from waybill.sinks.table import STREAM_LOG, LayoutError
 
 log = logging.getLogger(__name__)
@@ -47,6 +47,7 @@ def adopt_layers(spark: SparkSession, settings: Settings) -> Version:
         raise LayoutError(f"{processed.path} is fed by a stream, whose log decides what it holds")
     processed.check_layout()
     processed.recover()
+    curated_table(spark, plain, NO_COLUMNS).recover()
 
     gathered = plain.override(
         curated_path=curated_table(spark, settings, NO_COLUMNS).gather_plain_files(),
@@ -89,16 +90,18 @@ def undo_run(spark: SparkSession, settings: Settings, run: int) -> None:
 def expire_runs(spark: SparkSession, settings: Settings) -> Expiry:
     """Keep the newest `settings.retained_runs` undoable, and free what only older ones need.
 
-    No row of the tables changes, and expiring again frees nothing more.
+    What killed runs have left goes too. No row of the tables changes, and expiring again frees
+    nothing more.
     """
+    curated = curated_table(spark, settings, NO_COLUMNS)
     processed, retained = processed_table(spark, settings, NO_COLUMNS), settings.retained_runs
     processed.check_layout()
     if settings.versioned:
-        expiry = curated_table(spark, settings, NO_COLUMNS).expire(retained)
-        expiry |= processed.expire(retained)
+        expiry = curated.expire(retained) | processed.expire(retained)
     else:
-        processed.recover()
-        expiry = RunHistory(processed).expire(retained) | expire_replaced(processed, retained)
+        expiry = expire_abandoned(curated) | expire_abandoned(processed)
+        expiry |= RunHistory(processed).expire(retained)
+        expiry |= expire_replaced(curated, retained) | expire_replaced(processed, retained)
     for outcome, folders in (("freed", expiry.freed), ("left for their owner", expiry.left)):
         log.info("%d expired folders of %d bytes %s", len(folders), sum(folders.values()), outcome)
     return expiry

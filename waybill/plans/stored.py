@@ -40,7 +40,8 @@ def open_curated(spark: SparkSession, settings: Settings, at: Version | None = N
     """The stored curated snapshot. A versioned one is pinned, by default at the newest version."""
     if settings.versioned:
         return curated_table(spark, settings, *_recorded(spark, settings, "curated", at))
-    return curated_table(spark, settings, _file_schema(spark, settings.curated_path, settings))
+    paths = curated_table(spark, settings, StructType()).data_paths()
+    return curated_table(spark, settings, _file_schema(spark, paths, settings))
 
 
 def open_processed(spark: SparkSession, settings: Settings, at: Version | None = None) -> Processed:
@@ -48,7 +49,7 @@ def open_processed(spark: SparkSession, settings: Settings, at: Version | None =
     if settings.versioned:
         stored, at = _recorded(spark, settings, "processed", at)
     else:
-        stored = _file_schema(spark, settings.processed_path, settings)
+        stored = _file_schema(spark, [settings.processed_path], settings)
     fields = {field.name: field for field in (*stored, *StructType.fromDDL(KEY_COLUMNS))}
     order = dict.fromkeys((*PROCESSED_COLUMNS, *fields))
     schema = StructType([fields[name] for name in order if name in fields])
@@ -68,9 +69,9 @@ def _recorded(
     return at.tables[layer].schema(), at
 
 
-def _file_schema(spark: SparkSession, path: str, settings: Settings) -> StructType:
+def _file_schema(spark: SparkSession, paths: list[str], settings: Settings) -> StructType:
     """The columns of all files together. Feeds differ, and a rewrite must not drop a column."""
     if settings.output_format not in TYPED_FORMATS:
         raise SettingsError(f"{settings.output_format} files do not record their column types")
     reader = spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-    return reader.load(path, settings.output_format).schema
+    return reader.load(paths, settings.output_format).schema

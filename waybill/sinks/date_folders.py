@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from waybill.schema import DATE_KEY
 from waybill.sinks.folders import Folder, unique_name
 from waybill.sinks.partitioned import PartitionedTable
-from waybill.sinks.table import REPLACED, FileTable, LayoutError, OutputExistsError
-
-DRAFT_PREFIX = "_draft-"
+from waybill.sinks.table import DRAFT_PREFIX, REPLACED, FileTable, LayoutError, OutputExistsError
 
 
 class DateFolders(FileTable):

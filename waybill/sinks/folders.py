@@ -44,6 +44,14 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
+    def names_starting(self, prefix: str) -> list[str]:
+        """The `names` with a prefix, picked by the file system so that the others cost nothing."""
+        system, path = self._hadoop()
+        if not system.exists(path):
+            return []
+        wanted = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{prefix}*")
+        return sorted(entry.getPath().getName() for entry in system.listStatus(path, wanted))
+
     def any_visible(self) -> str | None:
         """One name inside that Spark would read, if any; those starting `_` or `.` are hidden."""
         system, path = self._hadoop()

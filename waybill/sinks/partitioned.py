@@ -13,11 +13,10 @@ from pyspark.sql.types import StringType, StructType
 from waybill.operators.columns import same_values
 from waybill.schema import DATE_KEY
 from waybill.sinks.folders import Folder
-from waybill.sinks.table import REPLACED, FileTable, LayoutError, OutputExistsError
+from waybill.sinks.table import REPLACED, REWRITE_PREFIX, FileTable, LayoutError, OutputExistsError
 
 # Spark's folder name for an empty partition value.
 EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
-REWRITE_PREFIX = "_rewrite-"
 # The fixed schema of Spark's binary file source, through which files are listed.
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from waybill.sinks.folders import Folder
-from waybill.sinks.table import REPLACED, FileTable
+from waybill.sinks.table import REPLACED, WORK_PREFIXES, FileTable
 
 
 class HistoryError(ValueError):
@@ -52,3 +52,13 @@ def expire_replaced(table: FileTable, retained_runs: int) -> Expiry:
     names = (table.folder / REPLACED).names()
     kept = set(newest(names, retained_runs))
     return free(table.folder / REPLACED / name for name in names if name not in kept)
+
+
+def expire_abandoned(table: FileTable) -> Expiry:
+    """Free what stopped writes have left in a plain table, after finishing those that can be.
+
+    This counts as the table's one writer: a write that is under way would be taken for abandoned.
+    """
+    table.recover()
+    names = [name for prefix in WORK_PREFIXES for name in table.folder.names_starting(prefix)]
+    return free(table.folder / name for name in names)

@@ -1,26 +1,96 @@
-"""A table that is written as a whole."""
+"""A table that is written as a whole, as plain files that any tool can read."""
+
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from waybill.sinks.table import FileTable, OutputExistsError
+from waybill.sinks.folders import SUCCESS_MARK, Folder
+from waybill.sinks.table import REPLACED, REWRITE_PREFIX, FileTable, OutputExistsError
+
+# How far an overwrite has come: its rows are complete, the earlier files are out, all is in place.
+READY, CLEARED, PUBLISHED = "_READY", "_CLEARED", "_PUBLISHED"
 
 
 class SnapshotTable(FileTable):
     """An unpartitioned table. Unfinished files of a stopped write do not count as stored data.
 
-    An overwrite deletes the earlier rows first. Where they must outlast a failed write, or be read
-    during one, use a `VersionedTable`.
+    An overwrite stores its rows once, in a hidden draft, and only then exchanges the files.
+    Wherever it stops, `read` gives all of the earlier rows or all of the new ones, and the next
+    write finishes the exchange. Other tools can tell one by the missing `_SUCCESS`. A table that
+    is read during a write, or has several writers, must be a `VersionedTable`.
     """
 
+    def data_paths(self) -> list[str]:
+        """The folders whose files are the table's rows."""
+        draft = self._unfinished()
+        if draft is None:
+            return [self.path]
+        waiting = (draft / "rows").path
+        return [waiting, self.path] if (draft / CLEARED).exists() else [waiting]
+
+    def has_data(self) -> bool:
+        return self.folder.has_data() or self._unfinished() is not None
+
     def read(self) -> DataFrame:
-        return self._reader().load(self.path) if self.folder.exists() else self._empty()
+        return self._reader().load(self.data_paths()) if self.folder.exists() else self._empty()
 
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
-        """Store `rows` in one of the save modes: `overwrite`, `append`, `ignore` or `error`."""
-        if mode in ("ignore", "error"):
-            if self.folder.has_data():
-                if mode == "error":
-                    raise OutputExistsError(self.path)
-                return
-            mode = "append"
-        self._writer(rows.select(*self.schema.names)).mode(mode).save(self.path)
+        """Store `rows` in one of the save modes: `overwrite`, `append`, `ignore` or `error`.
+
+        The rows may be computed from the table itself. Replaced files that another program wrote
+        wait in `_replaced` for `expire_replaced`.
+        """
+        self.recover()
+        rows = rows.select(*self.schema.names)
+        if mode == "append" or not self.folder.has_data():
+            self._writer(rows).mode("append").save(self.path)
+        elif mode == "overwrite":
+            self._replace(rows)
+        elif mode != "ignore":
+            raise OutputExistsError(self.path)
+
+    def recover(self) -> None:
+        """Finish an overwrite that stopped after its draft was complete."""
+        if draft := self._unfinished():
+            self._publish(draft)
+
+    def _replace(self, rows: DataFrame) -> None:
+        with self.folder.draft(REWRITE_PREFIX) as draft:
+            try:
+                self._writer(rows).save((draft / "rows").path)
+            except Exception:
+                draft.discard()
+                raise
+            draft.mark(READY)
+            self._publish(draft)
+
+    def _unfinished(self) -> Folder | None:
+        """The complete draft that is not in place yet. Writes recover first, so never two."""
+        for name in self.folder.names_starting(REWRITE_PREFIX):
+            marks = (self.folder / name).names()
+            if READY in marks and PUBLISHED not in marks:
+                return self.folder / name
+        return None
+
+    def _publish(self, draft: Folder) -> None:
+        """Move what is left of a complete draft. Every step can be the first after a stop."""
+        old, new = draft / "old", draft / "rows"
+        if not (draft / CLEARED).exists():
+            for name in _contents(self.folder):
+                (self.folder / name).move_to(old / name)
+            draft.mark(CLEARED)
+        for name in reversed(_contents(new)):
+            (new / name).move_to(self.folder / name)
+        if old.exists():
+            if old.is_own():
+                old.discard()
+            else:
+                old.move_to(self.folder / REPLACED / draft.path.rpartition(REWRITE_PREFIX)[2])
+        draft.mark(PUBLISHED)
+
+
+def _contents(folder: Folder) -> list[str]:
+    """The success mark, if there is one, and then the names that readers see."""
+    names = folder.names()
+    visible = [name for name in names if not name.startswith(("_", "."))]
+    return [SUCCESS_MARK, *visible] if SUCCESS_MARK in names else visible

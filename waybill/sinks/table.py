@@ -38,6 +38,9 @@ FILE_NAME_OPTION = "mapreduce.output.basename"
 STREAM_LOG = "_spark_metadata"
 # Where a plain table sets replaced folders aside, and where a versioned one keeps all its rows.
 REPLACED, VERSIONS = "_replaced", "_versions"
+# How the hidden folders begin in which writes prepare their files: this library's, then Spark's.
+REWRITE_PREFIX, DRAFT_PREFIX = "_rewrite-", "_draft-"
+WORK_PREFIXES = (REWRITE_PREFIX, DRAFT_PREFIX, ".spark-staging-", "_temporary")
 
 
 class OutputExistsError(RuntimeError):
@@ -73,6 +76,9 @@ class FileTable:
     def has_data(self) -> bool:
         return self.folder.has_data()
 
+    def recover(self) -> None:
+        """Finish a write that stopped while it moved its files into place, if the table has any."""
+
     def transaction(self, operation: str) -> AbstractContextManager[Self]:
         """The table for a block of writes that belong together. A plain one shows each at once."""
         return nullcontext(self)
