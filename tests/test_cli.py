@@ -3,6 +3,8 @@ import pytest
 from tests.support import assert_same_rows, data_files, frame, line, rows_of
 from waybill import load, open_processed
 from waybill.cli import available_queries, main
+from waybill.maintenance.summaries import Summary
+from waybill.reports.volumes import daily_totals
 from waybill.schema import PROCESSED_COLUMNS
 
 
@@ -83,6 +85,18 @@ def test_versioned_layers_are_listed_undone_and_expired(
     assert open_processed(spark, settings.override(versioned=True)).read().count() == 8
 
 
+def test_daily_totals_follow_versioned_layers(spark, settings, config, tmp_path):
+    (tmp_path / "safe.toml").write_text("versioned = true")
+    totals, safe = str(tmp_path / "totals"), [*config[1:], "--environment", "safe"]
+    assert main(["summarize", totals, *config[1:]]) == 2
+    assert main(["load", *safe]) == main(["summarize", totals, *safe]) == 0
+    processed = open_processed(spark, settings.override(versioned=True))
+    stored = Summary(processed, totals, daily_totals).table.read()
+    assert_same_rows(rows_of(stored), rows_of(daily_totals(processed.read())))
+    # Of the eight loaded lines, one is not finite and so in no total.
+    assert stored.groupBy().sum("line_count").first()[0] == 7
+
+
 def test_refusals_are_reported_without_a_traceback(config, caplog):
     assert main([*config, "--start-date", "2025-13-01"]) == 2
     assert main([*config, "--save-mode", "error"]) == 0

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from waybill.landing.records import load_landing
 from waybill.landing.repair import load_repaired
 from waybill.maintenance.compaction import compact
+from waybill.maintenance.summaries import Summary
 from waybill.maintenance.versions import adopt_layers, expire_runs, list_versions, undo_run
 from waybill.operators.columns import ColumnError
 from waybill.plans.job import rebuild_processed, run
-from waybill.plans.stored import open_curated, open_processed
+from waybill.plans.stored import open_curated, open_layers, open_processed
+from waybill.reports.volumes import daily_totals
 from waybill.settings import SAVE_MODES, Settings, SettingsError, read_settings
 from waybill.sinks.commit_log import ConflictError
 from waybill.sinks.retention import HistoryError
@@ -104,6 +106,11 @@ def _compact(arguments: argparse.Namespace) -> None:
     log.info("%s: %s files are now %s", settings.processed_path, before, after)
 
 
+def _summarize(arguments: argparse.Namespace) -> None:
+    processed = open_layers(_session(), _settings(arguments)).processed
+    Summary(processed, arguments.path, daily_totals).refresh(arguments.everything)
+
+
 def _adopt(arguments: argparse.Namespace) -> None:
     version = adopt_layers(_session(), _settings(arguments))
     log.info("the layers are at version %d", version.number)
@@ -175,6 +182,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     configured("rebuild", _rebuild, "write the dates in curated to processed again")
     configured("compact", _compact, "merge the small files of the processed table")
+    summarize = configured(
+        "summarize", _summarize, "update stored daily totals on the dates that runs have changed"
+    )
+    summarize.add_argument("path", help="the folder of the totals")
+    summarize.add_argument("--everything", action="store_true", help="work out all dates again")
     configured("adopt", _adopt, "turn plain layers into the first version of versioned ones")
     configured("versions", _versions, "list the unexpired versions of versioned layers")
     undo = configured("undo", _undo, "take one run out of the tables; later runs stay in force")

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from waybill.maintenance import arrivals, corrections, requests, reruns, versions
 from waybill.maintenance.arrivals import ArrivalWindow
 from waybill.maintenance.history import RunHistory
+from waybill.maintenance.summaries import Summary
 from waybill.plans import inputs, layers
 from waybill.plans.job import load, processed_table
 from waybill.plans.queries import ECUADOR_FEBRUARY, LATE_WINTER
 from waybill.plans.readback import both_layers
 from waybill.plans.stored import open_layers
+from waybill.reports.volumes import daily_totals
 from waybill.schema import BRIEF_COLUMNS, DATE_KEY
 from waybill.sinks.partitioned import PartitionedTable
 from waybill.sources.tables import read_table
@@ -176,6 +178,25 @@ def undo_compacted_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_layers(open_layers(spark, settings), BRIEF_COLUMNS)
 
 
+def summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored daily totals, kept current through two reruns and an undo by reading their dates only.
+
+    Ecuador's February is reloaded, then the late winter, and then the first of these is undone.
+    `is_recomputed` marks the dates whose totals were worked out again after the first load.
+    """
+    settings = inputs.fresh_output(spark, "summarized").override(versioned=True)
+    processed = load(inputs.raw_deliveries(spark, data_dir), settings).processed
+    totals = Summary(processed, new_folder(spark, "totals"), daily_totals)
+    first, resends = totals.refresh(), inputs.raw_resends(spark, data_dir)
+    mistake = load(resends, settings.override(**ECUADOR_FEBRUARY))
+    totals.refresh()
+    load(resends, settings.override(**LATE_WINTER))
+    versions.undo_run(spark, settings, mistake.version)
+    totals.refresh()
+    stored = totals.table.read(version_column="version")
+    return stored.withColumn("is_recomputed", F.col("version") > first.version).drop("version")
+
+
 def _rows_of_run(run_no: int, raw: DataFrame, **scope: str) -> DataFrame:
     settings = layers.DEFAULTS.override(**scope)
     curated = layers.curated_layer(raw, settings)

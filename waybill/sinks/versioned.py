@@ -15,6 +15,7 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,6 +112,11 @@ class VersionedTable(FileTable):
         added = [version.alias(version_column)] if version_column else []
         return rows.select(*[name for name in self.schema.names if name != version_column], *added)
 
+    def changed_partitions(self, since: int) -> set[str]:
+        """The partitions written, emptied or restored after a version, which may have expired."""
+        changed = self._manifest(self.at or self.log.latest()).changed
+        return {name for name, version in changed.items() if version > since}
+
     def changes_since(self, version: int, ignoring: Collection[str] = ()) -> DataFrame:
         """Each distinct row whose number of copies differs from then, with that `change`.
 
@@ -128,12 +134,12 @@ class VersionedTable(FileTable):
         return net.where(F.col("change") != 0)
 
     @contextmanager
-    def transaction(self, operation: str) -> Iterator[VersionedTable]:
+    def transaction(self, operation: str, **details: Any) -> Iterator[VersionedTable]:
         """The table for a block whose writes become visible together, at its end."""
         if isinstance(self.at, Transaction):
             yield self
             return
-        with self.log.begin(operation, self.at).staging() as run:
+        with self.log.begin(operation, self.at, **details).staging() as run:
             yield replace(self, at=run)
         run.commit()
 
@@ -156,6 +162,15 @@ class VersionedTable(FileTable):
             is_blind = mode == "append" or (mode == "overwrite" and not self.partition_by)
             table._record(APPEND if mode == "append" else REPLACE, folders, guard=not is_blind)
 
+    def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Make `rows` the content of `partitions`, emptying those that get none.
+
+        This is refused if another run has meanwhile changed any of them, filled here or not.
+        """
+        self.check_layout()
+        with self.transaction("rewrite") as table:
+            table._record(REPLACE, dict.fromkeys(sorted(partitions)) | table._store(rows))
+
     def clear(self, partitions: Collection[str]) -> None:
         """Leave the named partitions without rows."""
         with self.transaction("clear") as table:
