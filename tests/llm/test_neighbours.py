@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.support import table_rows
 from tests.support import data_dir, frame
-from waybill.llm.graph_index import build_graph
+from waybill.llm.graph_index import Graph, build_graph
 from waybill.llm.neighbours import build_index, search_index
 from waybill.llm.queries import nearest_embeddings
 from waybill.workspace import materialize
@@ -39,6 +39,38 @@ def test_every_point_can_be_reached_in_a_sparse_graph():
     assert set(build_graph(points, 2, 4, 1.0).search(points[:1], 300)[0]) == set(range(300))
 
 
+def plain_beam_search(graph: Graph, query: np.ndarray, width: int) -> list[int]:
+    """One search, point by point."""
+    distances = np.linalg.norm(graph.points - query, axis=1)
+    seen, expanded = set(graph.entries), set()
+    while True:
+        beam = sorted(seen, key=distances.__getitem__)[:width]
+        waiting = [node for node in beam if node not in expanded]
+        if not waiting:
+            return beam
+        expanded.add(waiting[0])
+        seen |= set(graph.edges[waiting[0]]) - {len(graph.points)}
+
+
+@pytest.mark.parametrize("count", [1, 255, 256, 400])
+def test_searches_in_step_equal_searches_one_by_one(count):
+    points, queries = np.split(np.random.default_rng(2).normal(size=(count + 40, 12)), [count])
+    built = build_graph(points, 4, 8, 1.2)
+    graph = Graph(points, built.edges, built.entries)
+    found = [[node for node in beam if node < count] for beam in graph.search(queries, 6)]
+    assert found == [plain_beam_search(graph, query, 6) for query in queries]
+
+
+def test_neither_a_far_outlier_nor_a_very_tight_cluster_costs_recall():
+    points = np.random.default_rng(3).normal(size=(900, 32))
+    points[:300] = points[0] + points[:300] / 1e6
+    points[-1] *= 1e30
+    built, queries = build_graph(points, 32, 40, 1.2), points[::15]
+    found = Graph(points, built.edges, built.entries).search(queries, 64)
+    nearest = np.linalg.norm(points - queries[:, None], axis=2).argsort()[:, :10]
+    assert np.mean([np.isin(true, beam) for true, beam in zip(nearest, found)]) >= 0.97
+
+
 def test_recall_over_shards_with_a_tight_cluster_and_copies(spark):
     points = np.random.default_rng(1).normal(size=(3_000, 32))
     points[:600] = points[0] + points[:600] / 100

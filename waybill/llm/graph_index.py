@@ -7,33 +7,44 @@ advance together, one step at a time, so that the arithmetic runs in numpy.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 
 BATCH = 256
+CACHE_BYTES = 1 << 18
+# Placed components are held within this, so that their squares stay finite in single precision.
+FARTHEST = 1e15
+# The key of a free place on a beam, which sorts last and counts as expanded.
+FREE = np.iinfo(np.int64).max
 
 
 @dataclass
 class Graph:
     """`edges[i]` holds the out-neighbours of `points[i]`, padded with `len(points)`.
 
-    Searches start at `entries`, from which every point can be reached.
+    Searches start at `entries`, from which every point can be reached, and compare distances in
+    the given `precision`.
     """
 
     points: np.ndarray
     edges: np.ndarray
     entries: np.ndarray
+    precision: type = np.float64
 
     def __post_init__(self) -> None:
-        # Moving and scaling changes no order of distances, and keeps their squares finite.
+        # Moving and scaling changes no order of distances. By medians, it spends the precision on
+        # the bulk of the points, wherever a few outliers lie.
         self.scale = np.abs(self.points).max() or 1.0
-        self.centre = (self.points / self.scale).mean(axis=0)
-        self.placed = np.vstack([self.place(self.points), np.zeros(self.points.shape[1])])
-        self.norms = np.append(np.square(self.placed[:-1]).sum(axis=1), np.inf)
+        self.centre = np.median(self.points / self.scale, axis=0)
+        self.spread = np.median(np.abs(self.points / self.scale - self.centre).max(axis=1)) or 1.0
+        self.placed = np.pad(self.place(self.points), [(0, 1), (0, 0)])
 
     def place(self, vectors: np.ndarray) -> np.ndarray:
-        return vectors / self.scale - self.centre
+        reach = FARTHEST * self.spread
+        moved = (vectors / self.scale - self.centre).clip(-reach, reach)
+        return (moved / self.spread).astype(self.precision)
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """For each query the `beam` nearest points found, nearest first, padded like `edges`."""
@@ -42,30 +53,40 @@ class Graph:
 
     def walk(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """Expand each query's nearest open point until its beam has none. Returns the final beams
-        and the points expanded on the way."""
+        and the points expanded on the way.
+
+        A place on a beam is one integer key: the leading bits of the distance, the point, and a bit
+        that is set once the point is expanded. So one plain sort merges new points into a beam.
+        """
         count, none = len(queries), len(self.points)
-        seen = np.zeros((count, none + 1), np.bool_)
-        seen[:, none] = True
-        found, nearness = np.full((count, beam), none), np.full((count, beam), np.inf)
-        is_open, expanded = np.zeros((count, beam), np.bool_), []
-        active, offered = np.arange(count), np.tile(self.entries, (count, 1))
+        low_bits = (2 << none.bit_length()) - 1
+        seen = np.zeros(count * (none + 1), np.bool_)
+        seen[none :: none + 1] = True
+        found, expanded, active = np.empty((count, beam), np.int64), [], np.arange(count)
+        beams, offered = np.full((count, beam), FREE), np.tile(self.entries, (count, 1))
         while len(active):
-            rows = active[:, None]
-            offered = np.where(seen[rows, offered], none, offered)
-            seen[rows, offered] = True
-            merged = np.hstack([nearness[active], self._nearness(queries[active], offered)])
-            best = np.arange(len(active))[:, None], np.argsort(merged, kind="stable")[:, :beam]
-            nearness[active] = merged[best]
-            found[active] = np.hstack([found[active], offered])[best]
-            is_open[active] = np.hstack([is_open[active], offered < none])[best]
-
-            active = active[is_open[active].any(axis=1)]
-            nearest = is_open[active].argmax(axis=1)
-            is_open[active, nearest] = False
+            flags = active[:, None] * (none + 1) + offered
+            fresh = np.flatnonzero(~seen.take(flags))
+            seen[flags.take(fresh)] = True
+            nodes, keys = offered.take(fresh), np.full(offered.size, FREE)
+            distances = self._distances(queries, fresh // offered.shape[1], nodes)
+            keys[fresh] = distances.view(np.int64) & ~low_bits | nodes << 1
+            beams = np.concatenate([beams, keys.reshape(offered.shape)], axis=1)
+            beams.sort()
+            beams = beams[:, :beam]
+
+            nearest = np.arange(len(active)), (beams & 1).argmin(axis=1)
+            chosen = beams[nearest]
+            beams[nearest] = chosen | 1
+            going = chosen & 1 == 0
+            if not going.all():
+                found[active[~going]] = beams[~going]
+                active, queries, beams = active[going], queries[going], beams[going]
+            nodes = (chosen[going] & low_bits) >> 1
             expanded.append(np.full(count, none))
-            expanded[-1][active] = found[active, nearest]
-            offered = self.edges[found[active, nearest]]
-        return found, np.stack(expanded, axis=1)
+            expanded[-1][active] = nodes
+            offered = self.edges.take(nodes, axis=0)
+        return np.minimum((found & low_bits) >> 1, none), np.stack(expanded, axis=1)
 
     def prune(self, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> None:
         """Choose each node's edges among its distinct candidates, nearest first.
@@ -73,28 +94,35 @@ class Graph:
         A candidate is dropped if a kept one is `alpha` times closer to it than the node is. A first
         sweep without that slack secures the long edges, which a tight cluster would crowd out.
         """
-        none = len(self.points)
+        none, rows, own = len(self.points), np.arange(len(nodes)), self.placed[nodes]
         candidates = np.where(candidates == nodes[:, None], none, candidates)
-        distances = self._nearness(self.placed[nodes], candidates) + self.norms[nodes, None]
-        rows = np.arange(len(nodes))
-        order = rows[:, None], np.argsort(distances, kind="stable")[:, : 3 * degree]
-        candidates, distances = candidates[order], distances[order]
-        vectors, norms = self.placed[candidates], self.norms[candidates]
-        products = vectors @ vectors.transpose(0, 2, 1)
+        distances, real = np.full(candidates.shape, np.inf), candidates < none
+        distances[real] = self._distances(own, real.nonzero()[0], candidates[real])
+        order = distances.argsort(kind="stable")[:, : real.sum(axis=1).max().clip(1, 3 * degree)]
+        candidates = np.take_along_axis(candidates, order, axis=1)
+        products = np.empty((*candidates.shape, candidates.shape[1]), self.precision)
+        for part in self._pieces(candidates):
+            # Seen from the node, even the distances within a tight cluster keep their digits.
+            vectors = self.placed.take(candidates[part], axis=0)
+            vectors -= own[part, None]
+            np.matmul(vectors, vectors.transpose(0, 2, 1).copy(), products[part])
+        distances = products.diagonal(axis1=1, axis2=2).copy()
 
         edges, taken = np.full_like(self.edges[nodes], none), np.zeros(len(nodes), np.int64)
-        to_kept, free = np.full(candidates.shape, np.inf), candidates < none
+        to_kept, free = np.full_like(distances, np.inf), candidates < none
         for slack in (1.0, alpha**2):
-            active = rows
-            while len(active):
-                allowed = free[active] & (slack * to_kept[active] > distances[active])
-                going = allowed.any(axis=1) & (taken[active] < degree)
-                active, chosen = active[going], allowed[going].argmax(axis=1)
-                edges[active, taken[active]] = candidates[active, chosen]
-                taken[active] += 1
-                free[active, chosen] = False
-                between = norms[active] + norms[active, chosen, None] - 2 * products[active, chosen]
-                to_kept[active] = np.minimum(to_kept[active], between)
+            while True:
+                allowed = free & (slack * to_kept > distances)
+                chosen = allowed.argmax(axis=1)
+                going = allowed[rows, chosen] & (taken < degree)
+                if not going.any():
+                    break
+                between = distances + distances[rows, chosen, None] - 2 * products[rows, chosen]
+                between[~going] = np.inf
+                np.minimum(to_kept, between, out=to_kept)
+                kept = rows[going], chosen[going]
+                edges[going, taken[going]], free[kept] = candidates[kept], False
+                taken += going
         self.edges[nodes] = edges
 
     def link_back(self, nodes: np.ndarray, degree: int, alpha: float) -> None:
@@ -115,16 +143,30 @@ class Graph:
             part = overflowing[at : at + BATCH]
             self.prune(targets[part], lists[part], degree, alpha)
 
-    def _nearness(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Squared distances less the query's own squared length."""
-        return self.norms[nodes] - 2 * (self.placed[nodes] @ queries[:, :, None])[:, :, 0]
+    def _distances(self, queries: np.ndarray, asker: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The squared distance of each node from `queries[asker]`."""
+        distances = np.empty(len(nodes), self.precision)
+        for part in self._pieces(nodes):
+            gaps = self.placed.take(nodes[part], axis=0)
+            gaps -= queries.take(asker[part], axis=0)
+            np.einsum("ij,ij->i", gaps, gaps, out=distances[part])
+        return distances.astype(np.float64, copy=False)
+
+    def _pieces(self, nodes: np.ndarray) -> list[slice]:
+        """Runs of rows whose nodes' vectors together stay in the processor's cache."""
+        step = max(CACHE_BYTES // (math.prod(nodes.shape[1:]) * self.placed[0].nbytes), 1)
+        return [slice(at, at + step) for at in range(0, len(nodes), step)]
 
 
 def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> Graph:
-    """The graph of distinct points. Lists grow to half again `degree` before they are pruned."""
+    """The graph of distinct points. Lists grow to half again `degree` before they are pruned.
+
+    Choosing edges needs only single precision, which halves the memory that each step reads.
+    """
     count = len(points)
-    graph = Graph(points, np.full((count, degree + degree // 2), count), np.zeros(1, np.int64))
-    graph.entries[0] = graph.norms.argmin()
+    no_edges = np.full((count, degree + degree // 2), count)
+    graph = Graph(points, no_edges, np.zeros(1, np.int64), np.float32)
+    graph.entries[0] = np.square(graph.placed[:count]).sum(axis=1).argmin()
     order = np.random.default_rng(0).permutation(np.delete(np.arange(count), graph.entries))
     done = 0
     while done < len(order):
