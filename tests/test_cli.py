@@ -85,6 +85,15 @@ def test_versioned_layers_are_listed_undone_and_expired(
     assert open_processed(spark, settings.override(versioned=True)).read().count() == 8
 
 
+def test_reloading_one_country_keeps_the_others(spark, settings, config):
+    assert main(config) == 0
+    before = rows_of(open_processed(spark, settings).read(), "fecha_proceso", "pais", "material")
+    assert main(["reload", *config[1:], "--country", "EC"]) == 0
+    after = open_processed(spark, settings).read()
+    assert rows_of(after, "fecha_proceso", "pais", "material") == before
+    assert after.selectExpr("pais = 'EC'", "etl_timestamp").distinct().count() == 2
+
+
 def test_daily_totals_follow_versioned_layers(spark, settings, config, tmp_path):
     (tmp_path / "safe.toml").write_text("versioned = true")
     totals, safe = str(tmp_path / "totals"), [*config[1:], "--environment", "safe"]

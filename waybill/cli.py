@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from waybill.landing.records import load_landing
 from waybill.landing.repair import load_repaired
 from waybill.maintenance.compaction import compact
+from waybill.maintenance.reloads import reload
 from waybill.maintenance.summaries import Summary
 from waybill.maintenance.versions import adopt_layers, expire_runs, list_versions, undo_run
 from waybill.operators.columns import ColumnError
-from waybill.plans.job import rebuild_processed, run
+from waybill.plans.job import read_extract, rebuild_processed, run
 from waybill.plans.stored import open_curated, open_layers, open_processed
 from waybill.reports.volumes import daily_totals
 from waybill.settings import SAVE_MODES, Settings, SettingsError, read_settings
@@ -87,6 +88,11 @@ def _load(arguments: argparse.Namespace) -> None:
         run(spark, settings)
 
 
+def _reload(arguments: argparse.Namespace) -> None:
+    settings = _settings(arguments, "start_date", "end_date", "country")
+    reload(read_extract(_session(), settings), settings)
+
+
 def _rebuild(arguments: argparse.Namespace) -> None:
     settings = _settings(arguments)
     curated = open_curated(_session(), settings)
@@ -165,9 +171,11 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     load = configured("load", _load, "load CSV extracts into both layers")
-    load.add_argument("--start-date", help="first day to load, YYYY-MM-DD")
-    load.add_argument("--end-date", help="last day to load, YYYY-MM-DD")
-    load.add_argument("--country", help="load only this country, such as EC")
+    again = configured("reload", _reload, "replace exactly the rows of some dates and a country")
+    for scoped in (load, again):
+        scoped.add_argument("--start-date", help="first day to load, YYYY-MM-DD")
+        scoped.add_argument("--end-date", help="last day to load, YYYY-MM-DD")
+        scoped.add_argument("--country", help="load only this country, such as EC")
     load.add_argument("--save-mode", choices=SAVE_MODES)
     reading = load.add_mutually_exclusive_group()
     reading.add_argument(

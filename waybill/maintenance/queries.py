@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from waybill.maintenance import arrivals, corrections, requests, reruns, versions
 from waybill.maintenance.arrivals import ArrivalWindow
 from waybill.maintenance.history import RunHistory
+from waybill.maintenance.reloads import stage_reload
 from waybill.maintenance.summaries import Summary
 from waybill.plans import inputs, layers
 from waybill.plans.job import load, processed_table
 from waybill.plans.queries import ECUADOR_FEBRUARY, LATE_WINTER
-from waybill.plans.readback import both_layers
+from waybill.plans.readback import both_layers, rows_by_run
 from waybill.plans.stored import open_layers
 from waybill.reports.volumes import daily_totals
 from waybill.schema import BRIEF_COLUMNS, DATE_KEY
@@ -178,6 +179,20 @@ def undo_compacted_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_layers(open_layers(spark, settings), BRIEF_COLUMNS)
 
 
+def overlapping_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table after two countries are reloaded at once, on shared dates, and both are accepted.
+
+    Ecuador's February and Guatemala's late winter then hold just their resent lines, and all other
+    rows are still those of the first load, although the table is partitioned by date alone.
+    """
+    settings = inputs.fresh_output(spark, "reloaded").override(versioned=True)
+    first = load(inputs.raw_deliveries(spark, data_dir), settings)
+    resends = inputs.raw_resends(spark, data_dir)
+    scopes = ECUADOR_FEBRUARY, {**LATE_WINTER, "country": "GT"}
+    staged = [stage_reload(resends, settings.override(**scope)) for scope in scopes]
+    return rows_by_run([first, *[own.commit() for own in staged]]).select(*BRIEF_COLUMNS, "run_no")
+
+
 def summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored daily totals, kept current through two reruns and an undo by reading their dates only.
 

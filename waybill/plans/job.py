@@ -49,6 +49,12 @@ class Load:
     stage_counts: list[StageCount] = field(default_factory=list)
     version: int | None = None
 
+    def published_as(self, version: Version) -> Load:
+        """This staged load, once it has become a version."""
+        log.info("published as version %d", version.number)
+        tables = [replace(table, at=version) for table in (self.curated, self.processed)]
+        return Load(*tables, self.loaded_at, self.stage_counts, version.number)
+
 
 @dataclass(frozen=True)
 class StagedLoad:
@@ -63,10 +69,7 @@ class StagedLoad:
         If a run that was accepted since this one began has written one of the dates that this one
         replaces, nothing is published, and a `ConflictError` names those dates.
         """
-        version, staged = self.transaction.commit(), self.preview
-        log.info("published as version %d", version.number)
-        tables = [replace(table, at=version) for table in (staged.curated, staged.processed)]
-        return Load(*tables, staged.loaded_at, staged.stage_counts, version.number)
+        return self.preview.published_as(self.transaction.commit())
 
     def abort(self) -> None:
         """Remove the stored rows instead of publishing them."""
@@ -116,7 +119,8 @@ def load(
     The save mode applies to the curated snapshot as a whole and to each processed partition on
     its own. So `overwrite` leaves only this run's rows in curated, and replaces in processed the
     partitions that this run has rows for. With the `date` layouts that removes *other countries'*
-    rows of those dates in a one-country run; the `date_country` layout keeps them.
+    rows of those dates in a one-country run; the `date_country` layout keeps them, and so does a
+    `maintenance.reloads.reload`.
 
     An `overwrite` run that stopped midway is completed by starting it again. A clash in
     `error` mode raises `OutputExistsError`, and a processed table of another layout `LayoutError`,

@@ -23,7 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from waybill.sinks.commit_log import Change, CommitLog, Transaction, Version
 from waybill.sinks.folders import Folder
-from waybill.sinks.manifest import APPEND, MERGE, REPLACE, Manifest, Write
+from waybill.sinks.manifest import AMEND, APPEND, MERGE, REPLACE, Manifest, Write
 from waybill.sinks.partitioned import PartitionedTable, with_empty_values
 from waybill.sinks.retention import Expiry, free
 from waybill.sinks.snapshot import SnapshotTable
@@ -81,12 +81,14 @@ class VersionedTable(FileTable):
         if stored and stored.layout != self._unwritten().layout:
             raise LayoutError(f"{self.path} is stored in another format or layout")
 
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that `rows` belong to."""
+        return self._plain(self.folder).partitions_of(rows) if self.partition_by else {WHOLE}
+
     def clashes(self, rows: DataFrame) -> set[str]:
         """The stored partitions that `rows` belong to."""
         stored = self.stored_partitions().keys()
-        if not stored or not self.partition_by:
-            return set(stored)
-        return self._plain(self.folder).partitions_of(rows) & stored
+        return self.partitions_of(rows) & stored if stored else set()
 
     def read(
         self, partitions: Collection[str] | None = None, version_column: str | None = None
@@ -117,12 +119,13 @@ class VersionedTable(FileTable):
         changed = self._manifest(self.at or self.log.latest()).changed
         return {name for name, version in changed.items() if version > since}
 
-    def changes_since(self, version: int, ignoring: Collection[str] = ()) -> DataFrame:
+    def changes_since(self, version: int | Version, ignoring: Collection[str] = ()) -> DataFrame:
         """Each distinct row whose number of copies differs from then, with that `change`.
 
         The `ignoring` columns are left out. Only the partitions that have changed are read.
         """
-        now, then = replace(self, at=self.at or self.log.latest()), self.pinned(version)
+        now = replace(self, at=self.at or self.log.latest())
+        then = replace(self, at=version) if isinstance(version, Version) else self.pinned(version)
         before, after = self._manifest(then.at).changed, self._manifest(now.at).changed
         changed = {name for name, _ in before.items() ^ after.items()}
         names = [name for name in self.schema.names if name not in (*ignoring, "change")]
@@ -162,14 +165,16 @@ class VersionedTable(FileTable):
             is_blind = mode == "append" or (mode == "overwrite" and not self.partition_by)
             table._record(APPEND if mode == "append" else REPLACE, folders, guard=not is_blind)
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Collection[str], amends: bool = False) -> None:
         """Make `rows` the content of `partitions`, emptying those that get none.
 
-        This is refused if another run has meanwhile changed any of them, filled here or not.
+        This is refused if another run has meanwhile changed any of them, filled here or not. A
+        rewrite that carries stored rows over `amends` them, and must be undone before their runs.
         """
         self.check_layout()
         with self.transaction("rewrite") as table:
-            table._record(REPLACE, dict.fromkeys(sorted(partitions)) | table._store(rows))
+            folders = dict.fromkeys(sorted(partitions)) | table._store(rows)
+            table._record(AMEND if amends else REPLACE, folders)
 
     def clear(self, partitions: Collection[str]) -> None:
         """Leave the named partitions without rows."""
