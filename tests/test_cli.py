@@ -79,6 +79,8 @@ def test_versioned_layers_are_listed_undone_and_expired(
         ("undo", "5", "-"),
         ("rebuild", "5", "possible"),
     ]
+    assert command("retention") == 0
+    assert "processed\t0\t8\t32\t" in capsys.readouterr().out
     next_program()
     assert command("expire", "--retained-runs", "0") == 0 and command("undo", "1") == 2
     assert len(capsys.readouterr().out.splitlines()) == 4

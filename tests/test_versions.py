@@ -23,7 +23,7 @@ from waybill import (
     run,
     stage,
 )
-from waybill.maintenance.versions import adopt_layers, expire_runs, undo_run
+from waybill.maintenance.versions import adopt_layers, expire_runs, preview_expiry, undo_run
 from waybill.plans.job import rebuild_processed
 from waybill.sinks.commit_log import Change, CommitLog
 from waybill.sinks.folders import Folder
@@ -410,3 +410,20 @@ def test_expired_versions_of_another_program_are_named_and_left(spark, table, ne
     assert [Path(path).name for path in expiry.left] == ["fecha_proceso=1"]
     assert len(expiry.freed) == 1 and all(map(stored_files, expiry.left))
     assert rows_of(table.read()) == [(1, "c"), (2, "a")]
+
+
+def test_a_preview_foretells_the_bytes_that_each_expiry_frees(spark, versioned, first):
+    appending = versioned.override(save_mode="append")
+    load(extract(spark, "second", FEB, MAR), appending).processed.compact()
+    undo_run(spark, versioned, load(extract(spark, "third", JAN), versioned).version)
+    load(extract(spark, "fourth", MAR), versioned)
+    choices = preview_expiry(spark, versioned).groupBy("retained_runs")
+    choices = rows_of(choices.sum("kept_bytes", "freed_bytes", "kept_rows"))
+    assert [choice[0] for choice in choices] == [0, 1, 2, 3, 4] and choices[0][-1] == 1 + 4
+
+    freed = 0
+    for retained_runs, kept_bytes, freed_bytes, _ in reversed(choices):
+        expiry = expire_runs(spark, versioned.override(retained_runs=retained_runs))
+        freed += sum(expiry.freed.values())
+        files = stored_files(versioned.curated_path) | stored_files(versioned.processed_path)
+        assert (sum(path.stat().st_size for path in files), freed) == (kept_bytes, freed_bytes)

@@ -17,7 +17,13 @@ from waybill.landing.repair import load_repaired
 from waybill.maintenance.compaction import compact
 from waybill.maintenance.reloads import reload
 from waybill.maintenance.summaries import Summary
-from waybill.maintenance.versions import adopt_layers, expire_runs, list_versions, undo_run
+from waybill.maintenance.versions import (
+    adopt_layers,
+    expire_runs,
+    list_versions,
+    preview_expiry,
+    undo_run,
+)
 from waybill.operators.columns import ColumnError
 from waybill.plans.job import read_extract, rebuild_processed, run
 from waybill.plans.stored import open_curated, open_layers, open_processed
@@ -131,6 +137,12 @@ def _undo(arguments: argparse.Namespace) -> None:
     undo_run(_session(), _settings(arguments), arguments.run)
 
 
+def _retention(arguments: argparse.Namespace) -> None:
+    choices = preview_expiry(_session(), _settings(arguments))
+    for fields in (choices.columns, *sorted(choices.collect())):
+        print(*fields, sep="\t")
+
+
 def _expire(arguments: argparse.Namespace) -> None:
     settings = _settings(arguments).override(retained_runs=arguments.retained_runs)
     for path in expire_runs(_session(), settings).left:
@@ -199,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     configured("versions", _versions, "list the unexpired versions of versioned layers")
     undo = configured("undo", _undo, "take one run out of the tables; later runs stay in force")
     undo.add_argument("run", type=int, help="its version, or its number in a plain table's history")
+    configured("retention", _retention, "show what each number of retained runs keeps and frees")
     expire = configured(
         "expire", _expire, "give up undoing old runs, and print the folders that may now be removed"
     )

@@ -154,6 +154,15 @@ def history_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return dates.select(DATE_KEY, freed, "middle_run", "middle_rows", "final_run", "final_rows")
 
 
+def retention_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows that each length of history costs, after a load and two reruns."""
+    settings = inputs.fresh_output(spark, "costs").override(versioned=True)
+    load(inputs.raw_deliveries(spark, data_dir), settings)
+    for scope in (FEBRUARY, LATE_WINTER):
+        load(inputs.raw_resends(spark, data_dir), settings.override(**scope))
+    return versions.preview_expiry(spark, settings).drop("kept_bytes", "freed_bytes")
+
+
 def run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that a rerun of Ecuador's February added or removed, from stored versions alone."""
     settings = inputs.fresh_output(spark, "changes").override(versioned=True)

@@ -10,11 +10,12 @@ import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.maintenance.history import RunHistory
 from waybill.plans.job import commit_log, curated_table, processed_table
-from waybill.plans.stored import TYPED_FORMATS, open_curated, open_processed
+from waybill.plans.stored import TYPED_FORMATS, open_curated, open_layers, open_processed
 from waybill.settings import Settings, SettingsError
 from waybill.sinks.commit_log import Version
 from waybill.sinks.retention import Expiry, expire_abandoned, expire_replaced
@@ -87,6 +88,28 @@ def undo_run(spark: SparkSession, settings: Settings, run: int) -> None:
     log.info("%s: run %d is undone", settings.processed_path, run)
 
 
+def preview_expiry(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Per versioned layer and choice of `retained_runs`, from none to all, the rows and bytes that
+    an expiry would keep and free. Nothing changes. What has already expired is not counted."""
+    layers = open_layers(spark, settings)
+    curated, processed = [
+        table.retained_files().withColumn("layer", F.lit(table.name))
+        for table in (layers.curated, layers.processed)
+    ]
+    measures = ("rows", "bytes")
+    totals = curated.union(processed).groupBy("layer", "needed_from")
+    totals = totals.agg(*[F.sum(name).alias(name) for name in measures])
+    choice = F.explode(F.sequence(F.lit(0), F.lit(len(layers.version.runs))))
+    is_kept = F.col("retained_runs") >= F.col("needed_from")
+    outcomes = [
+        F.sum(F.when(applies, F.col(name)).otherwise(0)).alias(f"{outcome}_{name}")
+        for name in measures
+        for outcome, applies in (("kept", is_kept), ("freed", ~is_kept))
+    ]
+    choices = totals.withColumn("retained_runs", choice)
+    return choices.groupBy("layer", "retained_runs").agg(*outcomes)
+
+
 def expire_runs(spark: SparkSession, settings: Settings) -> Expiry:
     """Keep the newest `settings.retained_runs` undoable, and free what only older ones need.
 

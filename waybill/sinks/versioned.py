@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -34,6 +34,7 @@ COMMITS, WRITE = "_commits", "_write"
 ADOPTED = f"{WRITE}=0-adopted"
 # The one partition of a snapshot.
 WHOLE = ""
+FOLDER_SCHEMA = f"{WRITE} string, partition string, needed_from int"
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class VersionedTable(FileTable):
     @property
     def partition(self) -> Column:
         """The name of a row's partition."""
-        return self._plain(self.folder).partition
+        return self._plain(self.folder).partition if self.partition_by else F.lit(WHOLE)
 
     def pinned(self, version: int | None = None) -> VersionedTable:
         """The table as of one version, by default the newest, whatever is committed later."""
@@ -102,13 +103,7 @@ class VersionedTable(FileTable):
         writes = [write for name in wanted for write in stored[name]]
         rows, version = self._empty(), F.lit(None).cast("int")
         if writes:
-            # CSV is bound by position, and the files do not hold the partition columns.
-            in_files_first = sorted(self.schema, key=lambda field: field.name in self.partition_by)
-            schema = StructType([*in_files_first, StructField(WRITE, StringType())])
-            root = self.folder / VERSIONS
-            reader = self._reader().schema(schema).option("basePath", root.path)
-            rows = reader.load(sorted((root / write.folder).path for write in writes))
-            rows = with_empty_values(rows, self.partition_by)
+            rows = self._scan(write.folder for write in writes)
             versions = json.dumps({_write_id(write.folder): write.version for write in writes})
             version = F.from_json(F.lit(versions), "map<string, int>")[F.col(WRITE)]
         added = [version.alias(version_column)] if version_column else []
@@ -222,11 +217,47 @@ class VersionedTable(FileTable):
         versions = self.log.retained()
         return free(self._unneeded(versions)) if versions else Expiry()
 
-    def _unneeded(self, versions: Sequence[Version]) -> Iterator[Folder]:
+    def retained_files(self) -> DataFrame:
+        """One row per file with rows that the table or its history holds: its `partition`, `rows`
+        and `bytes`, and `needed_from`, the fewest retained runs with which an expiry keeps it.
+
+        The files are counted in one scan that reads no column. The table must have a version.
+        """
+        versions = self.log.retained()
+        partition_of, runs = self._needed(versions), len(versions[-1].runs)
+        fewest = dict.fromkeys(partition_of, runs + 1)
+        for count in range(runs, -1, -1):
+            after = versions[-1].retaining(count)
+            readable = [version for version in versions if version.number >= after.oldest]
+            fewest |= dict.fromkeys(self._needed([*readable, after]), count)
+        folders = [(_write_id(own), partition_of[own], count) for own, count in fewest.items()]
+        folders = self.spark.createDataFrame(folders, FOLDER_SCHEMA)
+
+        file = F.col("_metadata.file_name"), F.col("_metadata.file_size").alias("bytes")
+        files = self._scan(fewest).groupBy(WRITE, self.partition.alias("partition"), *file)
+        files = files.agg(F.count("*").alias("rows")).join(folders, [WRITE, "partition"])
+        return files.select("partition", "rows", "bytes", "needed_from")
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in these folders, each with the write that stored it."""
+        # CSV is bound by position, and the files do not hold the partition columns.
+        in_files_first = sorted(self.schema, key=lambda field: field.name in self.partition_by)
+        schema = StructType([*in_files_first, StructField(WRITE, StringType())])
+        root = self.folder / VERSIONS
+        reader = self._reader().schema(schema).option("basePath", root.path)
+        rows = reader.load(sorted((root / folder).path for folder in folders))
+        return with_empty_values(rows, self.partition_by)
+
+    def _needed(self, versions: Sequence[Version]) -> dict[str, str]:
+        """The folders that the versions show or an undo could bring back, with their partitions."""
         kept = [self._manifest(version).visible() for version in versions]
         kept.append(self._manifest(versions[-1]).writes)
-        needed = {write.folder for table in kept for own in table.values() for write in own}
-        in_use = {_write_id(folder) for folder in needed if folder}
+        writes = [(name, write) for table in kept for name, own in table.items() for write in own]
+        return {write.folder: name for name, write in writes if write.folder}
+
+    def _unneeded(self, versions: Sequence[Version]) -> Iterator[Folder]:
+        needed = self._needed(versions)
+        in_use = set(map(_write_id, needed))
         root = self.folder / VERSIONS
         for name in root.names():
             if not name.startswith(f"{WRITE}=") or _began_at(name) >= versions[-1].oldest:
