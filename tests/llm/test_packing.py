@@ -129,3 +129,11 @@ def test_pieces_of_the_documents(spark):
     assert done == {doc_id: len(whole) for doc_id, whole in ids.items()}
     *full, last = [sum(piece["length"] for piece in own) for own in sequences]
     assert set(full) == {2048} and last <= 2048
+
+
+def test_tasks_get_equal_numbers_of_shards_from_one_shuffle(spark):
+    docs = spark.range(400).selectExpr("id AS doc_id", "concat('word ', id) AS text")
+    pieces = RetrievalPacking(PATH, shard_bytes=55_000).pieces(docs)
+    assert pieces._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    placed = pieces.selectExpr("spark_partition_id()", "shiftright(sequence_id, 32)")
+    assert set(placed.collect()) == {(number, number) for number in range(4)}

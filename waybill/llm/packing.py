@@ -94,8 +94,10 @@ class RetrievalPacking:
             return self._pack_shard(shard, known, packed)
 
         shards = max(math.ceil((weight or 0) / self.shard_bytes), 1)
-        dealt = rows.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(shards)))
-        dealt = dealt.repartition(max(shards // 2, 4 * context.defaultParallelism), "shard")
+        shard = F.pmod(F.xxhash64("id", "text"), F.lit(shards)).cast("int")
+        # Shards go to the tasks in turn. By hash, some tasks would get several times their share.
+        tasks = min(max(math.ceil(shards / 2), 4 * context.defaultParallelism), shards)
+        dealt = rows.withColumn("shard", shard).repartitionById(tasks, "shard")
         schema = f"{PIECES}, token_ids {'binary' if packed else 'array<int>'}"
         return map_groups(dealt.groupBy("shard"), pack, schema).withColumnRenamed("id", self.id)
 
