@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from waybill.landing.records import load_landing
 from waybill.landing.repair import load_repaired
 from waybill.maintenance.compaction import compact
+from waybill.maintenance.feeds import load_batch, tidy_layers
+from waybill.maintenance.releases import Releases
 from waybill.maintenance.reloads import reload
 from waybill.maintenance.summaries import Summary
 from waybill.maintenance.versions import (
@@ -61,13 +63,14 @@ def available_queries() -> dict[str, Callable]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 2 if the settings, columns or paths rule it out, and 3 if
-    another run changed its dates meanwhile, so that it can be started again."""
+    """Run a command. The exit status is 2 if the settings, columns or paths rule it out, 3 if
+    another run changed its dates meanwhile, so that it can be started again, and 4 if a release is
+    no longer as it was sealed."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        arguments.command(arguments)
+        return arguments.command(arguments) or 0
     except ConflictError as error:
         log.error("%s", error)
         return 3
@@ -79,7 +82,6 @@ def main(argv: Sequence[str] | None = None) -> int:
             raise
         log.error("%s", error)
         return 2
-    return 0
 
 
 def _load(arguments: argparse.Namespace) -> None:
@@ -99,6 +101,14 @@ def _reload(arguments: argparse.Namespace) -> None:
     reload(read_extract(_session(), settings), settings)
 
 
+def _append(arguments: argparse.Namespace) -> None:
+    spark, settings = _session(), _settings(arguments, "input_path")
+    load_batch(read_extract(spark, settings), settings, arguments.feed, arguments.number)
+    if arguments.tidy:
+        for path in tidy_layers(spark, settings).left:
+            print(path)
+
+
 def _rebuild(arguments: argparse.Namespace) -> None:
     settings = _settings(arguments)
     curated = open_curated(_session(), settings)
@@ -137,6 +147,28 @@ def _undo(arguments: argparse.Namespace) -> None:
     undo_run(_session(), _settings(arguments), arguments.run)
 
 
+def _release(arguments: argparse.Namespace) -> None:
+    Releases(_session(), _settings(arguments)).create(arguments.name, arguments.version)
+
+
+def _withdraw(arguments: argparse.Namespace) -> None:
+    Releases(_session(), _settings(arguments)).withdraw(arguments.name)
+
+
+def _verify(arguments: argparse.Namespace) -> int:
+    dates = Releases(_session(), _settings(arguments)).verify(arguments.name)
+    damaged = dates.where("NOT unchanged").orderBy(*dates.columns).drop("unchanged").collect()
+    for fields in damaged:
+        log.error("%s is damaged on %s: %d rows were sealed, and %d can be read", *fields)
+    return 4 if damaged else 0
+
+
+def _restore(arguments: argparse.Namespace) -> None:
+    wanted = int(arguments.wanted) if arguments.wanted.isdecimal() else arguments.wanted
+    layers = Releases(_session(), _settings(arguments)).restore(wanted, arguments.days)
+    log.info("the layers are at version %d", layers.version.number)
+
+
 def _retention(arguments: argparse.Namespace) -> None:
     choices = preview_expiry(_session(), _settings(arguments))
     for fields in (choices.columns, *sorted(choices.collect())):
@@ -200,6 +232,11 @@ def _parser() -> argparse.ArgumentParser:
         metavar="SKIPPED_PATH",
         help="read each file by its own header, and list the unusable files at this path",
     )
+    append = configured("append", _append, "add a feed's next batch to versioned layers, just once")
+    append.add_argument("feed", help="any name; each feed has its own numbers")
+    append.add_argument("number", type=int, help="from 0, without gaps")
+    append.add_argument("input_path", help="the CSV files of this batch")
+    append.add_argument("--tidy", action="store_true", help="then merge small folders, and expire")
     configured("rebuild", _rebuild, "write the dates in curated to processed again")
     configured("compact", _compact, "merge the small files of the processed table")
     summarize = configured(
@@ -211,6 +248,15 @@ def _parser() -> argparse.ArgumentParser:
     configured("versions", _versions, "list the unexpired versions of versioned layers")
     undo = configured("undo", _undo, "take one run out of the tables; later runs stay in force")
     undo.add_argument("run", type=int, help="its version, or its number in a plain table's history")
+    release = configured("release", _release, "seal a version, and keep it through every expiry")
+    withdraw = configured("withdraw", _withdraw, "let a release expire")
+    verify = configured("verify", _verify, "check that a release is still stored as it was sealed")
+    for named in (release, withdraw, verify):
+        named.add_argument("name", help="of the release, such as close-2025-02")
+    release.add_argument("--version", type=int, help="by default the newest")
+    restore = configured("restore", _restore, "make an earlier version the newest one again")
+    restore.add_argument("wanted", metavar="version", help="its number, or the name of its release")
+    restore.add_argument("--days", nargs=2, metavar=("FIRST", "LAST"), help="only these dates")
     configured("retention", _retention, "show what each number of retained runs keeps and frees")
     expire = configured(
         "expire", _expire, "give up undoing old runs, and print the folders that may now be removed"

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import logging
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,17 +111,25 @@ def preview_expiry(spark: SparkSession, settings: Settings) -> DataFrame:
     return choices.groupBy("layer", "retained_runs").agg(*outcomes)
 
 
-def expire_runs(spark: SparkSession, settings: Settings) -> Expiry:
+def expire_runs(spark: SparkSession, settings: Settings, now: datetime | None = None) -> Expiry:
     """Keep the newest `settings.retained_runs` undoable, and free what only older ones need.
 
     What killed runs have left goes too. No row of the tables changes, and expiring again frees
     nothing more.
+
+    Versioned layers also keep their releases, and all runs of the `retained_hours` before `now`. A
+    reader or a run that takes less than that is safe, however many runs are committed meanwhile.
     """
+    if settings.retained_hours and not settings.versioned:
+        raise SettingsError("retained_hours needs versioned layers, which record when runs ended")
     curated = curated_table(spark, settings, NO_COLUMNS)
     processed, retained = processed_table(spark, settings, NO_COLUMNS), settings.retained_runs
     processed.check_layout()
     if settings.versioned:
-        expiry = curated.expire(retained) | processed.expire(retained)
+        curated.check_layout()
+        hours = timedelta(hours=settings.retained_hours)
+        processed.log.expire(retained, (now or datetime.now(UTC)) - hours if hours else None)
+        expiry = curated.free_expired() | processed.free_expired()
     else:
         expiry = expire_abandoned(curated) | expire_abandoned(processed)
         expiry |= RunHistory(processed).expire(retained)

@@ -19,7 +19,7 @@ from waybill.plans.layers import bind_columns, class_rules, curated_layer, proce
 from waybill.plans.stages import StageCount, StageCounter, stage_row_counts
 from waybill.schema import DATE_KEY, OPTIONAL_TYPES, PROCESSED_COLUMNS
 from waybill.settings import Settings, SettingsError
-from waybill.sinks.commit_log import CommitLog, Transaction, Version
+from waybill.sinks.commit_log import Batch, CommitLog, Transaction, Version
 from waybill.sinks.date_folders import DateFolders
 from waybill.sinks.folders import Folder
 from waybill.sinks.partitioned import PartitionedTable
@@ -142,16 +142,20 @@ def stage(
     loaded_at: datetime | None = None,
     final_columns: Sequence[str] = PROCESSED_COLUMNS,
     count_rows: bool = False,
+    batch: Batch | None = None,
 ) -> StagedLoad:
     """Do all the work of a versioned `load` but publish nothing, so that it can be checked first.
 
     A run that fails here removes what it has stored, and what a killed one leaves is never read.
-    Either can be started again, in any save mode.
+    Either can be started again, in any save mode. If the lines are a `batch` of a feed that has
+    come that far by the time of the commit, they are removed instead of published.
     """
     if not settings.versioned:
         raise SettingsError("only a load of versioned layers can be staged")
     details = {name: getattr(settings, name) for name in RECORDED}
+    details |= {"batch": batch} if batch else {}
     with commit_log(raw.sparkSession, settings).begin("load", **details).staging() as transaction:
+        transaction.batch = batch
         preview = _write_layers(raw, settings, transaction, loaded_at, final_columns, count_rows)
     return StagedLoad(preview, transaction)
 

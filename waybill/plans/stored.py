@@ -27,8 +27,10 @@ class Layers:
     version: Version
 
 
-def open_layers(spark: SparkSession, settings: Settings, version: int | None = None) -> Layers:
-    """The versioned layers as of the newest finished run, or of an earlier, unexpired version."""
+def open_layers(
+    spark: SparkSession, settings: Settings, version: int | str | None = None
+) -> Layers:
+    """The versioned layers as of the newest finished run, an unexpired version or a release."""
     if not settings.versioned:
         raise SettingsError("only versioned layers can be opened as of one run")
     log = commit_log(spark, settings)

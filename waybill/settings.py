@@ -57,6 +57,7 @@ class Settings:
     layout: str = "date"
     versioned: bool = False
     retained_runs: int = 30
+    retained_hours: float = 0
 
     start_date: str = "2025-01-01"
     end_date: str = "2025-06-30"
@@ -82,6 +83,8 @@ class Settings:
             raise SettingsError("date_folders are read without a log, so they cannot be versioned")
         if not isinstance(self.retained_runs, int) or self.retained_runs < 0:
             raise SettingsError(f"retained_runs must be a count, not {self.retained_runs!r}")
+        if not isinstance(self.retained_hours, int | float) or not 0 <= self.retained_hours < 1e6:
+            raise SettingsError(f"retained_hours must be a duration, not {self.retained_hours!r}")
         if not isinstance(self.units_per_case, int | float):
             raise SettingsError(f"units_per_case must be a number, not {self.units_per_case!r}")
         # Overwriting a table would take whatever lies inside it along.

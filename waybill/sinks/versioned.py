@@ -61,8 +61,8 @@ class VersionedTable(FileTable):
         """The name of a row's partition."""
         return self._plain(self.folder).partition if self.partition_by else F.lit(WHOLE)
 
-    def pinned(self, version: int | None = None) -> VersionedTable:
-        """The table as of one version, by default the newest, whatever is committed later."""
+    def pinned(self, version: int | str | None = None) -> VersionedTable:
+        """The table as of a version or release, by default the newest, whatever comes later."""
         return replace(self, at=self.log.latest() if version is None else self.log.version(version))
 
     def stored_partitions(self) -> dict[str, list[Write]]:
@@ -104,11 +104,19 @@ class VersionedTable(FileTable):
         rows, version = self._empty(), F.lit(None).cast("int")
         if writes:
             rows = self._scan(write.folder for write in writes)
-            versions = json.dumps({_write_id(write.folder): write.version for write in writes})
+            versions = json.dumps({_write_id(write.folder): write.stored_by for write in writes})
             version = F.from_json(F.lit(versions), "map<string, int>")[F.col(WRITE)]
         added = [version.alias(version_column)] if version_column else []
         return rows.select(*[name for name in self.schema.names if name != version_column], *added)
 
+    def surviving_rows(self) -> DataFrame:
+        """The rows that can still be read, where `read` would fail on a lost or damaged file."""
+        root, stored = self.folder / VERSIONS, self.stored_partitions().values()
+        folders = [write.folder for own in stored for write in own]
+        folders = [folder for folder in folders if (root / folder).exists()]
+        rows = self._scan(folders, ignoreCorruptFiles=True) if folders else self._empty()
+        return rows.select(*self.schema.names)
+
     def changed_partitions(self, since: int) -> set[str]:
         """The partitions written, emptied or restored after a version, which may have expired."""
         changed = self._manifest(self.at or self.log.latest()).changed
@@ -200,12 +208,24 @@ class VersionedTable(FileTable):
         """
         with self.transaction("compact") as table:
             scattered = {name for name, own in table.stored_partitions().items() if len(own) > 1}
-            if scattered:
-                table = replace(table, schema=self._manifest(table.at).schema())
-                rows = table.read(scattered)
-                table._record(MERGE, table._store(rows.hint("rebalance", *self.partition_by)))
+            table._merge(dict.fromkeys(scattered, 0))
         return scattered
 
+    def compact_recent(self, fan_in: int = 8, settled_bytes: int = 1 << 30) -> set[str]:
+        """Like `compact`, but merge only a partition's newest folders, once `fan_in` are small.
+
+        This is cheap enough to follow every append; see `folders_to_keep`.
+        """
+        with self.transaction("compact") as table:
+            keeps = {}
+            for name, writes in table.stored_partitions().items():
+                if len(writes) >= fan_in:
+                    sizes = [(self.folder / VERSIONS / write.folder).size() for write in writes]
+                    if (kept := folders_to_keep(sizes, fan_in, settled_bytes)) < len(writes):
+                        keeps[name] = kept
+            table._merge(keeps)
+        return set(keeps)
+
     def expire(self, retained_runs: int) -> Expiry:
         """Keep the log's newest runs undoable, and free what nothing needs in this table.
 
@@ -214,6 +234,11 @@ class VersionedTable(FileTable):
         """
         self.check_layout()
         self.log.expire(retained_runs)
+        return self.free_expired()
+
+    def free_expired(self) -> Expiry:
+        """Free what only the versions that the log has already given up need in this table."""
+        self.check_layout()
         versions = self.log.retained()
         return free(self._unneeded(versions)) if versions else Expiry()
 
@@ -228,7 +253,7 @@ class VersionedTable(FileTable):
         fewest = dict.fromkeys(partition_of, runs + 1)
         for count in range(runs, -1, -1):
             after = versions[-1].retaining(count)
-            readable = [version for version in versions if version.number >= after.oldest]
+            readable = [version for version in versions if after.keeps(version.number)]
             fewest |= dict.fromkeys(self._needed([*readable, after]), count)
         folders = [(_write_id(own), partition_of[own], count) for own, count in fewest.items()]
         folders = self.spark.createDataFrame(folders, FOLDER_SCHEMA)
@@ -238,13 +263,28 @@ class VersionedTable(FileTable):
         files = files.agg(F.count("*").alias("rows")).join(folders, [WRITE, "partition"])
         return files.select("partition", "rows", "bytes", "needed_from")
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
+    def _merge(self, keeps: Mapping[str, int]) -> None:
+        """Write these partitions again in one job, each without so many of its oldest folders."""
+        if not keeps:
+            return
+        table, stored = self._with_stored_columns(), self.stored_partitions()
+        folders = {name: [write.folder for write in stored[name]] for name in keeps}
+        rows = table._scan(own for name, kept in keeps.items() for own in folders[name][kept:])
+        merged = table._store(rows.drop(WRITE).hint("rebalance", *self.partition_by))
+        beside = {name: folders[name][: keeps[name]] for name in merged}
+        change = self.name, self._unwritten(), table.schema, MERGE, merged, set(merged), beside
+        self.at.changes.append(Change(*change))
+
+    def _with_stored_columns(self) -> VersionedTable:
+        return replace(self, schema=self._manifest(self.at).schema())
+
+    def _scan(self, folders: Iterable[str], **options: Any) -> DataFrame:
         """The rows in these folders, each with the write that stored it."""
         # CSV is bound by position, and the files do not hold the partition columns.
         in_files_first = sorted(self.schema, key=lambda field: field.name in self.partition_by)
         schema = StructType([*in_files_first, StructField(WRITE, StringType())])
         root = self.folder / VERSIONS
-        reader = self._reader().schema(schema).option("basePath", root.path)
+        reader = self._reader().schema(schema).options(basePath=root.path, **options)
         rows = reader.load(sorted((root / folder).path for folder in folders))
         return with_empty_values(rows, self.partition_by)
 
@@ -298,6 +338,25 @@ class VersionedTable(FileTable):
         return SnapshotTable(*place)
 
 
+def folders_to_keep(sizes: Sequence[int], fan_in: int, settled_bytes: int) -> int:
+    """How many of a partition's folders, given by size from the oldest on, stay out of a merge.
+
+    The merge takes the most folders from the newest back, `fan_in` at least, of which none is
+    settled or larger than the others together. So a row's folder doubles whenever the row is
+    written again: n appends cost it at most log2(n) rewrites, and a large first load none.
+    """
+    if fan_in < 2:
+        raise ValueError(f"a merge takes at least two folders, not {fan_in}")
+    kept, total, largest = len(sizes), 0, 0
+    for at in reversed(range(len(sizes))):
+        if sizes[at] >= settled_bytes:
+            break
+        total, largest = total + sizes[at], max(largest, sizes[at])
+        if len(sizes) - at >= fan_in and 2 * largest <= total:
+            kept = at
+    return kept
+
+
 def _write_id(folder: str) -> str:
     return folder.partition("/")[0].removeprefix(f"{WRITE}=")
 

@@ -21,7 +21,7 @@ from waybill.streaming.runtime import StreamingJob, read_arrivals, start
 def start_curated(raw: DataFrame, settings: Settings, every: str | None = None) -> StreamingJob:
     """Append the accepted lines of a raw stream to the curated table."""
     if settings.versioned:
-        raise SettingsError("a stream keeps its own log, so its layers cannot be versioned")
+        raise SettingsError("a file sink cannot be versioned; use publishing.start_layers")
     rows = curated_layer(raw, settings)
     table = curated_table(raw.sparkSession, settings, rows.schema)
     return start(_file_sink(rows, table), table, every)

@@ -15,6 +15,7 @@ from waybill.sinks.table import FileTable
 
 # Spark would skip a file that is copied in with a modification time over a week old.
 MAX_FILE_AGE = "36500d"
+CHECKPOINT = "_checkpoint"
 
 
 @dataclass(frozen=True)
@@ -42,10 +43,12 @@ def read_arrivals(
     return reader.options(**{"maxFileAge": MAX_FILE_AGE, **options}).load(path)
 
 
-def start(writer: DataStreamWriter, table: FileTable, every: str | None) -> StreamingJob:
+def start(
+    writer: DataStreamWriter, table: FileTable, every: str | None, checkpoint: str = CHECKPOINT
+) -> StreamingJob:
     """Run a batch `every` interval, such as `5 minutes`; without one, catch up and then stop."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", (table.folder / "_checkpoint").path).start()
+    query = writer.option("checkpointLocation", (table.folder / checkpoint).path).start()
     return StreamingJob(query, table)
 
 
