@@ -121,3 +121,21 @@ def test_query_and_list(spark, awkward_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 8
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(available_queries())
+
+
+def test_batches_and_releases(spark, settings, config, tmp_path):
+    def command(name: str, *arguments: str) -> int:
+        return main([name, *arguments, *config[1:], "--environment", "kept"])
+
+    def stored_rows() -> int:
+        return open_processed(spark, settings.override(versioned=True)).read().count()
+
+    (tmp_path / "kept.toml").write_text("versioned = true\nretained_runs = 0")
+    assert command("append", "depots", "0", settings.input_path) == command("release", "close") == 0
+    for number, status in (("0", 0), ("2", 2), ("1", 0)):
+        assert command("append", "depots", number, settings.input_path, "--tidy") == status
+    assert stored_rows() == 16 and command("restore", "close") == 0 and stored_rows() == 8
+    assert command("verify", "close") == 0
+    next(tmp_path.glob("processed/_versions/_write=0-*/*/part-*")).unlink()
+    assert command("verify", "close") == 4
+    assert command("withdraw", "close") == 0 and command("verify", "close") == 2

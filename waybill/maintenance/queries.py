@@ -8,10 +8,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.maintenance import arrivals, corrections, requests, reruns, versions
+from waybill.maintenance import arrivals, corrections, feeds, requests, reruns, versions
 from waybill.maintenance.arrivals import ArrivalWindow
 from waybill.maintenance.history import RunHistory
-from waybill.maintenance.reloads import stage_reload
+from waybill.maintenance.releases import Releases
+from waybill.maintenance.reloads import reload, stage_reload
 from waybill.maintenance.summaries import Summary
 from waybill.plans import inputs, layers
 from waybill.plans.job import load, processed_table
@@ -221,6 +222,56 @@ def summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.withColumn("is_recomputed", F.col("version") > first.version).drop("version")
 
 
+def release_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed table after February is taken back from a release whose run has expired.
+
+    The first load is released, a rerun from the resends overwrites the late winter, and all history
+    expires. `is_resent` marks the rerun's rows, which are left only in March.
+    """
+    settings = inputs.fresh_output(spark, "restored").override(versioned=True, retained_runs=0)
+    first = load(inputs.raw_deliveries(spark, data_dir), settings)
+    releases = Releases(spark, settings)
+    releases.create("close")
+    load(inputs.raw_resends(spark, data_dir), settings.override(**LATE_WINTER))
+    versions.expire_runs(spark, settings)
+    restored = releases.restore("close", tuple(FEBRUARY.values())).processed
+    is_resent = (F.col("version") > first.version).alias("is_resent")
+    return restored.read(version_column="version").select(*BRIEF_COLUMNS, is_resent)
+
+
+def release_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, whether a release is still stored as sealed, and whether it was restated since.
+
+    Ecuador's February is reloaded from the resends after the release, and all history expires.
+    """
+    settings = inputs.fresh_output(spark, "audited").override(versioned=True, retained_runs=0)
+    load(inputs.raw_deliveries(spark, data_dir), settings)
+    releases = Releases(spark, settings)
+    releases.create("close")
+    reload(inputs.raw_resends(spark, data_dir), settings.override(**ECUADOR_FEBRUARY))
+    versions.expire_runs(spark, settings)
+    intact = releases.verify("close").groupBy(DATE_KEY).agg(F.every("unchanged").alias("is_intact"))
+    dates = releases.restatements("close").join(intact, DATE_KEY, "left").fillna(True, "is_intact")
+    is_restated = (~F.col("unchanged")).alias("is_restated")
+    return dates.select(DATE_KEY, "sealed_rows", "rows", "is_intact", is_restated)
+
+
+def retried_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both layers after three numbered batches, cut by arrival, two of which are started twice.
+
+    The layers are tidied before the second retry, which leaves no history to tell it from.
+    """
+    raw, arrival = inputs.raw_deliveries(spark, data_dir), F.col("recibido_en")
+    settings = inputs.fresh_output(spark, "batches").override(versioned=True, retained_runs=0)
+    march, may = datetime(2025, 3, 1, tzinfo=UTC), datetime(2025, 5, 1, tzinfo=UTC)
+    batch = F.when(arrival < march, 0).when(arrival < may, 1).otherwise(2)
+    for number in (0, 1, 1, 2):
+        feeds.load_batch(raw.where(batch == number), settings, "depots", number)
+    feeds.tidy_layers(spark, settings, fan_in=2)
+    stored = feeds.load_batch(raw.where(batch == 0), settings, "depots", 0)
+    return both_layers(stored, BRIEF_COLUMNS)
+
+
 def _rows_of_run(run_no: int, raw: DataFrame, **scope: str) -> DataFrame:
     settings = layers.DEFAULTS.override(**scope)
     curated = layers.curated_layer(raw, settings)
