@@ -12,6 +12,7 @@ from tests.support import assert_matches_statement, assert_same_rows, data_dir,
 from waybill.llm.best_position import ImpactLists
 from waybill.llm.lexical_search import index_documents, search_documents
 from waybill.llm.queries import ranked_documents
+from waybill.llm.stored_index import StoredIndex
 
 QUERIES = "item_id string, text string"
 
@@ -81,6 +82,25 @@ def test_odd_rows_in_many_shards_and_blocks(spark):
     assert_same_rows(rows_of(found), brute_force(docs, queries, 3))
 
 
+def test_a_stored_index_ranks_like_a_new_one_of_its_present_documents(spark, tmp_path):
+    first = [(no, f"all {prose(no % 9, 30, 60)}") for no in range(20)] + [(20, None), (21, "")]
+    twice, lone = [(30, "all needle"), (None, "needle")], [(40, "needle in a lone shard")]
+    queries = [("a", prose(1, 8, 60)), ("b", "needle lone"), ("c", None), (None, "all")]
+    index, asked = StoredIndex(spark, str(tmp_path)), frame(spark, queries, QUERIES)
+    assert index.search(asked).isEmpty()
+    for docs in (first, twice, twice, lone, []):
+        index.add(documents(spark, docs, clashing=True))
+    everything = first + 2 * twice + lone
+    assert_same_rows(rows_of(index.search(asked, k=3)), brute_force(everything, queries, 3))
+
+    leaving = [0, 1, 1, 10, 19, 40, 99, None]
+    index.remove(documents(spark, [(no, None) for no in leaving], clashing=True))
+    left = [doc for doc in everything if doc[0] not in leaving]
+    assert_same_rows(rows_of(index.search(asked, k=3)), brute_force(left, queries, 3))
+    one_word = index.lists_for(frame(spark, [("d", "needle")], QUERIES))
+    assert len(one_word.inputFiles()) <= 2 < len(index.table.read().inputFiles())
+
+
 def test_a_term_of_no_weight_ranks_nothing(spark):
     docs = documents(spark, ["all"] * 600 + ["all rare"])
     queries = frame(spark, [("a", "all"), ("b", "all rare")], QUERIES)

@@ -5,11 +5,19 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.errors import AnalysisException
 
 from tests.llm.support import by_id
 from tests.support import assert_matches_statement, assert_same_rows, data_dir, frame, rows_of
 from waybill.llm.queries import embedding_codes
-from waybill.llm.vector_codes import decode_vectors, encode_vectors, fit_codebooks, nearest_entries
+from waybill.llm.vector_codes import (
+    decode_vectors,
+    encode_vectors,
+    fit_codebooks,
+    nearest_entries,
+    read_codebooks,
+    write_codebooks,
+)
 
 VECTORS = "vec_id bigint, embedding array<float>"
 
@@ -56,6 +64,19 @@ def test_odd_vectors_and_a_round_worked_out_by_hand(spark):
         fit_codebooks(rows, entries=257)
 
 
+@pytest.mark.parametrize("count", [0, 5])
+def test_stored_codebooks_give_the_same_codes(spark, tmp_path, count):
+    rows = frame(spark, [(no, [no / 3, -no / 7, 1.0, no % 2.0]) for no in range(5)], VECTORS)
+    books = fit_codebooks(rows.limit(count), parts=2, entries=3, rounds=1, scale=64)
+    write_codebooks(spark, books, f"{tmp_path}/books")
+    stored = read_codebooks(spark, f"{tmp_path}/books")
+    assert np.array_equal(stored.entries, books.entries) and stored.scale == 64
+    before, after = [by_id(encode_vectors(rows, own), "vec_id") for own in (books, stored)]
+    assert before == after
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_codebooks(spark, books, f"{tmp_path}/books")
+
+
 def test_few_vectors_and_null_labels(spark, tmp_path):
     rows = [(no, [float(no % 17)] * 8, None if no > 1 else 5) for no in (1, 2, 3)]
     frame(spark, rows, f"{VECTORS}, label int").write.parquet(f"{tmp_path}/embeddings.parquet")

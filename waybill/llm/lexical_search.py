@@ -86,7 +86,7 @@ def search_documents(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    asked = materialize(_query_terms(queries, id, text), "query-terms")
+    asked = materialize(query_terms(queries, id, text), "query-terms")
     needed = materialize(index.join(asked, "term", "left_semi"), "needed-lists")
     lengths = F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, count: total + count)
     totals = F.count("*"), F.sum(F.size("counts")), F.sum(lengths)
@@ -142,7 +142,7 @@ def _shard_rows(chunks: list[pa.RecordBatch]) -> Iterator[tuple]:
     yield np.full(len(sizes), shard), terms.dictionary, *postings, pa.nulls(len(sizes))
 
 
-def _query_terms(queries: DataFrame, id: str, text: str) -> DataFrame:
+def query_terms(queries: DataFrame, id: str, text: str) -> DataFrame:
     """Each query with each of its terms once. All of them ask for the list of documents too."""
 
     def terms(texts: pa.Array, ids: pa.Array) -> tuple:

@@ -12,13 +12,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.batches import binary_array, column, lists, map_chunks, with_computed_columns
 from waybill.workspace import materialize, release
 
 MAX_ENTRIES = 256
+STORED_BOOKS = "part int, scale bigint, entries array<array<bigint>>"
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,20 @@ def fit_codebooks(
     return books
 
 
+def write_codebooks(spark: SparkSession, books: Codebooks, path: str) -> None:
+    """Store the codebooks as one row per part. Codes mean nothing without theirs, so a path that
+    is in use is refused."""
+    rows = [(part, books.scale, own) for part, own in enumerate(books.entries.tolist())]
+    spark.createDataFrame(rows, STORED_BOOKS).repartition(1).write.parquet(path)
+
+
+def read_codebooks(spark: SparkSession, path: str) -> Codebooks:
+    """Stored codebooks, which code later vectors and decode earlier ones exactly as they did."""
+    parts = sorted(spark.read.schema(STORED_BOOKS).parquet(path).collect())
+    entries = np.array([part.entries for part in parts], np.int64)
+    return Codebooks(entries if entries.size else entries.reshape(len(parts), 0, 0), parts[0].scale)
+
+
 def encode_vectors(rows: DataFrame, books: Codebooks, vector: str = "embedding") -> DataFrame:
     """`rows` with `code`, one byte per part, and `error`, which replace columns of those names.
 
