@@ -1,5 +1,6 @@
 """Releases outlast expiry, can be restored, and notice what storage does to them."""
 
+import time
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -69,6 +70,13 @@ def test_a_restore_copies_nothing_and_can_be_undone(spark, releases):
     assert stored(open_layers(spark, settings).processed) == second
 
 
+def test_a_run_that_a_restore_brought_back_is_not_undone_in_name_only(spark, releases):
+    load(extract(spark, "second", JAN, FEB), releases.settings)
+    releases.restore("close")
+    with pytest.raises(HistoryError, match="undo version 4 first"):
+        undo_run(spark, releases.settings, 1)
+
+
 @pytest.mark.parametrize("releases", ["date", "date_country"], indirect=True)
 def test_restored_dates_stay_when_their_release_goes(spark, releases):
     settings = releases.settings
@@ -129,6 +137,20 @@ def test_names_are_checked_and_do_not_move(spark, releases):
         Releases(spark, releases.settings.override(versioned=False))
 
 
+def test_a_recent_reader_outlasts_a_compaction_of_old_runs(spark, settings):
+    settings = settings.override(versioned=True, retained_runs=0, retained_hours=1)
+    for material in ("first", "second"):
+        load(extract(spark, material, FEB), settings.override(save_mode="append"))
+    # Commits are timed to the second.
+    time.sleep(1)
+    began, reader = datetime.now(UTC), open_layers(spark, settings).processed
+    reader.compact()
+    assert not expire_runs(spark, settings, began + timedelta(hours=1)).freed
+    assert stored(reader) == [(FEB, "first", 1), (FEB, "second", 2)]
+    assert open_layers(spark, settings).version.runs == []
+    assert len(expire_runs(spark, settings, began + timedelta(hours=2)).freed) == 2
+
+
 def test_recent_runs_are_retained_however_many_they_are(spark, settings):
     settings = settings.override(versioned=True, retained_runs=1, retained_hours=6)
     for material in ("first", "second", "third"):
