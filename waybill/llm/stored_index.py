@@ -51,11 +51,12 @@ class StoredIndex:
 
     def add(self, docs: DataFrame, id: str = "doc_id", text: str = "text") -> None:
         """Index more documents, without reading the stored ones. One added twice is there twice."""
-        with self.table.transaction("add") as table:
+        with scratch(self.spark), self.table.transaction("add") as table:
+            # Stored before the shuffle, since a task that is run again may cut other shards.
+            added = materialize(index_documents(docs, id, text), "added-lists")
             # Shards are named by their ids, which an earlier addition may have had too.
             shard = F.xxhash64("shard", F.lit(uuid.uuid4().hex))
-            added = index_documents(docs, id, text).withColumn("shard", shard)
-            table.write(added.withColumn("bucket", _bucket()), "append")
+            table.write(added.withColumns({"shard": shard, "bucket": _bucket()}), "append")
 
     def remove(self, docs: DataFrame, id: str = "doc_id") -> None:
         """Take out all documents with these ids. This writes the whole index again, so remove many
