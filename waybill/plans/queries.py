@@ -6,7 +6,7 @@ Those that write do so in a new folder of the shared storage, and return what th
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from waybill.sinks.commit_log import ConflictError
 from waybill.sinks.snapshot import SnapshotTable
 from waybill.sinks.table import OutputExistsError
 from waybill.sources.tables import read_table
-from waybill.workspace import new_folder, side_by_side
+from waybill.workspace import freeing_shuffles, materialize_step, new_folder, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -140,15 +140,21 @@ def environment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def output_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file format and date, the figures read back from both layers; all formats agree."""
+    """Per file format and date, the figures read back from both layers; all formats agree.
+
+    The formats take turns. Only its figures outlast a turn, so storage holds one load at a time.
+    """
     raw = inputs.raw_deliveries(spark, data_dir)
 
     def write_and_measure(name: str) -> DataFrame:
-        done = load(raw, inputs.fresh_output(spark, name).override(output_format=name))
+        with freeing_shuffles(spark):
+            done = load(raw, inputs.fresh_output(spark, name).override(output_format=name))
         figures = stored_figures(done).drop("curated_units")
         return figures.select(F.lit(name).alias("output_format"), "*")
 
-    return reduce(DataFrame.unionByName, side_by_side(spark, write_and_measure, OUTPUT_FORMATS))
+    turns = [partial(write_and_measure, name) for name in OUTPUT_FORMATS]
+    figures = [materialize_step(spark, turn, "figures") for turn in turns]
+    return reduce(DataFrame.unionByName, figures)
 
 
 def bare_date_folders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,9 @@ _CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-WRITE_OPTIONS = {"csv": _CSV, "json": _TIMESTAMPS}
+# Parquet and ORC compress themselves. Readers tell gzip by the file name, so plain files may stay.
+_GZIP = {"compression": "gzip"}
+WRITE_OPTIONS = {"csv": {**_CSV, **_GZIP}, "json": {**_TIMESTAMPS, **_GZIP}}
 READ_OPTIONS = {
     # With a null marker that no value spells, an empty field is null and `""` is empty text.
     "csv": {**_CSV, "multiLine": True, "nullValue": "\0null\0"},
