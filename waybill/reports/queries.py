@@ -45,7 +45,8 @@ def route_groups_by_shared_transport(spark: SparkSession, data_dir: str) -> Data
 
 def transport_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each transport carried, and its main material."""
-    return transports.load_summary(processed_deliveries(spark, data_dir))
+    received = raw_deliveries(spark, data_dir).count()
+    return transports.load_summary(processed_deliveries(spark, data_dir), received)
 
 
 def bonus_without_routine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,20 +7,23 @@ from pyspark.sql import functions as F
 
 from waybill.operators.cooccurrence import frequent_pairs
 from waybill.operators.joins import join_summary
+from waybill.operators.sizing import tasks_for
 from waybill.plans import views
 from waybill.schema import DATE_KEY
 
 
-def load_summary(processed: DataFrame) -> DataFrame:
+def load_summary(processed: DataFrame, row_count: int | None = None) -> DataFrame:
     """Each transport's lines, materials, routes, units per class and main material.
 
-    One scan groups by transport and material, and by transport and route; both are then summed up
-    per transport, so nothing is joined and no transport's lines are gathered.
+    Lines are summed per transport, material and route, with a large transport spread by material.
+    Those sums are grouped by material and by route, and then per transport, so nothing is joined.
+    Both shuffles are sized by the rows; a bound on them in `row_count` saves counting them.
     """
-    by_material, by_route = ["transporte", "material"], ["transporte", "ruta"]
-    parts = (
-        _on_transports(processed)
-        .groupingSets([by_material, by_route], "transporte", "material", "ruta")
+    lines, key = _on_transports(processed), ["transporte", "material", "ruta"]
+    tasks = tasks_for(lines, row_count)
+    sums = (
+        lines.repartition(tasks, "transporte", "material")
+        .groupBy(*key)
         .agg(
             F.count("*").alias("lines"),
             F.min(DATE_KEY).alias("first_fecha"),
@@ -28,6 +31,16 @@ def load_summary(processed: DataFrame) -> DataFrame:
             *views.class_units(),
         )
     )
+    # Grouping sets would say the same, but Spark shuffles again after them.
+    by_material = F.struct("material", F.lit(None).alias("ruta"))
+    by_route = F.struct(F.lit(None).alias("material"), "ruta")
+    added = ["lines", "units", "routine_units", "bonus_units"]
+    parts = (
+        sums.repartition(tasks, "transporte")
+        .select("transporte", F.inline(F.array(by_material, by_route)), "first_fecha", *added)
+        .groupBy(*key)
+        .agg(F.min("first_fecha").alias("first_fecha"), *[F.sum(n).alias(n) for n in added])
+    )
     of_material = F.col("material").isNotNull()
     heaviest = F.min(F.when(of_material, F.struct(-F.col("units"), "material")))
     return parts.groupBy("transporte").agg(
