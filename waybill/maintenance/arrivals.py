@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.operators.sizing import tasks_for
 from waybill.plans.layers import DEFAULTS, accepted_lines, with_standard_quantity
 from waybill.schema import DATE_KEY, LINE_COLUMNS
 from waybill.settings import Settings
@@ -60,9 +61,13 @@ def load_arrivals(
     return table
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each cleaned line once, with its `copies` and when the first and the last one arrived."""
-    return lines.groupBy(*LINE_COLUMNS).agg(
+def distinct_lines(lines: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Each cleaned line once, with its `copies` and when the first and the last one arrived.
+
+    The one shuffle is sized by the rows; a bound on them in `row_count` saves counting them.
+    """
+    dealt = lines.repartition(tasks_for(lines, row_count), *LINE_COLUMNS)
+    return dealt.groupBy(*LINE_COLUMNS).agg(
         F.count("*").alias("copies"),
         F.min("recibido_en").alias("first_received"),
         F.max("recibido_en").alias("last_received"),

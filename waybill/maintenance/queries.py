@@ -100,7 +100,8 @@ def incremental_load_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame
 
 def deduplicated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeated line stored once, with how often and when it was received."""
-    lines = arrivals.distinct_lines(inputs.accepted_deliveries(spark, data_dir))
+    received = inputs.raw_deliveries(spark, data_dir).count()
+    lines = arrivals.distinct_lines(inputs.accepted_deliveries(spark, data_dir), received)
     table = PartitionedTable(spark, new_folder(spark, "deduplicated"), lines.schema)
     table.write(lines)
     return table.read()
