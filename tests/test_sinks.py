@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -147,3 +148,21 @@ def test_compaction_keeps_a_large_date_in_several_files(spark, tmp_path):
     [(_, before, after)] = rows_of(compact(table, quarter))
     assert before == 40 and 1 < after <= 5
     assert rows_of(table.read(), "id") == [(number,) for number in range(40_000)]
+
+
+@pytest.mark.parametrize(("files_per_task", "most_dates"), [(1, 1), (6, 4)])
+def test_a_compacting_task_takes_a_bounded_share_of_the_dates(
+    spark, tmp_path, monkeypatch, files_per_task, most_dates
+):
+    dates = 4 * spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 2 * dates, 1, 2).withColumn("fecha_proceso", F.col("id") % dates)
+    rows.write.partitionBy("fecha_proceso").parquet(str(tmp_path / "table"))
+    table = PartitionedTable(spark, str(tmp_path / "table"), rows.schema)
+    task_bytes = files_per_task * table.files().agg(F.min("bytes")).first()[0]
+    monkeypatch.setattr("waybill.maintenance.compaction.TASK_BYTES", task_bytes, raising=False)
+
+    assert rows_of(compact(table)) == [(date, 2, 1) for date in range(dates)]
+    assert rows_of(table.read()) == rows_of(rows)
+    # The files of one task differ only in their folder and in the counter after the first dot.
+    writers = Counter(Path(name).name.partition(".")[0] for name in data_files(table.path))
+    assert max(writers.values()) <= most_dates

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.sinks.partitioned import PartitionedTable
 from waybill.workspace import materialize
 
 TARGET_FILE_BYTES = 128 << 20
+# A writing task sorts its rows, which take some twenty times their stored size in memory.
+TASK_BYTES = 4 << 20
 
 
 def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the partitions whose files can be at least halved; no row changes.
 
     Returns `files_before` and `files_after` of every partition. A large partition is spread over
-    as many tasks as it gets files. If the job stops midway, the next write or compaction of the
-    table completes it.
+    as many tasks as it gets files, and small ones share a task only up to `TASK_BYTES`. If the job
+    stops midway, the next write or compaction of the table completes it.
     """
     table.recover()
     key = list(table.partition_by)
@@ -30,13 +32,28 @@ def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> D
     fragmented = table.partitions_of(plan)
     if fragmented:
         total_bytes = plan.agg(F.sum("bytes")).first()[0]
-        tasks = max(total_bytes // target_bytes + 1, table.spark.sparkContext.defaultParallelism)
+        per_core = total_bytes // table.spark.sparkContext.defaultParallelism
+        plan, tasks = _place(plan, key, max(min(TASK_BYTES, target_bytes // 2, per_core), 1))
         # Rows go by the piece of file they came from, which a retried task reproduces.
         piece = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
         rows = table.read(fragmented).withColumn("_piece", piece).join(plan, key)
-        spread = rows.repartition(tasks, *key, F.pmod("_piece", "wanted"))
+        task = F.col("_first_task") + F.pmod("_piece", "_files")
+        spread = rows.repartitionById(tasks, task.cast("int"))
         table.rewrite(spread, fragmented, gather=False)
 
     after = table.files().groupBy(*key).agg(F.count("*").alias("files_after"))
     counts = [F.col(name).cast("int") for name in ("files_before", "files_after")]
     return materialize(before.join(after, key).select(*key, *counts), "file-counts")
+
+
+def _place(plan: DataFrame, key: list[str], task_bytes: int) -> tuple[DataFrame, int]:
+    """Each partition's `_first_task` and number of `_files`, and the number of tasks in all.
+
+    The new files are laid end to end, none counting for more than `task_bytes`, and a task takes
+    those that begin in its stretch. The plan has one row per folder, so one window can order it.
+    """
+    length = F.least("bytes", F.col("wanted") * task_bytes)
+    start = F.sum(length).over(Window.orderBy(*key)) - length
+    first_task = F.floor(start / task_bytes).alias("_first_task")
+    placed = plan.select(*key, first_task, F.col("wanted").alias("_files"))
+    return placed, placed.agg(F.max(F.col("_first_task") + F.col("_files"))).first()[0]
