@@ -1,4 +1,4 @@
-"""Sizing the tasks of aggregates that have nearly as many groups as rows."""
+"""Sizing the sides of joins, and the tasks of aggregates with nearly as many groups as rows."""
 
 from __future__ import annotations
 
@@ -19,3 +19,9 @@ def tasks_for(rows: DataFrame, row_count: int | None = None) -> int:
     row_count = rows.count() if row_count is None else row_count
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return max(math.ceil(row_count / ROWS_PER_TASK), cores)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark takes the rows to be small enough to broadcast. This starts no job."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from waybill.operators.columns import same_values
+from waybill.operators.sizing import fits_broadcast
 from waybill.plans.layers import DEFAULTS, accepted_lines
 from waybill.schema import LINE_COLUMNS
 from waybill.settings import Settings
@@ -29,10 +30,23 @@ def start_distinct_lines(
 def add_unseen(table: PartitionedTable, batch: DataFrame) -> None:
     """Append the rows that the table does not have yet. Repeating this adds nothing."""
     table.recover()
-    names = table.schema.names
+    if not table.has_data():
+        table.write(batch.distinct(), "append")
+        return
     with cached(batch.distinct()) as offered:
-        stored = table.read(table.partitions_of(offered)).alias("stored")
-        offered, same = offered.alias("offered"), same_values("stored", "offered", names)
-        # Narrowing the stored rows to the batch's first lets a small batch avoid their shuffle.
-        seen = stored.join(offered, same, "left_semi")
-        table.write(offered.join(seen, same, "left_anti"), "append")
+        table.write(unseen_rows(table, offered), "append")
+
+
+def unseen_rows(table: PartitionedTable, offered: DataFrame) -> DataFrame:
+    """The offered rows that the table lacks. Only those of stored partitions need comparing."""
+    partitions = table.clashes(offered)
+    if not partitions:
+        return offered
+    is_late = table.partition.isin(*partitions)
+    stored, late = table.read(partitions).alias("stored"), offered.where(is_late).alias("late")
+    same = same_values("stored", "late", table.schema.names)
+    # Narrowing the stored rows to a small batch's first avoids their shuffle. A large batch would
+    # only be shuffled and sorted once more for it.
+    if fits_broadcast(late):
+        stored = stored.join(late, same, "left_semi")
+    return offered.where(~is_late).unionByName(late.join(stored, same, "left_anti"))
