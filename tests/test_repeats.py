@@ -54,6 +54,16 @@ def test_a_small_batch_is_broadcast_to_the_stored_lines(spark, table, plans, con
     assert any("BroadcastHashJoin" in step and "LeftSemi" in step for step in plans[1].split("\n"))
 
 
+def test_a_small_batch_is_neither_split_nor_sorted_for_the_join(spark, table, plans, configured):
+    first = [line(transporte=no) for no in [None, *range(2_000)]]
+    unseen = [line(ruta=None), line(fecha_proceso=NEXT_DAY)]
+    repeats.add_unseen(table, lines(spark, first))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        repeats.add_unseen(table, lines(spark, (first[:2] + unseen) * 2))
+    assert "Union" not in plans[1] and "SortMergeJoin" not in plans[1]
+    assert_same_rows(rows_of(table.read()), rows_of(lines(spark, first + unseen)))
+
+
 @pytest.mark.parametrize("session", [{}, NO_BROADCAST], ids=["small", "large"])
 def test_odd_lines_are_stored_once(spark, table, configured, session):
     first = [line(transporte=None, ruta=None), line(precio="NaN"), line(precio="0"), line(pais="")]

Read a small batch of stream_drop_repeats once less

Symptom: A small batch was split into late and new dates, each read from the cache, and its late rows were shuffled and sorted to meet a large table.
Evidence: The event log shows four passes over the cached batch, two of them for the halves of that split.
Fix: Broadcast the stored matches, which cannot outnumber the batch, and anti-join the whole batch once. Large batches keep their plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1464 -> 1022 s, shuffle 4.21 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 5.77 -> 4.62 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6006 -> 4128 s, shuffle 25.25 -> 16.29 GB, spill 3.04 -> 2.76 GB, read 35.25 -> 28.30 GB, longest task 64 -> 48 s, peak JVM execution memory of a task 973 -> 1074 MB; with hot keys, at 1 GB of input CPU 1366 -> 1014 s, shuffle 4.14 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 4.65 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -7,6 +7,7 @@ already holds them, and a line's date says where, so each batch looks there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from waybill.operators.columns import same_values
 from waybill.operators.sizing import fits_broadcast
@@ -48,5 +49,8 @@ def unseen_rows(table: PartitionedTable, offered: DataFrame) -> DataFrame:
     # Narrowing the stored rows to a small batch's first avoids their shuffle. A large batch would
     # only be shuffled and sorted once more for it.
     if fits_broadcast(late):
-        stored = stored.join(late, same, "left_semi")
+        # Stored rows are distinct, so no more of them match than the small batch has.
+        seen = F.broadcast(stored.join(late, same, "left_semi"))
+        is_seen = same_values("stored", "offered", table.schema.names)
+        return offered.alias("offered").join(seen, is_seen, "left_anti")
     return offered.where(~is_late).unionByName(late.join(stored, same, "left_anti"))
